@@ -1,4 +1,4 @@
-"""The classifiers that MLlib fits, each as a small record of its settings.
+"""The classifiers, each as a small record of its settings.
 
 All fit a table with ``customer_id``, ``inputs`` and ``label``. They read it several times, so it
 should be stored or materialised.
@@ -12,38 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import shared_folder
+from creditloom.models import newton
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble
 from creditloom.operators.ordering import repeatable_layout
 from creditloom.operators.splits import require_both_classes
 from creditloom.schema import CUSTOMER, INPUTS, LABEL, SEED
 
-# MLlib's working columns, named so that they cannot clash with a caller's.
-_COLUMNS = {
-    "featuresCol": "_vector",
-    "labelCol": LABEL,
-    "probabilityCol": "_class_probabilities",
-    "predictionCol": "_class",
-}
-
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises ``c`` times the summed log loss plus half the squared weights."""
+    """Minimises ``c`` times the summed log loss plus half the squared weights.
+
+    The money features are nearly collinear, so MLlib's L-BFGS takes hundreds of passes where
+    Newton's method takes about ten. MLlib fits only inputs that are too wide for a Hessian.
+    """
 
     c: float = 1.0
     max_iterations: int = 1000
 
     def fit(self, examples: DataFrame) -> LinearModel:
-        vectors, rows = _vectors(examples)
+        rows, width = require_both_classes(examples), input_width(examples)
+        if width <= newton.MAX_WIDTH:
+            regression = newton.Regression(tuple(range(width)), penalty=1 / self.c)
+            with newton.solver_for(examples, rows) as solver:
+                return solver.solve([regression], self.max_iterations)[0].model(width)
         # MLlib averages the loss over the rows, so the penalty is divided by their number.
         model = LogisticRegression(
             regParam=1 / (self.c * rows),
             standardization=False,
             maxIter=self.max_iterations,
             tol=1e-8,
-            **_COLUMNS,
-        ).fit(vectors)
+        ).fit(_vectors(examples))
         return LinearModel(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
 
@@ -71,9 +71,8 @@ class Forest:
             # Otherwise every level ships all trees so far to the tasks and walks them again.
             cacheNodeIds=True,
             seed=self.seed,
-            **_COLUMNS,
         )
-        return FittedEnsemble("forest", estimator.fit(_vectors(examples)[0]))
+        return FittedEnsemble("forest", estimator.fit(_vectors(examples)))
 
 
 @dataclass(frozen=True)
@@ -93,9 +92,8 @@ class Boosted:
             stepSize=self.learning_rate,
             maxBins=self.bins,
             seed=self.seed,
-            **_COLUMNS,
         )
-        return FittedEnsemble("boosted", estimator.fit(_vectors(examples)[0]))
+        return FittedEnsemble("boosted", estimator.fit(_vectors(examples)))
 
 
 Classifier = Logistic | Forest | Boosted
@@ -114,10 +112,14 @@ def settings_of(classifier: Classifier) -> dict[str, str]:
     return {name: str(value) for name, value in asdict(classifier).items()}
 
 
-def _vectors(examples: DataFrame) -> tuple[DataFrame, int]:
+def input_width(examples: DataFrame) -> int:
+    """The number of inputs, which is the same in all rows."""
+    return examples.select(F.size(INPUTS)).first()[0]
+
+
+def _vectors(examples: DataFrame) -> DataFrame:
     # MLlib cuts the lineage of long fits only if the context has a checkpoint folder.
     shared_folder(examples.sparkSession)
     rows = require_both_classes(examples)
     laid_out = repeatable_layout(examples.select(CUSTOMER, INPUTS, LABEL), rows)
-    vector = array_to_vector(F.col(INPUTS)).alias(_COLUMNS["featuresCol"])
-    return laid_out.select(vector, LABEL), rows
+    return laid_out.select(array_to_vector(F.col(INPUTS)).alias("features"), LABEL)

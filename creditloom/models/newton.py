@@ -95,16 +95,16 @@ class Solver:
     def __init__(self, table: DataFrame, partitions: int):
         self._table, self._partitions = table, partitions
 
-    def solve(self, regressions: Sequence[Regression]) -> list[Fit]:
+    def solve(self, regressions: Sequence[Regression], max_passes: int = MAX_PASSES) -> list[Fit]:
         """Fit all ``regressions`` to convergence."""
         fits = [Fit(regression) for regression in regressions]
-        for _ in range(MAX_PASSES):
+        for _ in range(max_passes):
             unfinished = [fit for fit in fits if not fit.is_done]
             if not unfinished:
                 return fits
             for fit, sums in zip(unfinished, self._one_pass(unfinished)):
                 fit.advance(sums)
-        raise ArithmeticError(f"A logistic fit did not converge in {MAX_PASSES} passes")
+        raise ArithmeticError(f"A logistic fit did not converge in {max_passes} passes")
 
     def _one_pass(self, fits: Sequence[Fit]) -> list[np.ndarray]:
         trials = [(f.regression.columns, f.regression.held_out_fold, f.trial) for f in fits]

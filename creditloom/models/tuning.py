@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import concurrently, materialise
 from creditloom.models.base import RiskModel, predict_all
-from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic
+from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic, input_width
 from creditloom.models.newton import MAX_WIDTH, Regression, solver_for
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.splits import require_both_classes, stratified_folds
@@ -74,7 +74,7 @@ def _fit_all(
     dealt: DataFrame, rows: int, jobs: list[tuple[Classifier, int]]
 ) -> dict[tuple[Classifier, int], RiskModel]:
     """Fit each candidate without its fold: narrow logistic ones in shared passes, else by MLlib."""
-    width = dealt.select(F.size(INPUTS)).first()[0]
+    width = input_width(dealt)
     if width <= MAX_WIDTH and all(isinstance(candidate, Logistic) for candidate, _ in jobs):
         columns = tuple(range(width))
         with solver_for(dealt, rows) as solver:
