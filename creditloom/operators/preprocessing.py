@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import collect_bounded, small_table
+from creditloom.frames import collect_bounded, small_table, together
 from creditloom.functions.numbers import known
 from creditloom.operators.quantiles import exact_medians
 from creditloom.schema import (
@@ -61,8 +61,12 @@ class Preprocessor:
 
         This takes a few passes, so ``features`` should be stored or materialised.
         """
-        numbers = standardised_inputs(features, exact_medians(features, numeric))
-        return cls((*numbers, *_indicators(features, categorical)))
+        numbers, indicators = together(
+            features.sparkSession,
+            lambda: _numbers(features, numeric),
+            lambda: _indicators(features, categorical),
+        )
+        return cls((*numbers, *indicators))
 
     @classmethod
     def from_rows(cls, rows: Sequence[Row]) -> "Preprocessor":
@@ -147,6 +151,10 @@ def most_frequent(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {column: found.get(column, MISSING) for column in columns}
 
 
+def _numbers(features: DataFrame, columns: Sequence[str]) -> list[ModelInput]:
+    return standardised_inputs(features, exact_medians(features, columns)) if columns else []
+
+
 def _indicators(features: DataFrame, columns: Sequence[str]) -> list[ModelInput]:
     if not columns:
         return []

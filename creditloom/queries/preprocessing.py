@@ -82,9 +82,11 @@ FIT_PREPROCESSOR_SQL = f"""
             FROM features
         ) GROUP BY feature, item
     ), fitted AS (
-        SELECT input_name, input_name AS feature, fill_value, avg(y) AS center,
-            CASE WHEN min(y) = max(y) THEN 1 ELSE stddev_pop(y) END AS scale
-        FROM filled GROUP BY input_name, fill_value
+        SELECT input_name, input_name AS feature, coalesce(max(fill_value), 0) AS fill_value,
+            coalesce(avg(y), 0) AS center,
+            CASE WHEN min(y) < max(y) THEN stddev_pop(y) ELSE 1 END AS scale
+        FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS input_name)
+        LEFT JOIN filled USING (input_name) GROUP BY input_name
         UNION ALL
         SELECT feature || '=' || item, feature,
             (row_number() OVER (PARTITION BY feature ORDER BY uses DESC, item) = 1)::INT, 0, 1

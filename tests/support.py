@@ -1,10 +1,107 @@
-"""Comparing results with DuckDB, and building small tables for tests."""
+"""Building small tables for tests, and plain in-memory versions to compare results with."""
 
 import math
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from creditloom.frames import small_table
+from creditloom.schema import DELIVERY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
+
+# A valid transaction as files and requests spell it. All ids in the tests are made up.
+SENT_TRANSACTION = {
+    "TransactionId": "T1",
+    "AccountId": "A1",
+    "CustomerId": "ann",
+    "CurrencyCode": "XTS",
+    "CountryCode": "007",
+    "ProviderId": "V1",
+    "ProductId": "P1",
+    "ProductCategory": "loan",
+    "ChannelId": "app",
+    "Amount": 10.0,
+    "Value": 10.0,
+    "TransactionStartTime": "2025-01-01T00:00:00Z",
+    "PricingStrategy": "flat",
+    "FraudResult": 0,
+}
+
+
+def utc(text: str | None) -> datetime | None:
+    return text and datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
+def payment(customer="ann", time="2025-01-01", amount=10.0, **others) -> dict:
+    """A row of the transaction table, with ordinary values wherever none are given."""
+    row = {field.column: SENT_TRANSACTION[field.name] for field in TRANSACTION_FIELDS}
+    row |= {"customer_id": customer, "transaction_start_time": utc(time), "amount": amount}
+    return row | others
+
+
+def delivery(delivery_id: int, received_at: str, transaction_id: str, *args, **others) -> dict:
+    """A row of the feed."""
+    row = payment(*args, transaction_id=transaction_id, **others)
+    del row["fraud_result"]
+    return {"delivery_id": delivery_id, "received_at": utc(received_at), **row}
+
+
+def payments(spark, rows) -> DataFrame:
+    return small_table(spark, [row.values() for row in rows], TRANSACTION_SCHEMA)
+
+
+def deliveries(spark, rows) -> DataFrame:
+    return small_table(spark, [row.values() for row in rows], DELIVERY_SCHEMA)
+
+
+def records(frame: DataFrame, *order: str) -> list[dict]:
+    """The rows as dictionaries, sorted by ``order``. Unlike ``collect`` it keeps times in UTC."""
+    return sorted(frame.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
+
+
+def keyed(frame: DataFrame, key: str = "customer_id") -> dict:
+    rows = records(frame)
+    assert len({row[key] for row in rows}) == len(rows)
+    return {row[key]: row for row in rows}
+
+
+def as_pandas(frame: DataFrame, *index: str) -> pd.DataFrame:
+    table = frame.toArrow().to_pandas()
+    return table.set_index(list(index)).sort_index() if index else table
+
+
+def pairwise_auc(labels, scores) -> float:
+    """ROC AUC by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    return float((np.sign(scores[labels][:, None] - scores[~labels]) + 1).mean() / 2)
+
+
+def plain_logistic(x, y, penalty: float) -> tuple[np.ndarray, float]:
+    """Intercept and weights at the optimum, and its loss, by damped Newton steps in memory."""
+    x, y = np.c_[np.ones(len(y)), np.asarray(x)], np.asarray(y, dtype=float)
+    ridge = np.r_[0.0, np.full(x.shape[1] - 1, penalty)]
+
+    def loss(beta):
+        return np.logaddexp(0, (1 - 2 * y) * (x @ beta)).sum() + ridge @ beta**2 / 2
+
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = logistic_probability(beta, x[:, 1:])
+        hessian = x.T @ (x * (p * (1 - p))[:, None]) + np.diag(ridge)
+        step = np.linalg.pinv(hessian) @ (x.T @ (y - p) - ridge * beta)
+        better = min((beta + step / 2**halvings for halvings in range(12)), key=loss)
+        if loss(better) >= loss(beta):
+            break
+        beta = better
+    return beta, loss(beta)
+
+
+def logistic_probability(beta, x) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -(beta[0] + np.asarray(x) @ beta[1:])))
 
 
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
