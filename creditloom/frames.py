@@ -60,10 +60,13 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter through a projection by copying the projected expression into every
     place that names it, which would parse the same text dozens of times. It does not do that
-    to the output of a generator.
+    to the output of a generator, so the values are handed on through one.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
+    computed = frame.withColumns({f"_{name}": column for name, column in columns.items()})
+    values = ", ".join(f"_{name} AS {name}" for name in columns)
+    return computed.select("*", F.expr(f"inline(array(struct({values})))")).drop(
+        *(f"_{name}" for name in columns)
+    )
 
 
 def stacked(rows: Iterable[dict[str, Column]]) -> Column:

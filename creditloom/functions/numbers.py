@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions import sql_text
+
 # Spark's own casts also take padded text, "NaN", "Infinity", "1d" and hexadecimal floats.
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
@@ -30,12 +32,12 @@ def whole_number(number: Column) -> Column:
 
 def doubles(values: Iterable[float]) -> Column:
     """An array literal of finite numbers, built in one call to the JVM however many there are."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    return F.expr(sql_text.array(map(sql_text.number, values)))
 
 
 def known(column: str) -> Column:
     """A numeric column as double with NaN turned into null, so that aggregates skip it."""
-    return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
+    return F.expr(sql_text.known(column))
 
 
 def or_zero(value: Column) -> Column:

@@ -16,7 +16,7 @@ from creditloom.models import newton
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble
 from creditloom.operators.ordering import repeatable_layout
-from creditloom.operators.splits import require_both_classes
+from creditloom.operators.splits import checked_shape
 from creditloom.schema import CUSTOMER, INPUTS, LABEL, SEED
 
 
@@ -32,7 +32,7 @@ class Logistic:
     max_iterations: int = 1000
 
     def fit(self, examples: DataFrame) -> LinearModel:
-        rows, width = require_both_classes(examples), input_width(examples)
+        rows, width = checked_shape(examples)
         if width <= newton.MAX_WIDTH:
             regression = newton.Regression(tuple(range(width)), penalty=1 / self.c)
             with newton.solver_for(examples, rows) as solver:
@@ -112,14 +112,9 @@ def settings_of(classifier: Classifier) -> dict[str, str]:
     return {name: str(value) for name, value in asdict(classifier).items()}
 
 
-def input_width(examples: DataFrame) -> int:
-    """The number of inputs, which is the same in all rows."""
-    return examples.select(F.size(INPUTS)).first()[0]
-
-
 def _vectors(examples: DataFrame) -> DataFrame:
     # MLlib cuts the lineage of long fits only if the context has a checkpoint folder.
     shared_folder(examples.sparkSession)
-    rows = require_both_classes(examples)
+    rows = checked_shape(examples).rows
     laid_out = repeatable_layout(examples.select(CUSTOMER, INPUTS, LABEL), rows)
     return laid_out.select(array_to_vector(F.col(INPUTS)).alias("features"), LABEL)

@@ -31,13 +31,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_WIDTH = 256
 MAX_PASSES = 200
 
-# A fit is done when another step would gain less than this, or less than sums can resolve.
+# A fit is done when its loss is this close to the optimum, or as close as sums can resolve.
 _TOLERANCE = 1e-8
 _RELATIVE_TOLERANCE = 1e-12
 
 # The sums of up to this many tasks are collected as they are; more are added in a shuffle first.
 _DIRECT_PARTITIONS = 16
 
+# Rows are cached in blocks, which cross from the JVM to NumPy far faster than single numbers, and
+# are worked on in chunks that stay in the processor's cache.
+_BLOCK_BYTES = 8192
+_CHUNK_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -54,7 +59,7 @@ class Regression:
 
 
 class Fit:
-    """The state of one regression: its best ``coefficients``, intercept first, and their ``loss``."""
+    """One regression's best ``coefficients`` so far, intercept first, and their ``loss``."""
 
     def __init__(self, regression: Regression):
         self.regression = regression
@@ -63,6 +68,7 @@ class Fit:
         self.coefficients = self.trial
         self.loss = math.inf
         self.is_done = False
+        self._last_gain = 0.0
 
     def model(self, width: int) -> LinearModel:
         """The fit as a model over ``width`` inputs, with weight 0 for those that it left out."""
@@ -86,7 +92,14 @@ class Fit:
         step = np.linalg.lstsq(hessian, -gradient, rcond=1e-13)[0]
         self.coefficients, self.loss = self.trial, float(loss)
         self.trial = self.coefficients + step
-        self.is_done = -gradient @ step < tolerance
+
+        # The quadratic model predicts what the step gains. Once the gains shrink quadratically,
+        # that prediction is off by about the factor by which they shrank.
+        gain = -gradient @ step / 2
+        doubt = gain * gain / self._last_gain if gain < self._last_gain else gain
+        self._last_gain = gain
+        if doubt < tolerance:
+            self.coefficients, self.loss, self.is_done = self.trial, float(loss - gain), True
 
 
 class Solver:
@@ -121,32 +134,58 @@ def solver_for(examples: DataFrame, rows: int) -> Iterator[Solver]:
     """A solver that keeps the ``rows`` rows of ``examples`` cached while it is in use."""
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0)
     partitions = fitting_partitions(examples, rows)
-    table = examples.repartition(partitions, CUSTOMER).select(INPUTS, LABEL, fold.alias("fold"))
-    with cached(table):
-        yield Solver(table, partitions)
+    rows_as_arrays = F.concat(INPUTS, F.array(F.lit(1.0), LABEL, fold)).alias("row")
+    table = examples.repartition(partitions, CUSTOMER).select(rows_as_arrays)
+    with cached(table.mapInArrow(_packed, "width int, block binary")) as blocks:
+        yield Solver(blocks, partitions)
 
 
 def _cell_count(coefficients: np.ndarray) -> int:
     return 1 + len(coefficients) + len(coefficients) ** 2
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of inputs, the constant 1, label and fold, as blocks of raw doubles."""
+    for batch in batches:
+        rows = batch["row"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        step = _BLOCK_BYTES // rows[0].nbytes + 1
+        blocks = [rows[start : start + step].tobytes() for start in range(0, len(rows), step)]
+        widths = np.full(len(blocks), rows.shape[1], dtype=np.int32)
+        yield pa.record_batch({"width": widths, "block": blocks})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """What ``_packed`` packed, as matrices with one column per row."""
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch["block"].to_pylist()))
+        rows = values.reshape(-1, batch["width"][0].as_py())
+        for start in range(0, len(rows), _CHUNK_ROWS):
+            yield np.ascontiguousarray(rows[start : start + _CHUNK_ROWS].T)
+
+
 def _task_sums(trials: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every trial's loss, gradient and Hessian over one partition, laid end to end."""
-    sums = [np.zeros(_cell_count(coefficients)) for *_, coefficients in trials]
-    for batch in batches:
-        inputs = batch[INPUTS].flatten().to_numpy().reshape(batch.num_rows, -1)
-        design = np.vstack([inputs.T, np.ones(batch.num_rows)])
-        labels, folds = batch[LABEL].to_numpy(), batch["fold"].to_numpy()
-        for total, (columns, held_out_fold, coefficients) in zip(sums, trials):
-            x, y = design[[-1, *columns]], labels
-            if held_out_fold is not None:
-                x, y = x[:, folds != held_out_fold], y[folds != held_out_fold]
-            # Working with the odds against the true class keeps tiny losses accurate.
-            signs = 1.0 - 2.0 * y
-            against = signs * (coefficients @ x)
-            losses = np.logaddexp(0.0, against)
-            wrong = np.exp(against - losses)
-            hessian = (x * (wrong * np.exp(-losses))) @ x.T
-            total += np.concatenate([[losses.sum()], x @ (signs * wrong), hessian.ravel()])
+    constant, label, fold = -3, -2, -1
+    used = [np.array([constant, *columns]) for columns, _, _ in trials]
+    held_out = np.array([[-1 if number is None else number] for _, number, _ in trials])
+    sums = [np.zeros(_cell_count(coefficients)) for _, _, coefficients in trials]
+    for chunk in _chunks(batches):
+        weights = np.zeros((len(trials), len(chunk)))
+        for row, places, (_, _, coefficients) in zip(weights, used, trials):
+            row[places] = coefficients
+        # Working with the odds against the true class keeps tiny losses accurate.
+        signs, counted = 1 - 2 * chunk[label], chunk[fold] != held_out
+        against = weights @ chunk * signs
+        odds = np.exp(-np.abs(against))
+        share = counted / (1 + odds)
+        losses = (counted * (np.maximum(against, 0) + np.log1p(odds))).sum(axis=1)
+        gradients = (np.where(against > 0, share, odds * share) * signs) @ chunk.T
+        curvatures = np.sqrt(odds) * share
+        for no, (total, places) in enumerate(zip(sums, used)):
+            scaled = chunk[places]
+            scaled *= curvatures[no]
+            total[0] += losses[no]
+            total[1 : 1 + len(places)] += gradients[no, places]
+            total[1 + len(places) :] += (scaled @ scaled.T).ravel()
     amounts = np.concatenate(sums)
     yield pa.record_batch({"cell": np.arange(len(amounts), dtype=np.int32), "amount": amounts})

@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, small_table
+from creditloom.frames import small_table
 from creditloom.functions.policy import risk_direction
 from creditloom.models.base import predict_all
 from creditloom.models.newton import Regression, solver_for
 from creditloom.operators.metrics import roc_auc
-from creditloom.operators.splits import require_both_classes, stratified_split
+from creditloom.operators.splits import checked_shape, stratified_split
 from creditloom.schema import CUSTOMER, LABEL, SEED
 
 # Candidates whose criterion is this close to the lowest are tied, and the smallest name wins.
@@ -73,7 +73,7 @@ def select_by_bic(examples: DataFrame, names: Sequence[str]) -> list[SelectionSt
 
 def scorecard_coefficients(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ridge-penalised model on all variables: coefficient, odds ratio and direction of each."""
-    with solver_for(examples, require_both_classes(examples)) as solver:
+    with solver_for(examples, checked_shape(examples).rows) as solver:
         (fit,) = solver.solve([Regression(tuple(range(len(names))), penalty=1.0)])
     rows = zip(["intercept", *names], fit.coefficients.tolist())
     table = small_table(examples.sparkSession, rows, "variable_name string, coefficient double")
@@ -92,9 +92,9 @@ def compare_scorecards(
     Model 'a' has the ``baseline`` variables, 'b' has all, and 'c' those that the criterion picks
     from the training customers. ``lift`` is a model's relative gain in ROC AUC over 'a'.
     """
-    split = materialise(stratified_split(examples, seed=seed))
+    split = stratified_split(examples, seed=seed)
     training = split.where("NOT is_test")
-    rows = require_both_classes(training)
+    rows = checked_shape(training).rows
     selected = [step.variable_name for step in select_by_bic(training, names)[1:]]
     variables = {"a": list(baseline), "b": list(names), "c": selected}
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.frames import scratch_folder, with_costly_columns
+from creditloom.functions import sql_text
 from creditloom.functions.numbers import sigmoid
 from creditloom.models.shapley import Leaf, tree_contributions
 from creditloom.schema import INPUTS, PROBABILITY
@@ -66,17 +67,16 @@ class TreeEnsemble:
         return cls(kind, intercept, tuple(grow(by_tree[no], 0) for no in sorted(by_tree)))
 
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        """Add the probability of default, as one SQL expression.
-
-        The trees stand inside a lambda, which Spark walks instead of compiling. Compiled, they
-        would make one Java method too large for the JIT compiler.
-        """
-        trees = ", ".join(map(_as_sql, self.trees))
-        summed = f"aggregate(array({trees}), 0D, (total, leaf) -> total + leaf)"
-        total = F.expr(f"transform(array({INPUTS}), x -> {summed})[0]")
+        """Add the probability of default, from the trees compiled to nested conditions."""
+        used = sorted({no for tree in self.trees for no in _inputs_of(tree)})
+        values = {f"_input_{no}": F.expr(f"coalesce({INPUTS}[{no}], 0D)") for no in used or [0]}
+        # A lambda keeps the sum out of whole-stage code generation, which would put all trees
+        # into one Java method, too large for the JIT compiler. Now each gets its own.
+        total = F.expr(f"aggregate(array(), 0D, (a, b) -> a) + {_summed(self.trees)}")
         is_forest = self.kind == "forest"
         probability = total / len(self.trees) if is_forest else sigmoid(self.intercept + total)
-        return with_costly_columns(rows, **{output: probability})
+        predicted = with_costly_columns(with_costly_columns(rows, **values), **{output: probability})
+        return predicted.drop(*values)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""
@@ -156,11 +156,26 @@ class FittedEnsemble:
         return TreeEnsemble(self.kind, self.intercept, tuple(trees))
 
 
-def _as_sql(node: Node) -> str:
+def _inputs_of(node: Node) -> Iterator[int]:
+    if isinstance(node, Split):
+        yield node.input_no
+        yield from _inputs_of(node.left)
+        yield from _inputs_of(node.right)
+
+
+def _summed(trees: Sequence[Node]) -> str:
+    """SQL for the sum of the reached leaves, added in pairs to keep the expression shallow."""
+    if len(trees) == 1:
+        return _reached_leaf(trees[0])
+    half = len(trees) // 2
+    return f"({_summed(trees[:half])} + {_summed(trees[half:])})"
+
+
+def _reached_leaf(node: Node) -> str:
     if not isinstance(node, Split):
-        return f"{float(node)!r}D"
-    test = f"x[{node.input_no}] <= {float(node.threshold)!r}D"
-    return f"CASE WHEN {test} THEN {_as_sql(node.left)} ELSE {_as_sql(node.right)} END"
+        return sql_text.number(node)
+    test = f"_input_{node.input_no} <= {sql_text.number(node.threshold)}"
+    return f"IF({test}, {_reached_leaf(node.left)}, {_reached_leaf(node.right)})"
 
 
 def _leaves(node: Node, weight: float, conditions: dict) -> Iterator[Leaf]:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import concurrently, materialise
 from creditloom.models.base import RiskModel, predict_all
-from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic, input_width
+from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic
 from creditloom.models.newton import MAX_WIDTH, Regression, solver_for
 from creditloom.operators.metrics import roc_auc
-from creditloom.operators.splits import require_both_classes, stratified_folds
+from creditloom.operators.splits import Shape, checked_shape, stratified_folds
 from creditloom.schema import CUSTOMER, INPUTS, LABEL
 
 
@@ -47,10 +47,10 @@ def cross_validate(
 
     ``examples`` is a stored or materialised table of ``customer_id``, ``label`` and ``inputs``.
     """
-    rows = require_both_classes(examples, at_least=folds)
+    shape = checked_shape(examples, per_class=folds)
     dealt = materialise(stratified_folds(examples.select(CUSTOMER, LABEL, INPUTS), folds))
     fold_numbers = range(1, folds + 1)
-    models = _fit_all(dealt, rows, list(product(candidates, fold_numbers)))
+    models = _fit_all(dealt, shape, list(product(candidates, fold_numbers)))
 
     def held_out_predictions(fold: int) -> DataFrame:
         fitted = {str(no): models[candidate, fold] for no, candidate in enumerate(candidates, 1)}
@@ -71,10 +71,10 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def _fit_all(
-    dealt: DataFrame, rows: int, jobs: list[tuple[Classifier, int]]
+    dealt: DataFrame, shape: Shape, jobs: list[tuple[Classifier, int]]
 ) -> dict[tuple[Classifier, int], RiskModel]:
     """Fit each candidate without its fold: narrow logistic ones in shared passes, else by MLlib."""
-    width = input_width(dealt)
+    rows, width = shape
     if width <= MAX_WIDTH and all(isinstance(candidate, Logistic) for candidate, _ in jobs):
         columns = tuple(range(width))
         with solver_for(dealt, rows) as solver:

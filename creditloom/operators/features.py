@@ -5,10 +5,13 @@ before the shuffle, so a customer with a third of all transactions costs no task
 Ids and text compare exactly, repeated rows count, and NaN counts as null.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import known, or_zero, positive_sum
+from creditloom.functions import sql_text
+from creditloom.functions.numbers import known, or_zero
 from creditloom.functions.times import (
     Instant,
     calendar_days,
@@ -19,9 +22,11 @@ from creditloom.functions.times import (
     utc_hour,
     utc_weekday_name,
 )
+from creditloom.operators.habits import CommonItems, merged_rare_measures, rare_measures
 from creditloom.schema import (
     CUSTOMER,
     FEATURES,
+    HABITS,
     MISSING,
     PROFILE_FEATURES,
     RFM_FEATURES,
@@ -29,9 +34,6 @@ from creditloom.schema import (
     require_columns,
 )
 
-# The text columns whose most frequent value and number of distinct values are features.
-HABITS = ("product_category", "channel_id")
-
 # Beside the features, jobs need the last time to move the snapshot and the typical amount to
 # recommend a limit.
 ACTIVITY_COLUMNS = ("last_time", "mean_abs_amount", *FEATURES[1:])
@@ -39,6 +41,38 @@ ACTIVITY_COLUMNS = ("last_time", "mean_abs_amount", *FEATURES[1:])
 DAY_COUNTS = {"elapsed": elapsed_days, "calendar": calendar_days}
 DAYS_PER_MONTH = 30
 
+# The common items are chosen from at most this many pairs of category and channel.
+MAX_COMBINATIONS = 1000
+
+_RFM_MEASURES = {
+    "last_time": f"max({TIME})",
+    "frequency": "count(*)",
+    "monetary": "sum(IF(amount > 0, amount, 0))",
+}
+_PROFILE_MEASURES = {
+    "mean_abs_amount": "try_divide(sum(abs(amount)), count(amount))",
+    "amount_sum": "coalesce(sum(amount), 0)",
+    "amount_mean": "try_divide(sum(amount), count(amount))",
+    "amount_std": "stddev_samp(amount)",
+    "amount_min": "min(amount)",
+    "amount_max": "max(amount)",
+    "value_sum": "coalesce(sum(value), 0)",
+    "value_mean": "try_divide(sum(value), count(value))",
+    "transaction_hour_mean": "avg(utc_hour)",
+    "transaction_hour_std": "stddev_samp(utc_hour)",
+    "transaction_day_mean": "avg(day(utc_date))",
+    "transaction_month_nunique": "coalesce(bit_count(bit_or(shiftleft(1, month(utc_date)))), 0L)",
+    "transaction_year_max": "year(max(utc_date))",
+}
+
+
+class _Outline(NamedTuple):
+    """What a narrow first pass over a history finds out for the main one."""
+
+    common: CommonItems
+    has_rare_items: bool
+    latest_time: Column
+
 
 def with_time_parts(transactions: DataFrame) -> DataFrame:
     """Add each transaction's UTC hour, day of the month, month, year and weekday name."""
@@ -64,9 +98,12 @@ def snapshot_time(transactions: DataFrame, as_of: Instant | None = None) -> Colu
 
 
 def customer_rows(transactions: DataFrame, *also_required: str) -> DataFrame:
-    """The transactions that have a customer; a ``ValueError`` if a needed column is absent."""
+    """The transactions that have a customer, with a NaN amount as null.
+
+    Raises ``ValueError`` if a needed column is absent.
+    """
     require_columns(transactions, [CUSTOMER, TIME, "amount", *also_required], "the transactions")
-    return transactions.where(F.col(CUSTOMER).isNotNull())
+    return transactions.where(f"{CUSTOMER} IS NOT NULL").withColumn("amount", known("amount"))
 
 
 def recency(as_of: Column, day_count: str = "elapsed") -> Column:
@@ -77,46 +114,20 @@ def recency(as_of: Column, day_count: str = "elapsed") -> Column:
 
 
 def rfm_measures() -> list[Column]:
-    """The aggregates behind recency, frequency and monetary value."""
-    return [
-        F.max(TIME).alias("last_time"),
-        F.count("*").alias("frequency"),
-        positive_sum(known("amount")).alias("monetary"),
-    ]
+    """The aggregates over ``customer_rows`` behind recency, frequency and monetary value."""
+    return sql_text.columns(_RFM_MEASURES)
 
 
-def numeric_measures() -> list[Column]:
-    """The aggregates behind all features but the habits."""
-    amount, value = known("amount"), known("value")
-    hour, date = utc_hour(F.col(TIME)), utc_date(F.col(TIME))
-    months_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), F.month(date)))
-    return [
-        *rfm_measures(),
-        F.avg(F.abs(amount)).alias("mean_abs_amount"),
-        or_zero(F.sum(amount)).alias("amount_sum"),
-        F.avg(amount).alias("amount_mean"),
-        F.stddev_samp(amount).alias("amount_std"),
-        F.min(amount).alias("amount_min"),
-        F.max(amount).alias("amount_max"),
-        or_zero(F.sum(value)).alias("value_sum"),
-        F.avg(value).alias("value_mean"),
-        F.avg(hour).alias("transaction_hour_mean"),
-        F.stddev_samp(hour).alias("transaction_hour_std"),
-        F.avg(F.dayofmonth(date)).alias("transaction_day_mean"),
-        or_zero(F.bit_count(months_seen)).cast("long").alias("transaction_month_nunique"),
-        F.year(utc_date(F.max(TIME))).alias("transaction_year_max"),
-    ]
-
-
-def habit_items(rows: DataFrame) -> DataFrame:
-    """One row ``(customer_id, habit_no, item)`` per known category and channel of ``rows``."""
-    items = rows.select(CUSTOMER, F.posexplode(F.array(*HABITS)).alias("habit_no", "item"))
-    return items.where(F.col("item").isNotNull())
+def observations(transactions: DataFrame) -> DataFrame:
+    """The transactions with NaN as null, and with ``utc_hour`` and ``utc_date``."""
+    time = F.col(TIME)
+    parts = {"utc_hour": utc_hour(time), "utc_date": utc_date(time)}
+    return transactions.withColumns({"amount": known("amount"), "value": known("value"), **parts})
 
 
-def habit_standing(uses: Column) -> Column:
-    """Orders a customer's items so that the least is the mode: most used, then smallest."""
-    return F.struct((-uses).alias("rank"), F.col("item"))
+def numeric_measures() -> list[Column]:
+    """The aggregates over ``observations`` behind all features but the habits."""
+    return sql_text.columns(_RFM_MEASURES | _PROFILE_MEASURES)
 
 
 def rfm_totals(transactions: DataFrame) -> DataFrame:
@@ -171,25 +182,8 @@ def rfm_at_month_ends(transactions: DataFrame) -> DataFrame:
 
 
 def customer_activity(transactions: DataFrame) -> DataFrame:
-    """``ACTIVITY_COLUMNS`` per customer: everything that does not depend on the snapshot.
-
-    Habits are counted per customer and item and then reduced, instead of using ``mode`` and
-    ``collect_set``, whose buffers would hold every distinct text of a customer.
-    """
-    rows = customer_rows(transactions, "value", *HABITS)
-    totals = rows.groupBy(CUSTOMER).agg(*numeric_measures())
-
-    measures, without_items = [], {}
-    for habit_no, habit in enumerate(HABITS):
-        is_habit = F.col("habit_no") == habit_no
-        mode = F.min(F.when(is_habit, habit_standing(F.col("count"))))["item"]
-        measures += [F.count_if(is_habit).alias(f"{habit}_nunique"), mode.alias(f"{habit}_mode")]
-        without_items |= {f"{habit}_nunique": 0, f"{habit}_mode": MISSING}
-    uses = habit_items(rows).groupBy(CUSTOMER, "habit_no", "item").count()
-    habits = uses.groupBy(CUSTOMER).agg(*measures)
-
-    activity = totals.join(habits, CUSTOMER, "left").fillna(without_items)
-    return activity.select(CUSTOMER, *ACTIVITY_COLUMNS)
+    """``ACTIVITY_COLUMNS`` per customer: everything that does not depend on the snapshot."""
+    return scoring_features(transactions).drop("recency")
 
 
 def customer_profile(transactions: DataFrame) -> DataFrame:
@@ -198,9 +192,21 @@ def customer_profile(transactions: DataFrame) -> DataFrame:
 
 
 def scoring_features(transactions: DataFrame, as_of: Instant | None = None) -> DataFrame:
-    """Each customer's features together with ``last_time`` and ``mean_abs_amount``."""
-    activity = customer_activity(transactions)
-    return activity.withColumn("recency", recency(snapshot_time(transactions, as_of)))
+    """Each customer's features together with ``last_time`` and ``mean_abs_amount``.
+
+    A first pass over three columns runs at once. The features are then one aggregate with one
+    shuffle, and only the rows with a rare category or channel, if any, are shuffled again.
+    """
+    rows = observations(customer_rows(transactions, "value", *HABITS))
+    common, has_rare_items, latest_time = _outline(transactions)
+    totals = rows.groupBy(CUSTOMER).agg(*numeric_measures(), *common.measures())
+    if has_rare_items:
+        uses = common.rare_items(rows).groupBy(CUSTOMER, "habit_no", "item").count()
+        rare = rare_measures(uses, "count").groupBy(CUSTOMER).agg(*merged_rare_measures())
+        totals = totals.join(rare, CUSTOMER, "left")
+    days = recency(latest_time if as_of is None else instant(as_of)).alias("recency")
+    features = totals.select("*", *common.features(has_rare_items), days)
+    return features.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS, "recency")
 
 
 def customer_features(transactions: DataFrame, as_of: Instant | None = None) -> DataFrame:
@@ -214,12 +220,12 @@ def applicant_features(request_transactions: DataFrame) -> DataFrame:
     A group came out of one request body, so its texts are known to fit in memory and one
     aggregate does everything. It needs no shuffle if the rows are partitioned by request.
     """
-    measures = numeric_measures()
+    habits = {}
     for habit in HABITS:
-        mode = F.coalesce(F.mode(habit, deterministic=True), F.lit(MISSING))
-        distinct = F.size(F.collect_set(habit)).cast("long")
-        measures += [distinct.alias(f"{habit}_nunique"), mode.alias(f"{habit}_mode")]
-    activity = request_transactions.groupBy("request_id", CUSTOMER, "received_at").agg(*measures)
+        habits[f"{habit}_nunique"] = f"bigint(size(collect_set({habit})))"
+        habits[f"{habit}_mode"] = f"coalesce(mode({habit}, true), {sql_text.text(MISSING)})"
+    applicants = observations(request_transactions).groupBy("request_id", CUSTOMER, "received_at")
+    activity = applicants.agg(*numeric_measures(), *sql_text.columns(habits))
     return activity.withColumn("recency", recency(F.col("received_at")))
 
 
@@ -234,7 +240,7 @@ def risk_flags(
     totals = customer_rows(transactions).groupBy(CUSTOMER).agg(
         *rfm_measures(),
         F.min(TIME).alias("first_time"),
-        F.avg(F.abs(known("amount"))).alias("mean_abs_amount"),
+        F.avg(F.abs("amount")).alias("mean_abs_amount"),
     )
     days_known = elapsed_days(F.col("first_time"), F.col("as_of"))
     months_known = F.greatest(days_known / DAYS_PER_MONTH, F.lit(1.0))
@@ -253,3 +259,15 @@ def risk_flags(
             "small_amounts": F.coalesce(is_small, F.lit(False)),
         }
     )
+
+
+def _outline(transactions: DataFrame) -> _Outline:
+    measures = sql_text.columns({"uses": "count(*)", "latest": f"unix_micros(max({TIME}))"})
+    combinations = transactions.groupBy(*HABITS).agg(*measures)
+    found = combinations.orderBy(F.desc("uses")).limit(MAX_COMBINATIONS).collect()
+    common = CommonItems.of(found)
+    if len(found) == MAX_COMBINATIONS:
+        return _Outline(common, True, snapshot_time(transactions))
+    latest = max((row.latest for row in found if row.latest is not None), default=None)
+    latest_time = F.timestamp_micros(F.lit(latest).cast("long"))
+    return _Outline(common, not all(map(common.covers, found)), latest_time)

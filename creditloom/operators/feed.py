@@ -11,7 +11,7 @@ from creditloom.operators.features import (
     recency,
     snapshot_time,
 )
-from creditloom.operators.joins import lookup_join
+from creditloom.operators.joins import Lookup
 from creditloom.schema import CUSTOMER, FEED_FIELDS, TRANSACTION_COLUMNS, require_columns
 
 KEY = "transaction_id"
@@ -47,29 +47,34 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 class Upsert:
     """A feed applied to a history: each delivered transaction replaces all rows with its id.
 
-    Only the delivered ids are joined to the history, so while they fit a broadcast the history
-    is not shuffled at all.
+    A feed is large, but few of its transactions are corrections. These are found from three
+    columns of the history, so its whole rows are shuffled only if even the corrected ids are too
+    many to broadcast.
     """
 
     def __init__(self, history: DataFrame, feed: DataFrame):
         require_columns(history, TRANSACTION_COLUMNS, "the history")
+        self._history = history
         self._delivered = materialise(latest_deliveries(feed))
-        ids = self._delivered.select(KEY, F.lit(True).alias("is_replaced"))
-        marked = lookup_join(history.select(*TRANSACTION_COLUMNS), ids, KEY)
-        self._kept = marked.where(F.col("is_replaced").isNull())
-        self._replaced = marked.where("is_replaced")
+        narrow = history.select(KEY, CUSTOMER, "fraud_result")
+        replaced = Lookup(self._delivered.select(KEY), KEY).join(narrow, "left_semi")
+        self._replaced = materialise(replaced.distinct())
 
     def merged(self) -> DataFrame:
         """The history afterwards; ``origin`` is 'kept', 'updated' or 'inserted'.
 
         The feed has no fraud flag, so an update keeps the largest among the rows it replaces.
         """
-        flags = self._replaced.groupBy(KEY).agg(
+        corrected = self._replaced.groupBy(KEY).agg(
             F.max("fraud_result").alias("fraud_result"), F.lit("updated").alias("origin")
         )
-        delivered = self._delivered.join(flags, KEY, "left").fillna({"origin": "inserted"})
-        kept = self._kept.select(*TRANSACTION_COLUMNS, F.lit("kept").alias("origin"))
-        return kept.unionByName(delivered.select(*TRANSACTION_COLUMNS, "origin"))
+        corrections = Lookup(corrected, KEY)
+        kept = corrections.join(self._history, "left_anti")
+        return kept.selectExpr(*TRANSACTION_COLUMNS, "'kept' AS origin").union(
+            corrections.join(self._delivered).selectExpr(
+                *TRANSACTION_COLUMNS, "coalesce(origin, 'inserted')"
+            )
+        )
 
     def touched_customers(self) -> DataFrame:
         """The customers who gain or lose a row."""
@@ -83,7 +88,7 @@ class Upsert:
         aggregated again from their merged rows, and disappear if they have none left. Everyone
         else keeps their row, with recency measured at the new snapshot.
         """
-        merged, touched = self.merged(), materialise(self.touched_customers())
-        renewed = customer_activity(lookup_join(merged, touched, CUSTOMER, "left_semi"))
-        untouched = stored.select(CUSTOMER, *ACTIVITY_COLUMNS).join(touched, CUSTOMER, "left_anti")
+        merged, touched = self.merged(), Lookup(materialise(self.touched_customers()), CUSTOMER)
+        renewed = customer_activity(touched.join(merged, "left_semi"))
+        untouched = touched.join(stored.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS), "left_anti")
         return untouched.unionByName(renewed).withColumn("recency", recency(snapshot_time(merged)))

@@ -6,46 +6,46 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
-# A key with this share of the rows is spread over SALTS tasks. There are at most 1 / HOT_SHARE.
+# A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys. Each gets
+# as many salts as a shuffle has tasks, and at least MIN_SALTS.
 HOT_SHARE = 0.001
-SALTS = 256
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table of flat columns and say whether every executor may hold a copy."""
-    texts = [name for name, data_type in lookup.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    """Shuffle join that spreads the rows of the ``hot`` keys, and of the null key, over tasks.
-
-    The salt comes from the input partition rather than from the row's values, so that exact
-    copies are spread too. The lookup row of a hot key is repeated for every salt, so the result
-    does not depend on which salt a row gets.
-    """
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(is_hot, SALTS).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Inner, left, semi or anti join of ``rows`` to ``lookup``, which has one row per key.
-
-    A lookup that measures small is broadcast, and ``rows`` is not shuffled at all. Otherwise one
-    scan of the key column finds the hot keys for a salted join. If ``rows`` is costly to compute,
-    name a cheaper table with the same keys as ``key_source``.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    keys = rows if key_source is None else key_source
-    return salted_join(rows, lookup, key, how, keys.freqItems([key], HOT_SHARE).first()[0])
+MIN_SALTS = 256
+
+
+class Lookup:
+    """A table of flat columns with one row per ``key``, which is measured on construction."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table, self._key = table, key
+        texts = [name for name, data_type in table.dtypes if data_type == "string"]
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(table.columns)
+        self.fits_broadcast = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+    def join(
+        self, rows: DataFrame, how: str = "left", key_source: DataFrame | None = None
+    ) -> DataFrame:
+        """The inner, left, semi or anti join of ``rows`` to this table.
+
+        A small table is broadcast, and ``rows`` is not shuffled at all. Otherwise one scan of the
+        key column finds the hot keys for a salted join. If ``rows`` is costly to compute, name a
+        cheaper table with the same keys as ``key_source``.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        keys = rows if key_source is None else key_source
+        return self._salted_join(rows, how, keys.freqItems([self._key], HOT_SHARE).first()[0])
+
+    def _salted_join(self, rows: DataFrame, how: str, hot: list) -> DataFrame:
+        """Shuffle join that spreads the rows of the ``hot`` keys, and of the null key, over tasks.
+
+        The salt comes from the input partition rather than from the row's values, so that exact
+        copies are spread too. The lookup row of a hot key is repeated for every salt, so the
+        result does not depend on which salt a row gets.
+        """
+        key = F.col(self._key)
+        is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(is_hot, max(MIN_SALTS, tasks)).otherwise(1)
+        spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        repeated = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated, [self._key, "_salt"], how).drop("_salt")

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.frames import collect_bounded, small_table, together
+from creditloom.functions import sql_text
 from creditloom.functions.numbers import known
+from creditloom.operators.moments import Moments, column_moments
 from creditloom.operators.quantiles import exact_medians
 from creditloom.schema import (
     CATEGORICAL_FEATURES,
@@ -37,11 +39,28 @@ class ModelInput:
     center: float = 0.0
     scale: float = 1.0
 
-    def value(self) -> Column:
+    @classmethod
+    def standardising(cls, name: str, moments: Moments, fill_value: float = 0.0) -> "ModelInput":
+        """The input that gives a column mean 0 and deviation 1 once it is filled.
+
+        A constant column gets scale 1, which makes it 0 throughout.
+        """
+        filled = moments.filled(fill_value)
+        if not filled.values:
+            return cls(name, fill_value)
+        if filled.deviation <= _CONSTANT_TOLERANCE * abs(filled.mean):
+            return cls(name, fill_value, filled.low)
+        return cls(name, fill_value, filled.mean, filled.deviation)
+
+    def sql(self) -> str:
         """``(feature - center) / scale``, with ``fill_value`` in place of a null feature."""
         feature, is_indicator, text = self.name.partition("=")
-        raw = (F.col(feature) == text).cast("double") if is_indicator else known(feature)
-        return (F.coalesce(raw, F.lit(self.fill_value)) - self.center) / self.scale
+        if is_indicator:
+            raw = f"double({sql_text.name(feature)} = {sql_text.text(text)})"
+        else:
+            raw = sql_text.known(feature)
+        fill, center, scale = map(sql_text.number, (self.fill_value, self.center, self.scale))
+        return f"((coalesce({raw}, {fill}) - {center}) / {scale})"
 
 
 @dataclass(frozen=True)
@@ -61,11 +80,13 @@ class Preprocessor:
 
         This takes a few passes, so ``features`` should be stored or materialised.
         """
-        numbers, indicators = together(
+        medians, moments, indicators = together(
             features.sparkSession,
-            lambda: _numbers(features, numeric),
-            lambda: _indicators(features, categorical),
+            lambda: exact_medians(features, numeric) if numeric else {},
+            lambda: column_moments(features, numeric) if numeric else {},
+            lambda: _indicators(features, categorical) if categorical else [],
         )
+        numbers = (ModelInput.standardising(name, moments[name], medians[name]) for name in numeric)
         return cls((*numbers, *indicators))
 
     @classmethod
@@ -102,7 +123,7 @@ class Preprocessor:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the array column ``inputs``. Absent model features get their defaults first."""
-        values = F.array(*(item.value() for item in self.inputs))
+        values = F.expr(sql_text.array(item.sql() for item in self.inputs))
         needed = {name.partition("=")[0] for name in self.names}
         return with_absent_features(features, needed).withColumn(INPUTS, values)
 
@@ -115,29 +136,11 @@ def input_rows(table: DataFrame) -> list[Row]:
 
 def per_input(names: Sequence[str], **arrays: Column | str) -> Column:
     """A generator of one row per input: ``input_name`` and its element of each of ``arrays``."""
-    columns = {"input_name": F.lit(list(names)), **arrays}
+    columns = {"input_name": F.expr(sql_text.array(map(sql_text.text, names))), **arrays}
     named = ((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items())
     return F.inline(F.arrays_zip(*named))
 
 
-def standardised_inputs(frame: DataFrame, fill_values: dict[str, float]) -> list[ModelInput]:
-    """Inputs with the mean and population deviation that each column has once it is filled.
-
-    A constant column gets scale 1, which makes it 0 throughout.
-    """
-    filled = [F.coalesce(known(name), F.lit(fill)) for name, fill in fill_values.items()]
-    moments = frame.agg(*(F.array(F.avg(c), F.stddev_pop(c), F.min(c)) for c in filled)).first()
-    inputs = []
-    for (name, fill), (mean, deviation, smallest) in zip(fill_values.items(), moments):
-        if mean is None:
-            inputs.append(ModelInput(name, fill))
-        elif deviation <= _CONSTANT_TOLERANCE * abs(mean):
-            inputs.append(ModelInput(name, fill, smallest))
-        else:
-            inputs.append(ModelInput(name, fill, mean, deviation))
-    return inputs
-
-
 def text_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, item, count)`` for every non-null value of the text ``columns``."""
     items = frame.unpivot([], list(columns), "column_name", "item")
@@ -151,13 +154,7 @@ def most_frequent(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {column: found.get(column, MISSING) for column in columns}
 
 
-def _numbers(features: DataFrame, columns: Sequence[str]) -> list[ModelInput]:
-    return standardised_inputs(features, exact_medians(features, columns)) if columns else []
-
-
 def _indicators(features: DataFrame, columns: Sequence[str]) -> list[ModelInput]:
-    if not columns:
-        return []
     rows = collect_bounded(text_counts(features, columns), MAX_INPUTS, "texts to encode")
     inputs = []
     for column in columns:
@@ -197,7 +194,12 @@ def learn_fill_values(
     frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> dict[str, float | str]:
     """The exact median of each numeric column and the most frequent value of each text column."""
-    return exact_medians(frame, numeric) | most_frequent(frame, categorical)
+    medians, modes = together(
+        frame.sparkSession,
+        lambda: exact_medians(frame, numeric),
+        lambda: most_frequent(frame, categorical),
+    )
+    return medians | modes
 
 
 def fill_gaps(frame: DataFrame, fill_values: dict[str, float | str]) -> DataFrame:

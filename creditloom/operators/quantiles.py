@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import small_table
 from creditloom.functions.numbers import known, signed_log
+from creditloom.operators.moments import stacked_values
 
 # The log of a double stays under 710, so the first pass has at most 22,720 bins per column.
 BINS_PER_LOG_UNIT = 16
@@ -42,8 +43,7 @@ def exact_quantiles(
 
     A column without values is left out of the result.
     """
-    numbered = F.posexplode(F.array(*map(known, columns))).alias("column_no", "value")
-    values = frame.select(numbered).where(F.col("value").isNotNull())
+    values = stacked_values(frame, columns).where("value IS NOT NULL")
     coarse = _count(values, "column_no", F.floor(signed_log(F.col("value")) * BINS_PER_LOG_UNIT))
 
     places, holders = {}, {}

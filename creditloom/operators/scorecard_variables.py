@@ -7,26 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import materialise
-from creditloom.functions.numbers import known, or_zero, signed_log
+from creditloom.functions import sql_text
+from creditloom.functions.numbers import or_zero, signed_log
 from creditloom.functions.times import Instant, elapsed_days
 from creditloom.operators.features import customer_rows, snapshot_time
-from creditloom.operators.joins import lookup_join
+from creditloom.operators.joins import Lookup
 from creditloom.operators.preprocessing import Preprocessor
-from creditloom.schema import CUSTOMER, INPUTS, TIME
-
-# The product categories that the scorecard tells apart.
-BEHAVIOUR_CATEGORIES = (
-    "debit",
-    "consumption",
-    "loan",
-    "transfer",
-    "phone_bill",
-    "utility_bill",
-    "game",
-    "state_owned_bank",
-    "medium_bank",
-    "vip_card",
-)
+from creditloom.schema import BEHAVIOUR_CATEGORIES, CUSTOMER, INPUTS, TIME
 
 # Variables whose names end like this are amounts of money.
 MONEY_SUFFIXES = ("_transaction", "_monetary", "_std")
@@ -47,17 +34,16 @@ def basic_variables(
     as_of: Instant | None = None,
 ) -> DataFrame:
     """The seven traditional variables of every paying customer, registered or not."""
-    amount = known("amount")
     per_card = customer_rows(transactions, "account_id").groupBy(CUSTOMER, "account_id").agg(
         F.count("*").alias("uses"),
-        F.count(amount).alias("amounts"),
-        F.sum(amount).alias("total"),
-        F.max(amount).alias("largest"),
+        F.count("amount").alias("amounts"),
+        F.sum("amount").alias("total"),
+        F.max("amount").alias("largest"),
     )
     credit_cards = cards.where("card_type = 'credit'").select(
         "account_id", F.lit(True).alias("is_credit")
     )
-    typed = lookup_join(per_card, credit_cards, "account_id", key_source=transactions)
+    typed = Lookup(credit_cards, "account_id").join(per_card, key_source=transactions)
     credit_uses = or_zero(F.sum(F.when(F.col("is_credit"), F.col("uses"))))
     spending = typed.groupBy(CUSTOMER).agg(
         F.sum("uses").alias("trans_count"),
@@ -89,25 +75,23 @@ def rfms_by_category(
     An unused category has count 0 and three nulls. The per-transaction aggregate stays narrow;
     only its much smaller result is spread over the columns.
     """
-    amount = known("amount")
-    category_no = F.array_position(F.lit(list(categories)), F.col("product_category"))
-    rows = customer_rows(transactions, "product_category")
-    narrow = rows.groupBy(CUSTOMER, category_no.alias("category_no")).agg(
+    listed = sql_text.array(map(sql_text.text, categories))
+    category_no = F.expr(f"array_position({listed}, product_category) AS category_no")
+    narrow = customer_rows(transactions, "product_category").groupBy(CUSTOMER, category_no).agg(
         F.max(TIME).alias("last_time"),
         F.count("*").alias("frequency"),
-        F.avg(amount).alias("monetary"),
-        F.stddev_samp(amount).alias("std"),
+        F.avg("amount").alias("monetary"),
+        F.stddev_samp("amount").alias("std"),
     )
     days = elapsed_days(F.col("last_time"), snapshot_time(transactions, as_of))
 
-    columns = []
+    wide = {}
     for number, category in enumerate(categories, 1):
-        is_category = F.col("category_no") == number
         for measure in ("recency", "frequency", "monetary", "std"):
-            value = F.max(F.when(is_category, F.col(measure)))
-            value = or_zero(value) if measure == "frequency" else value
-            columns.append(value.alias(f"{category}_{measure}"))
-    return narrow.withColumn("recency", days).groupBy(CUSTOMER).agg(*columns)
+            value = f"max({measure}) FILTER (WHERE category_no = {number})"
+            is_count = measure == "frequency"
+            wide[f"{category}_{measure}"] = f"coalesce({value}, 0)" if is_count else value
+    return narrow.withColumn("recency", days).groupBy(CUSTOMER).agg(*sql_text.columns(wide))
 
 
 def scorecard_matrix(

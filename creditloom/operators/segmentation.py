@@ -6,16 +6,18 @@ so it should be stored or materialised.
 """
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import cached, collect_bounded, small_table
+from creditloom.frames import cached, collect_bounded, small_table, together
+from creditloom.functions import sql_text
+from creditloom.operators.moments import column_moments
 from creditloom.operators.ordering import repeatable_layout
-from creditloom.operators.preprocessing import Preprocessor, standardised_inputs
+from creditloom.operators.preprocessing import ModelInput, Preprocessor
 from creditloom.schema import CUSTOMER, RFM_FEATURES, SEED
 from creditloom.sources.locations import below
 from creditloom.sources.tables import read_table
@@ -45,9 +47,7 @@ class Segment:
     @property
     def risk_score(self) -> float | None:
         """Higher for long silence, few transactions and little money."""
-        if not self.customers:
-            return None
-        return sum(weight * mean for weight, mean in zip(RISK_WEIGHTS, self.means))
+        return _risk_score(self.means) if self.customers else None
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ class Segmentation:
 
     def nearest_segment(self) -> Column:
         """The number of the segment for a row's recency, frequency and monetary value."""
-        point = [item.value() for item in self.scaler.inputs]
-        return _nearest(point, [segment.centre for segment in self.segments])
+        point = [item.sql() for item in self.scaler.inputs]
+        return F.expr(_nearest(point, [segment.centre for segment in self.segments]))
 
     def label(self, customers: DataFrame) -> DataFrame:
         """Add ``segment``, that segment's ``risk_score`` and ``is_high_risk``."""
@@ -111,12 +111,14 @@ class Segmentation:
 
 def fit_scaler(customers: DataFrame) -> Preprocessor:
     """The means and population deviations of recency, frequency and monetary value."""
-    return Preprocessor(tuple(standardised_inputs(customers, dict.fromkeys(RFM_FEATURES, 0.0))))
+    moments = column_moments(customers, RFM_FEATURES)
+    return Preprocessor(tuple(ModelInput.standardising(name, moments[name]) for name in moments))
 
 
 def with_zscores(customers: DataFrame, scaler: Preprocessor) -> DataFrame:
     """Add ``recency_z``, ``frequency_z`` and ``monetary_z``."""
-    return customers.withColumns({z: item.value() for z, item in zip(Z_COLUMNS, scaler.inputs)})
+    values = (F.expr(item.sql()) for item in scaler.inputs)
+    return customers.withColumns(dict(zip(Z_COLUMNS, values)))
 
 
 def segment_from_centres(
@@ -132,14 +134,19 @@ def segment_from_centres(
 
 def segment_customers(customers: DataFrame, k: int = 3, seed: int = SEED) -> Segmentation:
     """``k`` non-empty k-means segments from a seeded start, numbered by falling risk score."""
+    too_few = ValueError(f"{k} segments need {k} customers who differ in their RFM values")
     rfm = customers.select(CUSTOMER, *RFM_FEATURES)
-    scaler = fit_scaler(rfm)
-    with cached(with_zscores(repeatable_layout(rfm, rfm.count()), scaler)) as points:
-        if len(points.select(*Z_COLUMNS).distinct().take(k)) < k:
-            raise ValueError(f"{k} segments need {k} customers who differ in their RFM values")
+    scaler, rows = together(rfm.sparkSession, lambda: fit_scaler(rfm), rfm.count)
+    if rows < k:
+        raise too_few
+
+    def risk_at(centre: Point) -> float:
+        return _risk_score([z * item.scale + item.center for z, item in zip(centre, scaler.inputs)])
+
+    with cached(with_zscores(repeatable_layout(rfm, rows), scaler).drop(CUSTOMER)) as points:
         vectors = points.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features"))
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = sorted((c.tolist() for c in model.clusterCenters()), key=risk_at, reverse=True)
 
         # Renumbering can move customers who lie exactly between two centres, and MLlib may return
         # too few clusters, in which case the worst-served customer founds another. Either lowers
@@ -151,6 +158,8 @@ def segment_customers(customers: DataFrame, k: int = 3, seed: int = SEED) -> Seg
                 return Segmentation(scaler, tuple(segments))
             centres = [segment.centre for segment in ranked]
             if len(centres) < k:
+                if len(points.select(*Z_COLUMNS).distinct().take(k)) < k:
+                    raise too_few
                 centres.append(_farthest_point(points, centres))
 
 
@@ -178,21 +187,25 @@ def audit_label(labelled: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distances(point: Sequence[Column], centres: Sequence[Point]) -> Column:
-    def to(centre: Point) -> Column:
-        gaps = [value - float(middle) for value, middle in zip(point, centre, strict=True)]
-        return sum(gap * gap for gap in gaps)
+def _risk_score(means: Point) -> float:
+    return sum(weight * mean for weight, mean in zip(RISK_WEIGHTS, means))
+
+
+def _squared_distances(point: Sequence[str], centres: Sequence[Point]) -> str:
+    def to(centre: Point) -> str:
+        gaps = (f"({z} - {sql_text.number(at)})" for z, at in zip(point, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array(*map(to, centres))
+    return sql_text.array(map(to, centres))
 
 
-def _nearest(point: Sequence[Column], centres: Sequence[Point]) -> Column:
+def _nearest(point: Sequence[str], centres: Sequence[Point]) -> str:
     distances = _squared_distances(point, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return f"int(array_position({distances}, array_min({distances})))"
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> Point:
-    distance = F.array_min(_squared_distances([F.col(z) for z in Z_COLUMNS], centres))
+    distance = F.array_min(F.expr(_squared_distances(Z_COLUMNS, centres)))
     return list(points.agg(F.max(F.struct(distance, *Z_COLUMNS))).first()[0][1:])
 
 
@@ -204,18 +217,20 @@ def _settle(
     An iteration is one aggregate with a row per segment. Assignments are never stored: the
     previous ones follow from the previous centres.
     """
-    point = [F.col(z) for z in Z_COLUMNS]
-    measures = [
-        F.count("*").alias("customers"),
-        F.count_if(F.col("segment") != F.col("previous")).alias("moved"),
-        F.array(*map(F.avg, Z_COLUMNS)).alias("middle"),
-        F.array(*map(F.avg, RFM_FEATURES)).alias("means"),
-    ]
-    segments = [Segment(number, list(centre)) for number, centre in enumerate(centres, 1)]
-    previous = F.lit(0)
+    if max_iterations < 1:
+        raise ValueError(f"max_iterations must be at least 1, not {max_iterations}")
+    measures = sql_text.columns(
+        {
+            "customers": "count(*)",
+            "moved": "count_if(segment != previous)",
+            "middle": sql_text.array(f"avg({z})" for z in Z_COLUMNS),
+            "means": sql_text.array(f"avg({name})" for name in RFM_FEATURES),
+        }
+    )
+    previous = "0"
     for _ in range(max_iterations):
-        nearest = _nearest(point, centres)
-        assigned = points.withColumns({"segment": nearest, "previous": previous})
+        nearest = _nearest(Z_COLUMNS, centres)
+        assigned = points.selectExpr("*", f"{nearest} AS segment", f"{previous} AS previous")
         found = {row.segment: row for row in assigned.groupBy("segment").agg(*measures).collect()}
         segments = [Segment(number, list(centre)) for number, centre in enumerate(centres, 1)]
         for number, row in found.items():

@@ -3,37 +3,46 @@
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.frames import collect_bounded
 from creditloom.operators.ordering import with_rank_in_class
-from creditloom.schema import CUSTOMER, LABEL, SEED
+from creditloom.schema import CUSTOMER, INPUTS, LABEL, SEED, require_columns
 
 MAX_CLASSES = 100
 
+# Random draws are counted in 2 ** _RANGE_BITS ranges, and only one range per class is sorted.
+_RANGE_BITS = 14
 
-def with_outcomes(customers: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rows of the customers whose outcome is known, with ``defaulted`` and its ``label``."""
-    settled = outcomes.where(F.col("defaulted").isNotNull()).select(CUSTOMER, "defaulted")
-    return customers.join(settled, CUSTOMER).withColumn(LABEL, F.col("defaulted").cast("int"))
 
+class Shape(NamedTuple):
+    """The number of examples, and of inputs in each."""
 
-def class_sizes(customers: DataFrame, label: str = LABEL) -> dict:
-    """The number of rows per value of ``label``, which must not be null."""
-    sizes = dict(collect_bounded(customers.groupBy(label).count(), MAX_CLASSES, "classes"))
-    if None in sizes:
-        raise ValueError(f"{sizes[None]:,} rows have no {label}")
-    return sizes
+    rows: int
+    width: int
 
 
-def require_both_classes(customers: DataFrame, at_least: int = 1) -> int:
-    """The number of rows; a ``ValueError`` unless labels 0 and 1 have ``at_least`` rows each."""
-    sizes = class_sizes(customers)
-    if set(sizes) != {0, 1} or min(sizes.values()) < at_least:
-        raise ValueError(f"Fitting needs both classes with {at_least} or more rows, not {sizes}")
-    return sum(sizes.values())
+def with_outcomes(customers: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
+    """The customers whose outcome is known, with ``defaulted`` and its ``label``.
+
+    A 'left' join keeps the others too, with nulls.
+    """
+    require_columns(outcomes, [CUSTOMER, "defaulted"], "the outcomes")
+    settled = outcomes.where("defaulted IS NOT NULL").select(CUSTOMER, "defaulted")
+    return customers.join(settled, CUSTOMER, how).withColumn(LABEL, F.col("defaulted").cast("int"))
+
+
+def checked_shape(examples: DataFrame, per_class: int = 1) -> Shape:
+    """The shape of ``examples``; a ``ValueError`` unless both labels have ``per_class`` rows."""
+    classes = examples.groupBy(LABEL).agg(F.count("*"), F.max(F.size(INPUTS)))
+    found = collect_bounded(classes, MAX_CLASSES, "classes")
+    sizes = {label: size for label, size, _ in found}
+    if set(sizes) != {0, 1} or min(sizes.values()) < per_class:
+        raise ValueError(f"Fitting needs both classes with {per_class} or more rows, not {sizes}")
+    return Shape(sum(sizes.values()), max(width for *_, width in found))
 
 
 def held_out_quotas(sizes: Mapping, test_share: float) -> dict:
@@ -57,17 +66,52 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``is_test``, which holds out each class's exact share of a table keyed by customer.
 
-    The draw is a seeded hash of the id, so row order and partitioning do not matter.
-    ``customers`` is read a few times and should be stored or materialised.
+    Each customer draws a seeded hash of their id, so row order and partitioning do not matter,
+    and each class's lowest draws are held out. Two passes find the last such draw, after which
+    ``is_test`` is a comparison and ``customers`` need not be shuffled. It should be stored or
+    materialised.
     """
-    quota = F.lit(0)
-    for value, places in held_out_quotas(class_sizes(customers, label), test_share).items():
-        quota = F.when(F.col(label) == value, places).otherwise(quota)
-    ranked = with_rank_in_class(customers, label, F.xxhash64(F.lit(seed), CUSTOMER), CUSTOMER)
-    return ranked.withColumn("is_test", F.col("rank") < quota).drop("rank")
+    draw = F.xxhash64(F.lit(seed), CUSTOMER)
+    ticket = F.struct(draw.alias("draw"), CUSTOMER)
+    range_no = F.shiftright(draw, 64 - _RANGE_BITS).alias("range_no")
+    tickets = customers.select(F.col(label).alias("class"), range_no, ticket.alias("ticket"))
+
+    wanted_place = F.lit(None)
+    for value, (number, place) in _last_held_out(tickets, label, test_share).items():
+        is_there = (F.col("class") == value) & (F.col("range_no") == number)
+        wanted_place = F.when(is_there, place).otherwise(wanted_place)
+    in_range = F.row_number().over(Window.partitionBy("class").orderBy("ticket"))
+    placed = tickets.where(wanted_place.isNotNull()).withColumn("place", in_range)
+
+    is_test = F.lit(False)
+    for last in placed.where(F.col("place") == wanted_place).collect():
+        cut_off = F.struct(F.lit(last.ticket.draw).cast("long"), F.lit(last.ticket[CUSTOMER]))
+        is_test = F.when(F.col(label) == last["class"], ticket <= cut_off).otherwise(is_test)
+    return customers.withColumn("is_test", is_test)
 
 
 def stratified_folds(customers: DataFrame, folds: int, label: str = LABEL) -> DataFrame:
     """Add ``fold``: each class is dealt to folds 1 to ``folds`` in turn, in order of id."""
     ranked = with_rank_in_class(customers, label, CUSTOMER)
     return ranked.withColumn("fold", (F.col("rank") % folds + 1).cast("int")).drop("rank")
+
+
+def _last_held_out(tickets: DataFrame, label: str, test_share: float) -> dict:
+    """Per class with a quota: the range of its last held-out draw, and its place there from 1."""
+    bound = MAX_CLASSES << _RANGE_BITS
+    counts = tickets.groupBy("class", "range_no").count().limit(bound + 1).toArrow()
+    if counts["class"].null_count:
+        raise ValueError(f"Some rows have no {label}")
+    ranges = dict(list(counts.to_pandas().sort_values("range_no").groupby("class")))
+    if len(ranges) > MAX_CLASSES:
+        raise ValueError(f"Expected at most {MAX_CLASSES} classes")
+
+    found = {}
+    sizes = {value: int(rows["count"].sum()) for value, rows in ranges.items()}
+    for value, quota in held_out_quotas(sizes, test_share).items():
+        rows = ranges[value]
+        is_before = rows["count"].cumsum() < quota
+        if quota:
+            number = rows["range_no"][~is_before].iloc[0]
+            found[value] = int(number), quota - int(rows["count"][is_before].sum())
+    return found

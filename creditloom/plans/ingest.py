@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.frames import materialise, together
 from creditloom.operators.features import customer_features
 from creditloom.operators.feed import check_required_fields
-from creditloom.operators.joins import lookup_join
+from creditloom.operators.joins import Lookup
 from creditloom.schema import CUSTOMER, FEATURE_TYPES
 from creditloom.sources.locations import below, published_versions, publishing
 from creditloom.sources.tables import publish_tables, read_csv, read_table, write_csv, write_table
@@ -27,7 +27,7 @@ def ingest_uploads(spark: SparkSession, lines: str, output: str) -> DataFrame:
     fresh = read_table(spark, lines, "upload lines")
     if any(published_versions(spark, output)):
         loaded = read_loads(spark, output, "receipts").select("upload_id")
-        fresh = lookup_join(fresh, loaded, "upload_id", "left_anti")
+        fresh = Lookup(loaded, "upload_id").join(fresh, "left_anti")
     checked = materialise(check_lines(fresh))
     load = {
         "transactions": accepted_records(checked),

@@ -61,7 +61,7 @@ def train_and_select_model(
     has one class only, there is no ROC AUC to go by and the first model is promoted.
     """
     source, models = Prepared(spark, prepared), Registry(spark, registry)
-    split = materialise(stratified_split(source.training_set(), seed=seed))
+    split = stratified_split(source.training_set(), seed=seed)
     training = split.where("NOT is_test")
     release = fit_release(training, source.preprocessor(), classifiers, models.releases)
 
@@ -94,7 +94,7 @@ def train_on_defaults(
     if model_name not in classifiers:
         raise ValueError(f"model_name must be one of {', '.join(classifiers)}, not {model_name!r}")
     preprocessor, examples = _default_examples(spark, transactions, outcomes)
-    split = materialise(stratified_split(examples, seed=seed))
+    split = stratified_split(examples, seed=seed)
     chosen = {model_name: classifiers[model_name]}
     release = fit_release(split.where("NOT is_test"), preprocessor, chosen, output)
     return _predictions(release.model(model_name).predict(split), "defaulted")
@@ -111,7 +111,7 @@ def train_without_leakage(
     features = materialise(customer_features(read_transactions(spark, transactions)))
     labelled = segment_from_centres(features).label(features)
     examples = labelled.withColumn(LABEL, F.col("is_high_risk"))
-    split = materialise(stratified_split(examples, seed=seed))
+    split = stratified_split(examples, seed=seed)
 
     training = split.where("NOT is_test")
     numeric = [name for name in NUMERIC_FEATURES if name not in RFM_FEATURES]
@@ -179,10 +179,10 @@ def _default_examples(
 ) -> tuple[Preprocessor, DataFrame]:
     """The preprocessor fitted on all customers, and the inputs of those with a known outcome."""
     known = read_table(spark, outcomes, "outcomes")
-    features = materialise(customer_features(read_transactions(spark, transactions)))
-    preprocessor = Preprocessor.fit(features)
-    inputs = preprocessor.transform(features).select(CUSTOMER, INPUTS)
-    return preprocessor, materialise(with_outcomes(inputs, known))
+    features = customer_features(read_transactions(spark, transactions))
+    customers = materialise(with_outcomes(features, known, "left"))
+    preprocessor = Preprocessor.fit(customers)
+    return preprocessor, preprocessor.transform(customers.dropna(subset=LABEL))
 
 
 def _predictions(scored: DataFrame, outcome: str) -> DataFrame:

@@ -5,8 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.times import Instant, instant
 from creditloom.operators import features, scorecard_variables
 from creditloom.operators.preprocessing import per_input
-from creditloom.operators.scorecard_variables import BEHAVIOUR_CATEGORIES, ScorecardMatrix
-from creditloom.schema import CUSTOMER, FEATURES, INPUTS, PROFILE_FEATURES, TIME
+from creditloom.operators.scorecard_variables import ScorecardMatrix
+from creditloom.schema import (
+    BEHAVIOUR_CATEGORIES,
+    CUSTOMER,
+    FEATURES,
+    INPUTS,
+    PROFILE_FEATURES,
+    TIME,
+)
 from creditloom.sources.tables import load
 
 SCORECARD_TABLES = ("payments", "registrations", "bank_cards")

@@ -57,8 +57,8 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scoring request fits the schema, and if not, why."""
-    columns = ("request_id", "status", "transaction_count", "bad_fields")
-    return checked_requests(spark, data_dir).select(*columns)
+    verdicts = requests.request_verdicts(checked_requests(spark, data_dir))
+    return verdicts.select("request_id", "status", "transaction_count", "bad_fields")
 
 
 def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:

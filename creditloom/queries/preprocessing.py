@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import materialise, scratch_folder
 from creditloom.operators import preprocessing
-from creditloom.operators.features import HABITS, customer_features
+from creditloom.operators.features import customer_features
 from creditloom.operators.preprocessing import Preprocessor, per_input
 from creditloom.queries.features import HISTORY_FEATURES, clean_sql, features_sql
-from creditloom.schema import CATEGORICAL_FEATURES, CUSTOMER, INPUTS, NUMERIC_FEATURES
+from creditloom.schema import CATEGORICAL_FEATURES, CUSTOMER, HABITS, INPUTS, NUMERIC_FEATURES
 from creditloom.sources.tables import load, publish_table, publish_tables
 
 _AMOUNTS = ("amount", "value")

@@ -8,6 +8,24 @@ from pyspark.sql import DataFrame
 CUSTOMER = "customer_id"
 TIME = "transaction_start_time"
 
+# The text columns whose most frequent value and number of distinct values are features.
+HABITS = ("product_category", "channel_id")
+
+# The product categories that the scorecard tells apart, and the channels of most payments.
+BEHAVIOUR_CATEGORIES = (
+    "debit",
+    "consumption",
+    "loan",
+    "transfer",
+    "phone_bill",
+    "utility_bill",
+    "game",
+    "state_owned_bank",
+    "medium_bank",
+    "vip_card",
+)
+USUAL_CHANNELS = ("app", "web", "ussd", "kiosk")
+
 # Stands in for a category or channel that is not known.
 MISSING = "missing"
 

@@ -1,23 +1,21 @@
 """Scoring requests: strict checking of JSON bodies of the form ``{"transactions": [...]}``.
 
-Bodies are parsed to VARIANT, which, unlike ``from_json``, tells the text "990" from the number
-990. A request is judged inside its own row, so no request can affect another.
+A request is judged by its own transactions alone, so no request can affect another. They all come
+out of one row, and stay in its task: the only shuffle is the one that drops redeliveries.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import with_costly_columns
+from creditloom.functions import json_text, sql_text
 from creditloom.functions.numbers import parse_decimal, whole_number
 from creditloom.functions.times import parse_time
-from creditloom.schema import FIELDS_BY_NAME, TIME, TRANSACTION_FIELDS, Field, require_columns
+from creditloom.schema import TRANSACTION_COLUMNS, TRANSACTION_FIELDS, Field, require_columns
+from creditloom.sources.fields import fault_names, with_typed_fields
 
 REQUEST_COLUMNS = ("request_id", "received_at", "body")
 
-# With this setting the last of a repeated member name counts; without it the body is unreadable.
-_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
-_ITEMS_TYPE = f"array<struct<{', '.join(f'{f.name}: variant' for f in TRANSACTION_FIELDS)}>>"
-
 
 def distinct_requests(deliveries: DataFrame) -> DataFrame:
     """One row per request from a table or stream in which a redelivery repeats the whole row."""
@@ -26,105 +24,74 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Judge each row of ``requests``. One faulty field refuses the whole request.
+    """Judge distinct ``requests``. One faulty field refuses the whole request.
 
-    ``status`` is the first that applies of 'bad_json', 'bad_shape', 'empty', 'bad_fields' and
-    'ok'. Accepted requests carry their typed ``transactions``, and refused ones their ``body``.
+    There is one row per transaction, and one for a request without any. ``status`` is the first
+    that applies to the request of 'bad_json', 'bad_shape', 'empty', 'bad_fields' and 'ok'.
     """
-    sent = _with_texts(requests)
-    typed = with_costly_columns(sent, typed=F.transform("texts", _typed_transaction))
-    faults = F.concat_ws(",", *(F.when(_is_faulty(f), f.name) for f in FIELDS_BY_NAME))
-    status = (
-        F.when(~F.col("is_json"), "bad_json")
-        .when(F.col("typed").isNull(), "bad_shape")
-        .when(F.array_size("typed") == 0, "empty")
-        .when(F.col("bad_fields") != "", "bad_fields")
-        .otherwise("ok")
-    )
-    return with_costly_columns(typed, bad_fields=faults).select(
-        "request_id",
-        "received_at",
-        status.alias("status"),
-        F.array_size("typed").alias("transaction_count"),
-        "bad_fields",
-        F.when(status == "ok", F.col("typed")).alias("transactions"),
-        F.when(status != "ok", F.col("body")).alias("body"),
+    flaw = (
+        F.when(F.array_size("items") > 0, None)
+        .when(F.array_size("items") == 0, "empty")
+        .when(json_text.is_one_value(_marked_body()), "bad_shape")
+        .otherwise("bad_json")
     )
+    shaped = with_costly_columns(_with_items(requests), flaw=flaw, size=F.array_size("items"))
+    # Zipping hands the body, which the quarantine needs, to the request's first row alone.
+    zipped = F.arrays_zip(F.expr("coalesce(items, array()) AS item"), F.expr("array(body) AS body"))
+    items = shaped.select("request_id", "received_at", "flaw", "size", F.posexplode(zipped))
+    items = items.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS item_no", "col.*")
+    texts = {field: _field_text(field) for field in TRANSACTION_FIELDS}
+    sent = {field: json_text.value_sql("item", field.name) for field in TRANSACTION_FIELDS}
+    typed = with_typed_fields(items, texts, sent, lambda text: whole_number(parse_decimal(text)))
+
+    judged = typed.withColumn("faults", F.expr("bit_or(faults) OVER (PARTITION BY request_id)"))
+    verdict = {
+        "status": "coalesce(flaw, IF(faults = 0, 'ok', 'bad_fields'))",
+        "transaction_count": "size",
+        "bad_fields": f"IF(flaw IS NULL AND faults > 0, {fault_names('faults')}, '')",
+    }
+    columns = (*REQUEST_COLUMNS, "item_no", *TRANSACTION_COLUMNS)
+    return judged.select(*map(F.expr, columns), *sql_text.columns(verdict))
+
+
+def request_verdicts(checked: DataFrame) -> DataFrame:
+    """One row per request, with its ``status``, ``transaction_count`` and ``bad_fields``."""
+    first_rows = checked.where("item_no = 1")
+    return first_rows.select(*REQUEST_COLUMNS, "status", "transaction_count", "bad_fields")
 
 
 def request_transactions(checked: DataFrame) -> DataFrame:
     """One typed row per transaction of each accepted request; ``item_no`` counts from 1."""
-    items = checked.select("request_id", "received_at", F.posexplode("transactions"))
-    return items.select("request_id", (F.col("pos") + 1).alias("item_no"), "received_at", "col.*")
+    accepted = checked.where("status = 'ok'")
+    return accepted.selectExpr("request_id", "item_no", "received_at", *TRANSACTION_COLUMNS)
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The refused requests with their reasons and bodies."""
-    return checked.where("status != 'ok'").select(
-        "request_id", "received_at", F.col("status").alias("reason"), "bad_fields", "body"
-    )
+    refused = request_verdicts(checked).where("status != 'ok'")
+    return refused.selectExpr("request_id", "received_at", "status AS reason", "bad_fields", "body")
 
 
 def request_times(requests: DataFrame) -> DataFrame:
     """Each transaction time sent as text in a well-shaped request, and how it is read."""
-    texts = _with_texts(requests).select("request_id", F.posexplode(f"texts.{TIME}"))
-    return texts.where(F.col("col").isNotNull()).select(
-        "request_id",
-        (F.col("pos") + 1).alias("item_no"),
-        F.col("col").alias("time_text"),
-        parse_time(F.col("col")).alias("event_time"),
-    )
+    text = json_text.string_sql("col", "TransactionStartTime")
+    items = _with_items(requests).select("request_id", F.posexplode("items"))
+    times = items.selectExpr("request_id", "pos + 1 AS item_no", f"{text} AS time_text")
+    return times.dropna(subset="time_text").withColumn("event_time", parse_time(F.col("time_text")))
 
 
-def _with_texts(requests: DataFrame) -> DataFrame:
-    """Add ``is_json``, and ``texts``: the transactions' fields as text, null for a bad shape."""
-    requests.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
-    # Spark's parser ignores whatever follows the first value. So the body is parsed inside a
-    # list, followed by its own hash, and is one JSON value exactly if that hash comes second.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = with_costly_columns(requests, document=F.try_parse_json(sealed))
-    listed = with_costly_columns(
-        parsed,
-        is_json=F.try_variant_get("document", "$[1]", "long").eqNullSafe(seal),
-        items=F.try_variant_get("document", "$[0].transactions", _ITEMS_TYPE),
-    )
-    well_shaped = F.col("is_json") & F.forall("items", lambda item: item.isNotNull())
-    return with_costly_columns(listed, texts=F.when(well_shaped, F.transform("items", _texts)))
-
-
-def _texts(item: Column) -> Column:
-    """Each member as text, null if its JSON type is wrong, and which optional ones were given."""
-    columns = []
-    for field in TRANSACTION_FIELDS:
-        member = item[field.name]
-        text = member.try_cast("string")
-        if not field.required:
-            columns.append(text.isNotNull().alias(f"has_{field.column}"))
-        if field.data_type in ("string", "timestamp"):
-            text = F.when(F.schema_of_variant(member) == "STRING", text)
-        columns.append(text.alias(field.column))
-    return F.struct(*columns)
-
-
-def _typed_value(field: Field, text: Column) -> Column:
-    if field.data_type == "timestamp":
-        return parse_time(text)
-    if field.data_type == "double":
-        return parse_decimal(text)
-    if field.data_type == "int":
-        return whole_number(parse_decimal(text))
-    return text
-
-
-def _typed_transaction(texts: Column) -> Column:
-    return F.struct(*(_typed_value(f, texts[f.column]).alias(f.column) for f in TRANSACTION_FIELDS))
-
-
-def _is_faulty(field: Field) -> Column:
-    values = F.col("typed")[field.column]
-    if field.required:
-        return F.exists(values, lambda value: value.isNull())
-    given = F.col("texts")[f"has_{field.column}"]
-    unreadable = F.zip_with(given, values, lambda is_given, value: is_given & value.isNull())
-    return F.array_contains(unreadable, True)
+def _marked_body() -> Column:
+    return json_text.marked(F.col("body"))
+
+
+def _with_items(requests: DataFrame) -> DataFrame:
+    """Add ``items``, the transactions as they were sent; null unless the body is well shaped."""
+    names = [field.name for field in TRANSACTION_FIELDS]
+    items = json_text.object_array(_marked_body(), "transactions", names)
+    return with_costly_columns(requests, items=items)
+
+
+def _field_text(field: Field) -> str:
+    """Numbers may be sent as text, but text must not be sent as a number."""
+    is_number = field.data_type in ("double", "int")
+    return (json_text.text_sql if is_number else json_text.string_sql)("item", field.name)

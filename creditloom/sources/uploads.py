@@ -4,121 +4,89 @@ Uploads are handled as a table of lines, ``(upload_id, line_no, line)``, so a hu
 by as many tasks as a crowd of small ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import with_costly_columns
+from creditloom.frames import materialise, with_costly_columns
+from creditloom.functions import sql_text
 from creditloom.functions.csv_text import split_fields
-from creditloom.functions.numbers import parse_decimal, parse_integer
-from creditloom.functions.times import parse_time
-from creditloom.operators.joins import lookup_join
-from creditloom.schema import (
-    FIELDS_BY_NAME,
-    TIME,
-    TRANSACTION_COLUMNS,
-    TRANSACTION_FIELDS,
-    Field,
-    require_columns,
-)
+from creditloom.functions.numbers import parse_integer
+from creditloom.operators.joins import Lookup
+from creditloom.schema import FIELDS_BY_NAME, TIME, TRANSACTION_COLUMNS, require_columns
+from creditloom.sources.fields import fault_names, with_typed_fields
 
-REASONS = ("bad_header", "bad_shape", "bad_fields")
-_PARSERS = {"double": parse_decimal, "int": parse_integer, "timestamp": parse_time}
+_PLACES = {field: f"{field.column}_place" for field in FIELDS_BY_NAME}
+_NO_HEADER = {"header_ok": False, "missing_columns": ",".join(f.name for f in FIELDS_BY_NAME)}
+_IS_REFUSED = "status IN ('bad_header', 'bad_shape', 'bad_fields')"
 
 
 def header_layouts(lines: DataFrame) -> DataFrame:
     """Per upload with a soundly quoted header: its width and each field's place, 0 if absent."""
     headers = with_costly_columns(lines.where("line_no = 1"), names=split_fields(F.col("line")))
-    places = headers.where(F.col("names").isNotNull()).select(
-        "upload_id",
-        F.size("names").alias("width"),
-        *(F.array_position("names", f.name).cast("int").alias(_place(f)) for f in FIELDS_BY_NAME),
-    )
-    missing = (F.when(F.col(_place(field)) == 0, field.name) for field in FIELDS_BY_NAME)
-    required = (_place(field) for field in TRANSACTION_FIELDS if field.required)
-    return places.withColumns(
-        {"header_ok": F.least(*required) > 0, "missing_columns": F.concat_ws(",", *missing)}
+    places = {place: f"int(array_position(names, '{f.name}'))" for f, place in _PLACES.items()}
+    missing = (f"IF({place} = 0, '{f.name}', NULL)" for f, place in _PLACES.items())
+    verdict = {
+        "header_ok": " AND ".join(f"{place} > 0" for f, place in _PLACES.items() if f.required),
+        "missing_columns": f"concat_ws(',', {', '.join(missing)})",
+    }
+    layouts = headers.where("names IS NOT NULL").select(
+        "upload_id", F.size("names").alias("width"), *sql_text.columns(places)
     )
+    return layouts.select("*", *sql_text.columns(verdict))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Judge every line of every upload.
 
-    ``status`` is 'header', 'blank', 'ok' or the first of ``REASONS`` that applies: the header
-    lacks a required name, the record's quoting or field count is wrong, or the fields listed in
-    ``bad_fields`` are empty or unreadable. Only refused records keep their ``line``.
+    ``status`` is 'header', 'blank', 'ok' or the first reason for refusal that applies:
+    'bad_header' if the header lacks a required name, 'bad_shape' if the record's quoting or field
+    count is wrong, or 'bad_fields' if those listed in ``bad_fields`` are empty or unreadable.
+    Only refused records keep their ``line``.
     """
     require_columns(lines, ["upload_id", "line_no", "line"], "the upload lines")
-    no_header = {"header_ok": False, "missing_columns": ",".join(f.name for f in FIELDS_BY_NAME)}
-    bound = lookup_join(lines, header_layouts(lines), "upload_id").fillna(no_header)
+    bound = Lookup(materialise(header_layouts(lines)), "upload_id").join(lines).fillna(_NO_HEADER)
     split = with_costly_columns(bound, fields=split_fields(F.col("line")))
-    texts = split.withColumns({_text(field): _pick(field) for field in TRANSACTION_FIELDS})
-    typed = with_costly_columns(texts, **{f.column: _parse(f) for f in TRANSACTION_FIELDS})
-
-    faults = F.concat_ws(",", *(F.when(_is_faulty(f), f.name) for f in FIELDS_BY_NAME))
-    status = (
-        F.when(F.col("line_no") == 1, "header")
-        .when(F.col("line") == "", "blank")
-        .when(~F.col("header_ok"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
-        .when(F.col("faults") != "", "bad_fields")
-        .otherwise("ok")
+    texts = {field: f"nullif(get(fields, {place} - 1), '')" for field, place in _PLACES.items()}
+    status = F.expr(
+        """CASE WHEN line_no = 1 THEN 'header'
+            WHEN line = '' THEN 'blank'
+            WHEN NOT header_ok THEN 'bad_header'
+            WHEN NOT array_size(fields) <=> width THEN 'bad_shape'
+            WHEN faults > 0 THEN 'bad_fields'
+            ELSE 'ok' END"""
     )
-    judged = typed.withColumn("faults", faults).withColumn("status", status)
-    return judged.select(
+    judged = with_typed_fields(split, texts, texts, parse_integer).withColumn("status", status)
+    return judged.selectExpr(
         "upload_id",
         "line_no",
         "header_ok",
         "missing_columns",
         "status",
-        F.when(F.col("status").isin(*REASONS), F.col("line")).alias("line"),
-        F.when(F.col("status") == "bad_fields", F.col("faults")).otherwise("").alias("bad_fields"),
+        f"IF({_IS_REFUSED}, line, NULL) AS line",
+        f"IF(status = 'bad_fields', {fault_names('faults')}, '') AS bad_fields",
         *TRANSACTION_COLUMNS,
     )
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed transactions among checked lines, with the place each came from."""
-    return checked.where("status = 'ok'").select("upload_id", "line_no", *TRANSACTION_COLUMNS)
+    return checked.where("status = 'ok'").selectExpr("upload_id", "line_no", *TRANSACTION_COLUMNS)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The refused records among checked lines, with their text and reason."""
-    return checked.where(F.col("status").isin(*REASONS)).select(
-        "upload_id", "line_no", "line", F.col("status").alias("reason"), "bad_fields"
-    )
+    refused = checked.where(_IS_REFUSED)
+    return refused.selectExpr("upload_id", "line_no", "line", "status AS reason", "bad_fields")
 
 
 def upload_receipts(checked: DataFrame) -> DataFrame:
     """One row per upload: whether its header fits, and what became of its records."""
-    accepted, rejected = F.col("status") == "ok", F.col("status").isin(*REASONS)
-    accepted_time = F.when(accepted, F.col(TIME))
-    return checked.groupBy("upload_id", "header_ok", "missing_columns").agg(
-        F.count_if(accepted | rejected).alias("records"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(rejected).alias("rejected"),
-        F.min(accepted_time).alias("first_time"),
-        F.max(accepted_time).alias("last_time"),
-    )
-
-
-def _place(field: Field) -> str:
-    return f"{field.column}_place"
-
-
-def _text(field: Field) -> str:
-    return f"{field.column}_text"
-
-
-def _pick(field: Field) -> Column:
-    text = F.get("fields", F.col(_place(field)) - 1)
-    return F.when(text != "", text)
-
-
-def _parse(field: Field) -> Column:
-    text = F.col(_text(field))
-    return _PARSERS[field.data_type](text) if field.data_type in _PARSERS else text
-
-
-def _is_faulty(field: Field) -> Column:
-    unusable = F.col(field.column).isNull()
-    return unusable if field.required else unusable & F.col(_text(field)).isNotNull()
+    measures = {
+        "records": f"count_if(status = 'ok' OR {_IS_REFUSED})",
+        "accepted": "count_if(status = 'ok')",
+        "rejected": f"count_if({_IS_REFUSED})",
+        "first_time": f"min({TIME}) FILTER (WHERE status = 'ok')",
+        "last_time": f"max({TIME}) FILTER (WHERE status = 'ok')",
+    }
+    uploads = checked.groupBy("upload_id", "header_ok", "missing_columns")
+    return uploads.agg(*sql_text.columns(measures))

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import known, positive_sum
 from creditloom.functions.times import hour_start
-from creditloom.operators.features import (
-    HABITS,
-    habit_items,
-    habit_standing,
-    numeric_measures,
-    recency,
-)
+from creditloom.operators.features import numeric_measures, observations, recency
 from creditloom.operators.feed import latest_deliveries
-from creditloom.schema import CUSTOMER, DELIVERY_SCHEMA, FEATURES, MISSING, TIME, TRANSACTION_SCHEMA
+from creditloom.operators.habits import CommonItems, merged_rare_measures, rare_measures
+from creditloom.schema import (
+    BEHAVIOUR_CATEGORIES,
+    CUSTOMER,
+    DELIVERY_SCHEMA,
+    FEATURES,
+    MISSING,
+    TIME,
+    TRANSACTION_SCHEMA,
+    USUAL_CHANNELS,
+)
 from creditloom.sources.locations import below
 from creditloom.streaming.batch_table import BatchTable
 from creditloom.streaming.job import StreamJob
@@ -63,53 +67,47 @@ class HourlyVolume(StreamJob):
 class CustomerFeatures(StreamJob):
     """Keep every customer's features current.
 
-    The state has a row of totals per customer and a count per customer and category or channel,
-    all of fixed size. A micro-batch writes one row for each customer that it touched. Recency is
-    worked out on reading, because one new transaction can change it for everyone.
+    The state has a row of totals per customer and a count per customer and unusual category or
+    channel, all of fixed size. A micro-batch writes one row for each customer that it touched.
+    Recency is worked out on reading, because one new transaction can change it for everyone.
     """
 
     schema = TRANSACTION_SCHEMA
     output_mode = "update"
 
+    # These lists shape the state, so a stream cannot be resumed once they have changed.
+    _COMMON = CommonItems({"product_category": BEHAVIOUR_CATEGORIES, "channel_id": USUAL_CHANNELS})
+    _KEYS = (CUSTOMER, "habit_no", "item")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._customers = BatchTable(spark, below(output, "customers"), _merge_customers)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Rows without a customer stay in as a group of their own, since they move the snapshot.
-        numbers = stream.select(CUSTOMER, TIME, "amount", "value")
-        observations = numbers.unionByName(habit_items(stream), allowMissingColumns=True)
+        rare = self._COMMON.rare_items(stream)
+        rows = observations(stream).unionByName(rare, allowMissingColumns=True)
         # In a stream this is the micro-batch's own time, which a replay of the batch keeps.
-        stamped = observations.withColumn("batch_time", F.current_timestamp())
+        stamped = rows.withColumn("batch_time", F.current_timestamp())
         is_new = F.min("batch_time") == F.max("batch_time")
-        return stamped.groupBy(CUSTOMER, "habit_no", "item").agg(
-            is_new.alias("is_new"), *numeric_measures()
-        )
+        totals = F.struct(*numeric_measures(), *self._COMMON.measures())
+        return stamped.groupBy(*self._KEYS).agg(is_new.alias("is_new"), totals.alias("totals"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        measures = batch.drop(CUSTOMER, "habit_no", "item", "is_new").columns
-        columns = [F.when(F.col("habit_no").isNull(), F.struct(*measures)).alias("totals")]
-        for habit_no, habit in enumerate(HABITS):
-            is_habit = F.col("habit_no").eqNullSafe(habit_no)
-            columns += [
-                F.when(is_habit, habit_standing(F.col("frequency"))).alias(f"{habit}_standing"),
-                (is_habit & F.col("is_new")).cast("long").alias(f"{habit}_nunique"),
-            ]
-        self._customers.write(batch.select(CUSTOMER, *columns), batch_id)
+        changes = rare_measures(batch, "totals.frequency", "is_new").withColumn(
+            "totals", F.when(F.col("habit_no").isNull(), F.col("totals"))
+        )
+        self._customers.write(changes.drop("habit_no", "item", "is_new"), batch_id)
 
     def features(self) -> DataFrame:
         """The feature table as of the last finished batch."""
         stored = self._customers.read().select("*", "totals.*")
-        modes = {f"{h}_mode": F.coalesce(f"{h}_standing.item", F.lit(MISSING)) for h in HABITS}
-        days = recency(stored.agg(F.max("last_time")).scalar())
-        features = stored.withColumns({"recency": days, **modes})
+        days = recency(stored.agg(F.max("last_time")).scalar()).alias("recency")
+        features = stored.select("*", days, *self._COMMON.features(with_rare=True))
         return features.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER, *FEATURES)
 
 
 def _merge_customers(changes: DataFrame) -> DataFrame:
-    """Counts only grow, so the newest totals have the most rows and the best standing is current."""
-    measures = [F.max_by("totals", "totals.frequency").alias("totals")]
-    for habit in HABITS:
-        standing, distinct = f"{habit}_standing", f"{habit}_nunique"
-        measures += [F.min(standing).alias(standing), F.sum(distinct).alias(distinct)]
-    return changes.groupBy(CUSTOMER).agg(*measures)
+    """One row per customer. Counts only grow, so the newest totals are those with most rows."""
+    newest = F.max_by("totals", "totals.frequency").alias("totals")
+    return changes.groupBy(CUSTOMER).agg(newest, *merged_rare_measures())

@@ -16,7 +16,12 @@ from creditloom.operators.decisions import decide
 from creditloom.plans.score import APPLICANT, score_applicants
 from creditloom.schema import PROBABILITY, REQUEST_SCHEMA
 from creditloom.sources.locations import below
-from creditloom.sources.requests import check_requests, distinct_requests, rejected_requests
+from creditloom.sources.requests import (
+    check_requests,
+    distinct_requests,
+    rejected_requests,
+    request_verdicts,
+)
 from creditloom.streaming.batch_table import BatchTable
 from creditloom.streaming.job import StreamJob
 
@@ -60,7 +65,7 @@ class DecisionMonitor(_RequestJob):
         day = utc_date(F.col("received_at")).alias("request_date")
         band = risk_band(F.col(PROBABILITY))
         with cached(check_requests(batch)) as checked:
-            arrivals = checked.groupBy(day).agg(
+            arrivals = request_verdicts(checked).groupBy(day).agg(
                 F.count("*").alias("requests"), F.count_if(F.col("status") != "ok").alias("rejected")
             )
             decisions = score_applicants(checked, self.scorer).groupBy(day).agg(

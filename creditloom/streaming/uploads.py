@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.frames import cached, together
-from creditloom.operators.joins import lookup_join
+from creditloom.operators.joins import Lookup
 from creditloom.sources.locations import below
 from creditloom.sources.uploads import (
     accepted_records,
@@ -73,7 +73,7 @@ def _numbered_in_files(blocks: DataFrame) -> DataFrame:
     sizes = blocks.groupBy("block", "source_file", "block_start").count()
     in_file = Window.partitionBy("source_file").orderBy("block_start")
     offsets = sizes.select("block", (F.sum("count").over(in_file) - F.col("count")).alias("offset"))
-    return lookup_join(blocks, offsets, "block", "inner").select(
+    return Lookup(offsets, "block").join(blocks, "inner").select(
         F.col("source_file").alias("upload_id"),
         (F.col("offset") + F.col("place")).alias("line_no"),
         "line",

@@ -4,7 +4,12 @@ import json
 
 from creditloom.frames import small_table
 from creditloom.schema import REQUEST_SCHEMA
-from creditloom.sources.requests import check_requests, rejected_requests, request_transactions
+from creditloom.sources.requests import (
+    check_requests,
+    rejected_requests,
+    request_transactions,
+    request_verdicts,
+)
 from tests.support import SENT_TRANSACTION, records, utc
 
 ITEM = json.dumps(SENT_TRANSACTION)
@@ -22,7 +27,7 @@ def check(spark, bodies):
 
 
 def verdicts(spark, bodies) -> dict:
-    rows = records(check(spark, bodies), "request_id")
+    rows = records(request_verdicts(check(spark, bodies)), "request_id")
     columns = ("status", "transaction_count", "bad_fields")
     return {body: tuple(row[name] for name in columns) for body, row in zip(bodies, rows)}
 
