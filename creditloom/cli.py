@@ -10,7 +10,17 @@ from pyspark.sql import SparkSession
 from creditloom.models.classifiers import STANDARD_CLASSIFIERS
 from creditloom.models.registry import load_scorer
 from creditloom.models.tuning import LOGISTIC_GRID, TREE_GRID
-from creditloom.plans import end_to_end, ingest, prepare, refresh, report, score, train
+from creditloom.plans import (
+    end_to_end,
+    ingest,
+    prepare,
+    refresh,
+    report,
+    score,
+    scorecards,
+    train,
+    validate,
+)
 from creditloom.session import build_session
 from creditloom.streaming.job import StreamJob
 from creditloom.streaming.payments import CustomerFeatures, HourlyVolume, LatestPayments
@@ -73,11 +83,21 @@ BATCH_JOBS = {
     "train-without-leakage": (train.train_without_leakage, "transactions output", "seed"),
     "tune": (tune, "transactions outcomes output", "grid folds"),
     "study-scorecards": (
-        train.study_scorecards,
+        scorecards.study_scorecards,
         "transactions registrations cards outcomes output",
         "seed",
     ),
-    "evaluate": (score.evaluate_release, "transactions outcomes release registry", ""),
+    "points-scorecard": (
+        scorecards.build_points_scorecard,
+        "transactions registrations cards outcomes output",
+        "seed",
+    ),
+    "evaluate": (validate.evaluate_release, "transactions outcomes release registry", ""),
+    "validate-model": (
+        validate.validate_model,
+        "transactions outcomes requests models output",
+        "model-name",
+    ),
     "score-customers": (
         score.score_customers,
         "transactions models output",
@@ -117,7 +137,7 @@ def run_stream(
 ) -> None:
     """Start or resume a streaming job, and wait until it stops."""
     scorer = [load_scorer(spark, models, model_name)] if models else []
-    job(spark, output, *scorer).start(source, **pace).awaitTermination()
+    job(spark, output, *scorer).run(source, **pace)
 
 
 def build_parser() -> argparse.ArgumentParser:

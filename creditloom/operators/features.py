@@ -66,13 +66,27 @@ _PROFILE_MEASURES = {
 }
 
 
-class _Outline(NamedTuple):
-    """What a narrow first pass over a history finds out for the main one."""
+class Outline(NamedTuple):
+    """What a first pass over three columns of a history finds out for the main one."""
 
     common: CommonItems
     has_rare_items: bool
     latest_time: Column
 
+    @classmethod
+    def of(cls, transactions: DataFrame) -> "Outline":
+        """Run that pass."""
+        require_columns(transactions, [TIME, *HABITS], "the transactions")
+        measures = sql_text.columns({"uses": "count(*)", "latest": f"unix_micros(max({TIME}))"})
+        combinations = transactions.groupBy(*HABITS).agg(*measures)
+        found = combinations.orderBy(F.desc("uses")).limit(MAX_COMBINATIONS).collect()
+        common = CommonItems.of(found)
+        if len(found) == MAX_COMBINATIONS:
+            return cls(common, True, snapshot_time(transactions))
+        latest = max((row.latest for row in found if row.latest is not None), default=None)
+        latest_time = F.timestamp_micros(F.lit(latest).cast("long"))
+        return cls(common, not all(map(common.covers, found)), latest_time)
+
 
 def with_time_parts(transactions: DataFrame) -> DataFrame:
     """Add each transaction's UTC hour, day of the month, month, year and weekday name."""
@@ -181,37 +195,37 @@ def rfm_at_month_ends(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(transactions: DataFrame) -> DataFrame:
-    """``ACTIVITY_COLUMNS`` per customer: everything that does not depend on the snapshot."""
-    return scoring_features(transactions).drop("recency")
+def customer_activity(transactions: DataFrame, outline: Outline) -> DataFrame:
+    """``ACTIVITY_COLUMNS`` per customer: everything that does not depend on the snapshot.
+
+    ``outline`` is that of ``transactions`` or of a table that includes them. This is one aggregate
+    with one shuffle, and only rows with a rare category or channel, if any, are shuffled again.
+    """
+    rows, common = observations(customer_rows(transactions, "value", *HABITS)), outline.common
+    totals = rows.groupBy(CUSTOMER).agg(*numeric_measures(), *common.measures())
+    if outline.has_rare_items:
+        uses = common.rare_items(rows).groupBy(CUSTOMER, "habit_no", "item").count()
+        rare = rare_measures(uses, "count").groupBy(CUSTOMER).agg(*merged_rare_measures())
+        totals = totals.join(rare, CUSTOMER, "left")
+    activity = totals.select("*", *common.features(outline.has_rare_items))
+    return activity.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS)
 
 
 def customer_profile(transactions: DataFrame) -> DataFrame:
     """Sixteen statistics of each customer's amounts, categories, channels and times."""
-    return customer_activity(transactions).select(CUSTOMER, *PROFILE_FEATURES)
+    return scoring_features(transactions).selectExpr(CUSTOMER, *PROFILE_FEATURES)
 
 
 def scoring_features(transactions: DataFrame, as_of: Instant | None = None) -> DataFrame:
-    """Each customer's features together with ``last_time`` and ``mean_abs_amount``.
-
-    A first pass over three columns runs at once. The features are then one aggregate with one
-    shuffle, and only the rows with a rare category or channel, if any, are shuffled again.
-    """
-    rows = observations(customer_rows(transactions, "value", *HABITS))
-    common, has_rare_items, latest_time = _outline(transactions)
-    totals = rows.groupBy(CUSTOMER).agg(*numeric_measures(), *common.measures())
-    if has_rare_items:
-        uses = common.rare_items(rows).groupBy(CUSTOMER, "habit_no", "item").count()
-        rare = rare_measures(uses, "count").groupBy(CUSTOMER).agg(*merged_rare_measures())
-        totals = totals.join(rare, CUSTOMER, "left")
-    days = recency(latest_time if as_of is None else instant(as_of)).alias("recency")
-    features = totals.select("*", *common.features(has_rare_items), days)
-    return features.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS, "recency")
+    """Each customer's features together with ``last_time`` and ``mean_abs_amount``."""
+    outline = Outline.of(transactions)
+    days = recency(outline.latest_time if as_of is None else instant(as_of))
+    return customer_activity(transactions, outline).withColumn("recency", days)
 
 
 def customer_features(transactions: DataFrame, as_of: Instant | None = None) -> DataFrame:
     """The table that training and scoring share: RFM and the profile of each customer."""
-    return scoring_features(transactions, as_of).select(CUSTOMER, *FEATURES)
+    return scoring_features(transactions, as_of).selectExpr(CUSTOMER, *FEATURES)
 
 
 def applicant_features(request_transactions: DataFrame) -> DataFrame:
@@ -259,15 +273,3 @@ def risk_flags(
             "small_amounts": F.coalesce(is_small, F.lit(False)),
         }
     )
-
-
-def _outline(transactions: DataFrame) -> _Outline:
-    measures = sql_text.columns({"uses": "count(*)", "latest": f"unix_micros(max({TIME}))"})
-    combinations = transactions.groupBy(*HABITS).agg(*measures)
-    found = combinations.orderBy(F.desc("uses")).limit(MAX_COMBINATIONS).collect()
-    common = CommonItems.of(found)
-    if len(found) == MAX_COMBINATIONS:
-        return _Outline(common, True, snapshot_time(transactions))
-    latest = max((row.latest for row in found if row.latest is not None), default=None)
-    latest_time = F.timestamp_micros(F.lit(latest).cast("long"))
-    return _Outline(common, not all(map(common.covers, found)), latest_time)

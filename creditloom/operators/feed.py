@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise
+from creditloom.frames import materialise, together
 from creditloom.functions.numbers import known
-from creditloom.operators.features import (
-    ACTIVITY_COLUMNS,
-    customer_activity,
-    recency,
-    snapshot_time,
-)
+from creditloom.operators.features import ACTIVITY_COLUMNS, Outline, customer_activity, recency
 from creditloom.operators.joins import Lookup
 from creditloom.schema import CUSTOMER, FEED_FIELDS, TRANSACTION_COLUMNS, require_columns
 
@@ -88,7 +83,12 @@ class Upsert:
         aggregated again from their merged rows, and disappear if they have none left. Everyone
         else keeps their row, with recency measured at the new snapshot.
         """
-        merged, touched = self.merged(), Lookup(materialise(self.touched_customers()), CUSTOMER)
-        renewed = customer_activity(touched.join(merged, "left_semi"))
+        merged = self.merged()
+        outline, touched = together(
+            stored.sparkSession,
+            lambda: Outline.of(merged),
+            lambda: Lookup(materialise(self.touched_customers()), CUSTOMER),
+        )
+        renewed = customer_activity(touched.join(merged, "left_semi"), outline)
         untouched = touched.join(stored.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS), "left_anti")
-        return untouched.unionByName(renewed).withColumn("recency", recency(snapshot_time(merged)))
+        return untouched.unionByName(renewed).withColumn("recency", recency(outline.latest_time))

@@ -57,7 +57,7 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ("model_name",)) -> Data
         F.count_if(F.col(LABEL) == 0).alias("negatives"),
     )
     inside = positives * (negatives_below(PROBABILITY, *by, "slice_no") + negatives / 2)
-    slices = totals(range_slices(ties, *by, PROBABILITY), inside, *by, "slice_no")
+    slices = totals(range_slices(materialise(ties), *by, PROBABILITY), inside, *by, "slice_no")
     between = positives.cast("double") * negatives_below("slice_no", *by)
     area = F.try_divide("wins", positives.cast("double") * negatives)
     return totals(slices, F.col("wins") + between, *by).withColumn("roc_auc", area).drop("wins")

@@ -94,15 +94,17 @@ def rfms_by_category(
     return narrow.withColumn("recency", days).groupBy(CUSTOMER).agg(*sql_text.columns(wide))
 
 
-def scorecard_matrix(
-    transactions: DataFrame, registrations: DataFrame, cards: DataFrame
-) -> ScorecardMatrix:
-    """All variables ready for logistic models: money on a log scale, filled and standardised."""
+def all_variables(transactions: DataFrame, registrations: DataFrame, cards: DataFrame) -> DataFrame:
+    """The basic and the behaviour variables side by side, one row per paying customer."""
     basic = basic_variables(transactions, registrations, cards)
-    variables = materialise(basic.join(rfms_by_category(transactions), CUSTOMER))
-    names = [name for name in variables.columns if name != CUSTOMER]
+    return basic.join(rfms_by_category(transactions), CUSTOMER)
 
-    raw_values = F.array(*names).cast("array<double>")
+
+def scorecard_matrix(variables: DataFrame) -> ScorecardMatrix:
+    """``all_variables`` for logistic models: money on a log scale, filled and standardised."""
+    variables = materialise(variables)
+    names = variables.drop(CUSTOMER).columns
+    raw_values = F.expr(sql_text.array(map(sql_text.known, names)))
     logs = {name: signed_log(F.col(name)) for name in names if name.endswith(MONEY_SUFFIXES)}
     logged = variables.withColumn("raw_values", raw_values).withColumns(logs)
     prepared = Preprocessor.fit(logged, numeric=names, categorical=()).transform(logged)

@@ -7,12 +7,11 @@ single release.
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import materialise
-from creditloom.models.registry import Registry, best_model, judge_release, load_scorer
-from creditloom.models.release import Release, Scorer
+from creditloom.models.registry import load_scorer
+from creditloom.models.release import Scorer
 from creditloom.operators.decisions import decide
 from creditloom.operators.explanations import contribution_rows
-from creditloom.operators.features import applicant_features, customer_features, scoring_features
-from creditloom.operators.splits import with_outcomes
+from creditloom.operators.features import applicant_features, scoring_features
 from creditloom.schema import CUSTOMER, RFM_FEATURES
 from creditloom.sources.requests import (
     check_requests,
@@ -78,14 +77,3 @@ def score_requests(
         explained, names = scorer.model.explain(scored), scorer.preprocessor.names
         tables["contributions"] = contribution_rows(explained, names, *APPLICANT)
     return publish_tables(tables, output)["decisions"]
-
-
-def evaluate_release(
-    spark: SparkSession, transactions: str, outcomes: str, release: str, registry: str
-) -> DataFrame:
-    """Judge a release's models against known outcomes, record that and promote the best."""
-    saved = Release(spark, release)
-    features = customer_features(read_transactions(spark, transactions))
-    known = with_outcomes(features, read_table(spark, outcomes, "outcomes"))
-    results = judge_release(saved, saved.preprocessor.transform(known))
-    return Registry(spark, registry).record(saved, results, best_model(results))

@@ -11,24 +11,14 @@ from creditloom.functions.policy import predicted_class
 from creditloom.models.classifiers import STANDARD_CLASSIFIERS, Classifier, Logistic, settings_of
 from creditloom.models.registry import Registry, best_model, judge_release
 from creditloom.models.release import Release, publish_release
-from creditloom.models.scorecards import Comparison, compare_scorecards
 from creditloom.models.tuning import LOGISTIC_GRID, best_trial, cross_validate
 from creditloom.operators.features import customer_features
 from creditloom.operators.metrics import COUNTS, METRICS, evaluate
 from creditloom.operators.preprocessing import Preprocessor
-from creditloom.operators.scorecard_variables import scorecard_matrix
 from creditloom.operators.segmentation import segment_from_centres
 from creditloom.operators.splits import stratified_split, with_outcomes
 from creditloom.plans.prepare import Prepared
-from creditloom.schema import (
-    CUSTOMER,
-    INPUTS,
-    LABEL,
-    NUMERIC_FEATURES,
-    PROBABILITY,
-    RFM_FEATURES,
-    SEED,
-)
+from creditloom.schema import CUSTOMER, LABEL, NUMERIC_FEATURES, PROBABILITY, RFM_FEATURES, SEED
 from creditloom.sources.locations import below
 from creditloom.sources.tables import publish_table, read_table, read_transactions
 
@@ -153,27 +143,6 @@ def tune_on_defaults(
     return small_table(spark, rows, schema)
 
 
-def study_scorecards(
-    spark: SparkSession,
-    transactions: str,
-    registrations: str,
-    cards: str,
-    outcomes: str,
-    output: str,
-    seed: int = SEED,
-) -> Comparison:
-    """Measure what behaviour adds to the traditional score, and publish the three-row report."""
-    matrix = scorecard_matrix(
-        read_transactions(spark, transactions),
-        read_table(spark, registrations, "registrations"),
-        read_table(spark, cards, "bank cards"),
-    )
-    known = read_table(spark, outcomes, "outcomes")
-    examples = materialise(with_outcomes(matrix.rows.select(CUSTOMER, INPUTS), known))
-    report, predictions = compare_scorecards(examples, matrix.names, seed=seed)
-    return Comparison(publish_table(report.coalesce(1), output), predictions)
-
-
 def _default_examples(
     spark: SparkSession, transactions: str, outcomes: str
 ) -> tuple[Preprocessor, DataFrame]:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.times import Instant, instant
 from creditloom.operators import features, scorecard_variables
 from creditloom.operators.preprocessing import per_input
-from creditloom.operators.scorecard_variables import ScorecardMatrix
 from creditloom.schema import (
     BEHAVIOUR_CATEGORIES,
     CUSTOMER,
@@ -73,15 +72,15 @@ def rfms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard_variables.rfms_by_category(load(spark, data_dir, "payments"))
 
 
-def load_scorecard_matrix(spark: SparkSession, data_dir: str) -> ScorecardMatrix:
-    """The prepared scorecard variables of all customers in a folder of tables."""
+def load_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 47 scorecard variables of the customers in a folder of tables."""
     tables = (load(spark, data_dir, name) for name in SCORECARD_TABLES)
-    return scorecard_variables.scorecard_matrix(*tables)
+    return scorecard_variables.all_variables(*tables)
 
 
 def scorecard_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 47 variables, as they are and as logistic models see them."""
-    matrix = load_scorecard_matrix(spark, data_dir)
+    matrix = scorecard_variables.scorecard_matrix(load_variables(spark, data_dir))
     cells = per_input(matrix.names, raw_value="raw_values", model_value=INPUTS)
     return matrix.rows.select(CUSTOMER, cells).withColumnRenamed("input_name", "variable_name")
 

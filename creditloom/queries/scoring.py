@@ -1,21 +1,19 @@
-"""Queries that apply the saved release in a folder of tables, and judge its models."""
+"""Queries that apply the saved release in a folder of tables to customers and requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import scratch_folder, small_table
+from creditloom.frames import scratch_folder
 from creditloom.functions.policy import credit_score, predicted_class
 from creditloom.models.base import predict_all
-from creditloom.models.registry import settings_text
 from creditloom.models.release import Release
-from creditloom.operators import decisions, metrics
+from creditloom.operators import decisions
 from creditloom.operators.decisions import DECISION_COLUMNS, GOOD_BASIC_SCORE
-from creditloom.operators.splits import with_outcomes
 from creditloom.plans import score
 from creditloom.queries.features import HISTORY_FEATURES, customer_features
 from creditloom.queries.ingestion import APPLICANT_FEATURES
 from creditloom.queries.preprocessing import inputs_sql
-from creditloom.schema import CUSTOMER, LABEL, PROBABILITY
+from creditloom.schema import CUSTOMER, PROBABILITY
 from creditloom.sources.tables import load, table_location
 
 # The saved model that decides, and the one that is used where it must be interpretable.
@@ -44,25 +42,6 @@ def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn("prediction", predicted_class(F.col(PROBABILITY)))
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's confusion counts, accuracy, precision, recall and F1."""
-    return _judge_each_model(spark, data_dir, metrics.classification_metrics).fillna(0)
-
-
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's exact area under the ROC curve against known defaults."""
-    judged = _judge_each_model(spark, data_dir, metrics.roc_auc)
-    return judged.fillna(0, ["positives", "negatives"])
-
-
-def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the saved models' parameters and metrics in a ledger, and return those records."""
-    inputs = (table_location(data_dir, name) for name in ("payments", "default_labels"))
-    records = score.evaluate_release(spark, *inputs, data_dir, scratch_folder(spark, "registry"))
-    parameters = settings_text(F.col("parameters")).alias("parameters")
-    return records.select("model_name", "run_order", parameters, *metrics.METRICS, "is_best")
-
-
 def credit_score_400_800(
     spark: SparkSession, data_dir: str, base: int = 400, span: int = 400
 ) -> DataFrame:
@@ -80,32 +59,23 @@ def credit_score_400_800(
 def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio by risk band: customers, limits, and predicted against observed default."""
     outcomes = load(spark, data_dir, "default_labels")
-    return decisions.band_summary(_decisions(spark, data_dir), outcomes)
+    return decisions.band_summary(history_decisions(spark, data_dir), outcomes)
 
 
 def score_disagreements(
     spark: SparkSession, data_dir: str, good_score: int = GOOD_BASIC_SCORE
 ) -> DataFrame:
     """The customers whose behaviour contradicts their traditional score."""
-    registrations = load(spark, data_dir, "registrations")
-    return decisions.score_disagreements(_decisions(spark, data_dir), registrations, good_score)
+    decided, register = history_decisions(spark, data_dir), load(spark, data_dir, "registrations")
+    return decisions.score_disagreements(decided, register, good_score)
 
 
-def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``score_customers``, without publishing them."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)
     return score.decide_on_history(load(spark, data_dir, "payments"), scorer)
 
 
-def _judge_each_model(spark: SparkSession, data_dir: str, judge) -> DataFrame:
-    """The result of ``judge`` for every saved model, with nulls if no outcome is known."""
-    release = Release(spark, data_dir)
-    outcomes = load(spark, data_dir, "default_labels")
-    known = with_outcomes(customer_features(spark, data_dir), outcomes)
-    predictions = predict_all(release.models(), release.preprocessor.transform(known), LABEL)
-    names = small_table(spark, [(name,) for name in release.catalogue], "model_name string")
-    return names.join(F.broadcast(judge(predictions)), "model_name", "left")
-
-
 def _predictions_sql(features: str, keys: str = "customer_id", models: str = "true") -> str:
     """The ``risk_probability`` per ``keys`` of ``features`` and saved model matching ``models``."""
     return f"""(
@@ -150,52 +120,6 @@ PREDICT_SAVED_MODELS_SQL = f"""
     SELECT *, (risk_probability > 0.5)::INT AS prediction FROM {_predictions_sql(HISTORY_FEATURES)}
 """
 
-_JUDGED = f"""(
-    SELECT * FROM saved_models LEFT JOIN (
-        SELECT * FROM ({PREDICT_SAVED_MODELS_SQL}) JOIN default_labels USING (customer_id)
-        WHERE defaulted IS NOT NULL
-    ) USING (model_name)
-)"""
-
-CLASSIFICATION_METRICS_SQL = f"""
-    SELECT *, (tp + tn) / greatest(tp + fp + fn + tn, 1) AS accuracy,
-        tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall,
-        2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
-    FROM (
-        SELECT model_name,
-            count(*) FILTER (prediction = 1 AND defaulted) AS tp,
-            count(*) FILTER (prediction = 1 AND NOT defaulted) AS fp,
-            count(*) FILTER (prediction = 0 AND defaulted) AS fn,
-            count(*) FILTER (prediction = 0 AND NOT defaulted) AS tn
-        FROM {_JUDGED} GROUP BY model_name
-    )
-"""
-
-ROC_AUC_SQL = f"""
-    SELECT model_name,
-        count(*) FILTER (defaulted) AS positives, count(*) FILTER (NOT defaulted) AS negatives,
-        (sum(mid_rank) FILTER (defaulted) - positives * (positives + 1) / 2)
-            / nullif(positives * negatives, 0) AS roc_auc
-    FROM (
-        SELECT *, rank() OVER (PARTITION BY model_name ORDER BY risk_probability)
-            + (count(*) OVER (PARTITION BY model_name, risk_probability) - 1) / 2 AS mid_rank
-        FROM {_JUDGED}
-    ) GROUP BY model_name
-"""
-
-RUN_LEDGER_SQL = f"""
-    SELECT model_name, run_order,
-        coalesce(array_to_string([
-            member || '=' || json_extract_string(settings, member)
-            FOR member IN list_sort(json_keys(settings))
-        ], ','), '') AS parameters,
-        accuracy, "precision", recall, f1, roc_auc,
-        coalesce(roc_auc > 0, false)
-            AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, run_order) = 1 AS is_best
-    FROM saved_models JOIN ({CLASSIFICATION_METRICS_SQL}) USING (model_name)
-    JOIN ({ROC_AUC_SQL}) USING (model_name)
-"""
-
 CREDIT_SCORE_400_800_SQL = f"""
     SELECT customer_id, risk_probability,
         floor(400 + (1 - risk_probability) * 400)::INT AS score_400_800,

@@ -16,32 +16,32 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's decision table once all requests have arrived."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)
     job = RequestScoring(spark, scratch_folder(spark, "request-scoring"), scorer)
-    return job.catch_up(table_location(data_dir, "api_requests")).decisions.read()
+    return job.run(table_location(data_dir, "api_requests")).decisions.read()
 
 
 def stream_decision_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service day by day: requests, refusals, risk bands and mean risk."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)
     job = DecisionMonitor(spark, scratch_folder(spark, "decision-monitor"), scorer)
-    return job.catch_up(table_location(data_dir, "api_requests")).days()
+    return job.run(table_location(data_dir, "api_requests")).days()
 
 
 def stream_merge_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every transaction once all deliveries have arrived."""
     job = LatestPayments(spark, scratch_folder(spark, "latest-payments"))
-    return job.catch_up(table_location(data_dir, "new_payments")).transactions.read()
+    return job.run(table_location(data_dir, "new_payments")).transactions.read()
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features once all transactions have arrived."""
     job = CustomerFeatures(spark, scratch_folder(spark, "customer-features"))
-    return job.catch_up(table_location(data_dir, "payments")).features()
+    return job.run(table_location(data_dir, "payments")).features()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud counts per hour and channel once all transactions have arrived."""
     job = HourlyVolume(spark, scratch_folder(spark, "hourly-volume"))
-    return job.catch_up(table_location(data_dir, "payments")).hours.read()
+    return job.run(table_location(data_dir, "payments")).hours.read()
 
 
 _ARRIVALS = "(SELECT DISTINCT request_id, received_at FROM api_requests)"

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, scratch_folder, small_table
-from creditloom.models import scorecards
+from creditloom.frames import materialise, scratch_folder
 from creditloom.models.classifiers import Classifier, Logistic
 from creditloom.models.registry import settings_text
+from creditloom.models.stages import FeatureTransformer, InputEncoder, RiskLabeller
 from creditloom.models.tuning import LOGISTIC_GRID, TREE_GRID
 from creditloom.operators import splits
 from creditloom.plans import end_to_end, prepare, train
-from creditloom.queries.features import SCORECARD_TABLES, load_scorecard_matrix
-from creditloom.schema import CUSTOMER, INPUTS, LABEL, PROBABILITY
+from creditloom.schema import CUSTOMER, PROBABILITY
 from creditloom.sources.tables import load, table_location
 
 
@@ -86,30 +88,18 @@ def grid_search_trees(
     return trials.withColumn("settings", settings_text(F.col("settings")))
 
 
-def bic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps by which the Bayesian information criterion picks scorecard variables."""
-    steps = scorecards.select_by_bic(*_scorecard_examples(spark, data_dir))
-    return small_table(spark, steps, scorecards.STEP_SCHEMA)
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's customers, scored by a chain of MLlib stages that was fitted, saved and reloaded.
 
-
-def scorecard_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the 47 variables raise or lower the risk of default, and by how much."""
-    return scorecards.scorecard_coefficients(*_scorecard_examples(spark, data_dir))
-
-
-def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three scorecards' held-out predictions, and their lift over the traditional score."""
-    inputs = (table_location(data_dir, name) for name in (*SCORECARD_TABLES, "default_labels"))
-    report, predictions = train.study_scorecards(spark, *inputs, scratch_folder(spark, "study"))
-    return predictions.join(F.broadcast(report), "model_name").select(
-        "model_name",
-        CUSTOMER,
-        (F.col(LABEL) == 1).alias("defaulted"),
-        F.col(PROBABILITY).alias("default_probability"),
-        "variables",
-        "roc_auc",
-        "lift",
-    )
+    The chain goes from raw transactions to a logistic model of the history's stand-in label.
+    """
+    classifier = LogisticRegression(labelCol="is_high_risk", regParam=0.01)
+    chain = Pipeline(stages=[FeatureTransformer(), RiskLabeller(), InputEncoder(), classifier])
+    folder = scratch_folder(spark, "stages")
+    chain.fit(load(spark, data_dir, "payments")).save(folder)
+    scored = PipelineModel.load(folder).transform(load(spark, data_dir, "new_payments"))
+    probability = vector_to_array(F.col("probability"))[1].alias(PROBABILITY)
+    return scored.select(CUSTOMER, "segment", "is_high_risk", probability)
 
 
 def _train_on_defaults(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
@@ -122,10 +112,3 @@ def _tune(
 ) -> DataFrame:
     inputs = (table_location(data_dir, name) for name in ("payments", "default_labels"))
     return train.tune_on_defaults(spark, *inputs, scratch_folder(spark, "tuned"), candidates, folds)
-
-
-def _scorecard_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    matrix = load_scorecard_matrix(spark, data_dir)
-    outcomes = load(spark, data_dir, "default_labels")
-    examples = splits.with_outcomes(matrix.rows.select(CUSTOMER, INPUTS), outcomes)
-    return materialise(examples), matrix.names

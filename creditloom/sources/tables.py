@@ -11,12 +11,15 @@ from creditloom.functions.times import parse_time
 from creditloom.schema import TIME, TRANSACTION_FIELDS, Field, require_columns
 from creditloom.sources.locations import below, current, publishing
 
-# RFC 4180 quoting with nothing trimmed. Spark's defaults use backslashes and trim on writing.
+# RFC 4180 quoting with nothing lost. Spark's defaults use backslashes, and on writing they trim
+# text and cut times to milliseconds.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 

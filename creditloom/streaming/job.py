@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from creditloom.sources.locations import below, exists, is_file
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark skips a file that was last changed a week before the newest one, however
+# recently it was moved into the folder.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream that keeps tables below ``output`` current, where it also logs its progress.
@@ -38,25 +41,27 @@ class StreamJob(ABC):
         With an ``interval`` such as '30 seconds' the job keeps running. Without one, it stops
         when it has worked off what had arrived.
         """
-        if isinstance(source, str):
-            if not exists(self.spark, source):
-                raise FileNotFoundError(f"No stream input found at {source}")
-            limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-            source = self.open(self.spark.readStream.options(**limits), self._watchable(source))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", below(self.output, "progress"))
-            .trigger(**trigger)
-            .foreachBatch(self.write_batch)
-        )
-        with _state_on_disk(self.spark):
-            return writer.start()
-
-    def catch_up(self, source: str | DataFrame, files_per_batch: int | None = None) -> Self:
-        """Work off everything that has arrived, and return when that is done."""
-        self.start(source, files_per_batch=files_per_batch).awaitTermination()
+        with _stream_defaults(self.spark):
+            stream = self._watch(source, files_per_batch) if isinstance(source, str) else source
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", below(self.output, "progress"))
+                .trigger(**trigger)
+                .foreachBatch(self.write_batch)
+                .start()
+            )
+
+    def run(
+        self,
+        source: str | DataFrame,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+    ) -> Self:
+        """``start``, and return when the stream has stopped."""
+        with _stream_defaults(self.spark):
+            self.start(source, interval, files_per_batch).awaitTermination()
         return self
 
     def open(self, reader: DataStreamReader, location: str) -> DataFrame:
@@ -71,22 +76,35 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the job's tables, such that a replay changes nothing."""
 
-    def _watchable(self, location: str) -> str:
+    def _watch(self, location: str, files_per_batch: int | None) -> DataFrame:
+        if not exists(self.spark, location):
+            raise FileNotFoundError(f"No stream input found at {location}")
         # The file source watches folders and patterns, so a single file becomes a pattern.
-        if not is_file(self.spark, location):
-            return location
-        folder, slash, name = location.rpartition("/")
-        return f"{folder}{slash}{{{name}}}"
+        if is_file(self.spark, location):
+            folder, slash, name = location.rpartition("/")
+            location = f"{folder}{slash}{{{name}}}"
+        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.open(self.spark.readStream.options(maxFileAge=_ANY_AGE, **limits), location)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session names a store: their state outgrows a heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply settings that streams need for the length of a block, unless the session has its own.
+
+    Their state outgrows a heap, and Spark would list new files with a task for every single one.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

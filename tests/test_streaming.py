@@ -40,7 +40,7 @@ def stop_after_writing(job, source: str) -> None:
 
     job.write_batch = write_and_stop
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job.catch_up(source)
+        job.run(source)
 
 
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
@@ -62,12 +62,12 @@ def test_shuffled_arrival_with_a_stop_and_a_replay(
         arriving.coalesce(1).write.mode("append").parquet(source)
 
     arrive(0)
-    new_job().catch_up(source)
+    new_job().run(source)
     arrive(1)
     stop_after_writing(new_job(), source)
     arrive(2)
     arrive(3)
-    job = new_job().catch_up(source, files_per_batch=1)
+    job = new_job().run(source, files_per_batch=1)
     assert_same_rows(read(job).toArrow(), duckdb_over(awkward_dir).sql(sql).to_arrow_table())
 
 
@@ -87,7 +87,7 @@ def test_files_are_read_by_their_own_headers_even_in_small_blocks(spark, awkward
         arrive(3, 1)
         stop_after_writing(UploadIngest(spark, output), str(inbox))
         arrive(0, 2, 8)
-        job = UploadIngest(spark, output).catch_up(str(inbox))
+        job = UploadIngest(spark, output).run(str(inbox))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
