@@ -114,6 +114,11 @@ BATCH_JOBS = {
     "refresh-features": (refresh.refresh_features, "history feed features", ""),
     "score-features": (refresh.score_features, "features models output", "model-name"),
     "refresh-decisions": (refresh.refresh_decisions, "features models decisions", "model-name"),
+    "apply-feed": (
+        refresh.apply_feed,
+        "history feed features models decisions output",
+        "model-name",
+    ),
 }
 
 STREAM_JOBS = {
@@ -146,14 +151,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(name: str, run: Callable, description: str, required: str, optional: str) -> None:
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description.replace("``", ""))
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0].replace("``", ""),
+            description=description.replace("``", ""),
+            argument_default=argparse.SUPPRESS,
+        )
         command.set_defaults(run=run)
         for options, is_required in ((required, True), (optional, False)):
             for option in options.split():
-                command.add_argument(
-                    f"--{option}", required=is_required, default=argparse.SUPPRESS, **OPTIONS[option]
-                )
+                command.add_argument(f"--{option}", required=is_required, **OPTIONS[option])
 
     for name, (job, required, optional) in BATCH_JOBS.items():
         add(name, job, job.__doc__, required, optional)

@@ -45,5 +45,5 @@ class LinearModel:
 
     def explain_against_average(self, rows: DataFrame) -> DataFrame:
         """``explain`` against the mean inputs of ``rows``, which are read twice for it."""
-        means = rows.agg(*(F.avg(F.col(INPUTS)[no]) for no in range(len(self.weights)))).first()
-        return self.explain(rows, [mean or 0.0 for mean in means])
+        means = dict(rows.select(F.posexplode(INPUTS)).groupBy("pos").avg("col").collect())
+        return self.explain(rows, [means.get(no, 0.0) for no in range(len(self.weights))])

@@ -9,19 +9,19 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import collect_bounded, concurrently, small_table
+from creditloom.frames import collect_bounded, small_table, together
 from creditloom.functions.numbers import doubles
 from creditloom.models.base import RiskModel
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
 from creditloom.operators.preprocessing import Preprocessor, input_rows
-from creditloom.sources.locations import below, current, exists, publishing
-from creditloom.sources.tables import load, table_location
+from creditloom.sources.locations import absolute, below, current, exists, publishing
+from creditloom.sources.tables import load, table_location, write_table
 
 # Models are held in memory and go to every task, so loading checks their size.
 MAX_MODELS = 1000
@@ -48,7 +48,7 @@ class Release:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self.folder = current(spark, location, "saved release")
+        self.folder = absolute(spark, current(spark, location, "saved release"))
 
     @cached_property
     def _input_rows(self) -> list[Row]:
@@ -117,14 +117,16 @@ def publish_release(
         (name, order, model.kind, model.intercept, json.dumps(settings[name], sort_keys=True))
         for order, (name, model) in enumerate(models.items(), 1)
     ]
-    tables = {
-        "saved_inputs": preprocessor.to_frame(spark).withColumn("weight", weight),
-        "saved_models": small_table(spark, catalogue, _MODEL_SCHEMA),
-    }
+    tables = [
+        ("saved_inputs", preprocessor.to_frame(spark).withColumn("weight", weight)),
+        ("saved_models", small_table(spark, catalogue, _MODEL_SCHEMA)),
+    ]
     ensembles = [name for name, model in models.items() if model.kind != "linear"]
 
     with publishing(spark, location) as folder:
-        for name, table in tables.items():
-            table.coalesce(1).write.parquet(table_location(folder, name))
-        concurrently(spark, lambda name: models[name].save(below(folder, "mllib", name)), ensembles)
+        together(
+            spark,
+            *(partial(write_table, t.coalesce(1), table_location(folder, n)) for n, t in tables),
+            *(partial(models[name].save, below(folder, "mllib", name)) for name in ensembles),
+        )
     return Release(spark, folder)

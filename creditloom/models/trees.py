@@ -20,6 +20,10 @@ from creditloom.sources.locations import below, current
 
 _MLLIB_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
+# Whole-stage code generation would put all trees into one Java method, too large for the JIT
+# compiler. A projection with a lambda in it is compiled on its own instead, into small methods.
+_ZERO_WITH_LAMBDA = "aggregate(array(), 0D, (total, element) -> total)"
+
 
 class Split(NamedTuple):
     """An inner node. Rows whose input is at most the threshold go left."""
@@ -68,15 +72,13 @@ class TreeEnsemble:
 
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of default, from the trees compiled to nested conditions."""
-        used = sorted({no for tree in self.trees for no in _inputs_of(tree)})
-        values = {f"_input_{no}": F.expr(f"coalesce({INPUTS}[{no}], 0D)") for no in used or [0]}
-        # A lambda keeps the sum out of whole-stage code generation, which would put all trees
-        # into one Java method, too large for the JIT compiler. Now each gets its own.
-        total = F.expr(f"aggregate(array(), 0D, (a, b) -> a) + {_summed(self.trees)}")
+        used = {no for tree in self.trees for no in _inputs_of(tree)} or {0}
+        values = {f"_input_{no}": F.expr(f"coalesce({INPUTS}[{no}], 0D)") for no in sorted(used)}
+        total = F.expr(f"{_ZERO_WITH_LAMBDA} + {_summed(self.trees)}")
         is_forest = self.kind == "forest"
         probability = total / len(self.trees) if is_forest else sigmoid(self.intercept + total)
-        predicted = with_costly_columns(with_costly_columns(rows, **values), **{output: probability})
-        return predicted.drop(*values)
+        unpacked = with_costly_columns(rows, **values)
+        return with_costly_columns(unpacked, **{output: probability}).drop(*values)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
 
 from creditloom.functions import sql_text
 from creditloom.schema import CUSTOMER, HABITS, MISSING
@@ -49,12 +48,12 @@ class CommonItems:
 
     def rare_items(self, rows: DataFrame) -> DataFrame:
         """One row ``(customer_id, habit_no, item)`` per use of an item without a counter."""
-        rare = (f"IF({habit} IN ({', '.join(self._sql(habit))}), NULL, {habit})" for habit in HABITS)
+        rare = (f"IF({h} IN ({', '.join(self._sql(h))}), NULL, {h})" for h in HABITS)
         items = rows.selectExpr(CUSTOMER, f"posexplode({sql_text.array(rare)}) AS (habit_no, item)")
         return items.where("item IS NOT NULL")
 
     def features(self, with_rare: bool) -> list[Column]:
-        """``HABIT_nunique`` and ``HABIT_mode`` from ``measures``, and ``rare_measures`` if asked."""
+        """``HABIT_nunique`` and ``HABIT_mode`` from ``measures`` and any ``rare_measures``."""
         features = {}
         for habit in HABITS:
             uses, most = f"{habit}_uses", f"array_max({habit}_uses)"
@@ -69,6 +68,7 @@ class CommonItems:
         return sql_text.columns(features)
 
     def _sql(self, habit: str) -> list[str]:
+        # Sorting lets the smallest item win a tie. SQL has no empty lists, and any item will do.
         return [sql_text.text(item) for item in sorted(self.items[habit]) or [MISSING]]
 
 
@@ -87,10 +87,11 @@ def rare_measures(item_counts: DataFrame, uses: str, is_new: str = "true") -> Da
 
 def merged_rare_measures() -> list[Column]:
     """Aggregates that reduce any rows of ``rare_measures`` to one per customer."""
-    merges = {"rare_standing": "min", "rare_nunique": "sum"}
-    return sql_text.columns(
-        {f"{h}_{measure}": f"{how}({h}_{measure})" for h in HABITS for measure, how in merges.items()}
-    )
+    merges = {}
+    for habit in HABITS:
+        merges[f"{habit}_rare_standing"] = f"min({habit}_rare_standing)"
+        merges[f"{habit}_rare_nunique"] = f"sum({habit}_rare_nunique)"
+    return sql_text.columns(merges)
 
 
 def _standing(uses: str, item: str) -> str:

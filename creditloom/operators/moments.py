@@ -14,7 +14,7 @@ from creditloom.functions import sql_text
 
 
 class Moments(NamedTuple):
-    """A column with ``values`` known values and ``gaps`` nulls or NaNs; the rest is of the former."""
+    """A column's numbers of known values and of nulls or NaNs, and statistics of the former."""
 
     values: int = 0
     gaps: int = 0
@@ -57,6 +57,7 @@ def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moment
         "low": "min(value)",
         "high": "max(value)",
     }
-    per_column = stacked_values(frame, columns).groupBy("column_no").agg(*sql_text.columns(measures))
-    found = {column_no: Moments(*figures) for column_no, *figures in per_column.collect()}
+    per_column = stacked_values(frame, columns).groupBy("column_no")
+    rows = per_column.agg(*sql_text.columns(measures)).collect()
+    found = {column_no: Moments(*figures) for column_no, *figures in rows}
     return {column: found.get(column_no, Moments()) for column_no, column in enumerate(columns)}

@@ -78,7 +78,8 @@ def score_stability(training: DataFrame, serving: DataFrame, step: int = 50) ->
         F.count_if(~F.col("is_serving")).alias("training_count"),
         F.count_if("is_serving").alias("serving_count"),
     )
-    counts = {side: F.col(f"{side}_count") + STABILITY_SMOOTHING for side in ("training", "serving")}
+    sides = ("training", "serving")
+    counts = {side: F.col(f"{side}_count") + STABILITY_SMOOTHING for side in sides}
     shares = bands.withColumns({f"{side}_share": n / _total(n) for side, n in counts.items()})
     before, after = F.col("training_share"), F.col("serving_share")
     return shares.withColumn("stability_index", _total((after - before) * F.log(after / before)))

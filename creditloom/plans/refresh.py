@@ -56,5 +56,27 @@ def refresh_decisions(
     return band_movements(old, score_features(spark, features, models, decisions, model_name))
 
 
+def apply_feed(
+    spark: SparkSession,
+    history: str,
+    feed: str,
+    features: str,
+    models: str,
+    decisions: str,
+    output: str,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Refresh the stored features and decisions, publish the merged history, and return who moved.
+
+    The history comes last, because the refresh needs it as it was. So ``output`` may be where an
+    earlier run published ``history``, and a run that stopped at any point can simply be repeated.
+    """
+    upsert = _upsert(spark, history, feed)
+    publish_table(upsert.refresh(read_table(spark, features, "stored features")), features)
+    movements = refresh_decisions(spark, features, models, decisions, model_name)
+    publish_table(upsert.merged(), output)
+    return movements
+
+
 def _upsert(spark: SparkSession, history: str, feed: str) -> Upsert:
     return Upsert(read_transactions(spark, history), read_table(spark, feed, "feed"))

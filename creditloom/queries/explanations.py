@@ -97,7 +97,8 @@ EXPLAIN_LINEAR_SQL = f"""
 
 KEY_PREDICTORS_SQL = f"""
     SELECT input_name, weight,
-        CASE WHEN weight > 0 THEN 'raises' WHEN weight < 0 THEN 'lowers' ELSE 'none' END AS direction,
+        CASE WHEN weight > 0 THEN 'raises' WHEN weight < 0 THEN 'lowers' ELSE 'none' END
+            AS direction,
         avg(abs(contribution)) AS mean_abs_contribution,
         row_number() OVER (ORDER BY round(avg(abs(contribution)), 9) DESC, input_name)::INT AS place
     FROM ({EXPLAIN_LINEAR_SQL}) JOIN saved_inputs USING (input_name) GROUP BY input_name, weight

@@ -107,7 +107,8 @@ def features_sql(transactions: str, keys: str = "customer_id", as_of: str | None
     return f"""(
         WITH counted AS (
             SELECT *,
-                count(product_category) OVER (PARTITION BY {keys}, product_category) AS category_uses,
+                count(product_category) OVER (PARTITION BY {keys}, product_category)
+                    AS category_uses,
                 count(channel_id) OVER (PARTITION BY {keys}, channel_id) AS channel_uses
             FROM {clean_sql(transactions)}
         )
@@ -123,8 +124,8 @@ def features_sql(transactions: str, keys: str = "customer_id", as_of: str | None
             coalesce(sum(value), 0) AS value_sum,
             avg(value) AS value_mean,
             count(DISTINCT product_category) AS product_category_nunique,
-            coalesce(first(product_category ORDER BY category_uses DESC, product_category), 'missing')
-                AS product_category_mode,
+            coalesce(first(product_category ORDER BY category_uses DESC, product_category),
+                'missing') AS product_category_mode,
             count(DISTINCT channel_id) AS channel_id_nunique,
             coalesce(first(channel_id ORDER BY channel_uses DESC, channel_id), 'missing')
                 AS channel_id_mode,

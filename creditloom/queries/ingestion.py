@@ -82,7 +82,8 @@ def _time_sql(text: str) -> str:
     pattern = rf"\d{{4}}-\d\d-\d\d([T ]{clock}:[0-5]\d(\.\d+)?(Z|[+-]{clock})?)?"
     zoned = f"""CASE WHEN length({text}) = 10 THEN {text} || 'T00:00:00Z'
         WHEN regexp_matches({text}, '(Z|[+-]..:..)$') THEN {text} ELSE {text} || 'Z' END"""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({zoned} AS TIMESTAMPTZ) END"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
+        THEN try_cast({zoned} AS TIMESTAMPTZ) END"""
 
 
 def _typed_sql(field: Field, text: str) -> str:
@@ -178,7 +179,7 @@ VALIDATE_TRANSACTIONS_SQL = f"""
 _SHAPED_REQUESTS = """(
     SELECT request_id, received_at, document IS NOT NULL AS is_json,
         CASE WHEN json_type(document, '$.transactions') = 'ARRAY'
-            AND len([1 FOR kind IN json_type(document, '$.transactions[*]') IF kind <> 'OBJECT']) = 0
+            AND list_has_all(['OBJECT'], json_type(document, '$.transactions[*]'))
             THEN json_extract(document, '$.transactions[*]') END AS items
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document FROM api_requests)
 )"""

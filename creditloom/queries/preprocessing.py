@@ -93,7 +93,8 @@ FIT_PREPROCESSOR_SQL = f"""
         FROM texts
     )
     SELECT input_name, row_number() OVER (
-            ORDER BY list_position({list(NUMERIC_FEATURES + CATEGORICAL_FEATURES)}, feature), input_name
+            ORDER BY list_position({list(NUMERIC_FEATURES + CATEGORICAL_FEATURES)}, feature),
+                input_name
         )::INT AS input_no, fill_value, center, scale
     FROM fitted
 """

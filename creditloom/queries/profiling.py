@@ -201,7 +201,8 @@ AMOUNT_DENSITY_SQL = f"""
         SELECT *, lo + (point_no - 1) * (hi - lo) / 199 AS amount
         FROM (SELECT *, unnest(range(1, 201))::INT AS point_no FROM span)
     )
-    SELECT point_no, amount, avg(exp(-pow((amount - x) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density,
+    SELECT point_no, amount,
+        avg(exp(-pow((amount - x) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density,
         density * n * (hi - lo) / 100 AS scaled_count
     FROM points, {_AMOUNTS} GROUP BY point_no, amount, h, n, lo, hi
 """

@@ -26,7 +26,8 @@ def scorecard_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scorecards' held-out predictions, and their lift over the traditional score."""
-    report, predictions = study_scorecards(spark, *_inputs(data_dir), scratch_folder(spark, "study"))
+    output = scratch_folder(spark, "study")
+    report, predictions = study_scorecards(spark, *_inputs(data_dir), output)
     return predictions.join(F.broadcast(report), "model_name").select(
         "model_name",
         CUSTOMER,
@@ -68,7 +69,8 @@ WEIGHT_OF_EVIDENCE_SQL = f"""
         FROM ({SCORECARD_MATRIX_SQL}) JOIN default_labels USING (customer_id)
         WHERE defaulted IS NOT NULL
     ), quantiles AS (
-        SELECT variable_name, list_sort(list_distinct(quantile_cont(x, [0.2, 0.4, 0.6, 0.8]))) AS cuts
+        SELECT variable_name,
+            list_sort(list_distinct(quantile_cont(x, [0.2, 0.4, 0.6, 0.8]))) AS cuts
         FROM cells GROUP BY variable_name
     ), bins AS (
         SELECT variable_name, cuts,

@@ -6,6 +6,7 @@ stop in mid-write leaves the earlier output readable, and no job ever deletes a
 renamed either, so this works on object stores as well.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"v(\d{6,})-[0-9a-f]{8}")
 
@@ -27,6 +30,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and from its root, as other jobs must be told it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is at ``location``, which may be a glob pattern."""
     file_system, path = _resolve(spark, location)
@@ -79,3 +88,4 @@ def publishing(spark: SparkSession, location: str) -> Iterator[str]:
     yield folder
     file_system, marker = _resolve(spark, below(folder, MARKER))
     file_system.create(marker, False).close()
+    log.info("Published %s", folder)

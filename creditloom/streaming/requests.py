@@ -66,7 +66,8 @@ class DecisionMonitor(_RequestJob):
         band = risk_band(F.col(PROBABILITY))
         with cached(check_requests(batch)) as checked:
             arrivals = request_verdicts(checked).groupBy(day).agg(
-                F.count("*").alias("requests"), F.count_if(F.col("status") != "ok").alias("rejected")
+                F.count("*").alias("requests"),
+                F.count_if(F.col("status") != "ok").alias("rejected"),
             )
             decisions = score_applicants(checked, self.scorer).groupBy(day).agg(
                 *(F.count_if(band == name).alias(count) for name, count in _BAND_COUNTS.items()),

@@ -102,7 +102,8 @@ def upload_rows() -> list[tuple]:
     rows = [(8, 1, line(names)), (9, 2, line(SENT_TRANSACTION.values()))]
     for upload_id, header in enumerate(headers):
         sound = [line(sent_transaction(chance).get(name) for name in header) for _ in range(6)]
-        lines = [",".join(header), *sound, "", sound[0], sound[1][:-1], sound[2] + ",", line(header)]
+        odd = ["", sound[0], sound[1][:-1], sound[2] + ",", line(header)]
+        lines = [",".join(header), *sound, *odd]
         rows += [(upload_id, number, text) for number, text in enumerate(lines, 1)]
     return rows
 
@@ -116,7 +117,11 @@ def write_awkward_tables(spark, folder: Path, release_dir: str, empty: bool = Fa
         "upload_lines": small_table(spark, upload_rows(), LINES_SCHEMA),
         "registrations": small_table(
             spark,
-            [("ann", utc("2020-01-01"), 599), ("bo", utc("2026-01-01"), 600), ("agent", None, None)],
+            [
+                ("ann", utc("2020-01-01"), 599),
+                ("bo", utc("2026-01-01"), 600),
+                ("agent", None, None),
+            ],
             "customer_id string, registered_at timestamp, basic_score int",
         ),
         "bank_cards": small_table(

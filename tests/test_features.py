@@ -2,8 +2,9 @@ import math
 
 import pytest
 
-from creditloom.operators import features
-from tests.support import keyed, payment, payments, records, utc
+from creditloom.operators import features, habits
+from creditloom.queries.features import CUSTOMER_FEATURES_SQL, customer_features
+from tests.support import assert_same_rows, duckdb_over, keyed, payment, payments, records, utc
 
 
 @pytest.fixture
@@ -61,7 +62,28 @@ def test_month_ends_repeat_a_quiet_customer_and_skip_empty_months(spark):
     ]
 
 
-@pytest.mark.parametrize("operator", [features.rfm, features.customer_features, features.risk_flags])
+@pytest.mark.parametrize(
+    "operator", [features.rfm, features.customer_features, features.risk_flags]
+)
 def test_an_absent_time_column_is_named(two_customers, operator):
     with pytest.raises(ValueError, match="transaction_start_time"):
         operator(two_customers.drop("transaction_start_time"))
+
+
+@pytest.mark.parametrize(("counters", "combinations"), [(0, 1000), (3, 1000), (24, 4)])
+def test_features_are_the_same_whichever_items_have_a_counter(
+    spark, awkward_dir, monkeypatch, counters, combinations
+):
+    monkeypatch.setattr(habits, "MAX_COUNTERS", counters)
+    monkeypatch.setattr(features, "MAX_COMBINATIONS", combinations)
+    expected = duckdb_over(awkward_dir).sql(CUSTOMER_FEATURES_SQL).to_arrow_table()
+    assert_same_rows(customer_features(spark, awkward_dir).toArrow(), expected)
+
+
+def test_a_customer_with_thousands_of_categories_and_text_that_looks_like_sql(spark):
+    odd = "') OR ${env:HOME} `x` \\"
+    rows = [payment("agent", product_category=f"shop {no}") for no in [*range(3000), 2999]]
+    rows += [payment("ann", product_category=odd)] * 3
+    found = keyed(features.customer_features(payments(spark, rows)))
+    assert found["agent"]["product_category_nunique"] == 3000
+    assert [found[c]["product_category_mode"] for c in ("agent", "ann")] == ["shop 2999", odd]

@@ -1,5 +1,7 @@
 """The batch jobs as users run them: from the command line, one after the other, and again."""
 
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.sql import Row
@@ -10,12 +12,12 @@ from creditloom.models.registry import Registry, best_model, load_scorer
 from creditloom.plans import refresh
 from creditloom.plans.end_to_end import prepare_train_serve
 from creditloom.plans.prepare import Prepared, prepare_training_data
-from creditloom.plans.score import score_requests
+from creditloom.plans.score import score_customers, score_requests
 from creditloom.plans.train import train_and_select_model
-from creditloom.queries import preprocessing
+from creditloom.queries import preprocessing, profiling, scoring, validation
 from creditloom.schema import TRANSACTION_FIELDS
 from creditloom.sources.tables import load, read_published, read_table, table_location, write_csv
-from tests.support import as_pandas, assert_same_rows, keyed, records
+from tests.support import as_pandas, assert_same_rows, duckdb_over, keyed, records
 
 # Small ensembles, since these tests are about the jobs and not about the models.
 QUICK = {"logistic": Logistic(), "forest": Forest(trees=8), "boosted": Boosted(trees=4)}
@@ -109,7 +111,8 @@ def test_applying_a_feed_twice_changes_nothing(spark, awkward_dir, tmp_path):
         assert run("refresh-features", history=before, feed=feed, features=features) == 0
         assert run("merge-feed", history=before, feed=feed, output=merged) == 0
         moves = keyed(refresh.refresh_decisions(spark, features, decisions=decisions, **model))
-        tables = [read_table(spark, t).drop("origin").toArrow() for t in (merged, features, decisions)]
+        stored = (merged, features, decisions)
+        tables = [read_table(spark, location).drop("origin").toArrow() for location in stored]
         return {customer: row["movement"] for customer, row in moves.items()}, tables
 
     moves, once = apply_feed(history)
@@ -121,6 +124,44 @@ def test_applying_a_feed_twice_changes_nothing(spark, awkward_dir, tmp_path):
             assert_same_rows(table, expected)
 
 
+def test_one_job_applies_a_feed_to_all_stored_tables(spark, awkward_dir, tmp_path):
+    history, feed = (table_location(awkward_dir, name) for name in ("payments", "new_payments"))
+    merged, features, decisions = (str(tmp_path / name) for name in ("m", "f", "d"))
+    model = {"models": awkward_dir, "model_name": "boosted"}
+    stored = {"feed": feed, "features": features, "decisions": decisions, "output": merged}
+    assert run("store-features", transactions=history, output=features) == 0
+    assert run("score-features", features=features, output=decisions, **model) == 0
+    for before in (history, merged):
+        assert run("apply-feed", history=before, **stored, **model) == 0
+        afresh = score_customers(spark, merged, output=str(tmp_path / "afresh"), **model)
+        assert_same_rows(read_table(spark, decisions).toArrow(), afresh.toArrow())
+
+
+def test_the_model_review_holds_the_tables_of_the_single_queries(spark, awkward_dir, tmp_path):
+    tables = {"transactions": "payments", "outcomes": "default_labels", "requests": "api_requests"}
+    inputs = {option: table_location(awkward_dir, name) for option, name in tables.items()}
+    model = {"models": awkward_dir, "model_name": "boosted"}
+    assert run("validate-model", output=tmp_path, **inputs, **model) == 0
+    calibration = f"FROM ({validation.MODEL_CALIBRATION_SQL}) WHERE model_name = 'boosted'"
+    expected = {
+        "risk_bands": scoring.RISK_BAND_SUMMARY_SQL,
+        "calibration": f"SELECT * EXCLUDE (model_name) {calibration}",
+        "cutoffs": validation.APPROVAL_CUTOFFS_SQL,
+        "score_stability": validation.SCORE_STABILITY_SQL,
+        "feature_drift": profiling.SERVING_DRIFT_SQL,
+    }
+    for name, sql in expected.items():
+        published = read_published(spark, str(tmp_path), name).toArrow()
+        assert_same_rows(published, duckdb_over(awkward_dir).sql(sql).to_arrow_table())
+
+
+@pytest.mark.parametrize("job", cli.BATCH_JOBS)
+def test_every_subcommand_offers_options_that_its_job_takes(job):
+    function, required, optional = cli.BATCH_JOBS[job]
+    for options in (required, f"{required} {optional}"):
+        inspect.signature(function).bind(None, **dict.fromkeys(options.replace("-", "_").split()))
+
+
 def test_the_report_has_all_its_tables(spark, awkward_dir, tmp_path):
     history, feed = (table_location(awkward_dir, name) for name in ("payments", "new_payments"))
     assert run("report", transactions=history, feed=feed, output=tmp_path) == 0

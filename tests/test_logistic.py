@@ -92,7 +92,8 @@ def test_training_on_defaults_uses_the_training_customers_only(spark, small_dir,
 
 def test_training_without_leakage_preprocesses_on_training_customers(spark, small_dir):
     found = as_pandas(training.train_without_leakage(spark, small_dir), "customer_id")
-    table, seen = as_pandas(features.customer_features(spark, small_dir), "customer_id"), ~found.is_test
+    table = as_pandas(features.customer_features(spark, small_dir), "customer_id")
+    seen = ~found.is_test
     x = table[list(NUMERIC_FEATURES[3:])]
     x = x.fillna(x[seen].median())
     x = (x - x[seen].mean()) / x[seen].std(ddof=0)

@@ -32,7 +32,8 @@ def test_unseen_text_sets_no_indicator_and_null_sets_the_commonest(spark, tmp_pa
 
 
 def test_conforming_adds_absent_columns_and_keeps_nulls(spark, caplog):
-    table = small_table(spark, [("ann", None, 1)], "customer_id string, amount_std double, other int")
+    schema = "customer_id string, amount_std double, other int"
+    table = small_table(spark, [("ann", None, 1)], schema)
     conformed = conform_columns(table, ["customer_id"])
     (row,) = records(conformed)
     assert len(row) == 17 and "other" not in row

@@ -12,10 +12,21 @@ from creditloom.queries import (
     refresh,
     scoring,
     streams,
+    validation,
 )
 from tests.support import assert_same_rows, duckdb_over
 
-MODULES = (explanations, features, ingestion, labels, preprocessing, profiling, refresh, scoring)
+MODULES = (
+    explanations,
+    features,
+    ingestion,
+    labels,
+    preprocessing,
+    profiling,
+    refresh,
+    scoring,
+    validation,
+)
 
 CASES = {
     query: getattr(module, f"{name.upper()}_SQL")

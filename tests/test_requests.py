@@ -1,9 +1,13 @@
 """The bodies here, sound and damaged alike, are made up for the tests."""
 
 import json
+import math
+import random
+import re
+from datetime import datetime
 
 from creditloom.frames import small_table
-from creditloom.schema import REQUEST_SCHEMA
+from creditloom.schema import FIELDS_BY_NAME, REQUEST_SCHEMA
 from creditloom.sources.requests import (
     check_requests,
     rejected_requests,
@@ -36,14 +40,15 @@ def test_anything_but_one_strict_json_value_is_bad_json(spark):
     bodies = [
         *(None, "", " ", GOOD[:-1], GOOD + "x", GOOD + GOOD, GOOD + ",1", GOOD + "]", GOOD + ",1]"),
         *(GOOD.replace('"', "'"), f'{{"transactions": [{ITEM},]}}', "/**/" + GOOD, "﻿" + GOOD),
-        *map(with_members, ['"Amount": NaN', '"x": Infinity', '"x": 01', '"x": "\t"', r'"x": "\q"']),
+        *map(with_members, ['"Amount": NaN', '"x": Infinity', '"x": 01']),
+        *map(with_members, ['"x": "\t"', r'"x": "\q"']),
     ]
     assert verdicts(spark, bodies) == dict.fromkeys(bodies, ("bad_json", None, ""))
 
 
 def test_json_of_another_shape_is_bad_shape(spark):
     values = ["null", "5", ITEM, json.dumps(f"[{ITEM}]"), f"[{ITEM}, null]", f"[[{ITEM}]]", '["x"]']
-    bodies = ["null", "5", '"text"', "{}", f"[{GOOD}]", GOOD.replace("transactions", "Transactions")]
+    bodies = ["null", "5", '"text"', "{}", f"[{GOOD}]", GOOD.replace('"trans', '"Trans')]
     bodies += [f'{{"transactions": {value}}}' for value in values]
     bodies.append(f'{{"transactions": [{ITEM}], "transactions": 5}}')
     assert verdicts(spark, bodies) == dict.fromkeys(bodies, ("bad_shape", None, ""))
@@ -74,7 +79,10 @@ def test_accepted_requests_keep_their_values(spark):
         '"Amount": "abc", "Amount": " 1", "Amount": "-2.5e1"': {"amount": -25.0},
         '"Value": 12345678901234567890123456789012345678901': {"value": 1.2345678901234568e40},
         '"Value": 0.0000001': {"value": 1e-7},
-        '"FraudResult": 1.0, "PricingStrategy": null': {"fraud_result": 1, "pricing_strategy": None},
+        '"FraudResult": 1.0, "PricingStrategy": null': {
+            "fraud_result": 1,
+            "pricing_strategy": None,
+        },
         '"FraudResult": "1", "amount": 3, "Extra": {"a": 1, "a": []}': {"amount": 10.0},
         r'"CustomerId": " é\n\"💳"': {"customer_id": ' é\n"\U0001f4b3'},
         '"CustomerId": "", "ChannelId": "null"': {"customer_id": "", "channel_id": "null"},
@@ -90,3 +98,63 @@ def test_accepted_requests_keep_their_values(spark):
 def test_the_quarantine_keeps_the_body(spark):
     (reject,) = records(rejected_requests(check(spark, [GOOD, "{oops"])))
     assert (reject["request_id"], reject["reason"], reject["body"]) == (1, "bad_json", "{oops")
+
+
+def test_the_last_of_two_transaction_lists_counts_whatever_the_first_is(spark):
+    firsts = ["5", '"text"', "[1]", "[]", "null", '{"a": [{}]}', "[{}]"]
+    bodies = [f'{{"transactions": {first}, {GOOD[1:]}' for first in firsts]
+    assert verdicts(spark, bodies) == dict.fromkeys(bodies, ("ok", 1, ""))
+
+
+def test_a_body_cannot_close_the_list_that_it_is_parsed_in(spark):
+    bodies = [GOOD + ending for ending in (',{"end":true}]}', ',"end"]}', '],"x":[1', ',"', ',"\\')]
+    assert verdicts(spark, bodies) == dict.fromkeys(bodies, ("bad_json", None, ""))
+
+
+def is_usable(field, value) -> bool:
+    if value is None:
+        return not field.required
+    if field.data_type == "string":
+        return isinstance(value, str)
+    if field.data_type == "timestamp":
+        form = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+        try:
+            return bool(re.fullmatch(form, value) and datetime.fromisoformat(value))
+        except (TypeError, ValueError):
+            return False
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", str(value)):
+        return False
+    number = float(value)
+    return number.is_integer() if field.data_type == "int" else math.isfinite(number)
+
+
+def plain_verdict(body: str) -> tuple:
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "bad_json", None, ""
+    items = document.get("transactions") if isinstance(document, dict) else None
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        return "bad_shape", None, ""
+    faulty = [f.name for f in FIELDS_BY_NAME if not all(is_usable(f, i.get(f.name)) for i in items)]
+    return "bad_fields" if faulty else "ok" if items else "empty", len(items), ",".join(faulty)
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_the_standard_library(spark):
+    chance = random.Random(0)
+    escapes = {"CustomerId": 'a\\"b\\', "AccountId": ' é\n"', "Extra": [{"a": None}, True, -1.5]}
+    sound = json.dumps({"transactions": [SENT_TRANSACTION | escapes], "x": {}})
+    bodies = set()
+    while len(bodies) < 3000:
+        body = chance.choice([sound, sound, '{"transactions": [{}, {}], "x": [""]}'])
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(body) + 1)
+            piece = chance.choice([*'"\\{}[],: 1e-.', "", '""'])
+            body = body[:at] + piece + body[at + chance.randint(0, 2) :]
+        bodies.add(body)
+    bodies = sorted(bodies)
+    assert verdicts(spark, bodies) == {body: plain_verdict(body) for body in bodies}
+    for row in records(request_transactions(check(spark, bodies))):
+        (sent,) = json.loads(bodies[row["request_id"]])["transactions"]
+        assert (row["customer_id"], row["account_id"]) == (sent["CustomerId"], sent["AccountId"])
+        assert row["amount"] == float(sent["Amount"])

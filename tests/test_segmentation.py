@@ -101,7 +101,8 @@ def test_the_seeded_label_ignores_row_order_and_partitioning(spark):
     chance = np.random.default_rng(0)
     table = customers(spark, [(a, b, float(c)) for a, b, c in chance.integers(0, 9, (60, 3))])
     shuffled = table.orderBy("monetary").repartition(5)
-    first, second = (segment_customers(t).label(table).drop("risk_score") for t in (table, shuffled))
+    fits = map(segment_customers, (table, shuffled))
+    first, second = (fitted.label(table).drop("risk_score") for fitted in fits)
     assert records(first, "customer_id") == records(second, "customer_id")
 
 

@@ -101,7 +101,8 @@ def test_approximate_feature_medians(spark, request, tables):
     assert len(rows) == 14
     for row in rows:
         values = customers[row["feature_name"]].dropna()
-        assert (row["value_count"], row["null_count"]) == (len(values), len(customers) - len(values))
+        assert row["value_count"] == len(values)
+        assert row["null_count"] == len(customers) - len(values)
         assert_near_in_rank(values, row["approx_median"], 0.5)
 
 

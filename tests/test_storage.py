@@ -62,7 +62,8 @@ def test_unusable_transaction_files_fail_clearly(spark, tmp_path):
         path.write_text(text)
         return records(read_transactions(spark, str(path), "csv"))
 
-    assert read("TransactionStartTime\n2025-01-02")[0]["transaction_start_time"] == utc("2025-01-02")
+    (row,) = read("TransactionStartTime\n2025-01-02")
+    assert row["transaction_start_time"] == utc("2025-01-02")
     with pytest.raises(FileNotFoundError, match="No transactions"):
         read_transactions(spark, str(tmp_path / "absent.csv"), "csv")
     with pytest.raises(ValueError, match="transaction_start_time"):

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batch boundaries, stops and replays."""
 
 import itertools
+import os
 import random
 
 import pytest
@@ -18,11 +19,15 @@ from creditloom.streaming.payments import CustomerFeatures, HourlyVolume, Latest
 from creditloom.streaming.requests import DecisionMonitor, RequestScoring
 from creditloom.streaming.uploads import UploadIngest
 from tests.awkward_tables import upload_rows
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, payment, payments, records
 
 # Per job: the table that it streams, how to read its result, and the SQL for that result.
 JOBS = {
-    LatestPayments: ("new_payments", lambda j: j.transactions.read(), refresh.LATEST_DELIVERIES_SQL),
+    LatestPayments: (
+        "new_payments",
+        lambda j: j.transactions.read(),
+        refresh.LATEST_DELIVERIES_SQL,
+    ),
     HourlyVolume: ("payments", lambda j: j.hours.read(), streams.HOURLY_VOLUME_SQL),
     CustomerFeatures: ("payments", lambda j: j.features(), features.CUSTOMER_FEATURES_SQL),
     RequestScoring: ("api_requests", lambda j: j.decisions.read(), streams.TIMED_DECISIONS_SQL),
@@ -102,6 +107,18 @@ def test_files_are_read_by_their_own_headers_even_in_small_blocks(spark, awkward
         assert_same_rows(found.toArrow(), expected.to_arrow_table())
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    for name, days_old in (("recent", 0), ("old", 400)):
+        payments(spark, [payment()]).coalesce(1).write.parquet(str(tmp_path / name))
+        (file,) = (tmp_path / name).glob("part-*")
+        os.utime(file, (0, file.stat().st_mtime - days_old * 86_400))
+        file.rename(inbox / f"{name}.parquet")
+        job = HourlyVolume(spark, output).run(str(inbox))
+    assert [row["row_count"] for row in records(job.hours.read())] == [2]
+
+
 def test_folding_keeps_every_batch_once_and_few_folders_in_use(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "FOLD_EVERY", 2)
     table = BatchTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("bits").alias("bits")))

@@ -29,8 +29,10 @@ def shapley_by_enumeration(leaves, inputs: dict[str, float]) -> dict[str, float]
 
         def worth(known, leaf=leaf):
             return leaf.leaf_value * math.prod(
-                (inputs[s.input_name] <= s.threshold) == s.is_left if s.input_name in known else s.share
-                for s in leaf.path
+                (inputs[step.input_name] <= step.threshold) == step.is_left
+                if step.input_name in known
+                else step.share
+                for step in leaf.path
             )
 
         players = {step.input_name for step in leaf.path}
@@ -43,14 +45,17 @@ def shapley_by_enumeration(leaves, inputs: dict[str, float]) -> dict[str, float]
 
 
 @pytest.mark.parametrize(
-    "classifier", [Forest(trees=10), Boosted(trees=10, learning_rate=0.3)], ids=["forest", "boosted"]
+    "classifier",
+    [Forest(trees=10), Boosted(trees=10, learning_rate=0.3)],
+    ids=["forest", "boosted"],
 )
 def test_trees_learn_an_interaction_reload_unchanged_and_explain_themselves(
     spark, tmp_path, classifier
 ):
     x = np.random.default_rng(0).normal(size=(900, 3))
     y = (np.abs(x[:, 0]) > 0.6) & (x[:, 1] > -0.5)
-    fitted, held_out = classifier.fit(examples(spark, x[:700], y[:700])), examples(spark, x[700:], y[700:])
+    fitted = classifier.fit(examples(spark, x[:700], y[:700]))
+    held_out = examples(spark, x[700:], y[700:])
     before = as_pandas(fitted.predict(held_out), "customer_id").risk_probability
     assert pairwise_auc(y[700:], before) > 0.97
 
@@ -142,18 +147,21 @@ def test_the_saved_forest_is_explained_exactly(spark, awkward_dir):
     rows = records(scorer.score(features.customer_features(spark, awkward_dir)), "frequency")
     for row in rows:
         own = found.loc[row["customer_id"]]
-        assert own.contribution.sum() + own.base_value.iloc[0] == pytest.approx(row["risk_probability"])
+        total = own.contribution.sum() + own.base_value.iloc[0]
+        assert total == pytest.approx(row["risk_probability"])
     for row in (rows[0], rows[-1]):
         summed = shapley_by_enumeration(leaves, dict(zip(scorer.preprocessor.names, row["inputs"])))
         contributions = found.loc[row["customer_id"]].contribution
         assert (contributions * trees).to_dict() == pytest.approx(summed, abs=1e-10)
 
-    ranked = as_pandas(explanations.tree_input_importance(spark, awkward_dir), "model_name", "place")
+    importance = explanations.tree_input_importance(spark, awkward_dir)
+    ranked = as_pandas(importance, "model_name", "place")
     assert ranked.groupby("model_name").size().tolist() == [28, 28, 28]
     forest, by_input = ranked.loc["forest"], found.contribution.unstack()
     assert forest.mean_abs_contribution.is_monotonic_decreasing
-    np.testing.assert_allclose(forest.mean_contribution, by_input.mean()[forest.input_name])
-    np.testing.assert_allclose(forest.mean_abs_contribution, by_input.abs().mean()[forest.input_name])
+    in_order = by_input[forest.input_name]
+    np.testing.assert_allclose(forest.mean_contribution, in_order.mean())
+    np.testing.assert_allclose(forest.mean_abs_contribution, in_order.abs().mean())
 
 
 def test_request_contributions_add_up_to_the_log_odds_of_the_decision(spark, awkward_dir):
@@ -161,4 +169,5 @@ def test_request_contributions_add_up_to_the_log_odds_of_the_decision(spark, awk
     cells = as_pandas(explanations.explain_request_decisions(spark, awkward_dir)).groupby(keys)
     p = as_pandas(scoring.score_requests(spark, awkward_dir), *keys).risk_probability
     assert cells.size().to_dict() == dict.fromkeys(p.index, 28)
-    np.testing.assert_allclose(cells.contribution.sum() + cells.base_value.max(), np.log(p / (1 - p)))
+    total = cells.contribution.sum() + cells.base_value.max()
+    np.testing.assert_allclose(total, np.log(p / (1 - p)))

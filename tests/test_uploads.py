@@ -14,7 +14,7 @@ def record(**changes) -> str:
 
 
 def uploads(spark, files: dict[int, list[str]]):
-    rows = [(upload, no, line) for upload, lines in files.items() for no, line in enumerate(lines, 1)]
+    rows = [(upload, *line) for upload, lines in files.items() for line in enumerate(lines, 1)]
     return small_table(spark, rows, LINES_SCHEMA)
 
 
