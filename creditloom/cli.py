@@ -4,12 +4,15 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from creditloom import queries
 from creditloom.models.classifiers import STANDARD_CLASSIFIERS
 from creditloom.models.registry import load_scorer
 from creditloom.models.tuning import LOGISTIC_GRID, TREE_GRID
+from creditloom.operators.metrics import METRICS, evaluate
 from creditloom.plans import (
     end_to_end,
     ingest,
@@ -21,7 +24,9 @@ from creditloom.plans import (
     train,
     validate,
 )
+from creditloom.schema import LABEL
 from creditloom.session import build_session
+from creditloom.sources.tables import publish_table
 from creditloom.streaming.job import StreamJob
 from creditloom.streaming.payments import CustomerFeatures, HourlyVolume, LatestPayments
 from creditloom.streaming.requests import DecisionMonitor, RequestScoring
@@ -46,6 +51,8 @@ OPTIONS = {
     "registry": {"help": "the model registry"},
     "release": {"help": "a saved preprocessor with its models"},
     "models": {"help": "a model registry, or a single release"},
+    "data-dir": {"help": "a folder of the standard tables"},
+    "name": {"choices": list(queries.catalogue()), "metavar": "NAME", "help": "%(choices)s"},
     "source": {"help": "the folder to watch"},
     "output": {"help": "where the job publishes its results"},
     "model-name": {"help": f"which model, such as {', '.join(STANDARD_CLASSIFIERS)}"},
@@ -62,111 +69,139 @@ OPTIONS = {
 }
 
 
-def tune(spark: SparkSession, grid: str = "logistic", **options) -> None:
+class Command(NamedTuple):
+    """A job, its required and optional options, and the small table to print of its result."""
+
+    job: Callable
+    required: str
+    optional: str = ""
+    summary: Callable[[Any], DataFrame] | None = None
+
+
+def tune(spark: SparkSession, grid: str = "logistic", **options) -> DataFrame:
     """Cross-validate a grid on the known outcomes, and publish its best model."""
-    train.tune_on_defaults(spark, candidates=GRIDS[grid], **options).show(truncate=False)
-
-
-# Per subcommand: the job, its required options and its optional ones.
-BATCH_JOBS = {
-    "ingest": (ingest.ingest_uploads, "lines output", ""),
-    "uploads-to-features": (ingest.uploads_to_features, "lines output", ""),
-    "validate-feed": (ingest.validate_feed, "feed output", ""),
-    "report": (report.write_report, "transactions feed output", "exact"),
-    "prepare": (prepare.prepare_training_data, "transactions output", "file-format seed"),
-    "train": (train.train_and_select_model, "prepared registry", "seed"),
-    "train-on-defaults": (
-        train.train_on_defaults,
-        "transactions outcomes output",
-        "model-name seed",
+    return train.tune_on_defaults(spark, candidates=GRIDS[grid], **options)
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Publish the result of one of the ready-made queries."""
+    return publish_table(queries.catalogue()[name](spark, data_dir), output)
+
+
+def run_stream(
+    job: type[StreamJob],
+    spark: SparkSession,
+    source: str,
+    output: str,
+    models: str | None = None,
+    model_name: str | None = None,
+    **pace,
+) -> None:
+    """Start or resume a streaming job, and wait until it stops."""
+    scorer = [load_scorer(spark, models, model_name)] if models else []
+    job(spark, output, *scorer).run(source, **pace)
+
+
+def _stream(job: type[StreamJob], required: str = "", optional: str = "") -> Command:
+    run = partial(run_stream, job)
+    run.__doc__ = job.__doc__
+    return Command(run, f"source {required} output", f"{optional} interval files-per-batch")
+
+
+def _count_by(column: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(column).count().orderBy(column)
+
+
+def _run_metrics(runs: DataFrame) -> DataFrame:
+    return runs.orderBy("run_order").select("model_name", *METRICS, "is_best")
+
+
+def _split_metrics(predictions: DataFrame) -> DataFrame:
+    return evaluate(predictions.selectExpr("*", f"int(defaulted) AS {LABEL}"), by=["is_test"])
+
+
+_BANDS, _MOVEMENTS = _count_by("risk_category"), _count_by("movement")
+_SCORECARD_OPTIONS = "transactions registrations cards outcomes output"
+
+COMMANDS = {
+    "ingest": Command(ingest.ingest_uploads, "lines output"),
+    "uploads-to-features": Command(ingest.uploads_to_features, "lines output"),
+    "validate-feed": Command(ingest.validate_feed, "feed output", "", _count_by("is_valid")),
+    "report": Command(report.write_report, "transactions feed output", "exact"),
+    "prepare": Command(prepare.prepare_training_data, "transactions output", "file-format seed"),
+    "train": Command(train.train_and_select_model, "prepared registry", "seed", _run_metrics),
+    "train-on-defaults": Command(
+        train.train_on_defaults, "transactions outcomes output", "model-name seed", _split_metrics
     ),
-    "train-without-leakage": (train.train_without_leakage, "transactions output", "seed"),
-    "tune": (tune, "transactions outcomes output", "grid folds"),
-    "study-scorecards": (
-        scorecards.study_scorecards,
-        "transactions registrations cards outcomes output",
-        "seed",
+    "train-without-leakage": Command(train.train_without_leakage, "transactions output", "seed"),
+    "tune": Command(tune, "transactions outcomes output", "grid folds", lambda trials: trials),
+    "study-scorecards": Command(
+        scorecards.study_scorecards, _SCORECARD_OPTIONS, "seed", lambda study: study.report
     ),
-    "points-scorecard": (
-        scorecards.build_points_scorecard,
-        "transactions registrations cards outcomes output",
-        "seed",
+    "points-scorecard": Command(
+        scorecards.build_points_scorecard, _SCORECARD_OPTIONS, "seed", lambda out: out["metrics"]
     ),
-    "evaluate": (validate.evaluate_release, "transactions outcomes release registry", ""),
-    "validate-model": (
+    "evaluate": Command(
+        validate.evaluate_release, "transactions outcomes release registry", "", _run_metrics
+    ),
+    "validate-model": Command(
         validate.validate_model,
         "transactions outcomes requests models output",
         "model-name",
+        lambda review: review["risk_bands"],
+    ),
+    "score-customers": Command(
+        score.score_customers, "transactions models output", "model-name as-of file-format", _BANDS
     ),
-    "score-customers": (
-        score.score_customers,
-        "transactions models output",
-        "model-name as-of file-format",
+    "score-requests": Command(
+        score.score_requests, "requests models output", "model-name explain", _BANDS
     ),
-    "score-requests": (score.score_requests, "requests models output", "model-name explain"),
-    "run-all": (
+    "run-all": Command(
         end_to_end.prepare_train_serve,
         "transactions requests output",
         "start-at file-format explain",
+        _BANDS,
+    ),
+    "merge-feed": Command(refresh.merge_feed, "history feed output", "", _count_by("origin")),
+    "store-features": Command(refresh.store_features, "transactions output", "file-format"),
+    "refresh-features": Command(refresh.refresh_features, "history feed features"),
+    "score-features": Command(
+        refresh.score_features, "features models output", "model-name", _BANDS
     ),
-    "merge-feed": (refresh.merge_feed, "history feed output", ""),
-    "store-features": (refresh.store_features, "transactions output", "file-format"),
-    "refresh-features": (refresh.refresh_features, "history feed features", ""),
-    "score-features": (refresh.score_features, "features models output", "model-name"),
-    "refresh-decisions": (refresh.refresh_decisions, "features models decisions", "model-name"),
-    "apply-feed": (
+    "refresh-decisions": Command(
+        refresh.refresh_decisions, "features models decisions", "model-name", _MOVEMENTS
+    ),
+    "apply-feed": Command(
         refresh.apply_feed,
         "history feed features models decisions output",
         "model-name",
+        _MOVEMENTS,
     ),
+    "query": Command(run_query, "name data-dir output"),
+    "stream-uploads": _stream(UploadIngest),
+    "stream-payments": _stream(LatestPayments),
+    "stream-features": _stream(CustomerFeatures),
+    "stream-volume": _stream(HourlyVolume),
+    "stream-scoring": _stream(RequestScoring, "models", "model-name"),
+    "stream-monitor": _stream(DecisionMonitor, "models", "model-name"),
 }
 
-STREAM_JOBS = {
-    "stream-uploads": (UploadIngest, "", ""),
-    "stream-payments": (LatestPayments, "", ""),
-    "stream-features": (CustomerFeatures, "", ""),
-    "stream-volume": (HourlyVolume, "", ""),
-    "stream-scoring": (RequestScoring, "models", "model-name"),
-    "stream-monitor": (DecisionMonitor, "models", "model-name"),
-}
-
-
-def run_stream(
-    job: type[StreamJob],
-    spark: SparkSession,
-    source: str,
-    output: str,
-    models: str | None = None,
-    model_name: str | None = None,
-    **pace,
-) -> None:
-    """Start or resume a streaming job, and wait until it stops."""
-    scorer = [load_scorer(spark, models, model_name)] if models else []
-    job(spark, output, *scorer).run(source, **pace)
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands. Options that are left out keep the jobs' own defaults."""
     parser = argparse.ArgumentParser("creditloom", description="Credit scoring jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def add(name: str, run: Callable, description: str, required: str, optional: str) -> None:
-        command = commands.add_parser(
+    subparsers = parser.add_subparsers(required=True, dest="command", metavar="JOB")
+    for name, command in COMMANDS.items():
+        description = command.job.__doc__.replace("``", "")
+        subparser = subparsers.add_parser(
             name,
-            help=description.splitlines()[0].replace("``", ""),
-            description=description.replace("``", ""),
+            help=description.splitlines()[0],
+            description=description,
             argument_default=argparse.SUPPRESS,
         )
-        command.set_defaults(run=run)
-        for options, is_required in ((required, True), (optional, False)):
+        for options, is_required in ((command.required, True), (command.optional, False)):
             for option in options.split():
-                command.add_argument(f"--{option}", required=is_required, **OPTIONS[option])
-
-    for name, (job, required, optional) in BATCH_JOBS.items():
-        add(name, job, job.__doc__, required, optional)
-    for name, (job, required, optional) in STREAM_JOBS.items():
-        required, optional = f"source {required} output", f"{optional} interval files-per-batch"
-        add(name, partial(run_stream, job), job.__doc__, required, optional)
+                subparser.add_argument(f"--{option}", required=is_required, **OPTIONS[option])
     return parser
 
 
@@ -175,10 +210,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    run = options.pop("run")
+    command = COMMANDS[options.pop("command")]
     try:
-        run(build_session(), **options)
+        result = command.job(build_session(), **options)
     except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
+    if command.summary:
+        command.summary(result).show(truncate=False)
     return 0

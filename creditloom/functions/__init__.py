@@ -1 +1 @@
-"""Column expressions: times, numbers, CSV text and the lending policy."""
+"""Column expressions: times, numbers, CSV and JSON text, and the lending policy."""

@@ -35,6 +35,15 @@ def known(column: str) -> str:
     return f"nanvl(CAST({name(column)} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
+def compiled_apart(sql: str) -> str:
+    """The same value, for an expression too large to share a Java method.
+
+    Whole-stage code generation puts a projection into one method, which the JIT compiler skips
+    beyond 8 kB. A projection that has a lambda in it is compiled into small methods instead.
+    """
+    return f"IF(exists(array(), nothing -> true), NULL, {sql})"
+
+
 def columns(expressions: Mapping[str, str]) -> list[Column]:
     """Named columns from SQL expressions."""
     return [F.expr(f"{sql} AS {name(alias)}") for alias, sql in expressions.items()]

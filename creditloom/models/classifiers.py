@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import shared_folder
+from creditloom.frames import materialise
 from creditloom.models import newton
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble
@@ -113,8 +113,7 @@ def settings_of(classifier: Classifier) -> dict[str, str]:
 
 
 def _vectors(examples: DataFrame) -> DataFrame:
-    # MLlib cuts the lineage of long fits only if the context has a checkpoint folder.
-    shared_folder(examples.sparkSession)
-    rows = checked_shape(examples).rows
-    laid_out = repeatable_layout(examples.select(CUSTOMER, INPUTS, LABEL), rows)
-    return laid_out.select(array_to_vector(F.col(INPUTS)).alias("features"), LABEL)
+    """What MLlib fits on. It is materialised, or each of a fit's many jobs would carry its plan."""
+    table = examples.select(CUSTOMER, INPUTS, LABEL)
+    laid_out = repeatable_layout(table, checked_shape(table).rows)
+    return materialise(laid_out.select(array_to_vector(F.col(INPUTS)).alias("features"), LABEL))

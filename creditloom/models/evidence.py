@@ -82,8 +82,9 @@ def weigh_evidence(
     quantiles = exact_quantiles(rounded, names, [step / bins for step in range(1, bins)])
     cuts = [tuple(sorted(set(quantiles.get(name, ())))) for name in names]
 
-    bin_numbers = sql_text.array(map(_bin_sql, names, cuts))
-    cells = examples.selectExpr(LABEL, f"posexplode({bin_numbers}) AS (variable_no, bin_no)")
+    bin_numbers = sql_text.compiled_apart(sql_text.array(map(_bin_sql, names, cuts)))
+    binned = examples.selectExpr(LABEL, f"{bin_numbers} AS bin_numbers")
+    cells = binned.selectExpr(LABEL, "posexplode(bin_numbers) AS (variable_no, bin_no)")
     counts = [{} for _ in names]
     for row in cells.groupBy("variable_no", "bin_no").agg(F.count("*"), F.sum(LABEL)).collect():
         counts[row.variable_no][row.bin_no] = row[2:]
@@ -108,8 +109,8 @@ class PointsScorecard:
         """Fit the variables that carry information, or else the one that carries most."""
         ranked = sorted(weigh_evidence(examples, names, bins), key=lambda v: -v.information_value)
         chosen = [v for v in ranked if v.information_value >= MIN_INFORMATION_VALUE] or ranked[:1]
-        inputs = F.expr(sql_text.array(variable.weight_sql() for variable in chosen))
-        model = Logistic().fit(examples.withColumn(INPUTS, inputs))
+        inputs = sql_text.array(variable.weight_sql() for variable in chosen)
+        model = Logistic().fit(examples.withColumn(INPUTS, F.expr(sql_text.compiled_apart(inputs))))
         return cls(tuple(chosen), model.weights, model.intercept)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -128,7 +129,7 @@ class PointsScorecard:
             f"{sql_text.number(coefficient)} * {variable.weight_sql()}"
             for variable, coefficient in zip(self.variables, self.coefficients)
         )
-        log_odds = F.expr(" + ".join(terms)) + self.intercept
+        log_odds = F.expr(sql_text.compiled_apart(" + ".join(terms))) + self.intercept
         return customers.withColumns({PROBABILITY: sigmoid(log_odds), "points": _points(log_odds)})
 
 

@@ -19,15 +19,24 @@ from creditloom.functions.numbers import doubles
 from creditloom.models.base import RiskModel
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
-from creditloom.operators.preprocessing import Preprocessor, input_rows
+from creditloom.operators.preprocessing import INPUT_SCHEMA, Preprocessor, input_rows
 from creditloom.sources.locations import absolute, below, current, exists, publishing
-from creditloom.sources.tables import load, table_location, write_table
+from creditloom.sources.tables import table_location, write_table
 
 # Models are held in memory and go to every task, so loading checks their size.
 MAX_MODELS = 1000
 MAX_TABLE_LEAVES = 100_000
 
-_MODEL_SCHEMA = "model_name string, run_order int, kind string, intercept double, settings string"
+_SCHEMAS = {
+    "saved_inputs": f"{INPUT_SCHEMA}, weight double",
+    "saved_models": (
+        "model_name string, run_order int, kind string, intercept double, settings string"
+    ),
+    "saved_leaves": (
+        "model_name string, tree_no int, leaf_value double, "
+        "path array<struct<input_name: string, threshold: double, is_left: boolean, share: double>>"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -50,14 +59,13 @@ class Release:
         self._spark = spark
         self.folder = absolute(spark, current(spark, location, "saved release"))
 
-    @cached_property
-    def _input_rows(self) -> list[Row]:
-        return input_rows(load(self._spark, self.folder, "saved_inputs"))
+    def _table(self, name: str) -> DataFrame:
+        location = current(self._spark, table_location(self.folder, name), f"table {name}")
+        return self._spark.read.schema(_SCHEMAS[name]).parquet(location)
 
     @cached_property
-    def _leaves(self) -> list[Row]:
-        table = load(self._spark, self.folder, "saved_leaves")
-        return collect_bounded(table, MAX_TABLE_LEAVES, "saved leaves")
+    def _input_rows(self) -> list[Row]:
+        return input_rows(self._table("saved_inputs"))
 
     @cached_property
     def preprocessor(self) -> Preprocessor:
@@ -72,7 +80,7 @@ class Release:
     @cached_property
     def catalogue(self) -> dict[str, Row]:
         """The rows of ``saved_models`` by name, in order of training."""
-        rows = collect_bounded(load(self._spark, self.folder, "saved_models"), MAX_MODELS, "models")
+        rows = collect_bounded(self._table("saved_models"), MAX_MODELS, "models")
         return {row.model_name: row for row in sorted(rows, key=lambda row: row.run_order)}
 
     def model(self, name: str) -> RiskModel:
@@ -85,7 +93,8 @@ class Release:
             return LinearModel(entry.intercept, self.weights)
         if exists(self._spark, mllib_folder):
             return FittedEnsemble.load(self._spark, entry.kind, mllib_folder)
-        leaves = [leaf for leaf in self._leaves if leaf.model_name == name]
+        own = self._table("saved_leaves").where(F.col("model_name") == name)
+        leaves = collect_bounded(own, MAX_TABLE_LEAVES, "saved leaves")
         if not leaves:
             raise FileNotFoundError(f"No trees of model {name!r} found at {self.folder}")
         names = self.preprocessor.names
@@ -119,7 +128,7 @@ def publish_release(
     ]
     tables = [
         ("saved_inputs", preprocessor.to_frame(spark).withColumn("weight", weight)),
-        ("saved_models", small_table(spark, catalogue, _MODEL_SCHEMA)),
+        ("saved_models", small_table(spark, catalogue, _SCHEMAS["saved_models"])),
     ]
     ensembles = [name for name, model in models.items() if model.kind != "linear"]
 

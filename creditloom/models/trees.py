@@ -20,10 +20,6 @@ from creditloom.sources.locations import below, current
 
 _MLLIB_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
-# Whole-stage code generation would put all trees into one Java method, too large for the JIT
-# compiler. A projection with a lambda in it is compiled on its own instead, into small methods.
-_ZERO_WITH_LAMBDA = "aggregate(array(), 0D, (total, element) -> total)"
-
 
 class Split(NamedTuple):
     """An inner node. Rows whose input is at most the threshold go left."""
@@ -74,7 +70,7 @@ class TreeEnsemble:
         """Add the probability of default, from the trees compiled to nested conditions."""
         used = {no for tree in self.trees for no in _inputs_of(tree)} or {0}
         values = {f"_input_{no}": F.expr(f"coalesce({INPUTS}[{no}], 0D)") for no in sorted(used)}
-        total = F.expr(f"{_ZERO_WITH_LAMBDA} + {_summed(self.trees)}")
+        total = F.expr(sql_text.compiled_apart(_summed(self.trees)))
         is_forest = self.kind == "forest"
         probability = total / len(self.trees) if is_forest else sigmoid(self.intercept + total)
         unpacked = with_costly_columns(rows, **values)

@@ -40,10 +40,10 @@ class CommonItems:
 
     def measures(self) -> list[Column]:
         """Aggregates: ``HABIT_uses``, the number of rows with each common item in sorted order."""
-        counters = {
-            f"{habit}_uses": sql_text.array(f"count_if({habit} = {x})" for x in self._sql(habit))
-            for habit in HABITS
-        }
+        counters = {}
+        for habit in HABITS:
+            counts = (f"count(*) FILTER (WHERE {habit} = {item})" for item in self._sql(habit))
+            counters[f"{habit}_uses"] = sql_text.array(counts)
         return sql_text.columns(counters)
 
     def rare_items(self, rows: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 # Every input is an element of every row and part of the model, so their number must be modest.
 MAX_INPUTS = 10_000
+_INPUTS_PER_METHOD = 32
+
+INPUT_SCHEMA = "input_name string, input_no int, fill_value double, center double, scale double"
 
 # A deviation this small beside the mean is rounding noise in a constant column.
 _CONSTANT_TOLERANCE = 1e-14
@@ -111,11 +114,9 @@ class Preprocessor:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The fitted state as a table with one row per input."""
-        return small_table(
-            spark,
-            [(i.name, no, i.fill_value, i.center, i.scale) for no, i in enumerate(self.inputs, 1)],
-            "input_name string, input_no int, fill_value double, center double, scale double",
-        )
+        numbered = enumerate(self.inputs, 1)
+        rows = [(item.name, no, item.fill_value, item.center, item.scale) for no, item in numbered]
+        return small_table(spark, rows, INPUT_SCHEMA)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted state to a new folder as a Parquet table."""
@@ -123,15 +124,17 @@ class Preprocessor:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the array column ``inputs``. Absent model features get their defaults first."""
-        values = F.expr(sql_text.array(item.sql() for item in self.inputs))
+        values = sql_text.array(item.sql() for item in self.inputs)
+        if len(self.inputs) > _INPUTS_PER_METHOD:
+            values = sql_text.compiled_apart(values)
         needed = {name.partition("=")[0] for name in self.names}
-        return with_absent_features(features, needed).withColumn(INPUTS, values)
+        return with_absent_features(features, needed).withColumn(INPUTS, F.expr(values))
 
 
 def input_rows(table: DataFrame) -> list[Row]:
-    """The rows of a saved input table, by ``input_no`` if it has one and else by name."""
-    order = "input_no" if "input_no" in table.columns else "input_name"
-    return sorted(collect_bounded(table, MAX_INPUTS, "model inputs"), key=lambda row: row[order])
+    """The rows of a saved input table, by ``input_no`` where that is known and else by name."""
+    rows = collect_bounded(table, MAX_INPUTS, "model inputs")
+    return sorted(rows, key=lambda row: (row.input_no or 0, row.input_name))
 
 
 def per_input(names: Sequence[str], **arrays: Column | str) -> Column:

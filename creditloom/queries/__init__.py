@@ -4,3 +4,22 @@ Queries that run a whole job write its outputs to a new folder below ``spark.che
 Where SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect,
 and the tests hold the query to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            is_own = function.__module__ == entry.name and not name.startswith("_")
+            if is_own and parameters[:2] == ["spark", "data_dir"]:
+                found[name] = function
+    return dict(sorted(found.items()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from creditloom.frames import cached, together
+from creditloom.frames import cached, materialise, together
 from creditloom.operators.joins import Lookup
 from creditloom.sources.locations import below
 from creditloom.sources.uploads import (
@@ -46,35 +46,31 @@ class UploadIngest(StreamJob):
             by_file = rows.withColumnRenamed("upload_id", "source_file")
             table.write(by_file.select(number.alias("upload_id"), "*"), batch_id)
 
-        with cached(_numbered_in_blocks(batch)) as blocks:
-            with cached(check_lines(_numbered_in_files(blocks))) as checked:
-                append(self.transactions, accepted_records(checked))
-                together(
-                    batch.sparkSession,
-                    lambda: append(self.rejects, rejected_records(checked)),
-                    lambda: append(self.receipts, upload_receipts(checked)),
-                )
+        lines = _with_serials(batch)
+        with cached(lines), cached(check_lines(_numbered(lines))) as checked:
+            append(self.transactions, accepted_records(checked))
+            together(
+                batch.sparkSession,
+                lambda: append(self.rejects, rejected_records(checked)),
+                lambda: append(self.receipts, upload_receipts(checked)),
+            )
 
 
-def _numbered_in_blocks(lines: DataFrame) -> DataFrame:
-    """Number the lines inside each block, the stretch of a file that one task reads in order."""
-    marked = lines.withColumns(
-        {
-            "block": F.concat_ws("@", "source_file", "block_start"),
-            "serial": F.monotonically_increasing_id(),
-        }
-    )
-    in_block = Window.partitionBy("block").orderBy("serial")
-    return marked.withColumn("place", F.row_number().over(in_block)).drop("serial")
+def _with_serials(lines: DataFrame) -> DataFrame:
+    """Add ``block``, the stretch of a file that one task reads, and a ``serial`` rising in it."""
+    block = F.concat_ws("@", "source_file", "block_start")
+    return lines.withColumns({"block": block, "serial": F.monotonically_increasing_id()})
+
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The table of lines that ``check_lines`` takes, with each file's path as its upload id.
 
-def _numbered_in_files(blocks: DataFrame) -> DataFrame:
-    """The table of lines that ``check_lines`` takes, with each file's path as its upload id."""
-    sizes = blocks.groupBy("block", "source_file", "block_start").count()
-    in_file = Window.partitionBy("source_file").orderBy("block_start")
-    offsets = sizes.select("block", (F.sum("count").over(in_file) - F.col("count")).alias("offset"))
-    return Lookup(offsets, "block").join(blocks, "inner").select(
-        F.col("source_file").alias("upload_id"),
-        (F.col("offset") + F.col("place")).alias("line_no"),
-        "line",
+    A line's number follows from its serial and the sizes of the blocks, so no line is shuffled.
+    """
+    blocks = lines.groupBy("block", "source_file", "block_start").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
+    last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("block_start"))
+    shifts = blocks.select("block", (last_line_no - F.col("last_serial")).alias("shift"))
+    shifted = Lookup(materialise(shifts), "block").join(lines, "inner")
+    return shifted.selectExpr("source_file AS upload_id", "serial + shift AS line_no", "line")

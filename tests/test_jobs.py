@@ -155,13 +155,19 @@ def test_the_model_review_holds_the_tables_of_the_single_queries(spark, awkward_
         assert_same_rows(published, duckdb_over(awkward_dir).sql(sql).to_arrow_table())
 
 
-@pytest.mark.parametrize("job", cli.BATCH_JOBS)
+@pytest.mark.parametrize("job", cli.COMMANDS)
 def test_every_subcommand_offers_options_that_its_job_takes(job):
-    function, required, optional = cli.BATCH_JOBS[job]
+    function, required, optional, _ = cli.COMMANDS[job]
     for options in (required, f"{required} {optional}"):
         inspect.signature(function).bind(None, **dict.fromkeys(options.replace("-", "_").split()))
 
 
+def test_any_ready_made_query_can_be_published(spark, awkward_dir, tmp_path):
+    assert run("query", name="category_shift", data_dir=awkward_dir, output=tmp_path) == 0
+    expected = profiling.category_shift(spark, awkward_dir).toArrow()
+    assert_same_rows(read_table(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_the_report_has_all_its_tables(spark, awkward_dir, tmp_path):
     history, feed = (table_location(awkward_dir, name) for name in ("payments", "new_payments"))
     assert run("report", transactions=history, feed=feed, output=tmp_path) == 0

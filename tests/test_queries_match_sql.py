@@ -2,6 +2,7 @@
 
 import pytest
 
+from creditloom.frames import concurrently
 from creditloom.queries import (
     explanations,
     features,
@@ -43,12 +44,21 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = duckdb_over(data_dir).sql(CASES[query]).to_arrow_table()
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=CASES, ids=lambda query: query.__name__)
+def results(request, spark, small_dir, awkward_dir, empty_dir) -> dict:
+    """One query's rows and those of its SQL on each set of tables, computed side by side."""
+    query, folders = request.param, {"sample": small_dir, "odd": awkward_dir, "empty": empty_dir}
+
+    def both(data_dir: str) -> tuple:
+        expected = duckdb_over(data_dir).sql(CASES[query]).to_arrow_table()
+        return query(spark, data_dir).toArrow(), expected
+
+    return dict(zip(folders, concurrently(spark, both, folders.values())))
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(results, tables):
+    assert_same_rows(*results[tables])
 
 
 @pytest.mark.parametrize("either_join", ["salted"], indirect=True)
