@@ -77,11 +77,16 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees on log loss."""
+    """Gradient-boosted trees on log loss.
+
+    Deep trees need ``min_leaf_rows`` above 1. Otherwise the first can fit every row, all later ones
+    repeat it, and the model gives only two probabilities.
+    """
 
     trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
+    min_leaf_rows: int = 1
     bins: int = 32
     seed: int = SEED
 
@@ -90,6 +95,7 @@ class Boosted:
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
         )
@@ -103,7 +109,7 @@ STANDARD_CLASSIFIERS: dict[str, Classifier] = {
     "logistic": Logistic(),
     "forest": Forest(),
     "boosted": Boosted(),
-    "boosted_deep": Boosted(max_depth=6, learning_rate=0.3),
+    "boosted_deep": Boosted(max_depth=6, learning_rate=0.3, min_leaf_rows=4),
 }
 
 

@@ -16,6 +16,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # recently it was moved into the folder.
 _ANY_AGE = "36500d"
 
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 class StreamJob(ABC):
     """A stream that keeps tables below ``output`` current, where it also logs its progress.
@@ -83,8 +86,11 @@ class StreamJob(ABC):
         if is_file(self.spark, location):
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.open(self.spark.readStream.options(maxFileAge=_ANY_AGE, **limits), location)
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        if files_per_batch:
+            return self.open(reader.option("maxFilesPerTrigger", files_per_batch), location)
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.open(reader.option("maxBytesPerTrigger", batch_bytes), location)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from creditloom.frames import small_table
 from creditloom.models import newton, scorecards
 from creditloom.models.classifiers import Logistic
 from creditloom.queries import features, preprocessing, training
+from creditloom.queries.scorecards import bic_selection, compare_scorecards, scorecard_coefficients
 from creditloom.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from creditloom.sources.tables import load
 from tests.support import as_pandas, logistic_probability, pairwise_auc, plain_logistic, records
@@ -121,7 +122,7 @@ def test_penalty_search_matches_cross_validation_by_hand(spark, small_dir, desig
 
 def test_scorecard_coefficients_are_the_optimum(spark, small_dir, scorecard):
     x, y = scorecard
-    found = as_pandas(training.scorecard_coefficients(spark, small_dir), "variable_name")
+    found = as_pandas(scorecard_coefficients(spark, small_dir), "variable_name")
     found = found.loc[["intercept", *x.columns]]
     np.testing.assert_allclose(found.coefficient, plain_logistic(x, y, 1)[0], atol=1e-4)
     np.testing.assert_allclose(found.odds_ratio, np.exp(found.coefficient))
@@ -129,7 +130,7 @@ def test_scorecard_coefficients_are_the_optimum(spark, small_dir, scorecard):
 
 
 def test_selection_matches_fitting_every_candidate_alone(spark, small_dir, scorecard):
-    steps = records(training.bic_selection(spark, small_dir), "step_no")
+    steps = records(bic_selection(spark, small_dir), "step_no")
     expected = [(name, pytest.approx(bic, abs=1e-6)) for name, bic in plain_selection(*scorecard)]
     assert [(step["variable_name"], step["bic"]) for step in steps] == expected
 
@@ -149,7 +150,7 @@ def test_the_three_scorecards_are_fitted_and_selected_on_training_customers(
     spark, small_dir, scorecard
 ):
     x, y = scorecard
-    found = as_pandas(training.compare_scorecards(spark, small_dir), "model_name", "customer_id")
+    found = as_pandas(compare_scorecards(spark, small_dir), "model_name", "customer_id")
     seen = ~x.index.isin(found.loc["a"].index)
     selected = sorted(name for name, _ in plain_selection(x[seen], y[seen])[1:])
     for model, names in {"a": ["basic_score"], "b": list(x.columns), "c": selected}.items():

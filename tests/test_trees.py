@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from creditloom.frames import small_table
+from creditloom.frames import concurrently, small_table
 from creditloom.models.classifiers import Boosted, Forest
 from creditloom.models.release import Release
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
@@ -78,23 +78,23 @@ def test_a_seed_gives_the_same_forest_for_any_row_order(spark):
 
 
 @pytest.fixture(scope="module")
-def logistic_predictions(spark, small_dir):
-    return as_pandas(training.train_logistic(spark, small_dir), "customer_id")
+def predictions(spark, small_dir) -> dict:
+    """What the four full-size models predict, fitted side by side."""
+    queries = {
+        "logistic": training.train_logistic,
+        "forest": training.train_random_forest,
+        "boosted": training.train_boosted,
+        "boosted_deep": training.train_boosted_deep,
+    }
+    frames = concurrently(spark, lambda query: query(spark, small_dir), queries.values())
+    return {name: as_pandas(frame, "customer_id") for name, frame in zip(queries, frames)}
 
 
 @pytest.mark.parametrize(
-    ("query", "allowed_loss"),
-    [
-        (training.train_random_forest, 0.04),
-        (training.train_boosted, 0.04),
-        (training.train_boosted_deep, 0.09),
-    ],
-    ids=["forest", "boosted", "boosted_deep"],
+    ("model", "allowed_loss"), [("forest", 0.04), ("boosted", 0.04), ("boosted_deep", 0.09)]
 )
-def test_full_size_tree_models_keep_up_with_the_logistic_one(
-    spark, small_dir, logistic_predictions, query, allowed_loss
-):
-    found = as_pandas(query(spark, small_dir), "customer_id")
+def test_full_size_tree_models_keep_up_with_the_logistic_one(predictions, model, allowed_loss):
+    found, logistic_predictions = predictions[model], predictions["logistic"]
     assert found.is_test.equals(logistic_predictions.is_test)
 
     def gain(rows) -> float:
