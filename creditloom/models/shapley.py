@@ -14,6 +14,7 @@ The integrand is a polynomial, so a few Gauss-Legendre points integrate it exact
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +53,23 @@ def shapley_values(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
     """A matrix shaped like ``rows`` with each input's Shapley value."""
     columns = np.ascontiguousarray(rows.T)
     totals = np.zeros_like(columns)
+
+    # Neighbouring leaves share most of their conditions.
+    @lru_cache(maxsize=64)
+    def meets(no: int, above: float, up_to: float) -> np.ndarray:
+        return (columns[no] > above) & (columns[no] <= up_to)
+
     sizes = {len(conditions) for _, conditions in leaves}
     rules = {size: np.polynomial.legendre.leggauss(size // 2 + 1) for size in sizes}
     for value, conditions in leaves:
         size = len(conditions)
-        met = [(columns[no] > above) & (columns[no] <= up_to) for no, above, up_to, _ in conditions]
+        met = [meets(no, above, up_to) for no, above, up_to, _ in conditions]
         shares = np.array([share for *_, share in conditions])
         if size <= _TABULATED_CONDITIONS:
             combinations = (np.arange(2**size) >> np.arange(size)[:, None] & 1).astype(bool)
             table = value * _leaf_credit(combinations, shares, rules[size])
-            choice = sum(flags.view(np.uint8) << bit for bit, flags in enumerate(met))
-            credit = table.take(choice, axis=1)
+            choice = sum(flags.view(np.uint8) * 2**bit for bit, flags in enumerate(met)).astype(int)
+            credit = (amounts[choice] for amounts in table)
         else:
             credit = value * _leaf_credit(np.array(met), shares, rules[size])
         for (no, *_), amounts in zip(conditions, credit):

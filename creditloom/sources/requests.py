@@ -35,7 +35,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(json_text.is_one_value(_marked_body()), "bad_shape")
         .otherwise("bad_json")
     )
-    shaped = with_costly_columns(_with_items(requests), flaw=flaw, size=F.array_size("items"))
+    parsed = _with_items(requests, *(field.name for field in TRANSACTION_FIELDS))
+    shaped = with_costly_columns(parsed, flaw=flaw, size=F.array_size("items"))
     # Zipping hands the body, which the quarantine needs, to the request's first row alone.
     zipped = F.arrays_zip(F.expr("coalesce(items, array()) AS item"), F.expr("array(body) AS body"))
     items = shaped.select("request_id", "received_at", "flaw", "size", F.posexplode(zipped))
@@ -74,8 +75,9 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def request_times(requests: DataFrame) -> DataFrame:
     """Each transaction time sent as text in a well-shaped request, and how it is read."""
-    text = json_text.string_sql("col", "TransactionStartTime")
-    items = _with_items(requests).select("request_id", F.posexplode("items"))
+    field = "TransactionStartTime"
+    text = json_text.string_sql("col", field)
+    items = _with_items(requests, field).select("request_id", F.posexplode("items"))
     times = items.selectExpr("request_id", "pos + 1 AS item_no", f"{text} AS time_text")
     return times.dropna(subset="time_text").withColumn("event_time", parse_time(F.col("time_text")))
 
@@ -84,11 +86,10 @@ def _marked_body() -> Column:
     return json_text.marked(F.col("body"))
 
 
-def _with_items(requests: DataFrame) -> DataFrame:
-    """Add ``items``, the transactions as they were sent; null unless the body is well shaped."""
-    names = [field.name for field in TRANSACTION_FIELDS]
-    items = json_text.object_array(_marked_body(), "transactions", names)
-    return with_costly_columns(requests, items=items)
+def _with_items(requests: DataFrame, *fields: str) -> DataFrame:
+    """Add ``items``: those ``fields`` of each transaction as sent, or null for a bad shape."""
+    items = json_text.object_array(_marked_body(), "transactions", fields)
+    return with_costly_columns(requests.select(*REQUEST_COLUMNS), items=items)
 
 
 def _field_text(field: Field) -> str:

@@ -90,8 +90,8 @@ def read_transactions(
     """Typed transactions from trusted files, or from a catalogue table if the format is 'table'.
 
     Columns may carry either their table names or their names in files. CSV files need one and
-    the same header, and an unreadable value fails the job; ``sources.uploads`` is for files
-    that cannot be trusted that far.
+    the same header. An empty field is null, and an unreadable value fails the job;
+    ``sources.uploads`` is for files that cannot be trusted that far.
     """
     if file_format == "table":
         if not spark.catalog.tableExists(location):

@@ -15,6 +15,8 @@ from creditloom.operators.joins import Lookup
 from creditloom.schema import FIELDS_BY_NAME, TIME, TRANSACTION_COLUMNS, require_columns
 from creditloom.sources.fields import fault_names, with_typed_fields
 
+LINE_COLUMNS = ("upload_id", "line_no", "line")
+
 _PLACES = {field: f"{field.column}_place" for field in FIELDS_BY_NAME}
 _NO_HEADER = {"header_ok": False, "missing_columns": ",".join(f.name for f in FIELDS_BY_NAME)}
 _IS_REFUSED = "status IN ('bad_header', 'bad_shape', 'bad_fields')"
@@ -43,7 +45,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     count is wrong, or 'bad_fields' if those listed in ``bad_fields`` are empty or unreadable.
     Only refused records keep their ``line``.
     """
-    require_columns(lines, ["upload_id", "line_no", "line"], "the upload lines")
+    require_columns(lines, LINE_COLUMNS, "the upload lines")
+    lines = lines.select(*LINE_COLUMNS)
     bound = Lookup(materialise(header_layouts(lines)), "upload_id").join(lines).fillna(_NO_HEADER)
     split = with_costly_columns(bound, fields=split_fields(F.col("line")))
     texts = {field: f"nullif(get(fields, {place} - 1), '')" for field, place in _PLACES.items()}

@@ -51,6 +51,18 @@ def test_only_payers_with_a_known_outcome_are_split(spark, awkward_dir):
     assert [row["defaulted"] for row in found.values() if row["is_test"]] == [False]
 
 
+def test_the_split_is_the_same_when_many_draws_share_a_range(spark, monkeypatch):
+    table = labelled(spark, [0, 1, 0] * 100)
+    usual = records(splits.stratified_split(table), "customer_id")
+    monkeypatch.setattr(splits, "_RANGE_BITS", 3)
+    assert records(splits.stratified_split(table), "customer_id") == usual
+
+
+def test_splitting_no_customers_or_a_single_one(spark):
+    assert records(splits.stratified_split(labelled(spark, []))) == []
+    assert records(splits.stratified_split(labelled(spark, [1])))[0]["is_test"]
+
+
 def test_rows_without_a_label_are_refused_rather_than_lost(spark):
     with pytest.raises(ValueError, match="no label"):
         splits.stratified_split(labelled(spark, [0, 1, None]))
