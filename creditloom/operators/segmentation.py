@@ -5,7 +5,7 @@ engaged segment is called high risk. All functions here take a few passes over t
 so it should be stored or materialised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -66,7 +66,7 @@ class Segmentation:
     def nearest_segment(self) -> Column:
         """The number of the segment for a row's recency, frequency and monetary value."""
         point = [item.sql() for item in self.scaler.inputs]
-        return F.expr(_nearest(point, [segment.centre for segment in self.segments]))
+        return F.expr(_nearest(point, [_literals(segment.centre) for segment in self.segments]))
 
     def label(self, customers: DataFrame) -> DataFrame:
         """Add ``segment``, that segment's ``risk_score`` and ``is_high_risk``."""
@@ -191,24 +191,45 @@ def _risk_score(means: Point) -> float:
     return sum(weight * mean for weight, mean in zip(RISK_WEIGHTS, means))
 
 
-def _squared_distances(point: Sequence[str], centres: Sequence[Point]) -> str:
-    def to(centre: Point) -> str:
-        gaps = (f"({z} - {sql_text.number(at)})" for z, at in zip(point, centre, strict=True))
+def _literals(point: Point) -> list[str]:
+    return list(map(sql_text.number, point))
+
+
+def _squared_distances(point: Sequence[str], centres: Iterable[Sequence[str]]) -> str:
+    def to(centre: Sequence[str]) -> str:
+        gaps = (f"({z} - {at})" for z, at in zip(point, centre, strict=True))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     return sql_text.array(map(to, centres))
 
 
-def _nearest(point: Sequence[str], centres: Sequence[Point]) -> str:
+def _nearest(point: Sequence[str], centres: Iterable[Sequence[str]]) -> str:
     distances = _squared_distances(point, centres)
     return f"int(array_position({distances}, array_min({distances})))"
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> Point:
-    distance = F.array_min(F.expr(_squared_distances(Z_COLUMNS, centres)))
+    distance = F.array_min(F.expr(_squared_distances(Z_COLUMNS, map(_literals, centres))))
     return list(points.agg(F.max(F.struct(distance, *Z_COLUMNS))).first()[0][1:])
 
 
+def _with_nearest(points: DataFrame, **centres: Sequence[Point]) -> DataFrame:
+    """Add, under each name, the number of the nearest of those centres.
+
+    The coordinates come out of a generator instead of standing in the expression. That keeps the
+    generated code the same for any centres, so it is compiled once and not in every iteration.
+    """
+    coordinates, distances = [], []
+    for name, group in centres.items():
+        columns = [[f"{name}_{no}_{z}" for z in Z_COLUMNS] for no in range(len(group))]
+        for centre, names in zip(group, columns):
+            coordinates += [f"{at} AS {c}" for at, c in zip(_literals(centre), names, strict=True)]
+        distances.append(f"{_squared_distances(Z_COLUMNS, columns)} AS to_{name}")
+    nearest = (f"array_position(to_{name}, array_min(to_{name})) AS {name}" for name in centres)
+    given = points.selectExpr("*", f"inline(array(struct({', '.join(coordinates)})))")
+    return given.selectExpr(*points.columns, *distances).selectExpr(*points.columns, *nearest)
+
+
 def _settle(
     points: DataFrame, centres: Sequence[Point], max_iterations: int = MAX_ITERATIONS
 ) -> list[Segment]:
@@ -227,16 +248,15 @@ def _settle(
             "means": sql_text.array(f"avg({name})" for name in RFM_FEATURES),
         }
     )
-    previous = "0"
+    previous = None
     for _ in range(max_iterations):
-        nearest = _nearest(Z_COLUMNS, centres)
-        assigned = points.selectExpr("*", f"{nearest} AS segment", f"{previous} AS previous")
+        assigned = _with_nearest(points, segment=centres, previous=previous or centres)
         found = {row.segment: row for row in assigned.groupBy("segment").agg(*measures).collect()}
         segments = [Segment(number, list(centre)) for number, centre in enumerate(centres, 1)]
         for number, row in found.items():
             segments[number - 1] = Segment(number, centres[number - 1], row.customers, row.means)
-        if not any(row.moved for row in found.values()):
+        if previous and not any(row.moved for row in found.values()):
             break
+        previous = centres
         centres = [found[s.number].middle if s.customers else s.centre for s in segments]
-        previous = nearest
     return segments
