@@ -45,6 +45,14 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: later passes read only the columns that they need,
+    and Spark knows the table's size when it plans a join."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for a block of passes over it. Lost partitions are computed again."""
