@@ -26,7 +26,11 @@ MAX_SHARDS = 1 << 20
 _MAX_GROUP_SHARE = 0.1
 # A median is close enough once the documents around it weigh this share of a shard.
 _TOLERANCE = 0.001
-_CELLS = 1 << 30
+# A point's position along an axis is its cell and then its tie. The tie is its text's hash, whose
+# last bits follow the id in a heavy group: that is split only by a cut that falls right into it.
+_CELLS = 1 << 20
+_TIE_BITS = 42
+_ID_BITS = 20
 _BINS = 1024
 
 
@@ -44,10 +48,10 @@ def plan_shards(
     equally wide ones the first is split. Slots count from 0 without gaps. The plan does not depend
     on the order or partitioning of the rows.
 
-    Equal texts share a shard, unless they fill over a tenth of one; rows equal in id and text
-    always do. A null text counts as empty, and a null or non-finite dimension as lowest. A text is
-    never cut, so with few or huge documents shards are uneven or empty. An empty table gives an
-    empty plan.
+    Equal texts share a shard, unless they fill over a tenth of one and straddle a median; rows
+    equal in id and text always do. A null text counts as empty, and a null or non-finite dimension
+    as lowest. A text is never cut, so with few or huge documents shards are uneven or empty. An
+    empty table gives an empty plan.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("Name a dimension, and either the number of shards or their target bytes")
@@ -96,12 +100,13 @@ def _as_number(value: Column, data_type: DataType) -> Column:
 
 
 def _points(rows: DataFrame, ranges: dict[str, tuple], max_group_bytes: float) -> DataFrame:
-    """The rows with a cell on each axis and a 32-bit ``tie``. A light group is a single point."""
+    """The rows with a cell on each axis and a ``tie``. A light group is a single point."""
     corners = (F.min(axis).alias(f"group_{axis}") for axis in ranges)
     groups = rows.groupBy("group").agg(F.count("*").alias("copies"), *corners)
     groups = stored(groups.where(F.col("copies") > 1), "equal-texts")
     is_heavy = F.col("copies") * F.col("size") > max_group_bytes
-    tie = F.when(is_heavy, F.xxhash64("group", ID)).otherwise(F.col("group"))
+    of_id = F.when(is_heavy, F.shiftrightunsigned(F.xxhash64(ID), 64 - _ID_BITS)).otherwise(0)
+    tie = F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(of_id)
 
     def cell(axis: str, low: float | None, high: float | None) -> Column:
         value = F.coalesce(f"group_{axis}", axis)
@@ -110,7 +115,7 @@ def _points(rows: DataFrame, ranges: dict[str, tuple], max_group_bytes: float) -
 
     cells = {axis: cell(axis, *extremes) for axis, extremes in ranges.items()}
     points = rows.join(groups, "group", "left").withColumns(cells)
-    return points.select(*rows.columns, F.shiftrightunsigned(tie, 32).alias("tie"))
+    return points.select(*rows.columns, tie.alias("tie"))
 
 
 def _split_nodes(points: DataFrame, axes: list[str], tolerance: float) -> DataFrame:
@@ -129,10 +134,10 @@ def _split_nodes(points: DataFrame, axes: list[str], tolerance: float) -> DataFr
         "shard",
         "widest",
         "wanted",
-        F.shiftleft(F.col("lows")[widest], 32).alias("low"),
-        (F.shiftleft(F.col("highs")[widest] + 1, 32) - 1).alias("high"),
+        F.shiftleft(F.col("lows")[widest], _TIE_BITS).alias("low"),
+        (F.shiftleft(F.col("highs")[widest] + 1, _TIE_BITS) - 1).alias("high"),
     )
-    position = F.shiftleft(F.array(*axes)[widest], 32) + F.col("tie")
+    position = F.shiftleft(F.array(*axes)[widest], _TIE_BITS) + F.col("tie")
     cuts = _weighted_medians(points, nodes, position, tolerance)
     goes_left = position < F.col("cut")
     children = {
