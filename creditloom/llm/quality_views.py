@@ -5,7 +5,7 @@ is known about the page: its metadata columns, size and layout.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -115,10 +115,12 @@ def page_features(layout: pa.Array, tags: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Logistic:
-    """A logistic regression."""
+    """A logistic regression. Features beyond ``lowest`` and ``highest`` count as those."""
 
     weights: np.ndarray
     intercept: float
+    lowest: np.ndarray | float = -np.inf
+    highest: np.ndarray | float = np.inf
 
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, penalty: float) -> "Logistic":
@@ -141,7 +143,8 @@ class Logistic:
             beta += step
             if np.abs(step).max() < 1e-7:
                 break
-        return cls(beta[:-1] / scale, beta[-1] - beta[:-1] @ (centre / scale))
+        intercept = beta[-1] - beta[:-1] @ (centre / scale)
+        return cls(beta[:-1] / scale, intercept, features.min(axis=0), features.max(axis=0))
 
     @classmethod
     def calibrate(cls, log_odds: np.ndarray, labels: np.ndarray) -> "Logistic":
@@ -152,13 +155,14 @@ class Logistic:
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The log-odds of each row of ``features``."""
-        return features @ self.weights + self.intercept
+        return features.clip(self.lowest, self.highest) @ self.weights + self.intercept
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Logistic":
         """This model, scaled so that its probabilities come true on rows that it has not seen."""
         scaling = self.calibrate(self.log_odds(features)[:, None], labels)
         slope = scaling.weights[0]
-        return Logistic(slope * self.weights, slope * self.intercept + scaling.intercept)
+        intercept = slope * self.intercept + scaling.intercept
+        return replace(self, weights=slope * self.weights, intercept=intercept)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
