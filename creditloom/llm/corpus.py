@@ -42,6 +42,7 @@ def with_spans(docs: DataFrame, name: str, spans: DataFrame) -> DataFrame:
     """
     key = spare_name(docs, f"{name}_row")
     span = F.struct(*spans.drop("row").columns)
-    lists = spans.groupBy(F.col("row").alias(key)).agg(F.sort_array(F.collect_set(span)).alias(name))
+    in_order = F.sort_array(F.collect_set(span))
+    lists = spans.groupBy(F.col("row").alias(key)).agg(in_order.alias(name))
     joined = left_join_few(docs.withColumn(key, row_key()), stored(lists, "spans"), key)
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)

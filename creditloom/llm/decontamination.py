@@ -90,7 +90,8 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFr
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     joined = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
     item_ids = F.collect_set(F.col("item_id").cast("string")).alias("item_ids")
-    return items.select("item_id", F.explode(joined).alias("window")).groupBy("window").agg(item_ids)
+    windows = items.select("item_id", F.explode(joined).alias("window"))
+    return windows.groupBy("window").agg(item_ids)
 
 
 def _scanner(windows: DataFrame):

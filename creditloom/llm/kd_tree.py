@@ -41,7 +41,7 @@ class KdTree:
         frontier[:, 0] = self._bounds(queries, 0)
         # Doubles multiply much faster than integers, and exactly while sums stay below 2^53.
         reach = np.abs(queries).max(axis=0).astype(float) @ np.abs(self._boxes[0]).max(axis=0)
-        factors = (queries.astype(float), self._floats) if reach < 2**52 else (queries, self._points)
+        left, right = (1.0 * queries, self._floats) if reach < 2**52 else (queries, self._points)
         active = np.arange(len(queries))
         while len(active):
             nodes = frontier[active].argmax(axis=1)
@@ -56,7 +56,7 @@ class KdTree:
                         frontier[rows, child] = self._bounds(queries[rows], child)
                     continue
                 leaf = slice(*self._ranges[node])
-                scores = (factors[0][rows] @ factors[1][leaf].T).astype(np.int64)
+                scores = (left[rows] @ right[leaf].T).astype(np.int64)
                 if self._is_distance:
                     lengths = np.square(self._points[leaf]).sum(axis=1)
                     scores = 2 * scores - lengths - np.square(queries[rows]).sum(axis=1)[:, None]

@@ -52,7 +52,7 @@ class Similarity:
             miss = sum(math.comb(n, k) * error**k * (1 - error) ** (n - k) for k in too_far)
             if miss < self.max_miss:
                 return length
-        raise ValueError(f"{self.chunks} chunks cannot find pairs of {self.min_percent}% similarity")
+        raise ValueError(f"{self.chunks} chunks are too few for {self.min_percent}% similarity")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted set of each text, which is empty if it is null or has no words."""

@@ -130,7 +130,8 @@ def redact_pii(
 
     name = spare_name(docs, "learnt")
     masked = mask(F.col(TEXT), F.concat(format_spans(F.col(TEXT)), name))
-    docs = _with_context_spans(docs, name, seeds, settings).withColumn(name, let(masked, if_changed))
+    docs = _with_context_spans(docs, name, seeds, settings)
+    docs = docs.withColumn(name, let(masked, if_changed))
     if length_column:
         docs = docs.withColumn(length_column, F.coalesce(F.length(name), length_column))
     return docs.withColumn(TEXT, F.coalesce(name, TEXT)).drop(name)
@@ -184,7 +185,7 @@ def _learn_identifiers(
     """The ``value`` and ``kind`` of the identifiers that have none of the formats."""
     pairs = mentions.select("value", F.explode(F.array_compact("patterns")).alias("pattern"))
     edges = stored(pairs.distinct(), "pii-graph")
-    certain = mentions.select("value", F.col("format").alias("kind"), F.lit(True).alias("formatted"))
+    certain = mentions.selectExpr("value", "format AS kind", "true AS formatted")
     if seeds is not None:
         certain = certain.union(seeds.select("value", "kind", F.lit(False)))
     certain = certain.dropna().groupBy("value")
@@ -206,7 +207,8 @@ def _learn_identifiers(
 def _best_kind(votes: DataFrame, node: str, weight: Column) -> DataFrame:
     """Per ``node`` of the graph: its ``degree``, and the ``kind`` among its neighbours with the
     greatest ``weight``, together with their number as ``support``."""
-    per_kind = votes.groupBy(node, "kind").agg(weight.alias("weight"), F.count("*").alias("support"))
+    support = F.count("*").alias("support")
+    per_kind = votes.groupBy(node, "kind").agg(weight.alias("weight"), support)
     best = F.max(F.struct("weight", "kind", "support")).alias("best")
     totals = per_kind.groupBy(node).agg(best, F.sum("support").alias("degree"))
     return totals.select(node, "degree", "best.*").where(F.col("kind").isNotNull())
@@ -217,7 +219,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -
     total = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
     scored = _best_kind(edges.join(known, "value", "left"), "pattern", total)
     confidence = F.col("weight") / (F.col("degree") + 1)
-    is_trusted = (confidence >= settings.min_confidence) & (F.col("support") >= settings.min_support)
+    is_supported = F.col("support") >= settings.min_support
+    is_trusted = is_supported & (confidence >= settings.min_confidence)
     return scored.where(is_trusted).select("pattern", "kind", confidence.alias("confidence"))
 
 

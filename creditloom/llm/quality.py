@@ -64,7 +64,9 @@ class QualityModel:
     page: Logistic
     combined: Logistic
 
-    def scores(self, terms: pa.Array, style: pa.Array, layout: pa.Array, tags: pa.Array) -> pa.Array:
+    def scores(
+        self, terms: pa.Array, style: pa.Array, layout: pa.Array, tags: pa.Array
+    ) -> pa.Array:
         """The probability that each described text is good, by either view and by both."""
         content = self.content.log_odds(content_features(self.lexicon.value, terms, style))
         page = self.page.log_odds(page_features(layout, tags))
@@ -120,7 +122,9 @@ def keep_good(docs: DataFrame, model: QualityModel | None, min_score: float = 0.
     return with_quality(docs, model, name).where(F.col(name)["score"] >= min_score).drop(name)
 
 
-def with_lessons(examples: DataFrame, model: QualityModel | None, settings: CoTraining) -> DataFrame:
+def with_lessons(
+    examples: DataFrame, model: QualityModel | None, settings: CoTraining
+) -> DataFrame:
     """Add the label that each view learns from: the true one, or else the other view's verdict."""
     label = F.col("label")
     if model is None:

@@ -79,7 +79,7 @@ def plan_shards(
 
 
 def write_shards(docs: DataFrame, plan: DataFrame, folder: str) -> None:
-    """Write ``docs`` to a new ``folder`` by their ``plan``: a Parquet file per shard, in slot order."""
+    """Write ``docs`` by their ``plan`` to a new ``folder``: a file per shard, in slot order."""
     key, slot = spare_name(docs, "key"), spare_name(docs, "slot")
     places = plan.groupBy(F.struct(ID, "size", "text_crc32").alias(key))
     places = places.agg(F.min("shard").alias("shard"), F.min("slot").alias(slot))
@@ -167,7 +167,8 @@ def _weighted_medians(
             F.max(position).alias("high"),
             F.sum("size").alias("weight"),
         )
-        bins = bins.select("shard", "widest", "low", "high", weight, (wanted - below).alias("wanted"))
+        still_wanted = (wanted - below).alias("wanted")
+        bins = bins.select("shard", "widest", "low", "high", weight, still_wanted)
         nodes = stored(bins.where((wanted > 0) & (wanted <= weight)), "shard-nodes")
         if nodes.where((low < high) & (weight > tolerance)).isEmpty():
             nearer_edge = F.when(2 * wanted < weight, low).otherwise(high + 1)

@@ -39,7 +39,7 @@ def top_k(
     shard_rows: int = 16_384,
     leaf_rows: int = 256,
 ) -> DataFrame:
-    """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Both tables have a ``vec_id`` and an ``embedding`` of integers; see ``quantised``. The score is
     the inner product, or for the ``metric`` "euclidean" the negated squared distance. Ranks start
@@ -74,7 +74,7 @@ def top_k(
         hits = stored(hits, "first-hits")
         kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-        others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1)), F.col("shard"))
+        others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), F.col("shard"))
         probes = queries.join(floors, "vec_id", "left").withColumn("shard", F.explode(others))
         hits = hits.union(search(probes.withColumn("floor", F.nvl("floor", F.lit(LOWEST_SCORE)))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
