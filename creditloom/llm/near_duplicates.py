@@ -13,6 +13,7 @@ which joins up a family of any size in linear work. Only the documents left outs
 family are then compared with the other blocks, so that no link is lost.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ BLOCK_DOCUMENTS = 512
 
 # A document counts towards a block once for each started stretch of so many shingles.
 _SHINGLES_PER_DOCUMENT = 2048
+# A signature turns into hundreds of keys, which a task should be able to count in memory.
+_SIGNATURES_PER_TASK = 10_000
 _SET = ["n_shingles", "set_hash", "signature"]
 
 
@@ -87,9 +90,7 @@ def _roots(
     copies = linkable.join(sets.where(F.col("copies") > 1), _SET).select(ID, "node")
 
     members = stored(_neighbourhoods(sets, similarity), "neighbourhoods")
-    texts = stored(_texts_of(members, sets, docs), "candidate-texts")
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("weight")
-    members = members.join(texts.select("node", weight), "node")
+    texts = stored(_texts_of(members, docs), "candidate-texts")
     blocks = F.ceil(F.sum("weight") / block_documents).alias("blocks")
     sizes = stored(members.groupBy("pivot").agg(blocks), "neighbourhood-sizes")
 
@@ -103,22 +104,23 @@ def _roots(
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that shares a key, with the smallest node under that key as ``pivot``."""
-    index_keys = sliced_udf(similarity.index_keys, "array<bigint>")
-    index = sets.select("node", index_keys("signature").alias("keys"))
-    index = index.select("node", F.explode("keys").alias("key"))
-    keys = index.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    shared = stored(keys.where(F.col("nodes") > 1).drop("nodes"), "shared-keys")
+    """Each ``node`` that shares a key, its ``weight``, and the key's smallest node as ``pivot``."""
+    tasks = math.ceil(sets.count() / _SIGNATURES_PER_TASK) or 1
+    keys = sliced_udf(similarity.index_keys, "array<bigint>")("signature").alias("keys")
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("weight")
+    index = sets.repartition(tasks, "node").select("node", weight, keys)
+    index = index.select("node", "weight", F.explode("keys").alias("key"))
+    buckets = index.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
+    shared = stored(buckets.where(F.col("nodes") > 1).drop("nodes"), "shared-keys")
     likely = index.where(may_match(shared.select("key"), "key"))
-    return likely.join(shared, "key").select("pivot", "node").distinct()
+    return likely.join(shared, "key").select("pivot", "node", "weight").distinct()
 
 
-def _texts_of(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of the nodes of ``members``, each with the size of the node's largest set."""
-    sizes = sets.join(members, "node", "semi").groupBy("node")
-    sizes = stored(sizes.agg(F.max("n_shingles").alias("n_shingles")), "candidates")
-    texts = docs.select(_node().alias("node"), TEXT).where(may_match(sizes.select("node"), "node"))
-    return texts.where(F.col(TEXT).rlike(r"\S")).join(sizes, "node").distinct()
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The distinct texts with words of each node among ``members``."""
+    texts = docs.select(_node().alias("node"), TEXT)
+    likely = texts.where(may_match(members.select("node"), "node") & F.col(TEXT).rlike(r"\S"))
+    return likely.join(members.select("node").distinct(), "node", "semi").distinct()
 
 
 def _block(count: Column | str) -> Column:
@@ -151,7 +153,8 @@ def _block_pairs(members: DataFrame, roots: DataFrame, block_documents: int) ->
     layouts = stored(layouts.where(F.col("outer") > 0), "block-layouts")
     is_outsider, inner, outer = F.col("group") != F.col("main"), F.col("inner"), F.col("outer")
     own = F.when(is_outsider, _block(outer)).otherwise(outer + _block(inner))
-    partners = F.sequence(F.lit(0).cast("long"), outer + F.when(is_outsider, inner).otherwise(0) - 1)
+    last_partner = outer - 1 + F.when(is_outsider, inner).otherwise(0)
+    partners = F.sequence(F.lit(0).cast("long"), last_partner)
     paired = grouped.join(layouts, "pivot").withColumn("partner", F.explode(partners))
     tile = F.xxhash64("pivot", F.least(own, "partner"), F.greatest(own, "partner"))
     # A block's own pairs are compared in every tile that holds it, so it needs none to itself.
