@@ -13,6 +13,10 @@ from creditloom.schema import CUSTOMER
 _ROWS_IN_ONE_PARTITION = 150
 _MAX_ROWS_PER_PARTITION = 2_000_000
 
+# A layout that decides random draws must follow from the number of rows alone.
+_LEAST_TASKS = 8
+_ROWS_PER_TASK = 100_000
+
 
 def range_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``slice_no``, which cuts the rows into consecutive, evenly sized ranges of ``order``.
@@ -30,14 +34,17 @@ def with_rank_in_class(frame: DataFrame, label: str, *order: Column | str) -> Da
     # One row per slice, plus one for each boundary between classes.
     offsets = sliced.groupBy(label, "slice_no").count().withColumn("offset", earlier)
     in_slice = F.row_number().over(Window.partitionBy(label, "slice_no").orderBy(*order))
-    return sliced.join(F.broadcast(offsets), [label, "slice_no"]).select(
+    return sliced.join(F.broadcast(offsets.drop("count")), [label, "slice_no"]).select(
         *frame.columns, (F.col("offset") + in_slice - 1).alias("rank")
     )
 
 
 def fitting_partitions(frame: DataFrame, rows: int) -> int:
     """How many partitions an iterative fit over ``rows`` rows should have."""
-    available = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _partitions(rows, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _partitions(rows: int, available: int) -> int:
     useful = math.ceil(math.sqrt(rows / _ROWS_IN_ONE_PARTITION))
     return max(1, min(available, useful), math.ceil(rows / _MAX_ROWS_PER_PARTITION))
 
@@ -46,7 +53,8 @@ def repeatable_layout(customers: DataFrame, rows: int) -> DataFrame:
     """Spread and sort ``rows`` customers by id alone.
 
     MLlib draws its random numbers per partition and row. In this layout a seed gives the same
-    draws whatever order the input had, and also when a lost partition is computed again.
+    draws whatever the input's order and the session's settings, and also when a lost partition is
+    computed again.
     """
-    spread = customers.repartition(fitting_partitions(customers, rows), CUSTOMER)
-    return spread.sortWithinPartitions(CUSTOMER)
+    partitions = _partitions(rows, max(_LEAST_TASKS, rows // _ROWS_PER_TASK))
+    return customers.repartition(partitions, CUSTOMER).sortWithinPartitions(CUSTOMER)

@@ -7,16 +7,16 @@ so it should be stored or materialised.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.frames import cached, collect_bounded, small_table, together
 from creditloom.functions import sql_text
+from creditloom.operators.centres import Point, starting_centres
 from creditloom.operators.moments import column_moments
-from creditloom.operators.ordering import repeatable_layout
 from creditloom.operators.preprocessing import ModelInput, Preprocessor
 from creditloom.schema import CUSTOMER, RFM_FEATURES, SEED
 from creditloom.sources.locations import below
@@ -32,7 +32,8 @@ MAX_ITERATIONS = 300
 MAX_SEGMENTS = 1000
 Z_COLUMNS = tuple(f"{name}_z" for name in RFM_FEATURES)
 
-Point = Sequence[float]
+# Centres and costs are rounded to this, so that the order of summation cannot break a tie.
+_DECIMALS = 10
 
 
 @dataclass(frozen=True)
@@ -129,38 +130,39 @@ def segment_from_centres(
     """K-means from given standardised centres. Nothing is random, and segments keep their order."""
     scaler = fit_scaler(customers)
     with cached(with_zscores(customers.select(*RFM_FEATURES), scaler)) as points:
-        return Segmentation(scaler, tuple(_settle(points, centres, max_iterations)))
+        (run,) = _settle(points, [centres], max_iterations)
+    return Segmentation(scaler, run.segments)
 
 
 def segment_customers(customers: DataFrame, k: int = 3, seed: int = SEED) -> Segmentation:
-    """``k`` non-empty k-means segments from a seeded start, numbered by falling risk score."""
-    too_few = ValueError(f"{k} segments need {k} customers who differ in their RFM values")
-    rfm = customers.select(CUSTOMER, *RFM_FEATURES)
-    scaler, rows = together(rfm.sparkSession, lambda: fit_scaler(rfm), rfm.count)
-    if rows < k:
-        raise too_few
+    """``k`` non-empty k-means segments, numbered by falling risk score.
 
-    def risk_at(centre: Point) -> float:
-        return _risk_score([z * item.scale + item.center for z, item in zip(centre, scaler.inputs)])
+    They are the tightest that many seeded starts lead to. Row order, partitioning and the session's
+    settings do not affect them.
+    """
+    found = _best_segmentations(customers, [k], seed)
+    if not found:
+        raise ValueError(f"{k} segments need {k} customers who differ in their RFM values")
+    return found[0][0]
 
-    with cached(with_zscores(repeatable_layout(rfm, rows), scaler).drop(CUSTOMER)) as points:
-        vectors = points.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9).fit(vectors)
-        centres = sorted((c.tolist() for c in model.clusterCenters()), key=risk_at, reverse=True)
-
-        # Renumbering can move customers who lie exactly between two centres, and MLlib may return
-        # too few clusters, in which case the worst-served customer founds another. Either lowers
-        # the k-means cost, so this ends.
-        while True:
-            segments = _settle(points, centres)
-            ranked = sorted((s for s in segments if s.customers), key=lambda s: -s.risk_score)
-            if len(ranked) == k and ranked == segments:
-                return Segmentation(scaler, tuple(segments))
-            centres = [segment.centre for segment in ranked]
-            if len(centres) < k:
-                if len(points.select(*Z_COLUMNS).distinct().take(k)) < k:
-                    raise too_few
-                centres.append(_farthest_point(points, centres))
+
+def segment_count_study(
+    customers: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED
+) -> DataFrame:
+    """The segments' profiles for each ``segment_count``, and the ``cost`` of that grouping.
+
+    The cost sums the customers' squared standardised distances to their segments' means. A count
+    above the number of distinct customers has no rows.
+    """
+    spark = customers.sparkSession
+
+    def rows_of(fitted: Segmentation, cost: float) -> DataFrame:
+        count = F.lit(len(fitted.segments)).alias("segment_count")
+        return fitted.profile(spark).select(count, "*", F.lit(cost).alias("cost"))
+
+    no_rows = rows_of(Segmentation(Preprocessor(()), (Segment(1, ()),)), 0.0)
+    found = _best_segmentations(customers, counts, seed)
+    return reduce(DataFrame.union, (rows_of(*each) for each in found), no_rows)
 
 
 def label_balance(labelled: DataFrame, label: str = "is_high_risk") -> DataFrame:
@@ -213,30 +215,88 @@ def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> Point:
     return list(points.agg(F.max(F.struct(distance, *Z_COLUMNS))).first()[0][1:])
 
 
-def _with_nearest(points: DataFrame, **centres: Sequence[Point]) -> DataFrame:
-    """Add, under each name, the number of the nearest of those centres.
+class _Run(NamedTuple):
+    """Where k-means has got to from one start."""
+
+    segments: tuple[Segment, ...]
+    cost: float
+
+
+def _best_segmentations(
+    customers: DataFrame, counts: Sequence[int], seed: int
+) -> list[tuple[Segmentation, float]]:
+    """The segmentation with the lowest cost, and that cost, for each of ``counts`` that has one."""
+    rfm = customers.select(CUSTOMER, *RFM_FEATURES)
+    distinct = rfm.drop(CUSTOMER).distinct().limit(max(counts))
+    spark = rfm.sparkSession
+    scaler, rows, most = together(spark, lambda: fit_scaler(rfm), rfm.count, distinct.count)
+    counts = [count for count in counts if count <= most]
+    if not counts:
+        return []
+
+    def risk_at(centre: Point) -> float:
+        return _risk_score([z * item.scale + item.center for z, item in zip(centre, scaler.inputs)])
+
+    scaled = with_zscores(rfm, scaler)
+    starts = starting_centres(scaled, Z_COLUMNS, rows, counts, seed)
+    with cached(scaled.drop(CUSTOMER)) as points:
+        runs = _settle(points, [sorted(start, key=risk_at, reverse=True) for start in starts])
+        runs.sort(key=lambda run: round(run.cost / rows, _DECIMALS))
+        best = (next(run for run in runs if len(run.segments) == count) for count in counts)
+        ranked = [_ranked_by_risk(points, run) for run in best]
+    return [(Segmentation(scaler, run.segments), run.cost) for run in ranked]
+
+
+def _ranked_by_risk(points: DataFrame, run: _Run) -> _Run:
+    """``run`` without empty segments, and numbered by falling risk score.
+
+    Renumbering can move customers who lie exactly between two centres, and in place of an empty
+    segment the worst-served customer founds another. Either lowers the cost, so this ends.
+    """
+    count = len(run.segments)
+    while True:
+        ranked = sorted((s for s in run.segments if s.customers), key=lambda s: -s.risk_score)
+        if len(ranked) == count and tuple(ranked) == run.segments:
+            return run
+        centres = [segment.centre for segment in ranked]
+        if len(centres) < count:
+            centres.append(_farthest_point(points, centres))
+        (run,) = _settle(points, [centres])
+
+
+def _with_nearest(points: DataFrame, runs: dict[int, dict[str, Sequence[Point]]]) -> DataFrame:
+    """Each point once per ``run``, with the number of the nearest of each named group of centres.
 
     The coordinates come out of a generator instead of standing in the expression. That keeps the
-    generated code the same for any centres, so it is compiled once and not in every iteration.
+    generated code the same for any centres, so it is compiled once and not in every iteration. A
+    run with fewer centres than others repeats its last one, which never wins.
     """
-    coordinates, distances = [], []
-    for name, group in centres.items():
-        columns = [[f"{name}_{no}_{z}" for z in Z_COLUMNS] for no in range(len(group))]
-        for centre, names in zip(group, columns):
-            coordinates += [f"{at} AS {c}" for at, c in zip(_literals(centre), names, strict=True)]
-        distances.append(f"{_squared_distances(Z_COLUMNS, columns)} AS to_{name}")
-    nearest = (f"array_position(to_{name}, array_min(to_{name})) AS {name}" for name in centres)
-    given = points.selectExpr("*", f"inline(array(struct({', '.join(coordinates)})))")
-    return given.selectExpr(*points.columns, *distances).selectExpr(*points.columns, *nearest)
+    names = list(next(iter(runs.values())))
+    size = max(len(groups[names[0]]) for groups in runs.values())
+    columns = {n: [[f"{n}_{no}_{z}" for z in Z_COLUMNS] for no in range(size)] for n in names}
+
+    def coordinates(run: int) -> str:
+        fields = (
+            f"{at} AS {column}"
+            for name, group in runs[run].items()
+            for no, centre in enumerate(columns[name])
+            for at, column in zip(_literals(group[min(no, len(group) - 1)]), centre, strict=True)
+        )
+        return f"struct({run} AS run, {', '.join(fields)})"
+
+    given = points.selectExpr("*", f"inline({sql_text.array(map(coordinates, runs))})")
+    distances = (f"{_squared_distances(Z_COLUMNS, columns[name])} AS to_{name}" for name in names)
+    nearest = (f"array_position(to_{name}, array_min(to_{name})) AS {name}" for name in names)
+    return given.selectExpr("run", *points.columns, *distances).selectExpr("*", *nearest)
 
 
 def _settle(
-    points: DataFrame, centres: Sequence[Point], max_iterations: int = MAX_ITERATIONS
-) -> list[Segment]:
-    """Move each centre to its members' mean until no customer changes segment.
+    points: DataFrame, starts: Sequence[Sequence[Point]], max_iterations: int = MAX_ITERATIONS
+) -> list[_Run]:
+    """From each of ``starts``, move each centre to its members' mean until no customer moves.
 
-    An iteration is one aggregate with a row per segment. Assignments are never stored: the
-    previous ones follow from the previous centres.
+    An iteration is one aggregate for all starts, with a row per segment. Assignments are never
+    stored: the previous ones follow from the previous centres.
     """
     if max_iterations < 1:
         raise ValueError(f"max_iterations must be at least 1, not {max_iterations}")
@@ -244,19 +304,26 @@ def _settle(
         {
             "customers": "count(*)",
             "moved": "count_if(segment != previous)",
-            "middle": sql_text.array(f"avg({z})" for z in Z_COLUMNS),
+            "middle": sql_text.array(f"round(avg({z}), {_DECIMALS})" for z in Z_COLUMNS),
             "means": sql_text.array(f"avg({name})" for name in RFM_FEATURES),
+            "cost": "sum(array_min(to_segment))",
         }
     )
-    previous = None
-    for _ in range(max_iterations):
-        assigned = _with_nearest(points, segment=centres, previous=previous or centres)
-        found = {row.segment: row for row in assigned.groupBy("segment").agg(*measures).collect()}
-        segments = [Segment(number, list(centre)) for number, centre in enumerate(centres, 1)]
-        for number, row in found.items():
-            segments[number - 1] = Segment(number, centres[number - 1], row.customers, row.means)
-        if previous and not any(row.moved for row in found.values()):
+    runs = {}
+    moving = {no: {"segment": centres, "previous": centres} for no, centres in enumerate(starts)}
+    for iteration in range(max_iterations):
+        rows = _with_nearest(points, moving).groupBy("run", "segment").agg(*measures).collect()
+        for no in list(moving):
+            centres = moving.pop(no)["segment"]
+            found = {row.segment: row for row in rows if row.run == no}
+            segments = [Segment(number, list(centre)) for number, centre in enumerate(centres, 1)]
+            for number, row in found.items():
+                centre = list(centres[number - 1])
+                segments[number - 1] = Segment(number, centre, row.customers, row.means)
+            runs[no] = _Run(tuple(segments), sum(row.cost for row in found.values()))
+            if iteration == 0 or any(row.moved for row in found.values()):
+                middles = [found[s.number].middle if s.customers else s.centre for s in segments]
+                moving[no] = {"segment": middles, "previous": centres}
+        if not moving:
             break
-        previous = centres
-        centres = [found[s.number].middle if s.customers else s.centre for s in segments]
-    return segments
+    return list(runs.values())

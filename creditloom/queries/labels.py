@@ -47,6 +47,13 @@ def segment_profile(
     return segmentation.segment_from_centres(customers, centres).profile(spark)
 
 
+def segment_count_study(
+    spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 9)
+) -> DataFrame:
+    """How tightly each number of segments fits the customers, and how many it calls high risk."""
+    return segmentation.segment_count_study(materialise(rfm(spark, data_dir)), counts)
+
+
 def proxy_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often high-risk and other customers really default."""
     outcomes = load(spark, data_dir, "default_labels")

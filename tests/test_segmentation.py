@@ -1,10 +1,14 @@
+from itertools import product
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from creditloom.frames import small_table
+from creditloom.frames import materialise, small_table
 from creditloom.operators.segmentation import (
     TYPICAL_CENTRES,
     Segmentation,
+    segment_count_study,
     segment_customers,
     segment_from_centres,
 )
@@ -31,6 +35,11 @@ def nearest(points, centres) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) + 1
 
 
+def cost(points, segments) -> float:
+    members = (points[segments == segment] for segment in set(segments))
+    return sum(np.square(group - group.mean(axis=0)).sum() for group in members)
+
+
 def plain_k_means(points, centres, iterations=300) -> np.ndarray:
     centres = np.array(centres)
     for _ in range(iterations):
@@ -112,3 +121,33 @@ def test_three_distinct_points_are_enough_and_two_are_not(spark):
         segment_customers(customers(spark, points))
     fitted = segment_customers(customers(spark, [*points, (900, 1, 1.0)]))
     assert [segment.customers for segment in fitted.segments] == [1, 200, 200]
+
+
+def test_the_seeded_label_ignores_the_number_of_shuffle_partitions(spark, small_dir):
+    table = materialise(features.rfm(spark, str(Path(small_dir).with_name("sf0.1"))))
+    usual, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (4, 9, 16, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(as_pandas(segment_customers(table).label(table), "customer_id"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert all(labelled.segment.equals(found[0].segment) for labelled in found)
+    points = zscores(found[0])
+    typical = plain_k_means(points, TYPICAL_CENTRES, iterations=50)
+    assert cost(points, found[0].segment.to_numpy()) <= 1.0001 * cost(points, typical)
+    assert 0.1 < found[0].is_high_risk.mean() < 0.5
+
+
+def test_the_study_finds_the_cheapest_grouping_for_every_possible_count(spark):
+    distinct = [(1, 9, 90), (3, 7, 20), (40, 1, 5), (90, 2, 9), (2, 300, 90_000), (50, 1, 400)]
+    table = customers(spark, [*distinct, distinct[0]])
+    study = as_pandas(segment_count_study(table, [2, 3, 6, 7]), "segment_count", "segment")
+    assert study.groupby("segment_count").customers.sum().to_dict() == {2: 7, 3: 7, 6: 7}
+    points = zscores(as_pandas(table))
+    for count in (2, 3):
+        lowest = min(cost(points, np.array(each)) for each in product(range(count), repeat=7))
+        assert study.cost[count].tolist() == pytest.approx([lowest] * count)
+        assert study.risk_score[count].is_monotonic_decreasing
+    assert study.is_high_risk[6].tolist() == [1, 0, 0, 0, 0, 0]
+    assert segment_count_study(table.limit(0)).count() == 0
