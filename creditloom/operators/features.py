@@ -38,6 +38,9 @@ from creditloom.schema import (
 # recommend a limit.
 ACTIVITY_COLUMNS = ("last_time", "mean_abs_amount", *FEATURES[1:])
 
+# The columns of a transaction that features are made from.
+FEATURE_SOURCES = (CUSTOMER, TIME, "amount", "value", *HABITS)
+
 DAY_COUNTS = {"elapsed": elapsed_days, "calendar": calendar_days}
 DAYS_PER_MONTH = 30
 
@@ -228,17 +231,19 @@ def customer_features(transactions: DataFrame, as_of: Instant | None = None) ->
     return scoring_features(transactions, as_of).selectExpr(CUSTOMER, *FEATURES)
 
 
-def applicant_features(request_transactions: DataFrame) -> DataFrame:
+def applicant_features(request_transactions: DataFrame, *kept: str) -> DataFrame:
     """``scoring_features`` per request and customer, with recency measured at ``received_at``.
 
     A group came out of one request body, so its texts are known to fit in memory and one
     aggregate does everything. It needs no shuffle if the rows are partitioned by request.
+    ``kept`` names further columns that are the same throughout a request.
     """
     habits = {}
     for habit in HABITS:
         habits[f"{habit}_nunique"] = f"bigint(size(collect_set({habit})))"
         habits[f"{habit}_mode"] = f"coalesce(mode({habit}, true), {sql_text.text(MISSING)})"
-    applicants = observations(request_transactions).groupBy("request_id", CUSTOMER, "received_at")
+    keys = ("request_id", CUSTOMER, "received_at", *kept)
+    applicants = observations(request_transactions).groupBy(*keys)
     activity = applicants.agg(*numeric_measures(), *sql_text.columns(habits))
     return activity.withColumn("recency", recency(F.col("received_at")))
 

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, together
+from creditloom.frames import materialise, stored
 from creditloom.functions.numbers import known
-from creditloom.operators.features import ACTIVITY_COLUMNS, Outline, customer_activity, recency
+from creditloom.operators.features import (
+    ACTIVITY_COLUMNS,
+    FEATURE_SOURCES,
+    Outline,
+    customer_activity,
+    recency,
+)
 from creditloom.operators.joins import Lookup
 from creditloom.schema import CUSTOMER, FEED_FIELDS, TRANSACTION_COLUMNS, require_columns
 
@@ -43,8 +49,8 @@ class Upsert:
     """A feed applied to a history: each delivered transaction replaces all rows with its id.
 
     A feed is large, but few of its transactions are corrections. These are found from three
-    columns of the history, so its whole rows are shuffled only if even the corrected ids are too
-    many to broadcast.
+    columns of the history. Where ids are too many to broadcast, a Bloom filter of them keeps the
+    history's other rows out of the shuffle.
     """
 
     def __init__(self, history: DataFrame, feed: DataFrame):
@@ -52,7 +58,7 @@ class Upsert:
         self._history = history
         self._delivered = materialise(latest_deliveries(feed))
         narrow = history.select(KEY, CUSTOMER, "fraud_result")
-        replaced = Lookup(self._delivered.select(KEY), KEY).join(narrow, "left_semi")
+        replaced = Lookup(self._delivered.select(KEY), KEY).matching(narrow)
         self._replaced = materialise(replaced.distinct())
 
     def merged(self) -> DataFrame:
@@ -64,11 +70,12 @@ class Upsert:
             F.max("fraud_result").alias("fraud_result"), F.lit("updated").alias("origin")
         )
         corrections = Lookup(corrected, KEY)
-        kept = corrections.join(self._history, "left_anti")
+        kept = corrections.others(self._history)
+        # Both sides have each id once, so there is no hot key to look for.
+        lookup = F.broadcast(corrected) if corrections.fits_broadcast else corrected
+        delivered = self._delivered.join(lookup, KEY, "left")
         return kept.selectExpr(*TRANSACTION_COLUMNS, "'kept' AS origin").union(
-            corrections.join(self._delivered).selectExpr(
-                *TRANSACTION_COLUMNS, "coalesce(origin, 'inserted')"
-            )
+            delivered.selectExpr(*TRANSACTION_COLUMNS, "coalesce(origin, 'inserted')")
         )
 
     def touched_customers(self) -> DataFrame:
@@ -76,19 +83,22 @@ class Upsert:
         payers = self._delivered.select(CUSTOMER).unionByName(self._replaced.select(CUSTOMER))
         return payers.where(F.col(CUSTOMER).isNotNull()).distinct()
 
-    def refresh(self, stored: DataFrame) -> DataFrame:
-        """Bring the history's stored ``scoring_features`` up to date.
+    def refresh(self, features: DataFrame) -> DataFrame:
+        """Bring the history's stored ``scoring_features`` up to date, with one more scan of it.
 
         Minima, maxima and modes cannot be corrected by subtraction, so touched customers are
         aggregated again from their merged rows, and disappear if they have none left. Everyone
         else keeps their row, with recency measured at the new snapshot.
         """
-        merged = self.merged()
-        outline, touched = together(
-            stored.sparkSession,
-            lambda: Outline.of(merged),
-            lambda: Lookup(materialise(self.touched_customers()), CUSTOMER),
-        )
-        renewed = customer_activity(touched.join(merged, "left_semi"), outline)
-        untouched = touched.join(stored.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS), "left_anti")
-        return untouched.unionByName(renewed).withColumn("recency", recency(outline.latest_time))
+        touched = Lookup(materialise(self.touched_customers()), CUSTOMER)
+        # Rows without a customer have no features, but one of them may be the latest.
+        is_needed = touched.may_match | F.col(CUSTOMER).isNull()
+        earlier = stored(self._history.where(is_needed).select(KEY, *FEATURE_SOURCES), "touched")
+        kept = Lookup(self._replaced.select(KEY).distinct(), KEY).others(earlier)
+        rows = kept.unionByName(self._delivered.select(earlier.columns))
+        outline = Outline.of(rows)
+
+        renewed = touched.matching(customer_activity(rows, outline))
+        untouched = touched.others(features.selectExpr(CUSTOMER, *ACTIVITY_COLUMNS))
+        latest = F.greatest(outline.latest_time, untouched.agg(F.max("last_time")).scalar())
+        return untouched.unionByName(renewed).withColumn("recency", recency(latest))

@@ -1,8 +1,12 @@
 """Joining a large table, in which one key may hold much of the rows, to a keyed lookup table."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.operators.bloom import may_match
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
@@ -35,6 +39,24 @@ class Lookup:
         keys = rows if key_source is None else key_source
         return self._salted_join(rows, how, keys.freqItems([self._key], HOT_SHARE).first()[0])
 
+    @cached_property
+    def may_match(self) -> Column:
+        """A Bloom filter on the key: true for this table's keys, and for few others."""
+        return may_match(self._table.select(self._key), self._key)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The semi join, where few of ``rows`` match. At most those that may are shuffled."""
+        if self.fits_broadcast:
+            return self.join(rows, "left_semi")
+        return rows.where(self.may_match).join(self._table, self._key, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The anti join, likewise. Without a broadcast it reads ``rows`` twice."""
+        if self.fits_broadcast:
+            return self.join(rows, "left_anti")
+        cleared = rows.where(self.may_match).join(self._table, self._key, "left_anti")
+        return cleared.unionByName(rows.where(~self.may_match))
+
     def _salted_join(self, rows: DataFrame, how: str, hot: list) -> DataFrame:
         """Shuffle join that spreads the rows of the ``hot`` keys, and of the null key, over tasks.
 
