@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.inputs import Inputs
 from creditloom.functions.numbers import doubles, sigmoid
-from creditloom.schema import INPUTS, PROBABILITY
+from creditloom.schema import PROBABILITY
 
 
 @dataclass(frozen=True)
@@ -19,14 +20,10 @@ class LinearModel:
     weights: tuple[float, ...]
     kind: ClassVar[str] = "linear"
 
-    def probability(self) -> Column:
-        """The probability of default for the column ``inputs``."""
-        terms = F.zip_with(INPUTS, doubles(self.weights), lambda x, weight: x * weight)
-        return sigmoid(F.aggregate(terms, F.lit(float(self.intercept)), lambda a, b: a + b))
-
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of default."""
-        return rows.withColumn(output, self.probability())
+        log_odds = self.intercept + Inputs(rows).dot(doubles(self.weights))
+        return rows.withColumn(output, sigmoid(log_odds))
 
     def explain(self, rows: DataFrame, baseline: Sequence[float] | None = None) -> DataFrame:
         """Add each input's contribution to the log-odds, against a customer with ``baseline``.
@@ -34,7 +31,7 @@ class LinearModel:
         The default baseline has all inputs 0: average numbers and no indicator set.
         """
         baseline = [0.0] * len(self.weights) if baseline is None else baseline
-        gaps = F.zip_with(INPUTS, doubles(baseline), lambda x, typical: x - typical)
+        gaps = F.zip_with(Inputs(rows).dense, doubles(baseline), lambda x, typical: x - typical)
         terms = (weight * typical for weight, typical in zip(self.weights, baseline, strict=True))
         return rows.withColumns(
             {
@@ -43,7 +40,8 @@ class LinearModel:
             }
         )
 
-    def explain_against_average(self, rows: DataFrame) -> DataFrame:
-        """``explain`` against the mean inputs of ``rows``, which are read twice for it."""
-        means = dict(rows.select(F.posexplode(INPUTS)).groupBy("pos").avg("col").collect())
+    def explain_against_average(self, rows: DataFrame, of: DataFrame | None = None) -> DataFrame:
+        """``explain`` against the mean inputs ``of`` a table, by default of ``rows`` themselves."""
+        of = rows if of is None else of
+        means = dict(of.select(F.posexplode(Inputs(of).dense)).groupBy("pos").avg("col").collect())
         return self.explain(rows, [means.get(no, 0.0) for no in range(len(self.weights))])

@@ -6,6 +6,7 @@ each task sums the loss, gradient and Hessian of every fit over its rows, Spark
 sums, and only those totals are collected.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator, Sequence
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import cached
+from creditloom.functions.inputs import Inputs
 from creditloom.models.linear import LinearModel
 from creditloom.operators.ordering import fitting_partitions
-from creditloom.schema import CUSTOMER, INPUTS, LABEL
+from creditloom.schema import CUSTOMER, LABEL
+
+log = logging.getLogger(__name__)
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +113,7 @@ class Solver:
         self._table, self._partitions = table, partitions
 
     def solve(self, regressions: Sequence[Regression], max_passes: int = MAX_PASSES) -> list[Fit]:
-        """Fit all ``regressions`` to convergence."""
+        """Fit all ``regressions``. Any that needs over ``max_passes`` stays at its best so far."""
         fits = [Fit(regression) for regression in regressions]
         for _ in range(max_passes):
             unfinished = [fit for fit in fits if not fit.is_done]
@@ -117,7 +121,9 @@ class Solver:
                 return fits
             for fit, sums in zip(unfinished, self._one_pass(unfinished)):
                 fit.advance(sums)
-        raise ArithmeticError(f"A logistic fit did not converge in {max_passes} passes")
+        if not all(fit.is_done for fit in fits):
+            warn_unconverged(max_passes)
+        return fits
 
     def _one_pass(self, fits: Sequence[Fit]) -> list[np.ndarray]:
         trials = [(f.regression.columns, f.regression.held_out_fold, f.trial) for f in fits]
@@ -129,12 +135,17 @@ class Solver:
         return np.split(totals, np.cumsum([_cell_count(fit.trial) for fit in fits])[:-1])
 
 
+def warn_unconverged(iterations: int) -> None:
+    """Log that a fit is used although it stopped at its limit."""
+    log.warning("A logistic fit did not converge in %d iterations", iterations)
+
+
 @contextmanager
 def solver_for(examples: DataFrame, rows: int) -> Iterator[Solver]:
     """A solver that keeps the ``rows`` rows of ``examples`` cached while it is in use."""
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0)
     partitions = fitting_partitions(examples, rows)
-    rows_as_arrays = F.concat(INPUTS, F.array(F.lit(1.0), LABEL, fold)).alias("row")
+    rows_as_arrays = F.concat(Inputs(examples).dense, F.array(F.lit(1.0), LABEL, fold)).alias("row")
     table = examples.repartition(partitions, CUSTOMER).select(rows_as_arrays)
     with cached(table.mapInArrow(_packed, "width int, block binary")) as blocks:
         yield Solver(blocks, partitions)

@@ -19,7 +19,7 @@ from creditloom.functions.numbers import doubles
 from creditloom.models.base import RiskModel
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
-from creditloom.operators.preprocessing import INPUT_SCHEMA, Preprocessor, input_rows
+from creditloom.operators.preprocessing import INPUT_SCHEMA, MAX_MODEL_WIDTH, Preprocessor
 from creditloom.sources.locations import absolute, below, current, exists, publishing
 from creditloom.sources.tables import table_location, write_table
 
@@ -63,19 +63,17 @@ class Release:
         location = current(self._spark, table_location(self.folder, name), f"table {name}")
         return self._spark.read.schema(_SCHEMAS[name]).parquet(location)
 
-    @cached_property
-    def _input_rows(self) -> list[Row]:
-        return input_rows(self._table("saved_inputs"))
-
     @cached_property
     def preprocessor(self) -> Preprocessor:
         """What turns features into the inputs of all models here."""
-        return Preprocessor.from_rows(self._input_rows)
+        return Preprocessor.from_table(self._table("saved_inputs"))
 
     @cached_property
     def weights(self) -> tuple[float, ...]:
         """The inputs' weights in the linear model."""
-        return tuple(row.weight for row in self._input_rows)
+        table = self._table("saved_inputs").select("input_name", "weight")
+        weights = dict(collect_bounded(table, MAX_MODEL_WIDTH, "inputs"))
+        return tuple(weights[name] for name in self.preprocessor.names)
 
     @cached_property
     def catalogue(self) -> dict[str, Row]:
@@ -120,7 +118,7 @@ def publish_release(
     linear = [model for model in models.values() if model.kind == "linear"]
     if len(linear) > 1:
         raise ValueError("A release holds at most one linear model")
-    weights = linear[0].weights if linear else [0.0] * len(preprocessor.inputs)
+    weights = linear[0].weights if linear else [0.0] * preprocessor.width
     weight = F.element_at(doubles(weights), F.col("input_no"))
     catalogue = [
         (name, order, model.kind, model.intercept, json.dumps(settings[name], sort_keys=True))

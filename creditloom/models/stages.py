@@ -7,15 +7,19 @@ saved and loaded as one ``PipelineModel``. Fitted state is small and is kept in
 from dataclasses import astuple
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.frames import materialise
+from creditloom.frames import collect_bounded, materialise, small_table
+from creditloom.functions.inputs import Inputs
 from creditloom.operators import features
-from creditloom.operators.preprocessing import ModelInput, Preprocessor
+from creditloom.operators.preprocessing import (
+    INPUT_SCHEMA,
+    MAX_MODEL_WIDTH,
+    ModelInput,
+    Preprocessor,
+)
 from creditloom.operators.segmentation import Segment, Segmentation, segment_customers
 from creditloom.schema import CATEGORICAL_FEATURES, INPUTS, NUMERIC_FEATURES, SEED
 
@@ -103,7 +107,8 @@ class InputEncoder(_Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "InputEncoderModel":
         columns = self.getOrDefault("numeric"), self.getOrDefault("categorical")
-        return InputEncoderModel(_as_lists(Preprocessor.fit(dataset, *columns).inputs))
+        table = Preprocessor.fit(dataset, *columns).to_frame(dataset.sparkSession)
+        return InputEncoderModel(list(map(list, collect_bounded(table, MAX_MODEL_WIDTH, "inputs"))))
 
 
 class InputEncoderModel(_Stage, Model):
@@ -115,8 +120,9 @@ class InputEncoderModel(_Stage, Model):
         super().__init__(inputs=inputs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = _preprocessor(self.getOrDefault("inputs")).transform(dataset)
-        return encoded.withColumn("features", array_to_vector(F.col(INPUTS))).drop(INPUTS)
+        table = small_table(dataset.sparkSession, self.getOrDefault("inputs"), INPUT_SCHEMA)
+        encoded = Preprocessor.from_table(table).transform(dataset)
+        return encoded.withColumn("features", Inputs(encoded).vector).drop(INPUTS)
 
 
 def _as_lists(records: tuple) -> list[list]:

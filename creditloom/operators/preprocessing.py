@@ -3,14 +3,18 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import collect_bounded, small_table, together
+from creditloom.frames import collect_bounded, materialise, small_table, together
 from creditloom.functions import sql_text
+from creditloom.functions.inputs import sparse_inputs
 from creditloom.functions.numbers import known
+from creditloom.operators.joins import Lookup
 from creditloom.operators.moments import Moments, column_moments
+from creditloom.operators.ordering import with_rank_in_class
 from creditloom.operators.quantiles import exact_medians
 from creditloom.schema import (
     CATEGORICAL_FEATURES,
@@ -23,10 +27,14 @@ from creditloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Every input is an element of every row and part of the model, so their number must be modest.
-MAX_INPUTS = 10_000
+# Up to this many indicators, each is an element of every row. More are kept as a table, and rows
+# list only those that are set.
+MAX_DENSE_INDICATORS = 256
 _INPUTS_PER_METHOD = 32
 
+# Fitting and applying a preprocessor has no limit, but a model must fit in memory.
+MAX_MODEL_WIDTH = 5_000_000
+
 INPUT_SCHEMA = "input_name string, input_no int, fill_value double, center double, scale double"
 
 # A deviation this small beside the mean is rounding noise in a constant column.
@@ -66,11 +74,46 @@ class ModelInput:
         return f"((coalesce({raw}, {fill}) - {center}) / {scale})"
 
 
+class Vocabulary:
+    """Any number of indicators as a ``table`` of ``INPUT_SCHEMA``, to which texts are joined."""
+
+    def __init__(self, indicators: DataFrame, first_no: int, *order: Column | str):
+        """Number the ``input_name`` and ``fill_value`` of ``indicators`` by ``order``."""
+        ranked = with_rank_in_class(indicators.withColumn("all", F.lit(0)), "all", *order)
+        number = f"int(rank + {first_no}) AS input_no"
+        self.table = materialise(
+            ranked.selectExpr("input_name", number, "fill_value", "0D AS center", "1D AS scale")
+        )
+        features = self.table.groupBy(F.substring_index("input_name", "=", 1)).agg(
+            F.count("*"), F.expr("min(input_no) FILTER (WHERE fill_value = 1)")
+        )
+        found = collect_bounded(features, MAX_DENSE_INDICATORS, "text features")
+        self.size = sum(count for _, count, _ in found)
+        self.set_by_null = {feature: number for feature, _, number in found}
+
+    def with_numbers(self, features: DataFrame, name: str) -> DataFrame:
+        """Add the sorted array ``name`` of the numbers of the indicators that a row sets."""
+        numbers = {}
+        for feature, default in self.set_by_null.items():
+            text = F.substr("input_name", F.lit(len(feature) + 2)).alias(feature)
+            own = self.table.where(F.col("input_name").startswith(f"{feature}="))
+            own = own.select(text, F.col("input_no").alias(f"{feature}_no"))
+            joined = Lookup(own, feature).join(features)
+            features = joined.select(*features.columns, f"{feature}_no")
+            numbers[f"{feature}_no"] = F.nvl2(feature, f"{feature}_no", F.lit(default))
+        is_set = F.sort_array(F.array_compact(F.array(*numbers.values())))
+        return features.withColumn(name, is_set).drop(*numbers)
+
+
 @dataclass(frozen=True)
 class Preprocessor:
-    """The fitted model inputs in order. A text that was not seen in fitting sets no indicator."""
+    """The fitted model inputs in order. A text that was not seen in fitting sets no indicator.
+
+    With a ``vocabulary``, its indicators follow the ``inputs``, and rows get sparse inputs.
+    """
 
     inputs: tuple[ModelInput, ...]
+    vocabulary: Vocabulary | None = None
 
     @classmethod
     def fit(
@@ -87,20 +130,27 @@ class Preprocessor:
             features.sparkSession,
             lambda: exact_medians(features, numeric) if numeric else {},
             lambda: column_moments(features, numeric) if numeric else {},
-            lambda: _indicators(features, categorical) if categorical else [],
+            lambda: _indicators(features, categorical, len(numeric) + 1) if categorical else [],
         )
         numbers = (ModelInput.standardising(name, moments[name], medians[name]) for name in numeric)
+        if isinstance(indicators, Vocabulary):
+            return cls(tuple(numbers), indicators)
         return cls((*numbers, *indicators))
 
-    @classmethod
-    def from_rows(cls, rows: Sequence[Row]) -> "Preprocessor":
-        """The preprocessor that rows of a saved input table describe, in their order."""
-        return cls(tuple(ModelInput(r.input_name, r.fill_value, r.center, r.scale) for r in rows))
-
     @classmethod
     def from_table(cls, table: DataFrame) -> "Preprocessor":
-        """The inverse of ``to_frame``."""
-        return cls.from_rows(input_rows(table))
+        """The inverse of ``to_frame``. Inputs without an ``input_no`` are ordered by name."""
+        is_plain = F.expr(
+            "contains(input_name, '=') AND fill_value IN (0, 1) AND center = 0 AND scale = 1"
+        )
+        rows, vocabulary = table.take(MAX_DENSE_INDICATORS + 1), None
+        if len(rows) > MAX_DENSE_INDICATORS:
+            # Each of the other inputs is an expression of its own, so they are few.
+            rows = table.where(~is_plain).collect()
+            vocabulary = Vocabulary(table.where(is_plain), len(rows) + 1, "input_no", "input_name")
+        rows.sort(key=lambda row: (row.input_no or 0, row.input_name))
+        inputs = (ModelInput(r.input_name, r.fill_value, r.center, r.scale) for r in rows)
+        return cls(tuple(inputs), vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Preprocessor":
@@ -108,33 +158,43 @@ class Preprocessor:
         return cls.from_table(read_table(spark, location, "saved preprocessor"))
 
     @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.inputs) + (self.vocabulary.size if self.vocabulary else 0)
+
+    @cached_property
     def names(self) -> list[str]:
-        """The inputs' names in order."""
-        return [item.name for item in self.inputs]
+        """The inputs' names in order, for models that hold something for each of them anyway."""
+        names = [item.name for item in self.inputs]
+        if self.vocabulary:
+            table = self.vocabulary.table.select("input_no", "input_name")
+            names += [name for _, name in sorted(collect_bounded(table, MAX_MODEL_WIDTH, "inputs"))]
+        return names
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The fitted state as a table with one row per input."""
         numbered = enumerate(self.inputs, 1)
         rows = [(item.name, no, item.fill_value, item.center, item.scale) for no, item in numbered]
-        return small_table(spark, rows, INPUT_SCHEMA)
+        table = small_table(spark, rows, INPUT_SCHEMA).coalesce(1)
+        return table.union(self.vocabulary.table) if self.vocabulary else table
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted state to a new folder as a Parquet table."""
-        self.to_frame(spark).coalesce(1).write.parquet(folder)
+        self.to_frame(spark).write.parquet(folder)
 
     def transform(self, features: DataFrame) -> DataFrame:
-        """Add the array column ``inputs``. Absent model features get their defaults first."""
+        """Add the column ``inputs``. Absent model features get their defaults first."""
         values = sql_text.array(item.sql() for item in self.inputs)
         if len(self.inputs) > _INPUTS_PER_METHOD:
             values = sql_text.compiled_apart(values)
-        needed = {name.partition("=")[0] for name in self.names}
-        return with_absent_features(features, needed).withColumn(INPUTS, F.expr(values))
-
-
-def input_rows(table: DataFrame) -> list[Row]:
-    """The rows of a saved input table, by ``input_no`` where that is known and else by name."""
-    rows = collect_bounded(table, MAX_INPUTS, "model inputs")
-    return sorted(rows, key=lambda row: (row.input_no or 0, row.input_name))
+        needed = {item.name.partition("=")[0] for item in self.inputs}
+        if not self.vocabulary:
+            return with_absent_features(features, needed).withColumn(INPUTS, F.expr(values))
+        features = with_absent_features(features, needed | set(self.vocabulary.set_by_null))
+        ones = F.transform("_set", lambda number: number - 1)
+        inputs = sparse_inputs(self.width, F.expr(values), ones)
+        numbered = self.vocabulary.with_numbers(features, "_set")
+        return numbered.withColumn(INPUTS, inputs).drop("_set")
 
 
 def per_input(names: Sequence[str], **arrays: Column | str) -> Column:
@@ -157,8 +217,18 @@ def most_frequent(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {column: found.get(column, MISSING) for column in columns}
 
 
-def _indicators(features: DataFrame, columns: Sequence[str]) -> list[ModelInput]:
-    rows = collect_bounded(text_counts(features, columns), MAX_INPUTS, "texts to encode")
+def _indicators(
+    features: DataFrame, columns: Sequence[str], first_no: int
+) -> list[ModelInput] | Vocabulary:
+    texts = text_counts(features, columns)
+    rows = texts.take(MAX_DENSE_INDICATORS + 1)
+    if len(rows) > MAX_DENSE_INDICATORS:
+        name = F.concat_ws("=", "column_name", "item")
+        commonest = map("=".join, most_frequent(features, columns).items())
+        fill_value = name.isin(*commonest).cast("double")
+        named = texts.withColumns({"input_name": name, "fill_value": fill_value})
+        place = F.array_position(F.lit(list(columns)), F.col("column_name"))
+        return Vocabulary(named, first_no, place, "item")
     inputs = []
     for column in columns:
         counts = dict(sorted((item, count) for name, item, count in rows if name == column))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.frames import collect_bounded
+from creditloom.functions.inputs import Inputs
 from creditloom.operators.ordering import with_rank_in_class
-from creditloom.schema import CUSTOMER, INPUTS, LABEL, SEED, require_columns
+from creditloom.schema import CUSTOMER, LABEL, SEED, require_columns
 
 MAX_CLASSES = 100
 
@@ -37,7 +38,7 @@ def with_outcomes(customers: DataFrame, outcomes: DataFrame, how: str = "inner")
 
 def checked_shape(examples: DataFrame, per_class: int = 1) -> Shape:
     """The shape of ``examples``; a ``ValueError`` unless both labels have ``per_class`` rows."""
-    classes = examples.groupBy(LABEL).agg(F.count("*"), F.max(F.size(INPUTS)))
+    classes = examples.groupBy(LABEL).agg(F.count("*"), F.max(Inputs(examples).width))
     found = collect_bounded(classes, MAX_CLASSES, "classes")
     sizes = {label: size for label, size, _ in found}
     if set(sizes) != {0, 1} or min(sizes.values()) < per_class:

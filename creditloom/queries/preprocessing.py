@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import materialise, scratch_folder
+from creditloom.functions.inputs import Inputs
 from creditloom.operators import preprocessing
 from creditloom.operators.features import customer_features
 from creditloom.operators.preprocessing import Preprocessor, per_input
@@ -16,7 +17,7 @@ _AMOUNTS = ("amount", "value")
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medians, means, deviations and category lists of the history, as saved."""
     fitted = Preprocessor.fit(_history_features(spark, data_dir))
-    return publish_table(fitted.to_frame(spark).coalesce(1), scratch_folder(spark, "preprocessor"))
+    return publish_table(fitted.to_frame(spark), scratch_folder(spark, "preprocessor"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = Preprocessor.fit(features)
     tables = {
         "matrix": fitted.transform(features).select(CUSTOMER, INPUTS),
-        "preprocessor": fitted.to_frame(spark).coalesce(1),
+        "preprocessor": fitted.to_frame(spark),
     }
     saved = publish_tables(tables, scratch_folder(spark, "design-matrix"))
     return _input_rows(saved["matrix"], Preprocessor.from_table(saved["preprocessor"]))
@@ -52,7 +53,7 @@ def _history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _input_rows(matrix: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return matrix.select(CUSTOMER, per_input(preprocessor.names, input_value=INPUTS))
+    return matrix.select(CUSTOMER, per_input(preprocessor.names, input_value=Inputs(matrix).dense))
 
 
 def inputs_sql(features: str, inputs: str = "saved_inputs") -> str:
