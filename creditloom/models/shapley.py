@@ -1,20 +1,22 @@
-"""Exact Shapley values of tree ensembles, computed for a whole Arrow batch of rows at a time.
-
-The game is the path-dependent one of Lundberg, Erion and Lee (2018, arXiv:1802.03888). A leaf
-is worth its value times one factor per input on its path: 1 or 0 as the row meets that input's
-conditions if the input is known, and else the share of training rows that met them.
-
-For such a product, Owen's multilinear extension (1972) gives input i the Shapley value
-
-    (met_i - share_i) * integral from 0 to 1 of the product, over the other inputs j,
-    of t * met_j + (1 - t) * share_j.
-
-The integrand is a polynomial, so a few Gauss-Legendre points integrate it exactly.
+"""Exact Shapley values of tree ensembles, computed for a block of rows at a time.
+
+The game is the path-dependent one of Lundberg, Erion and Lee (2018, arXiv:1802.03888): a split on
+a known input sends the row its own way, and one on an unknown input divides it like the training
+rows. By Owen's multilinear extension (1972), an input's Shapley value is the integral over t from
+0 to 1 of what knowing it adds while every other input is known with probability t. That is a
+polynomial in t, so a few Gauss-Legendre points integrate it exactly.
+
+At each of those points, one walk through a tree serves all inputs. On the way down it finds the
+chance of reaching each split, and on the way up the worth of the two branches. A split credits its
+input with its reach, times the gap between the branches, times how far knowing the input tilts the
+row to one side. The work per row is thus linear in the splits, whatever the lengths of the paths.
 """
 
+import math
 import sys
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,66 +24,138 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.schema import INPUTS
-
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A leaf's value and its conditions ``(input_no, above, up_to, share)``, one per input on its path.
-Leaf = tuple[float, Sequence[tuple[int, float, float, float]]]
-
-# Up to this many conditions, all combinations of them are worked out once and rows look them up.
-_TABULATED_CONDITIONS = 8
-
-
-def tree_contributions(spark: SparkSession, leaves: Sequence[Leaf]) -> Column:
-    """Per row of the column ``inputs``, each input's Shapley value in the sum of ``leaves``."""
-    model = spark.sparkContext.broadcast([leaf for leaf in leaves if leaf[1]])
-
-    @F.arrow_udf("array<double>")
-    def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = batch.flatten().to_numpy().reshape(len(batch), -1)
-            values = shapley_values(rows, model.value)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rows.shape[1]
-            yield pa.ListArray.from_arrays(offsets, values.ravel())
-
-    return contributions(INPUTS)
-
-
-def shapley_values(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
-    """A matrix shaped like ``rows`` with each input's Shapley value."""
-    columns = np.ascontiguousarray(rows.T)
-    totals = np.zeros_like(columns)
-
-    # Neighbouring leaves share most of their conditions.
-    @lru_cache(maxsize=64)
-    def meets(no: int, above: float, up_to: float) -> np.ndarray:
-        return (columns[no] > above) & (columns[no] <= up_to)
-
-    sizes = {len(conditions) for _, conditions in leaves}
-    rules = {size: np.polynomial.legendre.leggauss(size // 2 + 1) for size in sizes}
-    for value, conditions in leaves:
-        size = len(conditions)
-        met = [meets(no, above, up_to) for no, above, up_to, _ in conditions]
-        shares = np.array([share for *_, share in conditions])
-        if size <= _TABULATED_CONDITIONS:
-            combinations = (np.arange(2**size) >> np.arange(size)[:, None] & 1).astype(bool)
-            table = value * _leaf_credit(combinations, shares, rules[size])
-            choice = sum(flags.view(np.uint8) * 2**bit for bit, flags in enumerate(met)).astype(int)
-            credit = (amounts[choice] for amounts in table)
-        else:
-            credit = value * _leaf_credit(np.array(met), shares, rules[size])
-        for (no, *_), amounts in zip(conditions, credit):
-            totals[no] += amounts
-    return totals.T
-
-
-def _leaf_credit(met: np.ndarray, shares: np.ndarray, rule: tuple) -> np.ndarray:
-    """Shapley values for a leaf of value 1; ``met`` and the result are conditions by cases."""
-    t, weights = (rule[0] + 1) / 2, rule[1] / 2
-    if_failed = shares[:, None] * (1 - t)
-    if_met = if_failed + t
-    product = np.exp(np.log(if_failed).sum(axis=0)[:, None] + np.log(if_met / if_failed).T @ met)
-    gains = ((1 - shares)[:, None] * weights / if_met) @ product
-    return np.where(met, gains, -(weights / (1 - t)) @ product)
+# A block's working arrays stay in the processor's cache.
+_BLOCK_ROWS = 1024
+_CACHED_CONDITIONS = 16_384
+
+# A packed split. Earlier splits on its input admit values ``above`` one and ``up_to`` another, and
+# ``earlier_share`` of the training rows. A branch is the number of a split, or 0 and a leaf value.
+_PACKED = np.dtype(
+    [(name, "i4") for name in ("input_no", "left", "right")]
+    + [(name, "f8") for name in ("left_value", "right_value", "left_share", "earlier_share")]
+    + [(name, "f8") for name in ("above", "threshold", "up_to")]
+)
+
+
+class Split(NamedTuple):
+    """An inner node. Rows whose input is at most the threshold go left."""
+
+    input_no: int
+    threshold: float
+    left_share: float
+    right_share: float
+    left: "Node"
+    right: "Node"
+
+
+# A leaf is just its value.
+Node = Split | float
+
+
+def tree_contributions(
+    spark: SparkSession, trees: Sequence[Node], weight: float
+) -> Callable[[Column], Column]:
+    """The function from dense inputs to their Shapley values in ``weight`` times the trees' sum."""
+    model = spark.sparkContext.broadcast([pack(tree) for tree in trees if isinstance(tree, Split)])
+
+    def contributions(inputs: pa.Array) -> pa.Array:
+        rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(offsets, weight * shapley_values(rows, model.value).ravel())
+
+    return F.arrow_udf(contributions, "array<double>")
+
+
+def pack(tree: Split) -> tuple[np.ndarray, int]:
+    """The splits as a flat array with the root first, and how many points its integrals need."""
+    splits, most_inputs = [], 0
+
+    def add(node: Node, conditions: dict) -> tuple[int, float]:
+        nonlocal most_inputs
+        if not isinstance(node, Split):
+            most_inputs = max(most_inputs, len(conditions))
+            return 0, node
+        number, no = len(splits), node.input_no
+        splits.append(None)
+        above, up_to, share = conditions.get(no, (-math.inf, math.inf, 1.0))
+        cut = min(max(node.threshold, above), up_to)
+        left, left_value = add(node.left, conditions | {no: (above, cut, share * node.left_share)})
+        to_right = (cut, up_to, share * node.right_share)
+        right, right_value = add(node.right, conditions | {no: to_right})
+        branches = (left, right, left_value, right_value, node.left_share)
+        splits[number] = (no, *branches, share, above, cut, up_to)
+        return number, 0.0
+
+    add(tree, {})
+    return np.array(splits, _PACKED), (most_inputs + 1) // 2
+
+
+def shapley_values(rows: np.ndarray, packed_trees: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
+    """A matrix shaped like ``rows`` with each input's Shapley value in the sum of the trees."""
+    results = []
+    for part in np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS)):
+        block = _Block(part, max((points for _, points in packed_trees), default=0))
+        for splits, points in packed_trees:
+            block.credit(splits, points)
+        results.append(block.totals.T)
+    return np.vstack(results)
+
+
+class _Block:
+    """Rows that walk through the trees together, and their ``totals`` as inputs by rows."""
+
+    def __init__(self, rows: np.ndarray, most_points: int):
+        columns = np.ascontiguousarray(rows.T)
+        self.totals = np.zeros_like(columns)
+        self._is_within = lru_cache(_CACHED_CONDITIONS)(
+            lambda no, above, up_to: (columns[no] > above) & (columns[no] <= up_to)
+        )
+        # Each depth has its own working arrays; allocating them per split would take most time.
+        self._space = cache(lambda depth: np.empty((3, most_points, len(rows))))
+
+    def credit(self, splits: np.ndarray, points: int) -> None:
+        """Add one tree's Shapley values to the totals."""
+        t, weights = np.polynomial.legendre.leggauss(points)
+        t, earlier = (t + 1) / 2, splits["earlier_share"][:, None]
+        # For a row that meets the earlier splits on the input: the chance that the input is known
+        # once the row has come this far, and that chance's derivative, weighted for integration.
+        is_known = t / (t + (1 - t) * earlier)
+        slopes = weights / 2 * earlier * np.square(is_known / t)
+        mixes = np.stack(np.broadcast_arrays(splits["left_share"][:, None], is_known), axis=2)
+        # Between two leaves the gap is the same for all rows, so it is multiplied in beforehand.
+        is_last = splits["left"] == splits["right"]
+        gaps = np.where(is_last, splits["left_value"] - splits["right_value"], 1)
+        slopes, mixes = slopes * gaps[:, None], mixes * gaps[:, None, None]
+        mixes[is_last, :, 0] += splits["right_value"][is_last, None]
+
+        nodes, totals, is_within = splits.tolist(), list(self.totals), self._is_within
+        space = cache(lambda depth: tuple(self._space(depth)[:, :points]))
+        one_and_tilt = np.ones((2, self.totals.shape[1]))
+
+        def walk(number: int, flow: np.ndarray, depth: int) -> np.ndarray:
+            """Credit a split, and turn ``flow`` from its reach into its worth: points by rows."""
+            no, left, right, left_worth, right_worth, share, _, above, cut, up_to = nodes[number]
+            tilt = is_within(no, above, cut).astype(float)
+            tilt -= share
+            if above > -math.inf or up_to < math.inf:
+                tilt *= is_within(no, above, up_to).astype(float)
+            one_and_tilt[1] = tilt
+            if left == right:
+                tilt *= slopes[number].dot(flow)
+                totals[no] += tilt
+                return mixes[number].dot(one_and_tilt, flow)
+            goes_left, left_flow, right_flow = space(depth)
+            np.multiply(flow, mixes[number].dot(one_and_tilt, goes_left), left_flow)
+            if right:
+                right_worth = walk(right, np.subtract(flow, left_flow, right_flow), depth + 1)
+            if left:
+                left_worth = walk(left, left_flow, depth + 1)
+            gap = np.subtract(left_worth, right_worth, left_flow)
+            tilt *= slopes[number].dot(np.multiply(flow, gap, flow))
+            totals[no] += tilt
+            return np.add(np.multiply(goes_left, gap, flow), right_worth, flow)
+
+        walk(0, np.ones((points, self.totals.shape[1])), 0)

@@ -1,39 +1,27 @@
 """Tree ensembles: those saved as a table of leaves, and those that MLlib fitted."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.frames import scratch_folder, with_costly_columns
 from creditloom.functions import sql_text
+from creditloom.functions.inputs import Inputs
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.shapley import Leaf, tree_contributions
-from creditloom.schema import INPUTS, PROBABILITY
+from creditloom.models.shapley import Node, Split, tree_contributions
+from creditloom.schema import PROBABILITY
 from creditloom.sources.locations import below, current
 
 _MLLIB_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
-
-class Split(NamedTuple):
-    """An inner node. Rows whose input is at most the threshold go left."""
-
-    input_no: int
-    threshold: float
-    left_share: float
-    right_share: float
-    left: "Node"
-    right: "Node"
-
-
-# A leaf is just its value.
-Node = Split | float
+# A model goes to every task. This many nodes take about 250 MB there when they are explained.
+MAX_NODES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +57,8 @@ class TreeEnsemble:
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of default, from the trees compiled to nested conditions."""
         used = {no for tree in self.trees for no in _inputs_of(tree)} or {0}
-        values = {f"_input_{no}": F.expr(f"coalesce({INPUTS}[{no}], 0D)") for no in sorted(used)}
+        inputs = Inputs(rows)
+        values = {f"_input_{no}": inputs.at(no) for no in sorted(used)}
         total = F.expr(sql_text.compiled_apart(_summed(self.trees)))
         is_forest = self.kind == "forest"
         probability = total / len(self.trees) if is_forest else sigmoid(self.intercept + total)
@@ -79,9 +68,9 @@ class TreeEnsemble:
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""
         weight, start = (1 / len(self.trees), 0) if self.kind == "forest" else (1, self.intercept)
-        leaves = [leaf for tree in self.trees for leaf in _leaves(tree, weight, {})]
-        expected = sum(value * math.prod(share for *_, share in path) for value, path in leaves)
-        contributions = tree_contributions(rows.sparkSession, leaves)
+        expected = weight * sum(map(_expected_value, self.trees))
+        explainer = tree_contributions(rows.sparkSession, self.trees, weight)
+        contributions = explainer(Inputs(rows).dense)
         base_value = F.lit(float(start + expected))
         return rows.withColumns({"contributions": contributions, "base_value": base_value})
 
@@ -97,8 +86,10 @@ class FittedEnsemble:
 
     @classmethod
     def load(cls, spark: SparkSession, kind: str, folder: str) -> "FittedEnsemble":
-        """Read what ``save`` wrote."""
-        return cls(kind, _MLLIB_MODELS[kind].load(current(spark, folder, "saved model")), folder)
+        """Read what ``save`` wrote; a ``ValueError`` if it has over ``MAX_NODES`` nodes."""
+        folder = current(spark, folder, "saved model")
+        _check_size(spark.read.schema("treeID int").parquet(below(folder, "data")).count())
+        return cls(kind, _MLLIB_MODELS[kind].load(folder), folder)
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder in MLlib's format."""
@@ -106,20 +97,23 @@ class FittedEnsemble:
 
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of default."""
-        vectors = rows.withColumn(self.model.getFeaturesCol(), array_to_vector(F.col(INPUTS)))
+        vectors = rows.withColumn(self.model.getFeaturesCol(), Inputs(rows).vector)
         probability = vector_to_array(F.col(self.model.getProbabilityCol()))[1]
         predicted = with_costly_columns(self.model.transform(vectors), **{output: probability})
         return predicted.select(*rows.columns, output)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""
-        return self.as_trees(rows.sparkSession).explain(rows)
+        # A row costs milliseconds under a grown forest, so even few rows should use every core.
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        return self.as_trees(rows.sparkSession).explain(spread)
 
     def as_trees(self, spark: SparkSession) -> TreeEnsemble:
         """The same model as plain trees. MLlib shows its nodes only in its saved form.
 
         What is collected here is the model itself, which is in memory already.
         """
+        _check_size(self.model.totalNumNodes)
         folder = self.folder
         if folder is None:
             folder = scratch_folder(spark, "model")
@@ -154,6 +148,11 @@ class FittedEnsemble:
         return TreeEnsemble(self.kind, self.intercept, tuple(trees))
 
 
+def _check_size(nodes: int) -> None:
+    if nodes > MAX_NODES:
+        raise ValueError(f"Expected at most {MAX_NODES:,} tree nodes, not {nodes:,}")
+
+
 def _inputs_of(node: Node) -> Iterator[int]:
     if isinstance(node, Split):
         yield node.input_no
@@ -176,14 +175,8 @@ def _reached_leaf(node: Node) -> str:
     return f"IF({test}, {_reached_leaf(node.left)}, {_reached_leaf(node.right)})"
 
 
-def _leaves(node: Node, weight: float, conditions: dict) -> Iterator[Leaf]:
-    """The leaves below ``node``, with all steps on the same input merged into one condition."""
+def _expected_value(node: Node) -> float:
     if not isinstance(node, Split):
-        yield node * weight, list(conditions.values())
-        return
-    no = node.input_no
-    _, above, up_to, share = conditions.get(no, (no, -math.inf, math.inf, 1.0))
-    to_left = (no, above, min(up_to, node.threshold), share * node.left_share)
-    to_right = (no, max(above, node.threshold), up_to, share * node.right_share)
-    yield from _leaves(node.left, weight, conditions | {no: to_left})
-    yield from _leaves(node.right, weight, conditions | {no: to_right})
+        return node
+    left, right = _expected_value(node.left), _expected_value(node.right)
+    return node.left_share * left + node.right_share * right
