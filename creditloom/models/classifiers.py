@@ -5,13 +5,13 @@ should be stored or materialised.
 """
 
 from dataclasses import asdict, dataclass
+from threading import Lock
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.frames import materialise
+from creditloom.functions.inputs import Inputs
 from creditloom.models import newton
 from creditloom.models.linear import LinearModel
 from creditloom.models.trees import FittedEnsemble
@@ -20,22 +20,47 @@ from creditloom.operators.splits import checked_shape
 from creditloom.schema import CUSTOMER, INPUTS, LABEL, SEED
 
 
+class TrainingSet:
+    """Examples that are checked and laid out once, however many classifiers are fitted on them."""
+
+    def __init__(self, examples: DataFrame):
+        self.examples = examples.select(CUSTOMER, INPUTS, LABEL)
+        self.rows, self.width = checked_shape(self.examples)
+        self._vectors, self._lock = None, Lock()
+
+    @classmethod
+    def of(cls, examples: "DataFrame | TrainingSet") -> "TrainingSet":
+        """``examples`` as a training set, unless they are one."""
+        return examples if isinstance(examples, cls) else cls(examples)
+
+    def vectors(self) -> DataFrame:
+        """What MLlib fits on. It is materialised, or each of a fit's jobs would carry its plan."""
+        with self._lock:
+            if self._vectors is None:
+                laid_out = repeatable_layout(self.examples, self.rows)
+                features = Inputs(laid_out).vector.alias("features")
+                self._vectors = materialise(laid_out.select(features, LABEL))
+        return self._vectors
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises ``c`` times the summed log loss plus half the squared weights.
 
     The money features are nearly collinear, so MLlib's L-BFGS takes hundreds of passes where
-    Newton's method takes about ten. MLlib fits only inputs that are too wide for a Hessian.
+    Newton's method takes about ten. MLlib fits only inputs that are too wide for a Hessian. Either
+    way, a fit that reaches ``max_iterations`` is returned as it stands, with a warning.
     """
 
     c: float = 1.0
     max_iterations: int = 1000
 
-    def fit(self, examples: DataFrame) -> LinearModel:
-        rows, width = checked_shape(examples)
+    def fit(self, examples: DataFrame | TrainingSet) -> LinearModel:
+        training = TrainingSet.of(examples)
+        rows, width = training.rows, training.width
         if width <= newton.MAX_WIDTH:
             regression = newton.Regression(tuple(range(width)), penalty=1 / self.c)
-            with newton.solver_for(examples, rows) as solver:
+            with newton.solver_for(training.examples, rows) as solver:
                 return solver.solve([regression], self.max_iterations)[0].model(width)
         # MLlib averages the loss over the rows, so the penalty is divided by their number.
         model = LogisticRegression(
@@ -43,7 +68,9 @@ class Logistic:
             standardization=False,
             maxIter=self.max_iterations,
             tol=1e-8,
-        ).fit(_vectors(examples))
+        ).fit(training.vectors())
+        if model.summary.totalIterations >= self.max_iterations:
+            newton.warn_unconverged(self.max_iterations)
         return LinearModel(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
 
@@ -51,28 +78,29 @@ class Logistic:
 class Forest:
     """Deep Gini trees on bootstrap samples, trying the square root of the inputs per split.
 
-    A fully grown tree has a leaf for every few customers. ``min_leaf_share`` has no effect up to
-    its inverse in rows, and beyond that bounds the size of the model, which every task holds.
+    Trees grow until their leaves are pure or ``max_depth`` is reached, which gives a leaf for every
+    few rows. So each tree's own bootstrap sample has about ``max_bootstrap_rows`` rows at most.
     """
 
     trees: int = 100
     max_depth: int = 30
-    min_leaf_share: float = 0.0001
+    max_bootstrap_rows: int = 100_000
     bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> FittedEnsemble:
+    def fit(self, examples: DataFrame | TrainingSet) -> FittedEnsemble:
+        training = TrainingSet.of(examples)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=self.min_leaf_share,
+            subsamplingRate=min(1.0, self.max_bootstrap_rows / training.rows),
             maxBins=self.bins,
             # Otherwise every level ships all trees so far to the tasks and walks them again.
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return FittedEnsemble("forest", estimator.fit(_vectors(examples)))
+        return FittedEnsemble("forest", estimator.fit(training.vectors()))
 
 
 @dataclass(frozen=True)
@@ -90,7 +118,7 @@ class Boosted:
     bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> FittedEnsemble:
+    def fit(self, examples: DataFrame | TrainingSet) -> FittedEnsemble:
         estimator = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -99,7 +127,7 @@ class Boosted:
             maxBins=self.bins,
             seed=self.seed,
         )
-        return FittedEnsemble("boosted", estimator.fit(_vectors(examples)))
+        return FittedEnsemble("boosted", estimator.fit(TrainingSet.of(examples).vectors()))
 
 
 Classifier = Logistic | Forest | Boosted
@@ -116,10 +144,3 @@ STANDARD_CLASSIFIERS: dict[str, Classifier] = {
 def settings_of(classifier: Classifier) -> dict[str, str]:
     """A classifier's settings as text, for the records."""
     return {name: str(value) for name, value in asdict(classifier).items()}
-
-
-def _vectors(examples: DataFrame) -> DataFrame:
-    """What MLlib fits on. It is materialised, or each of a fit's many jobs would carry its plan."""
-    table = examples.select(CUSTOMER, INPUTS, LABEL)
-    laid_out = repeatable_layout(table, checked_shape(table).rows)
-    return materialise(laid_out.select(array_to_vector(F.col(INPUTS)).alias("features"), LABEL))

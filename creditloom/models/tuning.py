@@ -1,6 +1,7 @@
 """Grid search by stratified cross-validation, judged by the exact ROC AUC."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import product
 from statistics import fmean
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import concurrently, materialise
 from creditloom.models.base import RiskModel, predict_all
-from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic
+from creditloom.models.classifiers import Boosted, Classifier, Forest, Logistic, TrainingSet
 from creditloom.models.newton import MAX_WIDTH, Regression, solver_for
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.splits import Shape, checked_shape, stratified_folds
@@ -81,8 +82,26 @@ def _fit_all(
             fits = solver.solve([Regression(columns, 1 / each.c, fold) for each, fold in jobs])
         return {job: fit.model(width) for job, fit in zip(jobs, fits)}
 
-    def fit_one(job: tuple[Classifier, int]) -> RiskModel:
-        candidate, fold = job
-        return candidate.fit(dealt.where(F.col("fold") != fold))
+    spark, folds = dealt.sparkSession, sorted({fold for _, fold in jobs})
+    others = (dealt.where(F.col("fold") != fold) for fold in folds)
+    training = dict(zip(folds, concurrently(spark, TrainingSet, others)))
+
+    def longest_like(candidate: Classifier) -> Classifier:
+        """Boosting passes through its shorter models, so those need no fit of their own."""
+        if not isinstance(candidate, Boosted):
+            return candidate
+        boosted = (other for other, _ in jobs if isinstance(other, Boosted))
+        alike = (other for other in boosted if replace(other, trees=candidate.trees) == candidate)
+        return max(alike, key=lambda other: other.trees)
 
-    return dict(zip(jobs, concurrently(dealt.sparkSession, fit_one, jobs)))
+    def model_for(job: tuple[Classifier, int]) -> RiskModel:
+        candidate, fold = job
+        if job in fitted:
+            return fitted[job]
+        longer = fitted[longest_like(candidate), fold].as_trees(spark)
+        return replace(longer, trees=longer.trees[: candidate.trees])
+
+    needed = [(candidate, fold) for candidate, fold in jobs if longest_like(candidate) == candidate]
+    models = concurrently(spark, lambda job: job[0].fit(training[job[1]]), needed)
+    fitted = dict(zip(needed, models))
+    return dict(zip(jobs, concurrently(spark, model_for, jobs)))

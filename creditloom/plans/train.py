@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import concurrently, materialise, small_table
 from creditloom.functions.policy import predicted_class
-from creditloom.models.classifiers import STANDARD_CLASSIFIERS, Classifier, Logistic, settings_of
+from creditloom.models.classifiers import (
+    STANDARD_CLASSIFIERS,
+    Classifier,
+    Logistic,
+    TrainingSet,
+    settings_of,
+)
 from creditloom.models.registry import Registry, best_model, judge_release
 from creditloom.models.release import Release, publish_release
 from creditloom.models.tuning import LOGISTIC_GRID, best_trial, cross_validate
@@ -32,8 +38,8 @@ def fit_release(
     location: str,
 ) -> Release:
     """Fit ``classifiers`` side by side and publish them with their preprocessor."""
-    spark = training.sparkSession
-    fitted = concurrently(spark, lambda each: each.fit(training), classifiers.values())
+    spark, shared = training.sparkSession, TrainingSet(training)
+    fitted = concurrently(spark, lambda each: each.fit(shared), classifiers.values())
     settings = {name: settings_of(classifier) for name, classifier in classifiers.items()}
     return publish_release(spark, location, preprocessor, dict(zip(classifiers, fitted)), settings)
 

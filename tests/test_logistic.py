@@ -77,6 +77,16 @@ def test_every_route_reaches_the_optimum(spark, monkeypatch, setting):
     assert [model.intercept, *model.weights] == pytest.approx(plain_logistic(x, y, 2)[0], abs=1e-3)
 
 
+@pytest.mark.parametrize("max_width", [256, 0], ids=["narrow", "wide"])
+def test_a_fit_at_its_iteration_limit_is_returned_with_a_warning(
+    spark, monkeypatch, caplog, max_width
+):
+    monkeypatch.setattr(newton, "MAX_WIDTH", max_width)
+    model = Logistic(max_iterations=2).fit(examples(spark, *planted()))
+    assert model.weights[0] > 0 > model.weights[1]
+    assert "did not converge in 2 iterations" in caplog.text
+
+
 def test_one_class_is_an_error(spark):
     with pytest.raises(ValueError, match="both classes"):
         Logistic().fit(examples(spark, [[1.0], [2.0]], [1, 1]))

@@ -1,10 +1,14 @@
 import math
 
+import numpy as np
 import pytest
 
 from creditloom.frames import small_table
+from creditloom.models.classifiers import Boosted, Logistic
+from creditloom.operators import preprocessing
 from creditloom.operators.preprocessing import Preprocessor, absent_features, conform_columns
-from tests.support import records
+from creditloom.plans.train import fit_release
+from tests.support import as_pandas, records
 
 
 def inputs_of(preprocessor, table) -> list[list[float]]:
@@ -40,3 +44,36 @@ def test_conforming_adds_absent_columns_and_keeps_nulls(spark, caplog):
     assert (row["amount_std"], row["recency"], row["channel_id_mode"]) == (None, 0, "missing")
     assert len(absent_features(table)) == 15 and "channel_id_mode" in caplog.text
     assert records(conform_columns(conformed, ["customer_id"])) == [row]
+
+
+def test_twenty_thousand_texts_are_fitted_saved_and_applied_sparsely(spark, tmp_path, either_join):
+    table = spark.range(20_001).selectExpr("id", "2D AS x", "lpad(id % 20000, 5, '0') AS kind")
+    Preprocessor.fit(table, ["x"], ["kind"]).save(spark, str(tmp_path / "p"))
+    reloaded = Preprocessor.load(spark, str(tmp_path / "p"))
+    assert reloaded.names == ["x", *(f"kind={no:05d}" for no in range(20_000))]
+    rows = [(0, 3.0, "19999"), (1, None, "unseen"), (2, 2.0, None)]
+    assert inputs_of(reloaded, small_table(spark, rows, "id int, x double, kind string")) == [
+        {"size": 20_001, "indices": [0, 20_000], "values": [1, 1]},
+        {"size": 20_001, "indices": [0], "values": [0]},
+        {"size": 20_001, "indices": [0, 1], "values": [0, 1]},
+    ]
+
+
+def test_sparse_inputs_give_the_same_models_and_explanations(spark, tmp_path, monkeypatch):
+    table = spark.range(900).selectExpr(
+        "string(id) AS customer_id",
+        "double(id % 7) AS x",
+        "IF(id % 3 = 0, 'common', string(id % 400)) AS kind",
+        "int(id % 3 = 0 OR id % 7 > 4) AS label",
+    )
+    classifiers = {"logistic": Logistic(), "boosted": Boosted(trees=2, max_depth=2)}
+
+    def results(dense_indicators: int) -> np.ndarray:
+        monkeypatch.setattr(preprocessing, "MAX_DENSE_INDICATORS", dense_indicators)
+        fitted = Preprocessor.fit(table, ["x"], ["kind"])
+        release = fit_release(fitted.transform(table), fitted, classifiers, str(tmp_path))
+        scorers = map(release.scorer, classifiers)
+        found = [as_pandas(s.model.explain(s.score(table)), "customer_id") for s in scorers]
+        return np.hstack([np.c_[f.risk_probability, np.stack(f.contributions)] for f in found])
+
+    np.testing.assert_allclose(results(100), results(1000), atol=1e-5)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Row
 
 from creditloom.frames import concurrently, small_table
+from creditloom.models import classifiers
 from creditloom.models.classifiers import Boosted, Forest
 from creditloom.models.release import Release
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
-from creditloom.models.tuning import grid
+from creditloom.models.tuning import cross_validate, grid
 from creditloom.queries import explanations, features, scoring, training
 from creditloom.sources.tables import load
 from tests.support import as_pandas, pairwise_auc, records
@@ -77,6 +78,38 @@ def test_a_seed_gives_the_same_forest_for_any_row_order(spark):
     assert first == second
 
 
+def test_a_forest_on_many_rows_still_grows_leaves_of_one_row(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    table = examples(spark, chance.normal(size=(12_000, 4)), chance.random(12_000) < 0.02)
+    Forest(trees=1).fit(table).save(str(tmp_path / "forest"))
+    nodes = spark.read.parquet(str(tmp_path / "forest" / "data"))
+    assert nodes.selectExpr("min(nodeData.rawCount)").first()[0] == 1
+
+
+def test_an_oversized_model_is_neither_loaded_nor_explained(spark, tmp_path, monkeypatch):
+    table = examples(spark, [[0.0], [1.0]], [0, 1])
+    fitted = Boosted(trees=1).fit(table)
+    fitted.save(str(tmp_path / "model"))
+    monkeypatch.setattr("creditloom.models.trees.MAX_NODES", 2)
+    with pytest.raises(ValueError, match="tree nodes"):
+        FittedEnsemble.load(spark, "boosted", str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="tree nodes"):
+        fitted.explain(table)
+
+
+def test_a_search_lays_out_each_fold_once_and_shares_boosting_rounds(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(200, 3))
+    table, layouts = examples(spark, x, x.sum(axis=1) > 0), []
+    short, long = grid(Boosted, trees=[2, 4], max_depth=[2])
+    (alone,) = cross_validate(table, [short], folds=2)
+    lay_out = classifiers.repeatable_layout
+    monkeypatch.setattr(
+        classifiers, "repeatable_layout", lambda *args: layouts.append(args) or lay_out(*args)
+    )
+    shared, *_ = cross_validate(table, [short, long, Forest(trees=2, max_depth=2)], folds=2)
+    assert len(layouts) == 2 and shared.mean_auc == pytest.approx(alone.mean_auc)
+
+
 @pytest.fixture(scope="module")
 def predictions(spark, small_dir) -> dict:
     """What the four full-size models predict, fitted side by side."""
