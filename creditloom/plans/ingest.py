@@ -1,8 +1,9 @@
 """Jobs that take in raw data: CSV uploads and the typed transaction feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, together
+from creditloom.frames import stored, together
 from creditloom.operators.features import customer_features
 from creditloom.operators.feed import check_required_fields
 from creditloom.operators.joins import Lookup
@@ -10,48 +11,71 @@ from creditloom.schema import CUSTOMER, FEATURE_TYPES
 from creditloom.sources.locations import below, published_versions, publishing
 from creditloom.sources.tables import publish_tables, read_csv, read_table, write_csv, write_table
 from creditloom.sources.uploads import (
+    LINE_COLUMNS,
     accepted_records,
     check_lines,
+    merged_receipts,
     rejected_records,
+    unseen_lines,
     upload_receipts,
 )
 
 
 def ingest_uploads(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Load the uploads in a table of lines that are not loaded yet; return all loaded so far.
+    """Load those lines of a table of uploads that are not loaded yet; return all loaded so far.
 
-    Each run adds one load of ``transactions``, ``rejects`` and ``receipts``, which ``read_loads``
-    reads together with the earlier ones. An upload that has a receipt is skipped, so loading it
-    again changes nothing. A corrected file needs a new ``upload_id``.
+    Each run adds one load, in which every judged line is written once. ``read_loads`` gives the
+    ``transactions``, ``rejects`` and ``receipts`` of all loads. If an upload comes again, its known
+    lines are skipped and further ones are added. A line whose text has changed is quarantined, as
+    its first version may be in use already: a corrected file needs a new ``upload_id``.
     """
-    fresh = read_table(spark, lines, "upload lines")
+    fresh, headers = read_table(spark, lines, "upload lines"), None
     if any(published_versions(spark, output)):
-        loaded = read_loads(spark, output, "receipts").select("upload_id")
-        fresh = Lookup(loaded, "upload_id").join(fresh, "left_anti")
-    checked = materialise(check_lines(fresh))
-    load = {
-        "transactions": accepted_records(checked),
-        "rejects": rejected_records(checked),
-        "receipts": upload_receipts(checked),
-    }
-    publish_tables(load, output)
+        fresh, headers = _not_loaded(fresh, _all_loads(spark, output, "lines"))
+    with publishing(spark, output) as folder:
+        checked = write_table(check_lines(fresh, headers), below(folder, "lines"))
+        write_table(upload_receipts(checked), below(folder, "receipts"))
     return read_loads(spark, output, "transactions")
 
 
 def read_loads(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The table ``name`` over all finished runs of ``ingest_uploads``."""
-    folders = [below(folder, name) for folder in published_versions(spark, location)]
+    """The 'transactions', 'rejects' or 'receipts' of all finished runs of ``ingest_uploads``."""
+    table, view = {
+        "transactions": ("lines", accepted_records),
+        "rejects": ("lines", rejected_records),
+        "receipts": ("receipts", merged_receipts),
+    }[name]
+    return view(_all_loads(spark, location, table))
+
+
+def _all_loads(spark: SparkSession, location: str, table: str) -> DataFrame:
+    folders = [below(folder, table) for folder in published_versions(spark, location)]
     if not folders:
         raise FileNotFoundError(f"No loaded uploads found at {location}")
     return spark.read.parquet(*folders)
 
 
+def _not_loaded(lines: DataFrame, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are new or changed, and their uploads' headers, whenever those came.
+
+    Only the lines of uploads that come again are compared, and so shuffled.
+    """
+    uploads = lines.select("upload_id").distinct().intersect(loaded.select("upload_id").distinct())
+    again = Lookup(stored(uploads, "known-uploads"), "upload_id")
+    earlier = again.matching(loaded)
+    unseen = stored(unseen_lines(again.matching(lines), earlier), "unseen-lines")
+    new = again.others(lines).withColumn("is_changed", F.lit(False)).select(unseen.columns)
+    fresh = new.union(unseen)
+    known_headers = earlier.where("status = 'header'").select(*LINE_COLUMNS)
+    return fresh, fresh.where("NOT is_changed").select(*LINE_COLUMNS).union(known_headers)
+
+
 def uploads_to_features(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Turn raw uploads into a CSV table of customer features, and return it as read back.
 
     Publishes ``customers`` and the ``rejects`` that were left out of it.
     """
-    checked = materialise(check_lines(read_table(spark, lines, "upload lines")))
+    checked = stored(check_lines(read_table(spark, lines, "upload lines")), "checked-lines")
     features = customer_features(accepted_records(checked))
     with publishing(spark, output) as folder:
         together(

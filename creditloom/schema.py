@@ -69,11 +69,14 @@ TRANSACTION_COLUMNS = tuple(field.column for field in TRANSACTION_FIELDS)
 
 # The feed delivers a transaction before the fraud check has seen it.
 FEED_FIELDS = tuple(field for field in TRANSACTION_FIELDS if field.column != "fraud_result")
+DELIVERY_FIELDS = (
+    Field("DeliveryId", "delivery_id", "bigint"),
+    Field("ReceivedAt", "received_at", "timestamp"),
+    *FEED_FIELDS,
+)
 
 TRANSACTION_SCHEMA = ", ".join(f"{f.column} {f.data_type}" for f in TRANSACTION_FIELDS)
-DELIVERY_SCHEMA = "delivery_id bigint, received_at timestamp, " + ", ".join(
-    f"{f.column} {f.data_type}" for f in FEED_FIELDS
-)
+DELIVERY_SCHEMA = ", ".join(f"{f.column} {f.data_type}" for f in DELIVERY_FIELDS)
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 
 # The customer features, in table order.

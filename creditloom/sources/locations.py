@@ -9,8 +9,10 @@ renamed either, so this works on object stores as well.
 import logging
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"v(\d{6,})-[0-9a-f]{8}")
+_OPEN_FILES = 8
 
 
 def below(location: str, *names: str) -> str:
@@ -48,6 +51,21 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def files_starting_with(spark: SparkSession, file_uris: Iterable[str], prefix: bytes) -> list[str]:
+    """Those of the files whose content, unpacked if it is compressed, starts with ``prefix``."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    new_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def if_it_does(uri: str) -> str | None:
+        path = new_path(unquote(uri))
+        codec, raw = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+        with closing(codec.createInputStream(raw) if codec else raw) as content:
+            return uri if all(content.read() == byte for byte in prefix) else None
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(filter(None, pool.map(if_it_does, file_uris)))
+
+
 def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The names inside a folder that match a glob ``pattern``; none if it does not exist."""
     file_system, path = _resolve(spark, below(location, pattern))

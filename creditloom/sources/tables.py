@@ -1,6 +1,6 @@
 """Reading and publishing tables: Parquet in general, and CSV for transactions and customers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.frames import concurrently
 from creditloom.functions.numbers import whole_number
 from creditloom.functions.times import parse_time
-from creditloom.schema import TIME, TRANSACTION_FIELDS, Field, require_columns
+from creditloom.schema import DELIVERY_FIELDS, TIME, TRANSACTION_FIELDS, Field, require_columns
 from creditloom.sources.locations import below, current, publishing
 
 # RFC 4180 quoting with nothing lost. Spark's defaults use backslashes, and on writing they trim
@@ -21,6 +21,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+CSV_FORMATS = ("csv", "multiline-csv")
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -92,20 +93,34 @@ def read_transactions(
     Columns may carry either their table names or their names in files. CSV files need one and
     the same header. An empty field is null, and an unreadable value fails the job;
     ``sources.uploads`` is for files that cannot be trusted that far.
+
+    The format 'multiline-csv' also reads quoted fields that hold line breaks. Such a file cannot be
+    split among tasks, so large files without them are read faster as 'csv'.
     """
+    return _read_fields(spark, location, file_format, TRANSACTION_FIELDS, "transactions")
+
+
+def read_feed(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """Typed deliveries of the feed, from the same formats as ``read_transactions``."""
+    return _read_fields(spark, location, file_format, DELIVERY_FIELDS, "feed")
+
+
+def _read_fields(
+    spark: SparkSession, location: str, file_format: str, fields: Sequence[Field], what: str
+) -> DataFrame:
     if file_format == "table":
         if not spark.catalog.tableExists(location):
-            raise FileNotFoundError(f"No transactions found at {location}")
+            raise FileNotFoundError(f"No {what} found at {location}")
         raw = spark.table(location)
+    elif file_format in CSV_FORMATS:
+        reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+        raw = reader.csv(current(spark, location, what), multiLine=file_format == "multiline-csv")
     else:
-        reader = spark.read.format(file_format)
-        if file_format == "csv":
-            reader = reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-        raw = reader.load(current(spark, location, "transactions"))
-    named = raw.withColumnsRenamed({field.name: field.column for field in TRANSACTION_FIELDS})
-    require_columns(named, [TIME], f"the transactions at {location}")
+        raw = spark.read.format(file_format).load(current(spark, location, what))
+    named = raw.withColumnsRenamed({field.name: field.column for field in fields})
+    require_columns(named, [TIME], f"the {what} at {location}")
     types = dict(named.dtypes)
-    present = (field for field in TRANSACTION_FIELDS if field.column in types)
+    present = (field for field in fields if field.column in types)
     return named.select(*(_typed(f, types[f.column]).alias(f.column) for f in present))
 
 

@@ -19,7 +19,7 @@ LINE_COLUMNS = ("upload_id", "line_no", "line")
 
 _PLACES = {field: f"{field.column}_place" for field in FIELDS_BY_NAME}
 _NO_HEADER = {"header_ok": False, "missing_columns": ",".join(f.name for f in FIELDS_BY_NAME)}
-_IS_REFUSED = "status IN ('bad_header', 'bad_shape', 'bad_fields')"
+_IS_REFUSED = "status IN ('bad_header', 'bad_shape', 'bad_fields', 'changed')"
 
 
 def header_layouts(lines: DataFrame) -> DataFrame:
@@ -37,21 +37,25 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     return layouts.select("*", *sql_text.columns(verdict))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line of every upload.
+def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Judge every line of every upload by its line 1, which ``headers`` has if it is given.
 
     ``status`` is 'header', 'blank', 'ok' or the first reason for refusal that applies:
     'bad_header' if the header lacks a required name, 'bad_shape' if the record's quoting or field
     count is wrong, or 'bad_fields' if those listed in ``bad_fields`` are empty or unreadable.
-    Only refused records keep their ``line``.
+    A line that ``unseen_lines`` found to contradict an earlier one is 'changed'. Only headers and
+    refused records keep their ``line``, but all have its ``line_hash``.
     """
     require_columns(lines, LINE_COLUMNS, "the upload lines")
-    lines = lines.select(*LINE_COLUMNS)
-    bound = Lookup(materialise(header_layouts(lines)), "upload_id").join(lines).fillna(_NO_HEADER)
+    is_changed = F.col("is_changed") if "is_changed" in lines.columns else F.lit(False)
+    lines = lines.select(*LINE_COLUMNS, is_changed.alias("is_changed"))
+    layouts = materialise(header_layouts(lines if headers is None else headers))
+    bound = Lookup(layouts, "upload_id").join(lines).fillna(_NO_HEADER)
     split = with_costly_columns(bound, fields=split_fields(F.col("line")))
     texts = {field: f"nullif(get(fields, {place} - 1), '')" for field, place in _PLACES.items()}
     status = F.expr(
-        """CASE WHEN line_no = 1 THEN 'header'
+        """CASE WHEN is_changed THEN 'changed'
+            WHEN line_no = 1 THEN 'header'
             WHEN line = '' THEN 'blank'
             WHEN NOT header_ok THEN 'bad_header'
             WHEN NOT array_size(fields) <=> width THEN 'bad_shape'
@@ -65,12 +69,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "header_ok",
         "missing_columns",
         "status",
-        f"IF({_IS_REFUSED}, line, NULL) AS line",
+        f"IF(status = 'header' OR {_IS_REFUSED}, line, NULL) AS line",
+        "xxhash64(line) AS line_hash",
         f"IF(status = 'bad_fields', {fault_names('faults')}, '') AS bad_fields",
         *TRANSACTION_COLUMNS,
     )
 
 
+def unseen_lines(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """Those of ``lines`` that are not among the ``checked`` ones.
+
+    A line ``is_changed`` if another text was checked in its place.
+    """
+    place = ["upload_id", "line_no"]
+    seen = checked.groupBy(place).agg(F.collect_set("line_hash").alias("seen"))
+    is_repeat = F.coalesce(F.array_contains("seen", F.xxhash64("line")), F.lit(False))
+    unseen = lines.select(*LINE_COLUMNS).join(seen, place, "left").where(~is_repeat)
+    return unseen.select(*LINE_COLUMNS, F.col("seen").isNotNull().alias("is_changed"))
+
+
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed transactions among checked lines, with the place each came from."""
     return checked.where("status = 'ok'").selectExpr("upload_id", "line_no", *TRANSACTION_COLUMNS)
@@ -93,3 +110,15 @@ def upload_receipts(checked: DataFrame) -> DataFrame:
     }
     uploads = checked.groupBy("upload_id", "header_ok", "missing_columns")
     return uploads.agg(*sql_text.columns(measures))
+
+
+def merged_receipts(receipts: DataFrame) -> DataFrame:
+    """One receipt per upload, from those of all the loads that brought some of its lines."""
+    measures = {
+        "header_ok": "max(header_ok)",
+        "missing_columns": "min_by(missing_columns, length(missing_columns))",
+        **{name: f"sum({name})" for name in ("records", "accepted", "rejected")},
+        "first_time": "min(first_time)",
+        "last_time": "max(last_time)",
+    }
+    return receipts.groupBy("upload_id").agg(*sql_text.columns(measures))

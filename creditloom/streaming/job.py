@@ -1,13 +1,12 @@
 """What all streaming jobs share: their source, their progress log and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from creditloom.frames import small_table
 from creditloom.sources.locations import below, exists, is_file
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +31,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self._batch_schema = None
 
     def start(
         self,
@@ -45,16 +45,17 @@ class StreamJob(ABC):
         when it has worked off what had arrived.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _stream_defaults(self.spark):
-            stream = self._watch(source, files_per_batch) if isinstance(source, str) else source
-            return (
-                self.prepare(stream)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", below(self.output, "progress"))
-                .trigger(**trigger)
-                .foreachBatch(self.write_batch)
-                .start()
-            )
+        _set_stream_defaults(self.spark)
+        stream = self._watch(source, files_per_batch) if isinstance(source, str) else source
+        prepared, progress = self.prepare(stream), below(self.output, "progress")
+        self._batch_schema = prepared.schema
+        return (
+            prepared.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", progress)
+            .trigger(**trigger)
+            .foreachBatch(self.write_batch)
+            .start()
+        )
 
     def run(
         self,
@@ -62,9 +63,14 @@ class StreamJob(ABC):
         interval: str | None = None,
         files_per_batch: int | None = None,
     ) -> Self:
-        """``start``, and return when the stream has stopped."""
-        with _stream_defaults(self.spark):
-            self.start(source, interval, files_per_batch).awaitTermination()
+        """``start``, and return when the stream has stopped.
+
+        If nothing has ever arrived, the job's tables are then empty rather than absent.
+        """
+        self.start(source, interval, files_per_batch).awaitTermination()
+        if not exists(self.spark, below(self.output, "progress", "offsets", "[0-9]*")):
+            # The first real batch has the same id, and replaces this one like a replay.
+            self.write_batch(small_table(self.spark, [], self._batch_schema.toDDL()), 0)
         return self
 
     def open(self, reader: DataStreamReader, location: str) -> DataFrame:
@@ -93,9 +99,8 @@ class StreamJob(ABC):
         return self.open(reader.option("maxBytesPerTrigger", batch_bytes), location)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply settings that streams need for the length of a block, unless the session has its own.
+def _set_stream_defaults(spark: SparkSession) -> None:
+    """Apply settings that streams need, unless the session has its own. They stay for all streams.
 
     Their state outgrows a heap, and Spark would list new files with a task for every single one.
     """
@@ -106,11 +111,6 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.defaultParallelism
         ),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.frames import cached, materialise, together
 from creditloom.operators.joins import Lookup
-from creditloom.sources.locations import below
+from creditloom.sources.locations import below, files_starting_with
 from creditloom.sources.uploads import (
     accepted_records,
     check_lines,
@@ -18,6 +18,7 @@ from creditloom.streaming.job import StreamJob
 
 # An upload's number is in its path, as in "upload_id=17/data.csv" or "17.csv".
 _UPLOAD_NUMBER = r"(?<=/upload_id=)-?\d+(?=/[^/]*\z)|(?<=/)-?\d+(?=\.[^/]*\z)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class UploadIngest(StreamJob):
@@ -47,7 +48,7 @@ class UploadIngest(StreamJob):
             table.write(by_file.select(number.alias("upload_id"), "*"), batch_id)
 
         lines = _with_serials(batch)
-        with cached(lines), cached(check_lines(_numbered(lines))) as checked:
+        with cached(lines), cached(check_lines(_as_uploads(lines))) as checked:
             append(self.transactions, accepted_records(checked))
             together(
                 batch.sparkSession,
@@ -62,7 +63,7 @@ def _with_serials(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"block": block, "serial": F.monotonically_increasing_id()})
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _as_uploads(lines: DataFrame) -> DataFrame:
     """The table of lines that ``check_lines`` takes, with each file's path as its upload id.
 
     A line's number follows from its serial and the sizes of the blocks, so no line is shuffled.
@@ -71,6 +72,14 @@ def _numbered(lines: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("block_start"))
-    shifts = blocks.select("block", (last_line_no - F.col("last_serial")).alias("shift"))
-    shifted = Lookup(materialise(shifts), "block").join(lines, "inner")
-    return shifted.selectExpr("source_file AS upload_id", "serial + shift AS line_no", "line")
+    blocks = materialise(blocks.withColumn("shift", last_line_no - F.col("last_serial")))
+    shifted = Lookup(blocks.select("block", "shift"), "block").join(lines, "inner")
+    numbered = shifted.selectExpr("source_file AS upload_id", "serial + shift AS line_no", "line")
+
+    # The text source drops a byte order mark, which a table of lines would show in the header. The
+    # batch's file names are few enough to collect, as the source has listed them in the same place.
+    files = [name for (name,) in blocks.where("block_start = 0").select("source_file").collect()]
+    marked = files_starting_with(lines.sparkSession, files, _BYTE_ORDER_MARK.encode())
+    lost_mark = F.col("upload_id").isin(marked) & (F.col("line_no") == 1)
+    mark = F.when(lost_mark, _BYTE_ORDER_MARK).otherwise("")
+    return numbered.withColumn("line", F.concat(mark, "line"))

@@ -1,10 +1,12 @@
 """The CSV lines here, sound and damaged alike, are made up for the tests."""
 
 from creditloom.frames import small_table
-from creditloom.plans.ingest import ingest_uploads, read_loads
+from creditloom.plans.ingest import ingest_uploads, read_loads, uploads_to_features
+from creditloom.sources.tables import read_published, read_transactions, write_csv
 from creditloom.sources.uploads import accepted_records, check_lines, rejected_records
+from creditloom.streaming.uploads import UploadIngest
 from tests.awkward_tables import LINES_SCHEMA
-from tests.support import SENT_TRANSACTION, records
+from tests.support import SENT_TRANSACTION, assert_same_rows, payment, payments, records
 
 HEADER = ",".join(SENT_TRANSACTION)
 
@@ -51,3 +53,48 @@ def test_loading_an_upload_again_does_not_double_it(spark, tmp_path):
     assert sorted(loaded.select("upload_id", "line_no").collect()) == [(1, 2), (1, 3), (2, 2)]
     assert [row["line"] for row in records(read_loads(spark, output, "rejects"))] == ["bad"]
     assert read_loads(spark, output, "receipts").count() == 2
+
+
+def test_a_reload_adds_new_lines_and_quarantines_changed_ones(spark, tmp_path, either_join):
+    whole = uploads(spark, {1: [HEADER, record(), record(Amount=2), "bad", record(Amount=5)]})
+    changed = uploads(spark, {1: [HEADER, record(Amount=9)]})
+    loads = [whole.where("line_no <= 2"), whole.where("line_no > 3"), whole, changed, changed]
+    output = str(tmp_path / "loaded")
+    for number, lines in enumerate(loads):
+        lines.write.parquet(str(tmp_path / f"lines-{number}"))
+        loaded = ingest_uploads(spark, str(tmp_path / f"lines-{number}"), output)
+    assert sorted(loaded.select("line_no", "amount").collect()) == [(2, 10), (3, 2), (5, 5)]
+    rejects = read_loads(spark, output, "rejects").select("line_no", "reason")
+    assert sorted(rejects.collect()) == [(2, "changed"), (4, "bad_shape")]
+    (receipt,) = records(read_loads(spark, output, "receipts"))
+    assert (receipt["header_ok"], receipt["accepted"], receipt["rejected"]) == (True, 3, 2)
+
+
+def test_features_from_uploads_come_with_their_rejects(spark, tmp_path):
+    lines, output = str(tmp_path / "lines"), str(tmp_path / "features")
+    uploads(spark, {1: [HEADER, record(), record(Amount="x")]}).write.parquet(lines)
+    assert [row["frequency"] for row in records(uploads_to_features(spark, lines, output))] == [1]
+    (reject,) = records(read_published(spark, output, "rejects"))
+    assert (reject["line"], reject["bad_fields"]) == (record(Amount="x"), "Amount")
+
+
+def test_batch_and_stream_agree_on_a_byte_order_mark_after_an_empty_inbox(spark, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "output")
+    inbox.mkdir()
+    nothing = UploadIngest(spark, output).run(str(inbox)).transactions.read()
+    assert nothing.count() == 0 and "amount" in nothing.columns
+
+    files = {1: ["\ufeff" + HEADER, record()], 2: [f"\ufeffNote,{HEADER}", f",{record()}"]}
+    for upload, lines in files.items():
+        (inbox / f"{upload}.csv").write_bytes("\n".join(lines).encode())
+    job, checked = UploadIngest(spark, output).run(str(inbox)), check_lines(uploads(spark, files))
+    for table, view in ((job.transactions, accepted_records), (job.rejects, rejected_records)):
+        assert records(table.read().drop("source_file")) == records(view(checked)) != []
+
+
+def test_quoted_line_breaks_survive_in_trusted_files(spark, tmp_path):
+    texts = ["two\nlines", 'a "b",\r\nc', "\n", " plain "]
+    history = payments(spark, [payment(product_category=text) for text in texts]).coalesce(1)
+    write_csv(history, str(tmp_path / "csv"))
+    read_back = read_transactions(spark, str(tmp_path / "csv"), "multiline-csv")
+    assert_same_rows(read_back.toArrow(), history.toArrow())
