@@ -5,6 +5,7 @@ single release.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.frames import materialise
 from creditloom.models.registry import load_scorer
@@ -14,9 +15,9 @@ from creditloom.operators.explanations import contribution_rows
 from creditloom.operators.features import applicant_features, scoring_features
 from creditloom.schema import CUSTOMER, RFM_FEATURES
 from creditloom.sources.requests import (
+    REJECT_COLUMNS,
     check_requests,
     distinct_requests,
-    rejected_requests,
     request_transactions,
 )
 from creditloom.sources.tables import publish_table, publish_tables, read_table, read_transactions
@@ -29,6 +30,34 @@ def score_applicants(checked: DataFrame, scorer: Scorer) -> DataFrame:
     return scorer.score(applicant_features(request_transactions(checked)))
 
 
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """Distinct ``requests`` reduced, without a further shuffle, to all that a decision needs.
+
+    An accepted request leaves the features of each applicant, with the ``status`` 'ok'. A refused
+    one leaves a single row with its reason and its body.
+    """
+    is_refused = F.col("status") != "ok"
+    rows = check_requests(requests).where(~is_refused | (F.col("item_no") == 1))
+    rows = rows.withColumn("body", F.when(is_refused, F.col("body")))
+    return applicant_features(rows, "status", "bad_fields", "body")
+
+
+def applicants_among(outcomes: DataFrame) -> DataFrame:
+    """The applicants' features in a table of ``request_outcomes``."""
+    return outcomes.where("status = 'ok'").drop("status", "bad_fields", "body")
+
+
+def rejects_among(outcomes: DataFrame) -> DataFrame:
+    """The refused requests in a table of ``request_outcomes``."""
+    return outcomes.where("status != 'ok'").selectExpr(*REJECT_COLUMNS)
+
+
+def explain_applicants(applicants: DataFrame, scorer: Scorer) -> DataFrame:
+    """One row per applicant and input, with that input's contribution to their risk."""
+    explained = scorer.model.explain(scorer.preprocessor.transform(applicants))
+    return contribution_rows(explained, scorer.preprocessor.names, *APPLICANT)
+
+
 def decide_on_history(
     transactions: DataFrame, scorer: Scorer, as_of: str | None = None
 ) -> DataFrame:
@@ -66,14 +95,12 @@ def score_requests(
     """
     scorer = load_scorer(spark, models, model_name)
     deliveries = read_table(spark, requests, "requests")
-    checked = materialise(check_requests(distinct_requests(deliveries)))
-    scored = materialise(score_applicants(checked, scorer))
-
+    outcomes = materialise(request_outcomes(distinct_requests(deliveries)))
+    applicants = applicants_among(outcomes)
     tables = {
-        "decisions": decide(scored, [*APPLICANT, "received_at", *RFM_FEATURES]),
-        "rejects": rejected_requests(checked),
+        "decisions": decide(scorer.score(applicants), [*APPLICANT, "received_at", *RFM_FEATURES]),
+        "rejects": rejects_among(outcomes),
     }
     if explain:
-        explained, names = scorer.model.explain(scored), scorer.preprocessor.names
-        tables["contributions"] = contribution_rows(explained, names, *APPLICANT)
+        tables["contributions"] = explain_applicants(applicants, scorer)
     return publish_tables(tables, output)["decisions"]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import scratch_folder
 from creditloom.models.release import Release
+from creditloom.operators.decisions import DECISION_COLUMNS
+from creditloom.plans.score import APPLICANT
 from creditloom.queries.features import clean_sql
 from creditloom.queries.ingestion import VALIDATE_REQUESTS_SQL
 from creditloom.queries.scoring import DECIDING_MODEL, SCORE_REQUESTS_SQL
@@ -15,10 +17,19 @@ from creditloom.streaming.requests import DecisionMonitor, RequestScoring
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's decision table once all requests have arrived."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)
-    job = RequestScoring(spark, scratch_folder(spark, "request-scoring"), scorer)
+    job = RequestScoring(spark, scratch_folder(spark, "request-scoring"), scorer, explain=False)
     return job.run(table_location(data_dir, "api_requests")).decisions.read()
 
 
+def stream_explained_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring service's decisions, each with every input's contribution to its log-odds."""
+    scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)
+    job = RequestScoring(spark, scratch_folder(spark, "explained-decisions"), scorer)
+    job.run(table_location(data_dir, "api_requests"))
+    both = job.contributions.read().join(job.decisions.read(), list(APPLICANT))
+    return both.select(*APPLICANT, "input_name", *DECISION_COLUMNS, "contribution", "base_value")
+
+
 def stream_decision_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service day by day: requests, refusals, risk bands and mean risk."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)

@@ -15,6 +15,7 @@ from creditloom.schema import TRANSACTION_COLUMNS, TRANSACTION_FIELDS, Field, re
 from creditloom.sources.fields import fault_names, with_typed_fields
 
 REQUEST_COLUMNS = ("request_id", "received_at", "body")
+REJECT_COLUMNS = ("request_id", "received_at", "status AS reason", "bad_fields", "body")
 
 
 def distinct_requests(deliveries: DataFrame) -> DataFrame:
@@ -67,12 +68,6 @@ def request_transactions(checked: DataFrame) -> DataFrame:
     return accepted.selectExpr("request_id", "item_no", "received_at", *TRANSACTION_COLUMNS)
 
 
-def rejected_requests(checked: DataFrame) -> DataFrame:
-    """The refused requests with their reasons and bodies."""
-    refused = request_verdicts(checked).where("status != 'ok'")
-    return refused.selectExpr("request_id", "received_at", "status AS reason", "bad_fields", "body")
-
-
 def request_times(requests: DataFrame) -> DataFrame:
     """Each transaction time sent as text in a well-shaped request, and how it is read."""
     field = "TransactionStartTime"

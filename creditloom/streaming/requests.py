@@ -13,15 +13,17 @@ from creditloom.functions.policy import RISK_BANDS, risk_band
 from creditloom.functions.times import utc_date
 from creditloom.models.release import Scorer
 from creditloom.operators.decisions import decide
-from creditloom.plans.score import APPLICANT, score_applicants
+from creditloom.plans.score import (
+    APPLICANT,
+    applicants_among,
+    explain_applicants,
+    rejects_among,
+    request_outcomes,
+    score_applicants,
+)
 from creditloom.schema import PROBABILITY, REQUEST_SCHEMA
 from creditloom.sources.locations import below
-from creditloom.sources.requests import (
-    check_requests,
-    distinct_requests,
-    rejected_requests,
-    request_verdicts,
-)
+from creditloom.sources.requests import check_requests, distinct_requests, request_verdicts
 from creditloom.streaming.batch_table import BatchTable
 from creditloom.streaming.job import StreamJob
 
@@ -40,18 +42,27 @@ class _RequestJob(StreamJob):
 
 
 class RequestScoring(_RequestJob):
-    """Decide on requests as they arrive, and quarantine those that are refused."""
+    """Decide on requests as they arrive, and quarantine those that are refused.
 
-    def __init__(self, spark: SparkSession, output: str, scorer: Scorer):
+    If ``explain``, each decision's per-input ``contributions`` are published just before it.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, scorer: Scorer, explain: bool = True):
         super().__init__(spark, output, scorer)
         self.decisions = BatchTable(spark, below(output, "decisions"))
+        self.contributions = BatchTable(spark, below(output, "contributions"))
         self.rejects = BatchTable(spark, below(output, "rejects"))
+        self._explain = explain
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(check_requests(batch)) as checked:
-            scored = score_applicants(checked, self.scorer)
-            self.decisions.write(decide(scored, [*APPLICANT, "received_at"]), batch_id)
-            self.rejects.write(rejected_requests(checked), batch_id)
+        with cached(request_outcomes(batch)) as outcomes:
+            self.rejects.write(rejects_among(outcomes), batch_id)
+            applicants = applicants_among(outcomes)
+            # The table gets every batch, so that a stream can be resumed with the other setting.
+            explained = explain_applicants(applicants, self.scorer).where(F.lit(self._explain))
+            self.contributions.write(explained, batch_id)
+            decisions = decide(self.scorer.score(applicants), [*APPLICANT, "received_at"])
+            self.decisions.write(decisions, batch_id)
 
 
 class DecisionMonitor(_RequestJob):

@@ -7,13 +7,9 @@ import re
 from datetime import datetime
 
 from creditloom.frames import small_table
+from creditloom.plans.score import rejects_among, request_outcomes
 from creditloom.schema import FIELDS_BY_NAME, REQUEST_SCHEMA
-from creditloom.sources.requests import (
-    check_requests,
-    rejected_requests,
-    request_transactions,
-    request_verdicts,
-)
+from creditloom.sources.requests import check_requests, request_transactions, request_verdicts
 from tests.support import SENT_TRANSACTION, records, utc
 
 ITEM = json.dumps(SENT_TRANSACTION)
@@ -25,9 +21,13 @@ def with_members(text: str) -> str:
     return f'{{"transactions": [{ITEM[:-1]}, {text}}}]}}'
 
 
-def check(spark, bodies):
+def requests(spark, bodies):
     rows = [(number, utc("2025-01-01"), body) for number, body in enumerate(bodies)]
-    return check_requests(small_table(spark, rows, REQUEST_SCHEMA))
+    return small_table(spark, rows, REQUEST_SCHEMA)
+
+
+def check(spark, bodies):
+    return check_requests(requests(spark, bodies))
 
 
 def verdicts(spark, bodies) -> dict:
@@ -96,7 +96,7 @@ def test_accepted_requests_keep_their_values(spark):
 
 
 def test_the_quarantine_keeps_the_body(spark):
-    (reject,) = records(rejected_requests(check(spark, [GOOD, "{oops"])))
+    (reject,) = records(rejects_among(request_outcomes(requests(spark, [GOOD, "{oops"]))))
     assert (reject["request_id"], reject["reason"], reject["body"]) == (1, "bad_json", "{oops")
 
 

@@ -4,13 +4,14 @@ import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from creditloom.frames import small_table
 from creditloom.models.release import Release
-from creditloom.queries import features, ingestion, refresh, streams
+from creditloom.queries import explanations, features, ingestion, refresh, streams
 from creditloom.schema import TRANSACTION_COLUMNS
 from creditloom.sources.tables import load
 from creditloom.streaming import batch_table
@@ -19,7 +20,7 @@ from creditloom.streaming.payments import CustomerFeatures, HourlyVolume, Latest
 from creditloom.streaming.requests import DecisionMonitor, RequestScoring
 from creditloom.streaming.uploads import UploadIngest
 from tests.awkward_tables import upload_rows
-from tests.support import assert_same_rows, duckdb_over, payment, payments, records
+from tests.support import as_pandas, assert_same_rows, duckdb_over, payment, payments, records
 
 # Per job: the table that it streams, how to read its result, and the SQL for that result.
 JOBS = {
@@ -74,6 +75,20 @@ def test_shuffled_arrival_with_a_stop_and_a_replay(
     arrive(3)
     job = new_job().run(source, files_per_batch=1)
     assert_same_rows(read(job).toArrow(), duckdb_over(awkward_dir).sql(sql).to_arrow_table())
+    if job_class is RequestScoring:
+        refused = ingestion.validate_requests(spark, awkward_dir).where("status != 'ok'")
+        reasons = refused.selectExpr("request_id", "status AS reason", "bad_fields")
+        assert_same_rows(job.rejects.read().select(reasons.columns).toArrow(), reasons.toArrow())
+        in_batch = explanations.explain_request_decisions(spark, awkward_dir)
+        assert_same_rows(job.contributions.read().toArrow(), in_batch.toArrow())
+
+
+def test_streamed_contributions_add_up_to_their_decisions(spark, awkward_dir):
+    rows = as_pandas(streams.stream_explained_decisions(spark, awkward_dir))
+    cells = rows.groupby(["request_id", "customer_id"])
+    log_odds = cells.contribution.sum() + cells.base_value.max()
+    assert set(cells.size()) == {28}
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), cells.risk_probability.max())
 
 
 def test_files_are_read_by_their_own_headers_even_in_small_blocks(spark, awkward_dir, tmp_path):
