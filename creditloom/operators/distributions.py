@@ -1,19 +1,22 @@
 """The tables of the data report that describe numbers: histogram, density, box and correlation.
 
 Null and NaN are skipped throughout. A first aggregate collects a handful of statistics, which
-the second pass then uses as constants.
+the second pass then uses as constants. In place of a table, the functions on one column also take
+its ``Tally``, which lets several of them share a single scan.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import small_table, stacked
+from creditloom.frames import materialise, small_table, stacked
 from creditloom.functions.numbers import known, or_zero
 from creditloom.operators.quantiles import approximate_quantiles, exact_quantiles
 
@@ -29,21 +32,71 @@ _KERNEL_REACH = 39
 _CELLS_PER_BANDWIDTH = 32
 
 
-def _values(frame: DataFrame, column: str) -> DataFrame:
-    # Adding 0.0 turns -0.0 into 0.0, which would otherwise sort below it.
-    return frame.select((known(column) + 0.0).alias("x")).where(F.col("x").isNotNull())
+class _Summary(NamedTuple):
+    n: int
+    low: float | None
+    high: float | None
+    mean: float | None
+    deviation: float | None
 
 
-def histogram(frame: DataFrame, column: str, bins: int = 100) -> DataFrame:
+class _Values:
+    """A column's known values as ``rows`` of ``x`` and the ``count`` of rows that it stands for."""
+
+    def __init__(self, frame: DataFrame, column: str):
+        # Adding 0.0 turns -0.0 into 0.0, which would otherwise sort below it.
+        x = (known(column) + 0.0).alias("x")
+        self.rows = frame.select(x, F.lit(1).alias("count")).where(F.col("x").isNotNull())
+
+    @cached_property
+    def summary(self) -> _Summary:
+        measures = (F.count, F.min, F.max, F.avg, F.stddev_samp)
+        return _Summary(*self.rows.agg(*(measure("x") for measure in measures)).first())
+
+    def distinct(self) -> DataFrame:
+        return self.rows.groupBy("x").agg(_total())
+
+
+class Tally(_Values):
+    """Each distinct value of a column with its count, materialised."""
+
+    def __init__(self, frame: DataFrame, column: str):
+        super().__init__(frame, column)
+        self.rows = materialise(super().distinct())
+        x = F.col("x")
+        n, low, high, mean = self.rows.agg(_total(), F.min(x), F.max(x), _mean(x)).first()
+        variance = self.rows.agg(_mean((x - mean) * (x - mean))).first()[0]
+        deviation = math.sqrt(variance * n / (n - 1)) if n > 1 else None
+        self.summary = _Summary(n, low, high, mean, deviation)
+
+    def distinct(self) -> DataFrame:
+        return self.rows
+
+
+def _values(source: DataFrame | Tally, column: str) -> _Values:
+    return source if isinstance(source, Tally) else _Values(source, column)
+
+
+def _total(where: Column | None = None) -> Column:
+    counts = F.col("count") if where is None else F.when(where, F.col("count"))
+    return or_zero(F.sum(counts)).alias("count")
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def histogram(frame: DataFrame | Tally, column: str, bins: int = 100) -> DataFrame:
     """Counts in equal bins from the smallest to the largest value, empty bins included.
 
     A bin holds its lower edge, and the last one also its upper edge.
     """
-    spark, values = frame.sparkSession, _values(frame, column)
+    values = _values(frame, column)
+    spark = values.rows.sparkSession
     schema = (
         f"bin_no int, lower_edge double, upper_edge double, row_count bigint, mean_{column} double"
     )
-    low, high, mean = values.agg(F.min("x"), F.max("x"), F.avg("x")).first()
+    _, low, high, mean, _ = values.summary
     if low is None:
         return small_table(spark, [], schema)
     if low == high:
@@ -55,7 +108,8 @@ def histogram(frame: DataFrame, column: str, bins: int = 100) -> DataFrame:
     owners = {edge: number for number, edge in enumerate(lower_edges, 1)}
     buckets = {number: float(bucket) for bucket, number in enumerate(owners.values())}
     search = Bucketizer(splits=[-math.inf, *owners, math.inf], inputCol="x", outputCol="found")
-    counts = search.transform(values).groupBy((F.col("found") - 1).alias("bucket")).count()
+    bucket = (F.col("found") - 1).alias("bucket")
+    counts = search.transform(values.rows).groupBy(bucket).agg(_total())
 
     edges = enumerate(zip(lower_edges, [*lower_edges[1:], high]), 1)
     layout = small_table(
@@ -72,7 +126,9 @@ def histogram(frame: DataFrame, column: str, bins: int = 100) -> DataFrame:
     )
 
 
-def density(frame: DataFrame, column: str, points: int = 200, exact: bool = True) -> DataFrame:
+def density(
+    frame: DataFrame | Tally, column: str, points: int = 200, exact: bool = True
+) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, at equal steps over the values' range.
 
     ``scaled_count`` is its height over a histogram of 100 bins. Equal values are counted together
@@ -80,18 +136,19 @@ def density(frame: DataFrame, column: str, points: int = 200, exact: bool = True
     are pooled as well, which leaves next to nothing to shuffle. There is no curve, and so no row,
     under two distinct values.
     """
-    spark, values, x = frame.sparkSession, _values(frame, column), F.col("x")
-    n, low, high, deviation = values.agg(F.count(x), F.min(x), F.max(x), F.stddev_samp(x)).first()
+    values, x = _values(frame, column), F.col("x")
+    spark = values.rows.sparkSession
+    n, low, high, _, deviation = values.summary
     if low == high:
         curve = f"point_no int, {column} double, bandwidth double, density double"
         return small_table(spark, [], f"{curve}, scaled_count double")
     bandwidth, step = deviation * n**-0.2, (high - low) / (points - 1)
 
     if exact:
-        masses = values.groupBy(x).count()
+        masses = values.distinct()
     else:
         cell = F.floor((x - low) / (bandwidth / _CELLS_PER_BANDWIDTH))
-        masses = values.groupBy(cell).agg(F.avg(x).alias("x"), F.count("*").alias("count"))
+        masses = values.rows.groupBy(cell).agg(_mean(x).alias("x"), _total())
 
     index = F.col("id")
     position = F.when(index == points - 1, high).otherwise(low + index * step)
@@ -123,10 +180,14 @@ class Box:
     q3: float
 
     @classmethod
-    def of(cls, frame: DataFrame, column: str, exact: bool = True) -> "Box":
+    def of(cls, frame: DataFrame | Tally, column: str, exact: bool = True) -> "Box":
         """Measure the quartiles; unless ``exact``, in one pass and to within 0.01% in rank."""
-        quantiles = exact_quantiles if exact else approximate_quantiles
-        return cls(*quantiles(frame, [column], [0.25, 0.5, 0.75]).get(column, [0.0, 0.0, 0.0]))
+        rows, quarters = _values(frame, column).rows, [0.25, 0.5, 0.75]
+        if exact or isinstance(frame, Tally):
+            found = exact_quantiles(rows, ["x"], quarters, repeats="count")
+        else:
+            found = approximate_quantiles(rows, ["x"], quarters)
+        return cls(*found.get("x", [0.0, 0.0, 0.0]))
 
     @property
     def lower_fence(self) -> float:
@@ -142,19 +203,19 @@ class Box:
         return F.when(is_low, "low").when(value - self.upper_fence > FENCE_TOLERANCE, "high")
 
 
-def box_stats(frame: DataFrame, column: str, exact: bool = True) -> DataFrame:
+def box_stats(frame: DataFrame | Tally, column: str, exact: bool = True) -> DataFrame:
     """One row of quartiles, fences, whiskers and outlier counts; none without values."""
     box, x = Box.of(frame, column, exact), F.col("x")
     side = box.side(x)
     ordinary = F.when(side.isNull(), x)
     marks = ("q1", "median", "q3", "lower_fence", "upper_fence")
-    stats = _values(frame, column).agg(
-        F.count(x).alias("n"),
+    stats = _values(frame, column).rows.agg(
+        _total().alias("n"),
         *(F.lit(getattr(box, mark)).alias(mark) for mark in marks),
         F.least(F.min(ordinary), F.lit(box.q1)).alias("lower_whisker"),
         F.greatest(F.max(ordinary), F.lit(box.q3)).alias("upper_whisker"),
-        F.count_if(side == "low").alias("low_outliers"),
-        F.count_if(side == "high").alias("high_outliers"),
+        _total(side == "low").alias("low_outliers"),
+        _total(side == "high").alias("high_outliers"),
     )
     return stats.where("n > 0")
 

@@ -41,10 +41,10 @@ class Moments(NamedTuple):
         return Moments(rows, 0, mean, variance, min(self.low, fill), max(self.high, fill))
 
 
-def stacked_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def stacked_values(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row ``(column_no, value)`` per row and numeric column, with NaN as null."""
     values = sql_text.array(map(sql_text.known, columns))
-    return frame.selectExpr(f"posexplode({values}) AS (column_no, value)")
+    return frame.selectExpr(f"posexplode({values}) AS (column_no, value)", *kept)
 
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:

@@ -37,13 +37,14 @@ class _Bin(NamedTuple):
 
 
 def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], repeats: str = "1"
 ) -> dict[str, list[float]]:
     """Linearly interpolated quantiles per column, skipping null and NaN.
 
-    A column without values is left out of the result.
+    ``repeats`` is SQL for how many rows each one stands for. A column without values is left out
+    of the result.
     """
-    values = stacked_values(frame, columns).where("value IS NOT NULL")
+    values = stacked_values(frame, columns, f"{repeats} AS repeats").where("value IS NOT NULL")
     coarse = _count(values, "column_no", F.floor(signed_log(F.col("value")) * BINS_PER_LOG_UNIT))
 
     places, holders = {}, {}
@@ -88,7 +89,7 @@ def approximate_quantiles(
 def _count(values: DataFrame, group: str, bin_no: Column) -> dict[int, pd.DataFrame]:
     """Per group, its non-empty bins in rising order."""
     bins = values.groupBy(group, bin_no.alias("bin_no")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("repeats").alias("rows")
     )
     return dict(list(bins.toArrow().to_pandas().sort_values("low").groupby(group)))
 

@@ -1,35 +1,89 @@
 """The data report: the tables behind the charts that describe a history and its feed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.frames import together
-from creditloom.operators.distributions import box_stats, correlation_matrix, density, histogram
+from creditloom.frames import materialise, stored, together
+from creditloom.operators.distributions import (
+    Tally,
+    box_stats,
+    correlation_matrix,
+    density,
+    histogram,
+)
 from creditloom.operators.profiling import column_overview, per_table, volume_report
-from creditloom.sources.tables import publish_tables, read_table, read_transactions
+from creditloom.sources.locations import current
+from creditloom.sources.tables import (
+    CSV_FORMATS,
+    publish_tables,
+    read_feed,
+    read_published,
+    read_transactions,
+)
 
 
 def write_report(
-    spark: SparkSession, transactions: str, feed: str, output: str, exact: bool = True
+    spark: SparkSession,
+    transactions: str,
+    feed: str,
+    output: str,
+    exact: bool = True,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the data report, and return its transaction counts.
 
     The report has the tables ``volumes``, ``columns``, ``amount_histogram``, ``amount_density``,
-    ``amount_box`` and ``correlations``. Unless ``exact``, density and quartiles are approximate.
+    ``amount_box`` and ``correlations``. Unless ``exact``, the density is approximate. The history
+    is scanned four times, and only once in all its columns; CSV files are parsed once.
     """
-    history = read_transactions(spark, transactions)
-    tables = {"payments": history, "new_payments": read_table(spark, feed, "feed")}
-    bars, curve, box = together(
-        spark,
-        lambda: histogram(history, "amount"),
-        lambda: density(history, "amount", exact=exact),
-        lambda: box_stats(history, "amount", exact),
-    )
-    report = {
-        "volumes": volume_report(history, tables),
-        "columns": per_table(column_overview, tables),
-        "amount_histogram": bars,
-        "amount_density": curve,
-        "amount_box": box,
-        "correlations": correlation_matrix(history, ["amount", "value"]),
+    tables = {
+        "payments": read_transactions(spark, transactions, file_format),
+        "new_payments": read_feed(spark, feed, file_format),
     }
-    return publish_tables(report, output)["volumes"]
+    if file_format in CSV_FORMATS:
+        tables = {name: stored(table, name) for name, table in tables.items()}
+    history = tables["payments"]
+
+    def counts() -> dict[str, DataFrame]:
+        columns = materialise(per_table(column_overview, tables))
+        return {"volumes": volume_report(history, columns), "columns": columns}
+
+    def amounts() -> dict[str, DataFrame]:
+        tally = Tally(history, "amount")
+        return {
+            "amount_histogram": histogram(tally, "amount"),
+            "amount_density": density(tally, "amount", exact=exact),
+            "amount_box": box_stats(tally, "amount"),
+            "correlations": correlation_matrix(history, ["amount", "value"]),
+        }
+
+    counted, measured = together(spark, counts, amounts)
+    return publish_tables(counted | measured, output)["volumes"]
+
+
+def report_figures(spark: SparkSession, report: str) -> DataFrame:
+    """A published report as one table of ``section``, ``item`` and ``figure``."""
+    folder = current(spark, report, "report")
+
+    def table(name: str) -> DataFrame:
+        return read_published(spark, folder, name)
+
+    box, bars = table("amount_box"), table("amount_histogram")
+    marks = box.select(*(F.col(name).cast("double") for name in box.columns))
+    pair = table("correlations").where("column_a = 'amount' AND column_b = 'value'")
+    sections = [
+        (table("volumes"), "section", "item", "row_count"),
+        (table("columns"), "'missing'", "table_name || '.' || column_name", "missing_percent"),
+        (bars, "'histogram'", "bin_no", "row_count"),
+        (table("amount_density"), "'density'", "point_no", "density"),
+        (marks.unpivot([], box.columns, "mark", "figure"), "'box'", "mark", "figure"),
+        (bars, "'amount'", "'mean'", "max(mean_amount)"),
+        (pair, "'amount'", "'correlation'", "correlation"),
+    ]
+    parts = (
+        rows.selectExpr(section, f"string({item})", f"double({figure})")
+        for rows, section, item, figure in sections
+    )
+    return reduce(DataFrame.union, parts).toDF("section", "item", "figure")

@@ -1,13 +1,19 @@
 """The shapes of the plans that carry the bulk of the data, and what a dominant key does to them."""
 
+import re
+from collections.abc import Callable
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.feed import Upsert
 from creditloom.operators.joins import Lookup
 from creditloom.operators.splits import stratified_split
+from creditloom.plans import refresh, report, score
 from creditloom.queries import features, ingestion, scoring
-from creditloom.sources.tables import load
+from creditloom.sources.tables import load, table_location
+from tests.support import deliveries, delivery, payment, payments
 
 
 @pytest.fixture
@@ -62,3 +68,60 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, either_join
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 5_000
     assert joined.where("is_known").count() == (20_000 if hot else 10_000)
+
+
+def work_of(spark, job: Callable[[], object]) -> list[tuple[str, int]]:
+    """Every scan and shuffle that ``job`` ran, described, with the number of its rows."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def listed(sequence) -> list:
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    wanted = {"Scan parquet": "number of output rows", "Exchange": "shuffle records written"}
+    before, steps = last_execution(), {}
+    job()
+    for execution in range(before + 1, last_execution()):
+        values = store.executionMetrics(execution).mkString("|").split("|")
+        values = dict(entry.split(" -> ") for entry in values if entry)
+        for node in listed(store.planGraph(execution).allNodes()):
+            for metric in listed(node.metrics()) if node.name().strip() in wanted else ():
+                rows = values.get(str(metric.accumulatorId()))
+                if rows and metric.name() == wanted[node.name().strip()]:
+                    steps[metric.accumulatorId()] = node.desc(), int(rows.replace(",", ""))
+    return list(steps.values())
+
+
+def scans_of(work: list[tuple[str, int]], rows: int) -> int:
+    return sum("Scan" in step and count == rows for step, count in work)
+
+
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_without_broadcasts_a_feed_shuffles_only_what_it_may_touch(spark, tmp_path, either_join):
+    history, feed, stored, merged = (str(tmp_path / name) for name in "hfsm")
+    rows = [payment(f"c{no % 1000}", transaction_id=f"t{no}") for no in range(5000)]
+    payments(spark, rows).write.parquet(history)
+    deliveries(spark, [delivery(1, "2025-02-01", "t7", "c8")]).write.parquet(feed)
+    refresh.store_features(spark, history, stored)
+    jobs = [(refresh.refresh_features, stored, 2), (refresh.merge_feed, merged, 3)]
+    for job, output, scans in jobs:
+        work = work_of(spark, partial(job, spark, history, feed, output))
+        assert scans_of(work, len(rows)) == scans
+        by_key = re.compile("Exchange.*(transaction|customer)_id")
+        assert 0 < sum(count for step, count in work if by_key.match(step)) < 100
+
+
+def test_the_report_scans_the_history_four_times(spark, tiny_dir, tmp_path):
+    inputs = (table_location(tiny_dir, name) for name in ("payments", "new_payments"))
+    work = work_of(spark, lambda: report.write_report(spark, *inputs, str(tmp_path)))
+    assert scans_of(work, load(spark, tiny_dir, "payments").count()) == 4
+
+
+def test_requests_are_shuffled_once_for_all_outputs(spark, tiny_dir, tmp_path):
+    inputs = table_location(tiny_dir, "api_requests"), tiny_dir, str(tmp_path), "boosted"
+    work = work_of(spark, lambda: score.score_requests(spark, *inputs))
+    assert sum("Exchange" in step for step, _ in work) == 1
