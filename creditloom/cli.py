@@ -14,11 +14,14 @@ from creditloom.models.registry import load_scorer
 from creditloom.models.tuning import LOGISTIC_GRID, TREE_GRID
 from creditloom.operators.metrics import METRICS, evaluate
 from creditloom.plans import (
+    backtest,
     end_to_end,
+    explain,
     ingest,
     prepare,
     refresh,
     report,
+    retrain,
     score,
     scorecards,
     train,
@@ -56,8 +59,9 @@ OPTIONS = {
     "source": {"help": "the folder to watch"},
     "output": {"help": "where the job publishes its results"},
     "model-name": {"help": f"which model, such as {', '.join(STANDARD_CLASSIFIERS)}"},
-    "file-format": {"help": "of the transactions: parquet (default), csv, orc, json or table"},
+    "file-format": {"help": "parquet (default), csv, multiline-csv, orc, json or table"},
     "as-of": {"help": "the ISO time that recency runs to, instead of the latest transaction"},
+    "cut-off": {"help": "the ISO time from which applicants are held out"},
     "start-at": {"choices": end_to_end.STAGES, "help": "skip the stages before this one"},
     "grid": {"choices": list(GRIDS), "help": "which candidates to try"},
     "folds": {"type": int, "help": "the number of cross-validation folds"},
@@ -95,11 +99,13 @@ def run_stream(
     output: str,
     models: str | None = None,
     model_name: str | None = None,
-    **pace,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    **settings,
 ) -> None:
     """Start or resume a streaming job, and wait until it stops."""
     scorer = [load_scorer(spark, models, model_name)] if models else []
-    job(spark, output, *scorer).run(source, **pace)
+    job(spark, output, *scorer, **settings).run(source, interval, files_per_batch)
 
 
 def _stream(job: type[StreamJob], required: str = "", optional: str = "") -> Command:
@@ -127,13 +133,25 @@ COMMANDS = {
     "ingest": Command(ingest.ingest_uploads, "lines output"),
     "uploads-to-features": Command(ingest.uploads_to_features, "lines output"),
     "validate-feed": Command(ingest.validate_feed, "feed output", "", _count_by("is_valid")),
-    "report": Command(report.write_report, "transactions feed output", "exact"),
+    "report": Command(report.write_report, "transactions feed output", "exact file-format"),
     "prepare": Command(prepare.prepare_training_data, "transactions output", "file-format seed"),
     "train": Command(train.train_and_select_model, "prepared registry", "seed", _run_metrics),
     "train-on-defaults": Command(
         train.train_on_defaults, "transactions outcomes output", "model-name seed", _split_metrics
     ),
     "train-without-leakage": Command(train.train_without_leakage, "transactions output", "seed"),
+    "train-and-explain": Command(
+        explain.train_and_explain, "transactions requests output", "file-format"
+    ),
+    "backtest": Command(
+        backtest.backtest, "transactions requests outcomes cut-off output", "", _split_metrics
+    ),
+    "retrain": Command(
+        retrain.retrain_and_promote,
+        "history feed outcomes models registry",
+        "model-name seed",
+        lambda predictions: predictions.select("model_name", "roc_auc", "is_live").distinct(),
+    ),
     "tune": Command(tune, "transactions outcomes output", "grid folds", lambda trials: trials),
     "study-scorecards": Command(
         scorecards.study_scorecards, _SCORECARD_OPTIONS, "seed", lambda study: study.report
@@ -182,7 +200,7 @@ COMMANDS = {
     "stream-payments": _stream(LatestPayments),
     "stream-features": _stream(CustomerFeatures),
     "stream-volume": _stream(HourlyVolume),
-    "stream-scoring": _stream(RequestScoring, "models", "model-name"),
+    "stream-scoring": _stream(RequestScoring, "models", "model-name explain"),
     "stream-monitor": _stream(DecisionMonitor, "models", "model-name"),
 }
 

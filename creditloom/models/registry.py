@@ -7,7 +7,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from creditloom.schema import LABEL
 from creditloom.sources.locations import below, exists
 from creditloom.sources.tables import publish_table, read_table
 
+# What the model in service is called where new ones are compared with it.
+CURRENT = "current"
+
 _RECORD_SCHEMA = ", ".join(
     [
         "evaluation_id string, release string, model_name string, run_order int",
@@ -36,9 +39,13 @@ _UNJUDGED = Row(**dict.fromkeys(COUNTS, 0), **dict.fromkeys(METRICS[:-1], 0.0),
 
 def judge_release(release: Release, examples: DataFrame) -> dict[str, Row]:
     """Each saved model's counts and metrics on a table of ``inputs`` and ``label``."""
-    results = evaluate(predict_all(release.models(), examples, LABEL)).collect()
-    found = {row.model_name: row for row in results}
-    return {name: found.get(name, _UNJUDGED) for name in release.catalogue}
+    return judge(predict_all(release.models(), examples, LABEL), release.catalogue)
+
+
+def judge(predictions: DataFrame, model_names: Iterable[str]) -> dict[str, Row]:
+    """The counts and metrics of each named model, also of one without ``predictions``."""
+    found = {row.model_name: row for row in evaluate(predictions).collect()}
+    return {name: found.get(name, _UNJUDGED) for name in model_names}
 
 
 def best_model(results: Mapping[str, Row]) -> str | None:
@@ -62,12 +69,24 @@ class Registry:
         self._runs = below(location, "runs")
         self._champion = below(location, "champion")
 
-    def record(self, release: Release, results: Mapping[str, Row], best: str | None) -> DataFrame:
-        """Append a record per model, promote ``best``, and return these records as read back."""
+    def record(
+        self,
+        release: Release,
+        results: Mapping[str, Row],
+        best: str | None,
+        incumbent: tuple[Release, str] | None = None,
+    ) -> DataFrame:
+        """Append a record per model, promote ``best``, and return these records as read back.
+
+        The ``incumbent``, a model of another release that they ran against, goes by ``CURRENT``.
+        """
         evaluation_id = uuid.uuid4().hex
+        runs = {CURRENT: incumbent} if incumbent else {}
+        runs |= {name: (release, name) for name in release.catalogue}
         records = []
-        for name, entry in release.catalogue.items():
-            run = (evaluation_id, release.folder, name, entry.run_order, json.loads(entry.settings))
+        for name, (source, saved_name) in runs.items():
+            entry = source.catalogue[saved_name]
+            run = (evaluation_id, source.folder, name, entry.run_order, json.loads(entry.settings))
             figures = (results[name][figure] for figure in COUNTS + METRICS)
             records.append((*run, *figures, name == best))
         table = small_table(self._spark, records, _RECORD_SCHEMA)
@@ -75,7 +94,7 @@ class Registry:
         # As one file, an evaluation appears whole or not at all.
         stamped.coalesce(1).write.mode("append").parquet(self._runs)
         if best is not None:
-            self.promote(release, best)
+            self.promote(*runs[best])
         return self.runs().where(F.col("evaluation_id") == evaluation_id)
 
     def runs(self) -> DataFrame:
@@ -97,16 +116,24 @@ class Registry:
         return Release(self._spark, folder), name
 
 
-def load_scorer(spark: SparkSession, location: str, model_name: str | None = None) -> Scorer:
-    """The preprocessor and model to score with, from a registry or from a single release.
+def find_model(
+    spark: SparkSession, location: str, model_name: str | None = None
+) -> tuple[Release, str]:
+    """The release and name of a model in a registry or in a single release.
 
     ``model_name`` may be left out for a registry's champion and for a release's only model.
     """
     registry = Registry(spark, location)
     if registry.has_champion():
         release, champion = registry.champion()
-        return release.scorer(model_name or champion)
+        return release, model_name or champion
     release = Release(spark, location)
     if model_name is None and len(release.catalogue) != 1:
         raise ValueError(f"Name one of the models at {location}: {', '.join(release.catalogue)}")
-    return release.scorer(model_name or next(iter(release.catalogue)))
+    return release, model_name or next(iter(release.catalogue))
+
+
+def load_scorer(spark: SparkSession, location: str, model_name: str | None = None) -> Scorer:
+    """The model that ``find_model`` finds, with its preprocessor."""
+    release, name = find_model(spark, location, model_name)
+    return release.scorer(name)

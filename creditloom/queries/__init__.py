@@ -13,6 +13,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 
+def building_block(function: Callable) -> Callable:
+    """Mark a step that several queries share, which is not offered as a query itself."""
+    function.is_building_block = True
+    return function
+
+
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries of this package by name."""
     found = {}
@@ -20,6 +26,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
             is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and parameters[:2] == ["spark", "data_dir"]:
+            is_offered = is_own and not hasattr(function, "is_building_block")
+            if is_offered and parameters[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))

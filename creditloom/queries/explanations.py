@@ -5,19 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, small_table
+from creditloom.frames import materialise, scratch_folder, small_table
+from creditloom.functions.inputs import Inputs
 from creditloom.functions.policy import risk_direction
 from creditloom.models.linear import LinearModel
 from creditloom.models.release import Release
 from creditloom.operators import explanations
 from creditloom.operators.explanations import contribution_rows, input_importance
 from creditloom.operators.preprocessing import per_input
+from creditloom.plans import explain
 from creditloom.plans.score import APPLICANT
 from creditloom.queries.features import HISTORY_FEATURES, customer_features
 from creditloom.queries.ingestion import request_features
 from creditloom.queries.preprocessing import inputs_sql
 from creditloom.queries.scoring import DECIDING_MODEL, LINEAR_MODEL, LINEAR_PREDICTIONS
 from creditloom.schema import CUSTOMER, INPUTS
+from creditloom.sources.tables import table_location
 
 
 def explain_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,12 @@ def explain_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return contribution_rows(explained, release.preprocessor.names, *APPLICANT)
 
 
+def explain_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each input's contribution to every request's risk under four freshly trained models."""
+    inputs = (table_location(data_dir, name) for name in ("payments", "api_requests"))
+    return explain.train_and_explain(spark, *inputs, scratch_folder(spark, "explained"))
+
+
 def explain_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's probability for every customer as a sum of per-input contributions."""
     release, inputs = _customer_inputs(spark, data_dir)
@@ -39,7 +48,8 @@ def explain_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's log-odds for every customer, input by input, against the average one."""
     release, inputs = _customer_inputs(spark, data_dir)
     explained = release.model(LINEAR_MODEL).explain_against_average(materialise(inputs))
-    cells = per_input(release.preprocessor.names, input_value=INPUTS, contribution="contributions")
+    names, values = release.preprocessor.names, Inputs(explained).dense
+    cells = per_input(names, input_value=values, contribution="contributions")
     return explained.select(CUSTOMER, cells, "base_value")
 
 

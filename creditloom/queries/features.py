@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.times import Instant, instant
 from creditloom.operators import features, scorecard_variables
 from creditloom.operators.preprocessing import per_input
+from creditloom.queries import building_block
 from creditloom.schema import (
     BEHAVIOUR_CATEGORIES,
     CUSTOMER,
@@ -72,6 +73,7 @@ def rfms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard_variables.rfms_by_category(load(spark, data_dir, "payments"))
 
 
+@building_block
 def load_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 47 scorecard variables of the customers in a folder of tables."""
     tables = (load(spark, data_dir, name) for name in SCORECARD_TABLES)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import scratch_folder
 from creditloom.operators.features import applicant_features
-from creditloom.plans import ingest
+from creditloom.plans import backtest, ingest
+from creditloom.queries import building_block
 from creditloom.queries.features import features_sql
 from creditloom.schema import (
     CUSTOMER,
@@ -49,12 +50,19 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("delivery_id", "transaction_id", "is_valid", "missing_fields")
 
 
+@building_block
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request in a folder of tables, once, as ``check_requests`` judges it."""
     deliveries = load(spark, data_dir, "api_requests")
     return requests.check_requests(requests.distinct_requests(deliveries))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's features from the stored history as it was when their request arrived."""
+    payments, deliveries = (load(spark, data_dir, name) for name in ("payments", "api_requests"))
+    return backtest.features_before_requests(payments, deliveries)
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scoring request fits the schema, and if not, why."""
     verdicts = requests.request_verdicts(checked_requests(spark, data_dir))

@@ -10,6 +10,7 @@ from creditloom.models.release import Release
 from creditloom.operators import decisions
 from creditloom.operators.decisions import DECISION_COLUMNS, GOOD_BASIC_SCORE
 from creditloom.plans import score
+from creditloom.queries import building_block
 from creditloom.queries.features import HISTORY_FEATURES, customer_features
 from creditloom.queries.ingestion import APPLICANT_FEATURES
 from creditloom.queries.preprocessing import inputs_sql
@@ -70,6 +71,7 @@ def score_disagreements(
     return decisions.score_disagreements(decided, register, good_score)
 
 
+@building_block
 def history_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``score_customers``, without publishing them."""
     scorer = Release(spark, data_dir).scorer(DECIDING_MODEL)

@@ -14,7 +14,8 @@ from creditloom.models.registry import settings_text
 from creditloom.models.stages import FeatureTransformer, InputEncoder, RiskLabeller
 from creditloom.models.tuning import LOGISTIC_GRID, TREE_GRID
 from creditloom.operators import splits
-from creditloom.plans import end_to_end, prepare, train
+from creditloom.plans import backtest, end_to_end, prepare, retrain, train
+from creditloom.queries.scoring import DECIDING_MODEL
 from creditloom.schema import CUSTOMER, PROBABILITY
 from creditloom.sources.tables import load, table_location
 
@@ -88,6 +89,23 @@ def grid_search_trees(
     return trials.withColumn("settings", settings_text(F.col("settings")))
 
 
+def backtest_later_period(
+    spark: SparkSession, data_dir: str, cut_off: str = "2025-02-01T00:00:00Z"
+) -> DataFrame:
+    """What a model of the applicants before ``cut_off`` predicts for them and for later ones."""
+    tables = ("payments", "api_requests", "default_labels")
+    inputs = (table_location(data_dir, name) for name in tables)
+    return backtest.backtest(spark, *inputs, cut_off, scratch_folder(spark, "backtest"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model in service beside four fitted anew after the feed, and which one serves next."""
+    tables = ("payments", "new_payments", "default_labels")
+    inputs = (table_location(data_dir, name) for name in tables)
+    registry = scratch_folder(spark, "registry")
+    return retrain.retrain_and_promote(spark, *inputs, data_dir, registry, DECIDING_MODEL)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's customers, scored by a chain of MLlib stages that was fitted, saved and reloaded.
 

@@ -1,6 +1,7 @@
 """Building small tables for tests, and plain in-memory versions to compare results with."""
 
 import math
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -11,8 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.frames import small_table
+from creditloom.models.classifiers import STANDARD_CLASSIFIERS
 from creditloom.schema import DELIVERY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
+# The four models with small ensembles, for tests that are about the jobs and not about the models.
+QUICK = STANDARD_CLASSIFIERS | {
+    name: replace(STANDARD_CLASSIFIERS[name], trees=trees)
+    for name, trees in (("forest", 8), ("boosted", 4), ("boosted_deep", 3))
+}
+
 # A valid transaction as files and requests spell it. All ids in the tests are made up.
 SENT_TRANSACTION = {
     "TransactionId": "T1",
