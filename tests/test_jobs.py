@@ -1,26 +1,33 @@
 """The batch jobs as users run them: from the command line, one after the other, and again."""
 
 import inspect
+import json
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 
 from creditloom import cli
-from creditloom.models.classifiers import Boosted, Forest, Logistic
+from creditloom.models.classifiers import Forest, Logistic
 from creditloom.models.registry import Registry, best_model, load_scorer
+from creditloom.models.release import Release
 from creditloom.plans import refresh
 from creditloom.plans.end_to_end import prepare_train_serve
 from creditloom.plans.prepare import Prepared, prepare_training_data
 from creditloom.plans.score import score_customers, score_requests
-from creditloom.plans.train import train_and_select_model
+from creditloom.plans.train import train_and_select_model, train_without_leakage, tune_on_defaults
 from creditloom.queries import preprocessing, profiling, scoring, validation
 from creditloom.schema import TRANSACTION_FIELDS
 from creditloom.sources.tables import load, read_published, read_table, table_location, write_csv
-from tests.support import as_pandas, assert_same_rows, duckdb_over, keyed, records
-
-# Small ensembles, since these tests are about the jobs and not about the models.
-QUICK = {"logistic": Logistic(), "forest": Forest(trees=8), "boosted": Boosted(trees=4)}
+from tests.support import (
+    QUICK,
+    as_pandas,
+    assert_same_rows,
+    duckdb_over,
+    keyed,
+    pairwise_auc,
+    records,
+)
 
 
 def run(job: str, **options) -> int:
@@ -92,6 +99,32 @@ def test_training_again_keeps_earlier_runs_and_any_model_can_be_served(
         np.testing.assert_allclose(explained, as_pandas(decided, *keys).risk_probability, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "candidates",
+    [[Logistic(c=1e-6), Logistic(c=0.1)], [Forest(1, max_depth=1), Forest(10, max_depth=3)]],
+    ids=["logistic", "trees"],
+)
+def test_a_search_saves_its_best_candidate_ready_to_score(spark, small_dir, tmp_path, candidates):
+    history, outcomes = (table_location(small_dir, n) for n in ("payments", "default_labels"))
+    release, output = str(tmp_path / "release"), str(tmp_path / "decisions")
+    trials = tune_on_defaults(spark, history, outcomes, release, candidates, folds=2)
+    best = trials.where("is_best").first()
+    (saved,) = Release(spark, release).catalogue.values()
+    assert (saved.model_name, json.loads(saved.settings)) == (best.model_name, best.settings)
+    decisions = score_customers(spark, history, release, output)
+    judged = as_pandas(decisions.join(read_table(spark, outcomes).dropna(), "customer_id"))
+    assert pairwise_auc(judged.defaulted, judged.risk_probability) > best.min_auc
+
+
+def test_training_without_leakage_publishes_its_held_out_metrics(spark, tiny_dir, tmp_path):
+    predictions = train_without_leakage(spark, table_location(tiny_dir, "payments"), str(tmp_path))
+    unseen = as_pandas(predictions.where("is_test"))
+    (metrics,) = records(read_table(spark, str(tmp_path / "metrics")))
+    assert metrics["accuracy"] == pytest.approx((unseen.prediction == unseen.is_high_risk).mean())
+    area = pairwise_auc(unseen.is_high_risk, unseen.risk_probability)
+    assert metrics["roc_auc"] == pytest.approx(area)
+
+
 def test_the_best_model_is_the_earliest_with_the_highest_area():
     def best(*areas):
         return best_model({f"m{no}": Row(roc_auc=area) for no, area in enumerate(areas)})
