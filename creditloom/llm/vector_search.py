@@ -8,6 +8,7 @@ it prunes the trees from the root on and keeps hopeless hits out of the final sh
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ def top_k(
 
     Both tables have a ``vec_id`` and an ``embedding`` of integers; see ``quantised``. The score is
     the inner product, or for the ``metric`` "euclidean" the negated squared distance. Ranks start
-    at 1, and a tie goes to the smaller id. ``shard_rows`` and ``leaf_rows`` change no result.
+    at 1, a tie goes to the smaller id, and with fewer than ``k`` candidates all are returned.
+    ``shard_rows`` and ``leaf_rows`` change no result.
 
     Rows with a null id, vector or component take no part. Short vectors are filled up with zeros.
     A repeated vector is a candidate as often as it occurs. A repeated query id is answered once,
@@ -106,15 +108,16 @@ def _search_shards(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, "shard"):
-            tree = None
-            for parts in sorted_groups(shard, "is_probe"):
-                for block in parts:
-                    if not block["is_probe"][0].as_py():
-                        block = pa.concat_batches([block, *parts])
-                        points = as_matrix(block["embedding"])
-                        tree = KdTree(block["vec_id"].to_numpy(), points, metric, leaf_rows)
-                    elif tree:
-                        yield answer(tree, block)
+            members, tree = [], None
+            for part in chain.from_iterable(sorted_groups(shard, "is_probe")):
+                if not part["is_probe"][0].as_py():
+                    members.append(part)
+                elif members:
+                    tree = tree or tree_of(pa.concat_batches(members))
+                    yield answer(tree, part)
+
+    def tree_of(shard: pa.RecordBatch) -> KdTree:
+        return KdTree(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]), metric, leaf_rows)
 
     def answer(tree: KdTree, block: pa.RecordBatch) -> pa.RecordBatch:
         ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
