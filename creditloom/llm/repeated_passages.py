@@ -1,4 +1,4 @@
-"""Removing passages that a corpus repeats, by hashing its paragraphs, lines or sentences.
+"""Removing passages that a corpus repeats, by hashing its paragraphs, lines or parts of lines.
 
 Texts are cut into units, and units are normalised and reduced to digests. Grouping the digests over
 the whole corpus gives each one's earliest occurrence, which always stays; the later ones are
@@ -18,6 +18,7 @@ UNITS = {
     "paragraph": r"(?s)(?=.)\s*+(?:[^\n]++|\n(?![^\S\n]*+\n))*+\s*+",
     "line": r"(?s)(?=.)\s*+[^\n]*+\s*+",
     "sentence": r"(?s)(?=.)\s*+(?:[^\n.!?]++|[.!?](?=\S))*+[.!?]?\s*+",
+    "clause": r"(?s)(?=.)\s*+(?:[^\n.!?,;:]++|[.!?,;:](?=\S))*+[.!?,;:]?\s*+",
 }
 
 
@@ -26,8 +27,8 @@ def remove_repeats(
 ) -> DataFrame:
     """``docs`` with repeats cut from their texts, and the ``removed`` spans of the original text.
 
-    Units are equal if they are so in lower case and with white space collapsed. A sentence also
-    ends with its line, so that unit finds repeated lines as well as passages pasted into a line.
+    Units are equal if they are so in lower case and with white space collapsed. Sentences and
+    clauses also end with their line, so they find repeated lines and passages pasted into a line.
     The earliest occurrence is the one with the lowest ``rank``, if given, then the lowest id, then
     the lowest offset; nulls come last. Neighbouring repeats form one span, which is removed if it
     has ``min_words``. Above 1, that spares short phrases that merely happen to recur.

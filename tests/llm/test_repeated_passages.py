@@ -13,6 +13,7 @@ UNIT_ENDS = {
     "paragraph": r"\S\s*\n\s*\n\s*",
     "line": r"\S\s*\n\s*",
     "sentence": r"[.!?]\s+|\S\s*\n\s*",
+    "clause": r"[.!?,;:]\s+|\S\s*\n\s*",
 }
 
 
@@ -70,5 +71,5 @@ def test_odd_rows(spark):
 
 
 def test_the_report_on_the_sample(spark, small_dir):
-    expected = brute_force(sample_texts(small_dir), "sentence", 30)
+    expected = brute_force(sample_texts(small_dir), "clause", 30)
     assert outcome(passages_removed(spark, small_dir)) == expected
