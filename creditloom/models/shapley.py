@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A block's working arrays stay in the processor's cache.
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 2048
 _CACHED_CONDITIONS = 16_384
 
 # A packed split. Earlier splits on its input admit values ``above`` one and ``up_to`` another, and
