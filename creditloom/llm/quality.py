@@ -91,7 +91,7 @@ def fit_quality_model(
     sample = stored(_sample(examples, counts, settings.max_fit_rows), "quality-sample")
     model = None
     for _ in range(settings.rounds + 1):
-        taught, taught_sample = (with_lessons(t, model, settings) for t in (examples, sample))
+        taught, taught_sample = (_with_lessons(t, model, settings) for t in (examples, sample))
         model = _fit_views(taught, taught_sample, settings)
     return model
 
@@ -122,7 +122,7 @@ def keep_good(docs: DataFrame, model: QualityModel | None, min_score: float = 0.
     return with_quality(docs, model, name).where(F.col(name)["score"] >= min_score).drop(name)
 
 
-def with_lessons(
+def _with_lessons(
     examples: DataFrame, model: QualityModel | None, settings: CoTraining
 ) -> DataFrame:
     """Add the label that each view learns from: the true one, or else the other view's verdict."""

@@ -27,7 +27,7 @@ _KIND_OF_BYTE = np.select(
     len(_KINDS) + 1,
 )
 _IN_WORD = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
-_FAMILY_TERMS = 4
+_FAMILY_PAIRS = 4
 _WORST_TERMS = 3
 _CAUTION = 3.0
 
@@ -35,7 +35,8 @@ _CAUTION = 3.0
 def describe(texts: pa.Array) -> pa.Array:
     """The ``DESCRIPTION`` of each text.
 
-    ``family`` is a hash of the text's lowest terms, which copies and most near copies share.
+    ``family`` is a hash of the few pairs of adjacent words that hash lowest. Copies and most near
+    copies share it, and unrelated texts hardly ever do.
     """
     content = TextBytes.of(texts)
     count, kinds = len(texts), len(_KINDS) + 2
@@ -49,17 +50,18 @@ def describe(texts: pa.Array) -> pa.Array:
     terms, term_bounds = _distinct(owner, hashes, TERM_BITS, count)
     is_pair = owner[1:] == owner[:-1]
     pairs = mix(hashes[:-1] * GOLDEN + hashes[1:])[is_pair]
-    distinct_pairs = np.diff(_distinct(owner[1:][is_pair], pairs, 32, count)[1])
+    pairs, pair_bounds = _distinct(owner[1:][is_pair], pairs, 32, count)
     stutters = np.bincount(owner[1:][is_pair & (hashes[1:] == hashes[:-1])], minlength=count)
 
     shares = [upper / np.maximum(upper + lower, 1), digits / size, symbols / size]
-    shares += [n / words for n in (stops, commas, stutters, words - 1 - distinct_pairs)]
+    shares += [n / words for n in (stops, commas, stutters, words - 1 - np.diff(pair_bounds))]
     shares = np.minimum([*shares, symbols / words], 1)
     layout = [np.log(size), np.log(lines), np.log(size / (spaces + lines)), foreign / size]
-    term_owner = owners(term_bounds)
-    is_lowest = np.arange(len(terms)) - term_bounds[term_owner] < _FAMILY_TERMS
-    family = np.zeros(count, np.uint64)
-    np.add.at(family, term_owner[is_lowest], mix(terms[is_lowest] + GOLDEN))
+    pair_owner = owners(pair_bounds)
+    is_lowest = np.arange(len(pairs)) - pair_bounds[pair_owner] < _FAMILY_PAIRS
+    family, is_one_word = np.zeros(count, np.uint64), np.diff(bounds) == 1
+    family[is_one_word] = hashes[bounds[:-1][is_one_word]]
+    np.add.at(family, pair_owner[is_lowest], mix(pairs[is_lowest] + GOLDEN))
     packed = terms.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
     fields = {
         "terms": binary_array(packed, 3 * term_bounds),
