@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from creditloom.llm.batches import binary_array, binary_parts, matrix_rows
+from creditloom.llm.batches import binary_array, binary_parts, list_array, matrix_rows
 from creditloom.llm.words import GOLDEN, TextBytes, bounds_of, byte_class, mix
 
 SKETCH = "struct<n_shingles: bigint, set_hash: bigint, signature: binary>"
@@ -67,6 +67,11 @@ class Similarity:
                 sets.append(_runs_of(words[start:stop], max(stop - start, 1)))
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The ``shingle_sets`` as lists of signed integers."""
+        sets = self.shingle_sets(texts)
+        return list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of symbols for each set; zeros for an empty one."""
         sizes = np.array([len(found) for found in sets])

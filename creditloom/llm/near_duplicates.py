@@ -9,8 +9,9 @@
    a spanning forest of the links instead of the pairs. Its components are the groups.
 
 No task holds more than two blocks of a large neighbourhood. Its blocks are first searched singly,
-which joins up a family of any size in linear work. Only the documents left outside the largest
-family are then compared with the other blocks, so that no link is lost.
+which joins up a family of any size in linear work. A count of shingles then rules out, exactly and
+also in linear work, the documents that merely share a template or a passage. Only those that are
+left outside the largest family are compared with the other blocks, so that no link is lost.
 """
 
 import math
@@ -98,8 +99,8 @@ def _roots(
     large = sizes.where(F.col("blocks") > 1)
     if not large.isEmpty():
         links = connected_components(links)
-        tiles = _block_pairs(members.join(large, "pivot", "semi"), links, block_documents)
-        links = links.union(_links(tiles, texts, similarity))
+        unsettled = _unsettled(members.join(large, "pivot", "semi"), links, texts, similarity)
+        links = links.union(_links(_block_pairs(unsettled, block_documents), texts, similarity))
     return connected_components(links.union(copies))
 
 
@@ -137,13 +138,37 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, roots: DataFrame, block_documents: int) -> DataFrame:
+def _unsettled(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``members`` that could still link to another group, each with its ``group`` so far.
+
+    At best, a text shares with such a partner all its shingles that occur in any other group, and
+    the partner is as small as the smallest text of the neighbourhood.
+    """
+    grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    sets = texts.join(grouped.select("node", "group").distinct(), "node").select(
+        "node", "group", sliced_udf(similarity.shingle_lists, "array<bigint>")(TEXT).alias("set")
+    )
+    shingles = sets.withColumn("size", F.size("set")).withColumn("shingle", F.explode("set"))
+    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common"))
+    common = shingles.join(stored(spread.where("is_common"), "common-shingles"), "shingle", "semi")
+    counts = common.groupBy("node").agg(F.count("*").alias("shared"), F.min("size").alias("size"))
+
+    def could_link(partner_size: str) -> Column:
+        union = F.col("size") + F.col(partner_size) - F.col("shared")
+        return 100 * F.col("shared") >= similarity.min_percent * union
+
+    hopeful = stored(grouped.join(counts.where(could_link("shared")), "node"), "unsettled")
+    smallest = hopeful.groupBy("pivot").agg(F.min("size").alias("smallest"))
+    return hopeful.join(stored(smallest, "smallest-sets"), "pivot").where(could_link("smallest"))
+
+
+def _block_pairs(grouped: DataFrame, block_documents: int) -> DataFrame:
     """Tiles in which each outsider, a member not in its neighbourhood's main group, meets all.
 
     The outsiders' blocks are numbered first. A tile pairs one of them with a later block.
     """
-    grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    grouped = stored(grouped.drop("root"), "large-neighbourhoods")
     groups = grouped.groupBy("pivot", "group").agg(F.sum("weight").alias("weight"))
     layouts = groups.groupBy("pivot").agg(
         F.max(F.struct("weight", "group"))["group"].alias("main"),

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from creditloom.frames import small_table
+from creditloom.llm import near_duplicates
 from creditloom.llm.components import connected_components
 from creditloom.llm.minhash import Similarity
 from creditloom.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -96,6 +97,20 @@ def test_groups_equal_brute_force_however_a_hot_family_is_split(spark, block_doc
     assert rows_of(found) == brute_force(dict(enumerate(texts)), 5)
 
 
+def test_pages_that_only_share_a_template_are_not_paired_across_blocks(spark, monkeypatch):
+    texts = [f"{prose(1, 100)} {prose(100 + no, 14)}" for no in range(300)]
+    tile_rows, search = [], near_duplicates._links
+
+    def counted(tiles, *others):
+        tile_rows.append(tiles.count())
+        return search(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    found = duplicate_groups(documents(spark, texts), block_documents=10)
+    assert rows_of(found) == brute_force(dict(enumerate(texts)), 5)
+    assert tile_rows[1] == 0
+
+
 def test_odd_rows(spark, many_partitions):
     long = prose(6, 150_000)
     texts = [None, None, "", " \n", "a b", "a b", "a b", "a b", "c", long, long + " more"]
