@@ -6,11 +6,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 256 * 1024
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def _equal_runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and length of every run of equal keys."""
@@ -27,7 +29,14 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[i
 def sliced_udf(
     kernel: Callable[..., pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that calls ``kernel`` on ``slices`` of its first column, and the rest."""
+    """A column function that calls ``kernel`` on ``slices`` of its first column, and the rest.
+
+    A batch and its result are held several times over in the JVM and in Python. So unless the
+    session has a limit of its own for batches, it gets one that suits whole documents.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], slice_bytes)
@@ -37,8 +46,10 @@ def sliced_udf(
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
-    """For each value of the integer column by which ``batches`` are sorted, a stream of its rows."""
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """A stream of rows for each value of the integer column by which ``batches`` are sorted."""
     parts = (
         batch.slice(*run)
         for batch in batches

@@ -19,7 +19,7 @@ from creditloom.llm.corpus import ID, TEXT, row_key, whole_text
 from creditloom.llm.spans import let, pages
 
 # Large enough for most pieces to come many times, so that they share their merging.
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def encode_documents(
