@@ -22,7 +22,7 @@ from creditloom.llm.quality import fit_quality_model, with_quality
 from creditloom.llm.repeated_passages import remove_repeats
 from creditloom.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
 from creditloom.llm.sharding import plan_shards
-from creditloom.llm.tokenization import decode, encode_documents
+from creditloom.llm.tokenization import encode_documents
 from creditloom.llm.url_filter import judge_urls
 from creditloom.llm.vector_search import quantised, top_k
 from creditloom.sources.tables import load
@@ -174,12 +174,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of their bytes."""
-    vocabulary, ids = standard_vocabulary(), F.col("token_ids")
-    return encode_documents(load(spark, data_dir, "documents"), vocabulary).select(
+    docs, ids = load(spark, data_dir, "documents"), F.col("token_ids")
+    return encode_documents(docs, standard_vocabulary(), round_trip=True).select(
         ID,
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

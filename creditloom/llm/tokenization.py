@@ -20,13 +20,21 @@ from creditloom.llm.spans import let, pages
 
 # Large enough for most pieces to come many times, so that they share their merging.
 _SLICE_BYTES = 2 * 1024 * 1024
+_IDS = "array<int>"
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of every row. There are no special tokens.
 
+    ``round_trip`` adds the bytes that are ``decoded`` from the ids. That equals ``decode``, but
+    spares most ids a second journey to Python.
+
     The ids do not depend on ``chunk_chars`` and ``overlap_chars``. Where two chunks share no
     boundary, because one piece covers their overlap, the rest of that text is encoded in one go.
 
@@ -35,8 +43,8 @@ def encode_documents(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk")
-    encode = sliced_udf(vocabulary.encode, "array<int>", _SLICE_BYTES)
-    token_ids = encode(F.make_valid_utf8(TEXT)).alias("token_ids")
+    valid_text = F.make_valid_utf8(TEXT)
+    token_ids = sliced_udf(vocabulary.encode, _IDS, _SLICE_BYTES)(valid_text).alias("token_ids")
     texts = docs.select(ID, whole_text().alias(TEXT))
     is_long = F.octet_length(TEXT) > chunk_chars
 
@@ -46,7 +54,16 @@ def encode_documents(
     joined = encoded.agg(F.flatten(_in_order("token_ids")).alias("token_ids"))
     repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     long = repeated.select(F.col("row")[ID].alias(ID), "token_ids")
-    return texts.where(~is_long).select(ID, token_ids).unionByName(long)
+    if not round_trip:
+        return texts.where(~is_long).select(ID, token_ids).unionByName(long)
+
+    def there_and_back(batch: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(batch)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    both = sliced_udf(there_and_back, f"struct<token_ids: {_IDS}, decoded: binary>", _SLICE_BYTES)
+    short = texts.where(~is_long).select(ID, both(valid_text).alias("both")).select(ID, "both.*")
+    return short.unionByName(long.withColumn("decoded", decode(F.col("token_ids"), vocabulary)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
