@@ -196,12 +196,12 @@ def _count_terms(taught: DataFrame) -> np.ndarray:
             terms, owner = unpacked_terms(part["terms"])
             first_cells = part["content_label"].to_numpy() * columns
             np.add.at(counts, np.append(first_cells[owner] + terms, first_cells + columns - 1), 1)
-        cells = np.flatnonzero(counts)
+        cells = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
 
     rows = taught.select("terms", "content_label").dropna()
-    cells = rows.mapInArrow(count, "cell bigint, count bigint").groupBy("cell")
-    totals = cells.agg(F.sum("count").alias("count")).toArrow()
+    cells = rows.mapInArrow(count, "cell int, count bigint").groupBy("cell")
+    totals = cells.agg(F.sum("count").cast("float").alias("count")).toArrow()
     lexicon = np.zeros(2 * columns, np.float32)
     lexicon[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return lexicon.reshape(2, columns)
@@ -211,10 +211,10 @@ def _fit_views(taught: DataFrame, sample: DataFrame, settings: CoTraining) -> Qu
     lexicon = taught.sparkSession.sparkContext.broadcast(_count_terms(taught))
 
     def content_of(*columns: pa.Array) -> pa.Array:
-        return matrix_rows(content_features(lexicon.value, *columns))
+        return matrix_rows(content_features(lexicon.value, *columns).astype(np.float32))
 
-    content = sliced_udf(content_of, "array<double>")("terms", "style", "content_label")
-    rows = sample.withColumn("content", content).drop("terms", "style", "row").toArrow()
+    content = sliced_udf(content_of, "array<float>")("terms", "style", "content_label")
+    rows = sample.withColumn("content", content).drop("terms", "style", "row", "scores").toArrow()
     rows = rows.sort_by([("family", "ascending"), ("label", "ascending")])
     labels = rows["label"].fill_null(-1).to_numpy()
 
