@@ -9,8 +9,9 @@ Term counts cover the whole corpus. Only the few dozen weights of each view are
 sample. A family of copies teaches once, so that no text can dominate by being repeated.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ _SCORES = "struct<content: double, page: double, score: double>"
 _HELD_OUT_ONE_IN = 4
 _PENALTY = 1.0
 
+# Gives each view's labels for some examples: 0, 1, or -1 for none.
+_Lessons = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -91,8 +95,8 @@ def fit_quality_model(
     sample = stored(_sample(examples, counts, settings.max_fit_rows), "quality-sample")
     model = None
     for _ in range(settings.rounds + 1):
-        taught, taught_sample = (_with_lessons(t, model, settings) for t in (examples, sample))
-        model = _fit_views(taught, taught_sample, settings)
+        lessons = partial(_lessons, model, settings.min_confidence)
+        model = _fit_views(examples, sample, lessons, settings.metadata)
     return model
 
 
@@ -122,31 +126,28 @@ def keep_good(docs: DataFrame, model: QualityModel | None, min_score: float = 0.
     return with_quality(docs, model, name).where(F.col(name)["score"] >= min_score).drop(name)
 
 
-def _with_lessons(
-    examples: DataFrame, model: QualityModel | None, settings: CoTraining
-) -> DataFrame:
-    """Add the label that each view learns from: the true one, or else the other view's verdict."""
-    label = F.col("label")
+def _lessons(
+    model: QualityModel | None, min_confidence: float, examples: pa.RecordBatch
+) -> dict[str, np.ndarray]:
+    """The label that each view learns from: the true one, or else the other view's verdict."""
+    truth = examples["label"].fill_null(-1).to_numpy()
+    known = np.where(examples["held_out"].to_numpy(zero_copy_only=False), -1, truth)
     if model is None:
-        verdicts = dict.fromkeys(["content", "page"], F.lit(None).cast("int"))
-    else:
-        scores = sliced_udf(model.scores, _SCORES)("terms", "style", "layout", "tags")
-        examples = examples.withColumn("scores", scores)
-        verdicts = {
-            view: F.when(F.col("scores")[view] >= settings.min_confidence, 1).when(
-                F.col("scores")[view] <= 1 - settings.min_confidence, 0
-            )
-            for view in ("content", "page")
-        }
-    is_disputed = F.coalesce(verdicts["content"] != verdicts["page"], F.lit(False))
-
-    def taught_by(view: str) -> Column:
-        known = F.when(label.isNotNull(), F.when(~F.col("held_out"), label))
-        return known.when(~is_disputed, verdicts[view])
-
-    return examples.withColumns(
-        {"content_label": taught_by("page"), "page_label": taught_by("content")}
-    )
+        return {"content": known, "page": known}
+    scores = model.scores(*(examples[name] for name in ("terms", "style", "layout", "tags")))
+
+    def verdict(view: str) -> np.ndarray:
+        p = scores.field(view).to_numpy()
+        return np.select([p >= min_confidence, p <= 1 - min_confidence], [1, 0], -1)
+
+    content, page = verdict("content"), verdict("page")
+    is_open = (truth < 0) & ((content == page) | (content < 0) | (page < 0))
+    return {"content": np.where(is_open, page, known), "page": np.where(is_open, content, known)}
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filled = (batch for batch in batches if batch.num_rows)
+    return (batch.slice(*at) for batch in filled for at in slices(batch["terms"]))
 
 
 def _tags(metadata: Sequence[str]) -> Column:
@@ -186,35 +187,42 @@ def _sample(examples: DataFrame, counts: dict[int | None, int], max_rows: int) -
     return drawn(0, bad).union(drawn(1, max_rows - bad)).union(drawn(None, max_rows))
 
 
-def _count_terms(taught: DataFrame) -> np.ndarray:
+def _count_terms(examples: DataFrame, lessons: _Lessons) -> np.ndarray:
     """The lexicon of ``content_features``. Its size is fixed, whatever that of the corpus."""
     columns = (1 << TERM_BITS) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * columns, np.int64)
-        for part in (batch.slice(*at) for batch in batches for at in slices(batch["terms"])):
+        for part in _portions(batches):
             terms, owner = unpacked_terms(part["terms"])
-            first_cells = part["content_label"].to_numpy() * columns
-            np.add.at(counts, np.append(first_cells[owner] + terms, first_cells + columns - 1), 1)
+            first_cells = lessons(part)["content"] * columns
+            cells = np.append(first_cells[owner] + terms, first_cells + columns - 1)
+            np.add.at(counts, cells[cells >= 0], 1)
         cells = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
 
-    rows = taught.select("terms", "content_label").dropna()
-    cells = rows.mapInArrow(count, "cell int, count bigint").groupBy("cell")
+    cells = examples.mapInArrow(count, "cell int, count bigint").groupBy("cell")
     totals = cells.agg(F.sum("count").cast("float").alias("count")).toArrow()
     lexicon = np.zeros(2 * columns, np.float32)
     lexicon[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return lexicon.reshape(2, columns)
 
 
-def _fit_views(taught: DataFrame, sample: DataFrame, settings: CoTraining) -> QualityModel:
-    lexicon = taught.sparkSession.sparkContext.broadcast(_count_terms(taught))
+def _fit_views(
+    examples: DataFrame, sample: DataFrame, lessons: _Lessons, metadata: Sequence[str]
+) -> QualityModel:
+    lexicon = examples.sparkSession.sparkContext.broadcast(_count_terms(examples, lessons))
+    kept = ["family", "label", "held_out", "layout", "tags"]
 
-    def content_of(*columns: pa.Array) -> pa.Array:
-        return matrix_rows(content_features(lexicon.value, *columns).astype(np.float32))
+    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _portions(batches):
+            taught = [pa.array(lesson, pa.int32()) for lesson in lessons(part).values()]
+            content = content_features(lexicon.value, part["terms"], part["style"], taught[0])
+            columns = [*part.select(kept).columns, *taught, matrix_rows(content.astype(np.float32))]
+            yield pa.record_batch(columns, [*kept, "content_label", "page_label", "content"])
 
-    content = sliced_udf(content_of, "array<float>")("terms", "style", "content_label")
-    rows = sample.withColumn("content", content).drop("terms", "style", "row", "scores").toArrow()
+    added = "content_label int, page_label int, content array<float>"
+    rows = sample.mapInArrow(with_content, f"{sample[kept].schema.toDDL()}, {added}").toArrow()
     rows = rows.sort_by([("family", "ascending"), ("label", "ascending")])
     labels = rows["label"].fill_null(-1).to_numpy()
 
@@ -234,6 +242,4 @@ def _fit_views(taught: DataFrame, sample: DataFrame, settings: CoTraining) -> Qu
         fitted = Logistic.fit(features[fitted_on], targets, _PENALTY)
         models[view] = fitted.calibrated(features[held_out], truth)
     both = np.column_stack([models[view].log_odds(inputs[view][held_out]) for view in inputs])
-    return QualityModel(
-        settings.metadata, lexicon, **models, combined=Logistic.calibrate(both, truth)
-    )
+    return QualityModel(metadata, lexicon, **models, combined=Logistic.calibrate(both, truth))
