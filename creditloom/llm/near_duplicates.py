@@ -109,7 +109,7 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     tasks = math.ceil(sets.count() / _SIGNATURES_PER_TASK) or 1
     keys = sliced_udf(similarity.index_keys, "array<bigint>")("signature").alias("keys")
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("weight")
-    index = sets.repartition(tasks, "node").select("node", weight, keys)
+    index = sets.repartition(tasks).select("node", weight, keys)
     index = index.select("node", "weight", F.explode("keys").alias("key"))
     buckets = index.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
     shared = stored(buckets.where(F.col("nodes") > 1).drop("nodes"), "shared-keys")
