@@ -1,13 +1,18 @@
 """Finding benchmark items in a corpus, so that a model is not tested on what it was trained on.
 
 Items and documents are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters,
-digits and non-ASCII characters. Every ``window`` consecutive words of an item go into one
-Aho-Corasick automaton, which reads each document once. Documents are not shuffled.
+digits and non-ASCII characters. A document is hit where it has ``window`` consecutive words of an
+item. One Aho-Corasick automaton reads each document once, and documents are not shuffled.
+
+The automaton holds the items cut into *anchors* of half a window, since every window contains one
+of those whole. It thus has each word of the benchmark once, and not once for every window with it.
+The few windows around an anchor that occurs are then confirmed word for word.
 """
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
@@ -20,8 +25,13 @@ from creditloom.frames import stored
 from creditloom.llm.batches import sliced_udf
 from creditloom.llm.corpus import ascii_lower, spare_name, whole_text
 
-# An automaton takes about 50 bytes in every Python worker for each byte of its windows.
-MAX_WINDOW_BYTES = 16 * 1024 * 1024
+MAX_MATCHER_BYTES = 512 * 1024 * 1024
+
+# What a Python worker needs for a byte of an anchor, and for a window besides its text.
+_BYTES_PER_STATE = 50
+_BYTES_PER_WINDOW = 200
+# A long item is cut into passages of so many windows, which several matchers can share out.
+_WINDOWS_PER_PASSAGE = 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NORMAL_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
@@ -30,6 +40,8 @@ _OVERLAP = (
     " spans: array<struct<start: int, end: int, start_word: int, end_word: int>>>"
 )
 
+_ItemsOf = dict[bytes, list[str | None]]
+
 
 def with_overlap(
     docs: DataFrame,
@@ -37,7 +49,7 @@ def with_overlap(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     name: str = "overlap",
-    max_window_bytes: int = MAX_WINDOW_BYTES,
+    max_bytes: int = MAX_MATCHER_BYTES,
 ) -> DataFrame:
     """Add the column ``name``, which tells what a document shares with ``benchmark``.
 
@@ -46,19 +58,23 @@ def with_overlap(
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as a question and an
     answer. A field with fewer than ``window`` words is one window, and one without words is none.
 
-    A benchmark whose windows exceed ``max_window_bytes`` is dealt over several automata of about
-    that size. Each then takes a pass over the corpus, and the result is the same.
+    The search takes about ``max_bytes`` at most in each Python worker, which by default is enough
+    for some 800,000 words. A larger benchmark is dealt over several automata. Each then takes a
+    pass over the corpus, and the result is the same.
 
     Every row is judged on its own and whole, so null ids, repeats and long texts need no care. A
     null text has no words. An item without an id hits words but is not listed, and a repeated one
     is listed once. An empty benchmark hits nothing.
     """
-    windows = stored(_windows(benchmark, fields, window), "benchmark-windows")
-    size = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1
-    parts = math.ceil(size / max_window_bytes)
+    if window < 1:
+        raise ValueError("A window needs at least one word")
+    passages = stored(_passages(benchmark, fields, window), "benchmark-passages")
+    size = passages.agg(F.sum(_matcher_bytes(window))).first()[0] or 1
+    parts = math.ceil(size / max_bytes)
     docs = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
     for part in range(parts):
-        scan = _scanner(windows.where(F.pmod(F.xxhash64("window"), parts) == part))
+        is_dealt = F.pmod(F.xxhash64("item_id", "passage"), parts) == part
+        scan = _scanner(passages.where(is_dealt), window)
         docs = stored(docs, "partly-scanned") if part else docs
         docs = docs.withColumn(name, scan(whole_text(), name))
     return docs
@@ -82,31 +98,84 @@ def drop_contaminated(
     return scanned.where(~is_contaminated(F.col(name), min_percent)).drop(name)
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    """Each distinct normalised ``window`` with the ``item_ids`` that have it."""
+def _passages(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """Each ``item_id`` with every distinct ``passage`` of its normalised fields."""
     texts = benchmark.select("item_id", F.explode(F.array(*fields)).alias("field"))
     words = F.regexp_extract_all(ascii_lower(F.col("field")), F.lit(_WORD), 0)
-    items = texts.select("item_id", words.alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    joined = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    item_ids = F.collect_set(F.col("item_id").cast("string")).alias("item_ids")
-    windows = items.select("item_id", F.explode(joined).alias("window"))
-    return windows.groupBy("window").agg(item_ids)
-
-
-def _scanner(windows: DataFrame):
-    """The function that adds the occurrences of ``windows`` in a text to its earlier overlap."""
-    automaton = ahocorasick.Automaton()
-    for text, item_ids in windows.collect():
-        key = _spelt(text.encode().split(b" "))
-        automaton.add_word(key, (text.count(" ") + 1, tuple(item_ids)))
+    items = texts.select(F.col("item_id").cast("string"), words.alias("words"))
+    last_start = F.greatest(F.size("words") - window + 1, F.lit(1))
+    cut = F.transform(
+        F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_PER_PASSAGE)),
+        lambda start: F.array_join(F.slice("words", start, _WINDOWS_PER_PASSAGE + window - 1), " "),
+    )
+    with_words = items.where(F.size("words") > 0)
+    return with_words.select("item_id", F.explode(cut).alias("passage")).distinct()
+
+
+def _matcher_bytes(window: int) -> Column:
+    """The memory that a passage takes in a ``_Matcher`` if it shares nothing with the others."""
+    words = F.regexp_count("passage", F.lit(" ")) + 1
+    windows = F.greatest(words - window + 1, F.lit(1))
+    per_byte = _BYTES_PER_STATE + F.least(windows, F.lit(window))
+    text = (F.octet_length("passage").cast("long") + 2) * per_byte
+    return text + windows * _BYTES_PER_WINDOW + F.coalesce(F.octet_length("item_id"), F.lit(0))
+
+
+def _indexed(
+    passages: Iterable[tuple[str | None, str]], window: int
+) -> tuple[ahocorasick.Automaton, _ItemsOf]:
+    """The automaton that gives the length of each anchor or short item, and each window's items."""
+    automaton, items_of = ahocorasick.Automaton(), {}
+    for item_id, passage in passages:
+        words = passage.encode().split(b" ")
+        step = _anchor_words(window) if len(words) >= window else len(words)
+        for start in range(0, len(words) - step + 1, step):
+            automaton.add_word(_spelt(words[start : start + step]), step)
+        for start in range(max(len(words) - window + 1, 1)):
+            items_of.setdefault(b" ".join(words[start : start + window]), []).append(item_id)
     automaton.make_automaton()
-    shared = windows.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
+    return automaton, items_of
+
+
+def _anchor_words(window: int) -> int:
+    return (window + 1) // 2
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """Finds the windows of ``_indexed`` passages."""
+
+    automaton: ahocorasick.Automaton
+    items_of: _ItemsOf
+    window: int
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        """The start and end among ``words``, and the text, of every window there; some twice."""
+        normal, read, words_read = _spelt(words), 0, 0
+        for last, length in self.automaton.iter(normal) if self.items_of else ():
+            words_read += normal.count(" ", read + 1, last + 1)
+            read = last
+            for start, end in self._ranges_around(words_read - length, words_read, len(words)):
+                if (text := b" ".join(words[start:end])) in self.items_of:
+                    yield start, end, text
+
+    def _ranges_around(self, start: int, end: int, n_words: int) -> Iterator[tuple[int, int]]:
+        """A match itself, which may be a short item, and for an anchor the windows that hold it."""
+        yield start, end
+        if end - start == _anchor_words(self.window):
+            for first in range(max(end - self.window, 0), min(start, n_words - self.window) + 1):
+                yield first, first + self.window
+
+
+def _scanner(passages: DataFrame, window: int):
+    """The function that adds the windows of ``passages`` in a text to its earlier overlap."""
+    shared = passages.sparkSession.sparkContext.broadcast(_indexed(passages.collect(), window))
     arrow_type = to_arrow_type(DataType.fromDDL(_OVERLAP))
 
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        matcher = _Matcher(*shared.value, window)
         rows = zip(texts.cast(pa.large_binary()).to_pylist(), earlier.to_pylist())
-        return pa.array([_overlap(shared.value, *row) for row in rows], arrow_type)
+        return pa.array([_overlap(matcher, *row) for row in rows], arrow_type)
 
     return sliced_udf(scan, _OVERLAP)
 
@@ -116,23 +185,21 @@ def _spelt(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _overlap(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> dict:
+def _overlap(matcher: _Matcher, text: bytes, earlier: dict | None) -> dict:
     words = text.translate(_NORMAL_BYTES).split()
-    normal = _spelt(words)
-    item_ids = set(earlier["item_ids"]) if earlier else set()
     hits = [(span["start_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    read, words_read = 0, 0
-    for last, (length, items) in automaton.iter(normal) if automaton else ():
-        words_read += normal.count(" ", read + 1, last + 1)
-        read = last
-        hits.append((words_read - length, words_read))
-        item_ids.update(items)
+    windows = set()
+    for start, end, window in matcher.occurrences(words):
+        hits.append((start, end))
+        windows.add(window)
+    item_ids = set(earlier["item_ids"] if earlier else ())
+    item_ids.update(*(matcher.items_of[window] for window in windows))
     runs = _merged(hits)
     places = [m.span() for m in re.finditer(_WORD, text.decode(errors="replace"))] if runs else []
     return {
         "n_words": len(words),
         "n_hit": sum(end - start for start, end in runs),
-        "item_ids": sorted(item_ids),
+        "item_ids": sorted(item_ids - {None}),
         "spans": [(places[start][0], places[end - 1][1], start, end) for start, end in runs],
     }
 

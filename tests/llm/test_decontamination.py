@@ -5,9 +5,18 @@ from collections import Counter, defaultdict
 import pytest
 
 from creditloom.frames import small_table
+from creditloom.llm import decontamination
 from creditloom.llm.decontamination import drop_contaminated, with_overlap
 from creditloom.llm.queries import benchmark_overlap
-from tests.llm.support import digest, documents, prose, rows_of, sample_texts, with_clashing_columns
+from tests.llm.support import (
+    digest,
+    documents,
+    prose,
+    rows_of,
+    sample_texts,
+    with_clashing_columns,
+    words,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -30,8 +39,21 @@ def brute_force(texts: dict[int, str], items: dict[int, str], window: int) -> di
     return found
 
 
-@pytest.mark.parametrize("max_window_bytes", [10**6, 150])
-def test_equal_to_brute_force_with_one_automaton_or_several(spark, max_window_bytes):
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of passages in each automaton that a test builds."""
+    sizes, indexed = [], decontamination._indexed
+
+    def counted(passages, window):
+        sizes.append(len(passages))
+        return indexed(passages, window)
+
+    monkeypatch.setattr(decontamination, "_indexed", counted)
+    return sizes
+
+
+@pytest.mark.parametrize(("max_bytes", "is_dealt"), [(10**6, False), (5000, True)])
+def test_equal_to_brute_force_with_one_automaton_or_several(spark, passes, max_bytes, is_dealt):
     draw = random.Random(6)
 
     def jumble(length: int) -> str:
@@ -41,8 +63,31 @@ def test_equal_to_brute_force_with_one_automaton_or_several(spark, max_window_by
     items = {no: jumble(draw.randint(0, 14)) for no in range(14)}
     docs = documents(spark, list(texts.values()))
     benchmark = small_table(spark, items.items(), ITEMS)
-    found = with_overlap(docs, benchmark, window=4, max_window_bytes=max_window_bytes).collect()
+    found = with_overlap(docs, benchmark, window=4, max_bytes=max_bytes).collect()
     assert {row.doc_id: row.overlap[:3] for row in found} == brute_force(texts, items, 4)
+    assert (len(passes) > 1) == is_dealt
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 8, 13])
+def test_every_stretch_of_a_long_item_is_judged_like_brute_force(spark, window):
+    item = words(4, 1100)
+    items = {1: " ".join(item), 2: " ".join(item[3:10]), 3: " ".join(item[20:33])}
+    starts = [*range(40), *range(1005, 1100)]
+    stretches = [item[at : at + window + more] for at in starts for more in (-1, 0, 1)]
+    stretches += [["before", *stretch, "after"] for stretch in stretches]
+    texts = dict(enumerate(map(" ".join, stretches)))
+    docs = documents(spark, list(texts.values()))
+    found = with_overlap(docs, small_table(spark, items.items(), ITEMS), window=window).collect()
+    assert {row.doc_id: row.overlap[:3] for row in found} == brute_force(texts, items, window)
+
+
+def test_a_window_of_very_many_items_is_shared_out_and_lists_them_all(spark, passes):
+    template = prose(5, 13)
+    benchmark = small_table(spark, [(no, template) for no in range(6000)], ITEMS)
+    docs = documents(spark, [f"{template} " * 20_000])
+    overlap = with_overlap(docs, benchmark, max_bytes=12 * 10**6).first().overlap
+    assert overlap[:3] == (260_000, 260_000, sorted(map(str, range(6000))))
+    assert sum(passes) == 6000 and max(passes) < 2500
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
