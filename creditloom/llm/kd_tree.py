@@ -1,4 +1,6 @@
-"""A KD-tree over one shard of integer vectors, which a block of queries searches together."""
+"""KD-trees over shards of integer vectors, which a block of queries searches together."""
+
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -28,15 +30,12 @@ class KdTree:
         self._ids, self._points, self._boxes = ids[order], points[order], np.array(boxes)
         self._floats, self._is_distance = self._points.astype(float), metric == "euclidean"
 
-    def search(
-        self, own_ids: np.ndarray | None, queries: np.ndarray, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, id and score of each query's ``k`` best points that score at least its floor.
+    def improve(self, best: "_BestSoFar", own_ids: np.ndarray | None, queries: np.ndarray) -> None:
+        """Offer ``best`` all points that could enter it, but for those with a query's own id.
 
         Every query opens the node with the best bound on its own frontier, until no bound reaches
         its k-th score. Queries that open the same node in a step share one matrix product.
         """
-        best = _BestSoFar(floors, k)
         frontier = np.full((len(queries), len(self._ranges)), LOWEST_SCORE)
         frontier[:, 0] = self._bounds(queries, 0)
         # Doubles multiply much faster than integers, and exactly while sums stay below 2^53.
@@ -63,8 +62,6 @@ class KdTree:
                 if own_ids is not None:
                     scores[own_ids[rows, None] == self._ids[leaf]] = LOWEST_SCORE
                 best.offer(rows, self._ids[leaf], scores)
-        rows, places = np.nonzero(np.arange(k) < best.found[:, None])
-        return rows, best.ids[rows, places], best.scores[rows, places]
 
     def _bounds(self, queries: np.ndarray, node: int) -> np.ndarray:
         """The highest score that any point in the box of ``node`` could have."""
@@ -74,6 +71,24 @@ class KdTree:
         return np.maximum(queries * low, queries * high).sum(axis=1)
 
 
+def search_trees(
+    trees: Iterable[KdTree],
+    own_ids: np.ndarray | None,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, id and score of each query's ``k`` best points that score at least its floor.
+
+    The k-th score that a query has reached in one tree prunes the next.
+    """
+    best = _BestSoFar(floors, k)
+    for tree in trees:
+        tree.improve(best, own_ids, queries)
+    rows, places = np.nonzero(np.arange(k) < best.found[:, None])
+    return rows, best.ids[rows, places], best.scores[rows, places]
+
+
 class _BestSoFar:
     """Each query's best ``k`` by score and then by id. Places still free hold its floor."""
 

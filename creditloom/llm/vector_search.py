@@ -1,9 +1,12 @@
 """Exact top-k search over embeddings, with a KD-tree for each shard.
 
 Vectors are dealt to shards by id, so a shard's size is bounded however many of them are equal. A
-task builds one shard's tree and streams the queries past it in blocks; nothing is broadcast. Each
-query first searches one shard. The k-th score found there goes along to all other shards, where
-it prunes the trees from the root on and keeps hopeless hits out of the final shuffle.
+task builds the trees of one *bundle*, as many shards as fit its memory, and streams the queries
+past them in blocks. So a query travels once per bundle, and nothing is broadcast.
+
+Each query first searches one bundle, where its k-th score is handed from tree to tree. That score
+then goes along to all other bundles, where it prunes the trees from the root on and keeps hopeless
+hits out of the final shuffle.
 """
 
 import math
@@ -17,8 +20,14 @@ from pyspark.sql import functions as F
 
 from creditloom.frames import stored
 from creditloom.llm.batches import as_matrix, sorted_groups
-from creditloom.llm.kd_tree import LOWEST_SCORE, METRICS, KdTree
+from creditloom.llm.kd_tree import LOWEST_SCORE, METRICS, KdTree, search_trees
+
+# A tree holds each component twice, so this many take 128 MB.
+BUNDLE_COMPONENTS = 1 << 23
 
+_BLOCK_COMPONENTS = 1 << 20
+# In place of a shard, this sorts the queries behind all vectors of their bundle.
+_PROBES = 2**63 - 1
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -39,12 +48,14 @@ def top_k(
     skip_own_id: bool = True,
     shard_rows: int = 16_384,
     leaf_rows: int = 256,
+    bundle_components: int = BUNDLE_COMPONENTS,
 ) -> DataFrame:
     """The ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Both tables have a ``vec_id`` and an ``embedding`` of integers; see ``quantised``. The score is
     the inner product, or for the ``metric`` "euclidean" the negated squared distance. Ranks start
     at 1, a tie goes to the smaller id, and with fewer than ``k`` candidates all are returned.
+    A task holds about ``bundle_components`` numbers at most, however wide the vectors are. That,
     ``shard_rows`` and ``leaf_rows`` change no result.
 
     Rows with a null id, vector or component take no part. Short vectors are filled up with zeros.
@@ -52,7 +63,7 @@ def top_k(
     for its greatest vector. An empty table on either side gives no rows, and components so large
     that a score might not fit 64 bits are a ``ValueError``.
     """
-    if metric not in METRICS or min(k, shard_rows, leaf_rows) < 1:
+    if metric not in METRICS or min(k, shard_rows, leaf_rows, bundle_components) < 1:
         raise ValueError(f"Expected a metric among {METRICS}, and positive sizes")
     vectors, queries = _usable(vectors), _usable(queries)
     queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -64,25 +75,37 @@ def top_k(
         raise ValueError("The components are too large for 64-bit scores")
 
     filled = F.concat("embedding", F.array_repeat(F.lit(0), width - F.size("embedding")))
-    shards = max(1, math.ceil(rows / shard_rows))
-    placed = {"embedding": filled, "shard": F.pmod(F.xxhash64("vec_id"), shards)}
-    vectors, queries = vectors.withColumns(placed), queries.withColumns(placed)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    bundles, shards = _layout(rows, shard_rows, max(bundle_components // width, 1), cores)
+    place = F.xxhash64("vec_id")
+    placed = {"embedding": filled, "bundle": F.pmod(place, bundles)}
+    vectors = vectors.withColumns(placed | {"shard": F.pmod(place, shards)})
+    queries = queries.withColumns(placed)
 
     def search(probes: DataFrame) -> DataFrame:
-        return _search_shards(vectors, probes, k, metric, skip_own_id, leaf_rows)
+        return _search_bundles(vectors, probes, k, metric, skip_own_id, leaf_rows)
 
     hits = search(queries.withColumn("floor", F.lit(LOWEST_SCORE)))
-    if shards > 1:
+    if bundles > 1:
         hits = stored(hits, "first-hits")
         kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-        others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), F.col("shard"))
-        probes = queries.join(floors, "vec_id", "left").withColumn("shard", F.explode(others))
+        others = F.array_remove(F.sequence(F.lit(0), F.lit(bundles - 1)), F.col("bundle"))
+        probes = queries.join(floors, "vec_id", "left").withColumn("bundle", F.explode(others))
         hits = hits.union(search(probes.withColumn("floor", F.nvl("floor", F.lit(LOWEST_SCORE)))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _layout(rows: int, shard_rows: int, bundle_rows: int, cores: int) -> tuple[int, int]:
+    """The number of bundles, and that of shards, which is a multiple of it.
+
+    Shards are bundled only once every core has one.
+    """
+    bundles = max(math.ceil(rows / bundle_rows), min(math.ceil(rows / shard_rows), cores), 1)
+    return bundles, bundles * max(math.ceil(rows / bundles / shard_rows), 1)
+
+
 def _usable(table: DataFrame) -> DataFrame:
     if not dict(table.dtypes)["embedding"].endswith("int>"):
         raise ValueError("Exact scores need integer vectors; quantise them first")
@@ -101,32 +124,37 @@ def _extent(table: DataFrame) -> tuple[int, int, int]:
     return rows, width or 0, max(-(low or 0), high or 0)
 
 
-def _search_shards(
+def _search_bundles(
     vectors: DataFrame, probes: DataFrame, k: int, metric: str, skip_own_id: bool, leaf_rows: int
 ) -> DataFrame:
-    """The best hits of each probe, a query with a ``floor``, among the vectors of its ``shard``."""
+    """The best hits of each probe, a query with a ``floor``, in the vectors of its ``bundle``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sorted_groups(batches, "shard"):
-            members, tree = [], None
-            for part in chain.from_iterable(sorted_groups(shard, "is_probe")):
-                if not part["is_probe"][0].as_py():
-                    members.append(part)
-                elif members:
-                    tree = tree or tree_of(pa.concat_batches(members))
-                    yield answer(tree, part)
+        for bundle in sorted_groups(batches, "bundle"):
+            trees = []
+            for parts in sorted_groups(bundle, "shard"):
+                first = next(parts)
+                if first["shard"][0].as_py() != _PROBES:
+                    trees.append(tree_of(pa.concat_batches([first, *parts])))
+                elif trees:
+                    blocks = chain.from_iterable(map(_blocks, chain([first], parts)))
+                    yield from (answer(trees, block) for block in blocks)
 
     def tree_of(shard: pa.RecordBatch) -> KdTree:
         return KdTree(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]), metric, leaf_rows)
 
-    def answer(tree: KdTree, block: pa.RecordBatch) -> pa.RecordBatch:
+    def answer(trees: list[KdTree], block: pa.RecordBatch) -> pa.RecordBatch:
         ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
         own_ids = ids if skip_own_id else None
-        rows, *found = tree.search(own_ids, as_matrix(block["embedding"]), floors, k)
+        rows, *found = search_trees(trees, own_ids, as_matrix(block["embedding"]), floors, k)
         return pa.record_batch([np.take(ids, rows), *found], ["query_id", "vec_id", "score"])
 
-    both = vectors.withColumn("is_probe", F.lit(0)).unionByName(
-        probes.withColumn("is_probe", F.lit(1)), allowMissingColumns=True
-    )
-    in_order = both.repartition("shard").sortWithinPartitions("shard", "is_probe")
+    both = vectors.unionByName(probes.withColumn("shard", F.lit(_PROBES)), allowMissingColumns=True)
+    in_order = both.repartition("bundle").sortWithinPartitions("bundle", "shard")
     return in_order.mapInArrow(search, _HITS)
+
+
+def _blocks(probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``probes`` in portions whose working arrays stay small."""
+    rows = max(_BLOCK_COMPONENTS // len(probes["embedding"][0]), 1)
+    return (probes.slice(start, rows) for start in range(0, probes.num_rows, rows))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.frames import small_table
-from creditloom.llm import kd_tree
+from creditloom.llm import kd_tree, vector_search
 from creditloom.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from creditloom.llm.vector_search import quantised, top_k
 from tests.llm.support import rows_of, with_clashing_columns
@@ -41,10 +41,43 @@ def test_bounds_and_floors_spare_most_leaves(monkeypatch):
     points = np.random.default_rng(0).integers(0, 1000, (4096, 2))
     tree = kd_tree.KdTree(np.arange(4096), points, "euclidean", 16)
     query = np.array([[500, 500]])
-    tree.search(None, query, np.array([kd_tree.LOWEST_SCORE]), 3)
+    kd_tree.search_trees([tree], None, query, np.array([kd_tree.LOWEST_SCORE]), 3)
     assert 1 <= len(opened) <= 4
     opened.clear()
-    assert len(tree.search(None, query + 5000, np.array([-100]), 3)[0]) == len(opened) == 0
+    rows, *_ = kd_tree.search_trees([tree], None, query + 5000, np.array([-100]), 3)
+    assert len(rows) == len(opened) == 0
+
+
+def test_the_kth_score_of_one_tree_prunes_the_next(monkeypatch):
+    offered, offer = [], kd_tree._BestSoFar.offer
+
+    def noted(best, rows, ids, scores):
+        offered.extend(ids)
+        offer(best, rows, ids, scores)
+
+    monkeypatch.setattr(kd_tree._BestSoFar, "offer", noted)
+    ids, points = np.arange(256), np.random.default_rng(0).integers(0, 100, (256, 2))
+    trees = [kd_tree.KdTree(ids + far, points + far, "euclidean", 16) for far in (0, 1000)]
+    kd_tree.search_trees(trees, None, points[:5], np.full(5, kd_tree.LOWEST_SCORE), 3)
+    assert max(offered) < 1000
+
+
+@pytest.mark.parametrize("bundle_components", [10**6, 200])
+def test_bundles_of_several_shards_give_the_same_hits(spark, bundle_components):
+    points = np.random.default_rng(1).integers(-5, 5, (900, 4))
+    points[::3] = points[0]
+    vectors = small_table(spark, enumerate(points.tolist()), VECTORS)
+    sizes = {"shard_rows": 10, "leaf_rows": 4, "bundle_components": bundle_components}
+    found = top_k(vectors, vectors.where("vec_id % 20 = 0"), 7, **sizes)
+    assert rows_of(found) == brute_force(points, range(0, 900, 20), 7, "inner_product")
+
+
+@pytest.mark.parametrize(
+    ("rows", "bundle_rows", "expected"),
+    [(0, 80, (1, 1)), (30, 80, (3, 3)), (8000, 80, (100, 800)), (8000, 2, (4000, 4000))],
+)
+def test_bundles_first_fill_the_cores_and_then_their_memory(rows, bundle_rows, expected):
+    assert vector_search._layout(rows, 10, bundle_rows, cores=4) == expected
 
 
 def test_odd_rows(spark, many_partitions):
@@ -52,7 +85,7 @@ def test_odd_rows(spark, many_partitions):
     rows += [(5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf]), (None, [9.0, 9.0])]
     raw = small_table(spark, rows, "vec_id int, embedding array<float>")
     vectors = raw.withColumn("embedding", quantised(F.col("embedding"), 4))
-    vectors = with_clashing_columns(vectors, "shard", "floor")
+    vectors = with_clashing_columns(vectors, "shard", "bundle", "floor")
     found = top_k(vectors, vectors.where("vec_id in (0, 3, 4, 6)"), 9, shard_rows=1)
     expected = [(0, 1, 1, 8), (0, 2, 3, 8), (0, 3, 3, 8), (0, 4, 2, 0)]
     expected += [(3, 1, 0, 8), (3, 2, 1, 8), (3, 3, 2, 0)]
