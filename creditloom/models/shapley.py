@@ -14,9 +14,8 @@ row to one side. The work per row is thus linear in the splits, whatever the len
 
 import math
 import sys
-from collections.abc import Callable, Sequence
-from functools import cache, lru_cache
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A block's working arrays stay in the processor's cache.
 _BLOCK_ROWS = 2048
-_CACHED_CONDITIONS = 16_384
+_STATES_AT_ONCE = 32_768
+
+# A table of nodes lists whole trees, each node before its left and then its right branch. Rows
+# whose input is at most the threshold go left. Branches are places in the table, or -1 in a leaf.
+# ``share`` is the part of the parent's training rows that came to a node.
+NODE = np.dtype(
+    [(name, "i4") for name in ("input_no", "left", "right")]
+    + [(name, "f8") for name in ("threshold", "share", "value")]
+)
 
 # A packed split. Earlier splits on its input admit values ``above`` one and ``up_to`` another, and
 # ``earlier_share`` of the training rows. A branch is the number of a split, or 0 and a leaf value.
@@ -40,26 +47,11 @@ _PACKED = np.dtype(
 )
 
 
-class Split(NamedTuple):
-    """An inner node. Rows whose input is at most the threshold go left."""
-
-    input_no: int
-    threshold: float
-    left_share: float
-    right_share: float
-    left: "Node"
-    right: "Node"
-
-
-# A leaf is just its value.
-Node = Split | float
-
-
 def tree_contributions(
-    spark: SparkSession, trees: Sequence[Node], weight: float
+    spark: SparkSession, nodes: np.ndarray, weight: float
 ) -> Callable[[Column], Column]:
     """The function from dense inputs to their Shapley values in ``weight`` times the trees' sum."""
-    model = spark.sparkContext.broadcast([pack(tree) for tree in trees if isinstance(tree, Split)])
+    model = spark.sparkContext.broadcast(pack(nodes))
 
     def contributions(inputs: pa.Array) -> pa.Array:
         rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
@@ -69,28 +61,76 @@ def tree_contributions(
     return F.arrow_udf(contributions, "array<double>")
 
 
-def pack(tree: Split) -> tuple[np.ndarray, int]:
-    """The splits as a flat array with the root first, and how many points its integrals need."""
-    splits, most_inputs = [], 0
-
-    def add(node: Node, conditions: dict) -> tuple[int, float]:
-        nonlocal most_inputs
-        if not isinstance(node, Split):
-            most_inputs = max(most_inputs, len(conditions))
-            return 0, node
-        number, no = len(splits), node.input_no
-        splits.append(None)
-        above, up_to, share = conditions.get(no, (-math.inf, math.inf, 1.0))
-        cut = min(max(node.threshold, above), up_to)
-        left, left_value = add(node.left, conditions | {no: (above, cut, share * node.left_share)})
-        to_right = (cut, up_to, share * node.right_share)
-        right, right_value = add(node.right, conditions | {no: to_right})
-        branches = (left, right, left_value, right_value, node.left_share)
-        splits[number] = (no, *branches, share, above, cut, up_to)
-        return number, 0.0
-
-    add(tree, {})
-    return np.array(splits, _PACKED), (most_inputs + 1) // 2
+def expected_sum(nodes: np.ndarray) -> float:
+    """The mean of the trees' sum over their training rows."""
+    parents, reach = _parents(nodes), np.ones(len(nodes))
+    for level in _levels(nodes, np.flatnonzero(parents < 0)):
+        reach[level] = reach[parents[level]] * nodes["share"][level]
+    return float((reach * nodes["value"])[nodes["left"] < 0].sum())
+
+
+def pack(nodes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """For each tree with splits, those in their order and the points that its integrals need."""
+    is_split, parents = nodes["left"] >= 0, _parents(nodes)
+    places, roots = np.flatnonzero(is_split), np.flatnonzero(parents < 0)
+    splits = _with_earlier_splits(nodes, parents, places)
+    numbers = np.cumsum(is_split) - is_split
+    in_tree = numbers - numbers[roots][np.cumsum(parents < 0) - 1]
+    for side in ("left", "right"):
+        branch = nodes[side][places]
+        splits[side] = np.where(is_split[branch], in_tree[branch], 0)
+        splits[f"{side}_value"] = np.where(is_split[branch], 0, nodes["value"][branch])
+    splits["left_share"] = nodes["share"][nodes["left"][places]]
+
+    path_inputs = np.zeros(len(nodes), np.int32)
+    path_inputs[places] = np.isinf(splits["above"]) & np.isinf(splits["up_to"])
+    for level in _levels(nodes, roots):
+        path_inputs[level] += path_inputs[parents[level]]
+    points = (np.maximum.reduceat(path_inputs, roots) + 1) // 2
+    trees = zip(np.split(splits, numbers[roots[1:]]), points.tolist())
+    return [(tree, needed) for tree, needed in trees if len(tree)]
+
+
+def _parents(nodes: np.ndarray) -> np.ndarray:
+    parents, places = np.full(len(nodes), -1, np.int32), np.flatnonzero(nodes["left"] >= 0)
+    parents[nodes["left"][places]] = parents[nodes["right"][places]] = places
+    return parents
+
+
+def _levels(nodes: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the nodes below ``roots``, one depth after the other."""
+    level = roots
+    while len(level := level[nodes["left"][level] >= 0]):
+        level = np.column_stack([nodes["left"][level], nodes["right"][level]]).ravel()
+        yield level
+
+
+def _climb(parents: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each step up from all ``places``: which of them take it, and from and to which node."""
+    no, child = np.arange(len(places)), places
+    while len(no):
+        ancestor = parents[child]
+        goes_on = ancestor >= 0
+        no, ancestor = no[goes_on], ancestor[goes_on]
+        yield no, child[goes_on], ancestor
+        child = ancestor
+
+
+def _with_earlier_splits(nodes: np.ndarray, parents: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The splits at ``places`` with what their ancestors ask of their input, but no branches."""
+    splits = np.zeros(len(places), _PACKED)
+    inputs = splits["input_no"] = nodes["input_no"][places]
+    above, up_to, share = splits["above"], splits["up_to"], splits["earlier_share"]
+    above[:], up_to[:], share[:] = -np.inf, np.inf, 1
+    for no, child, ancestor in _climb(parents, places):
+        is_same = nodes["input_no"][ancestor] == inputs[no]
+        no, child, earlier = no[is_same], child[is_same], nodes[ancestor[is_same]]
+        went_left = earlier["left"] == child
+        above[no] = np.maximum(above[no], np.where(went_left, -np.inf, earlier["threshold"]))
+        up_to[no] = np.minimum(up_to[no], np.where(went_left, earlier["threshold"], np.inf))
+        share[no] *= nodes["share"][child]
+    splits["threshold"] = nodes["threshold"][places]
+    return splits
 
 
 def shapley_values(rows: np.ndarray, packed_trees: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
@@ -108,11 +148,8 @@ class _Block:
     """Rows that walk through the trees together, and their ``totals`` as inputs by rows."""
 
     def __init__(self, rows: np.ndarray, most_points: int):
-        columns = np.ascontiguousarray(rows.T)
-        self.totals = np.zeros_like(columns)
-        self._is_within = lru_cache(_CACHED_CONDITIONS)(
-            lambda no, above, up_to: (columns[no] > above) & (columns[no] <= up_to)
-        )
+        self._columns = np.ascontiguousarray(rows.T)
+        self.totals = np.zeros_like(self._columns)
         # Each depth has its own working arrays; allocating them per split would take most time.
         self._space = cache(lambda depth: np.empty((3, most_points, len(rows))))
 
@@ -124,38 +161,47 @@ class _Block:
         # once the row has come this far, and that chance's derivative, weighted for integration.
         is_known = t / (t + (1 - t) * earlier)
         slopes = weights / 2 * earlier * np.square(is_known / t)
-        mixes = np.stack(np.broadcast_arrays(splits["left_share"][:, None], is_known), axis=2)
+        # By a row's state: how far knowing the input tilts it, and its chance of going left.
+        share = splits["left_share"][:, None]
+        tilts = np.hstack([np.zeros_like(share), -share, 1 - share])
+        chances = share[:, None] + tilts[:, :, None] * is_known[:, None]
         # Between two leaves the gap is the same for all rows, so it is multiplied in beforehand.
         is_last = splits["left"] == splits["right"]
         gaps = np.where(is_last, splits["left_value"] - splits["right_value"], 1)
-        slopes, mixes = slopes * gaps[:, None], mixes * gaps[:, None, None]
-        mixes[is_last, :, 0] += splits["right_value"][is_last, None]
-
-        nodes, totals, is_within = splits.tolist(), list(self.totals), self._is_within
-        space = cache(lambda depth: tuple(self._space(depth)[:, :points]))
-        one_and_tilt = np.ones((2, self.totals.shape[1]))
-
-        def walk(number: int, flow: np.ndarray, depth: int) -> np.ndarray:
-            """Credit a split, and turn ``flow`` from its reach into its worth: points by rows."""
-            no, left, right, left_worth, right_worth, share, _, above, cut, up_to = nodes[number]
-            tilt = is_within(no, above, cut).astype(float)
-            tilt -= share
-            if above > -math.inf or up_to < math.inf:
-                tilt *= is_within(no, above, up_to).astype(float)
-            one_and_tilt[1] = tilt
+        slopes, chances = slopes * gaps[:, None], chances * gaps[:, None, None]
+        chances[is_last] += splits["right_value"][is_last, None, None]
+
+        fields = splits[["input_no", "left", "right", "left_value", "right_value"]].tolist()
+        in_order = zip(fields, self._states(splits), tilts, chances, slopes)
+        totals, rows = list(self.totals), self.totals.shape[1]
+        space = cache(lambda depth: [a[:points].reshape(rows, points) for a in self._space(depth)])
+
+        def walk(flow: np.ndarray, depth: int) -> np.ndarray:
+            """Credit the next split, and turn ``flow`` from its reach into its worth."""
+            (no, left, right, left_worth, right_worth), state, tilt, chance, slope = next(in_order)
             if left == right:
-                tilt *= slopes[number].dot(flow)
-                totals[no] += tilt
-                return mixes[number].dot(one_and_tilt, flow)
+                totals[no] += tilt[state] * flow.dot(slope)
+                return chance.take(state, 0, flow, "clip")
             goes_left, left_flow, right_flow = space(depth)
-            np.multiply(flow, mixes[number].dot(one_and_tilt, goes_left), left_flow)
+            np.multiply(flow, chance.take(state, 0, goes_left, "clip"), left_flow)
             if right:
-                right_worth = walk(right, np.subtract(flow, left_flow, right_flow), depth + 1)
+                np.subtract(flow, left_flow, right_flow)
             if left:
-                left_worth = walk(left, left_flow, depth + 1)
+                left_worth = walk(left_flow, depth + 1)
+            if right:
+                right_worth = walk(right_flow, depth + 1)
             gap = np.subtract(left_worth, right_worth, left_flow)
-            tilt *= slopes[number].dot(np.multiply(flow, gap, flow))
-            totals[no] += tilt
+            totals[no] += tilt[state] * np.multiply(flow, gap, flow).dot(slope)
             return np.add(np.multiply(goes_left, gap, flow), right_worth, flow)
 
-        walk(0, np.ones((points, self.totals.shape[1])), 0)
+        walk(np.ones((rows, points)), 0)
+
+    def _states(self, splits: np.ndarray) -> Iterator[np.ndarray]:
+        """Per split and row: 0 if earlier splits on its input rule the row out, 1 right, 2 left."""
+        step = max(_STATES_AT_ONCE // self.totals.shape[1], 1)
+        for start in range(0, len(splits), step):
+            part = splits[start : start + step, None]
+            values = self._columns[part["input_no"][:, 0]]
+            is_here = (values > part["above"]) & (values <= part["up_to"])
+            goes_left = is_here & (values <= part["threshold"])
+            yield from (is_here.view(np.int8) + goes_left.view(np.int8)).astype(np.intp)

@@ -3,8 +3,9 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +15,7 @@ from creditloom.frames import scratch_folder, with_costly_columns
 from creditloom.functions import sql_text
 from creditloom.functions.inputs import Inputs
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.shapley import Node, Split, tree_contributions
+from creditloom.models.shapley import NODE, expected_sum, tree_contributions
 from creditloom.schema import PROBABILITY
 from creditloom.sources.locations import below, current
 
@@ -24,6 +25,21 @@ _MLLIB_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassi
 MAX_NODES = 8_000_000
 
 
+class Split(NamedTuple):
+    """An inner node. Rows whose input is at most the threshold go left."""
+
+    input_no: int
+    threshold: float
+    left_share: float
+    right_share: float
+    left: "Node"
+    right: "Node"
+
+
+# A leaf is just its value.
+Node = Split | float
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A forest's probability is its trees' mean; boosted log-odds are intercept plus their sum."""
@@ -67,12 +83,7 @@ class TreeEnsemble:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""
-        weight, start = (1 / len(self.trees), 0) if self.kind == "forest" else (1, self.intercept)
-        expected = weight * sum(map(_expected_value, self.trees))
-        explainer = tree_contributions(rows.sparkSession, self.trees, weight)
-        contributions = explainer(Inputs(rows).dense)
-        base_value = F.lit(float(start + expected))
-        return rows.withColumns({"contributions": contributions, "base_value": base_value})
+        return _explained(rows, self, _node_table(self.trees), len(self.trees))
 
 
 @dataclass(frozen=True)
@@ -106,10 +117,24 @@ class FittedEnsemble:
         """Add exact Shapley values: in probability for a forest, else in log-odds."""
         # A row costs milliseconds under a grown forest, so even few rows should use every core.
         spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        return self.as_trees(rows.sparkSession).explain(spread)
+        return _explained(spread, self, self._nodes(rows.sparkSession), self.model.getNumTrees)
 
     def as_trees(self, spark: SparkSession) -> TreeEnsemble:
-        """The same model as plain trees. MLlib shows its nodes only in its saved form.
+        """The same model as plain trees."""
+        nodes = self._nodes(spark)
+
+        def grow(place: int) -> Node:
+            input_no, left, right, threshold, _, value = nodes[place].item()
+            if left < 0:
+                return value
+            shares = nodes["share"][[left, right]].tolist()
+            return Split(input_no, threshold, *shares, grow(left), grow(right))
+
+        roots = np.setdiff1d(np.arange(len(nodes)), [nodes["left"], nodes["right"]])
+        return TreeEnsemble(self.kind, self.intercept, tuple(map(grow, roots)))
+
+    def _nodes(self, spark: SparkSession) -> np.ndarray:
+        """The table of nodes, which MLlib shows only in its saved form.
 
         What is collected here is the model itself, which is in memory already.
         """
@@ -134,18 +159,43 @@ class FittedEnsemble:
             "nodeData.rawCount",
             value.alias("value"),
         )
-        nodes = {(n.tree, n.id): n for n in table.toArrow().to_pandas().itertuples(index=False)}
-
-        def grow(node, weight: float) -> Node:
-            if node.leftChild < 0:
-                return node.value * weight
-            children = nodes[node.tree, node.leftChild], nodes[node.tree, node.rightChild]
-            shares = (child.rawCount / node.rawCount for child in children)
-            branches = (grow(child, weight) for child in children)
-            return Split(node.featureIndex, node.threshold, *shares, *branches)
+        in_order = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+        tree, number, left, right, input_no, threshold, counts, values = map(np.array, in_order)
+        nodes, is_split = np.ones(len(tree), NODE), left >= 0
+        nodes["input_no"], nodes["threshold"] = input_no, threshold
+        nodes["value"] = values * np.take(self.model.treeWeights, tree)
+        for side, child in (("left", left), ("right", right)):
+            nodes[side] = np.where(is_split, np.arange(len(nodes)) - number + child, -1)
+            branch = nodes[side][is_split]
+            nodes["share"][branch] = counts[branch] / counts[is_split]
+        return nodes
+
+
+def _explained(
+    rows: DataFrame, model: TreeEnsemble | FittedEnsemble, nodes: np.ndarray, trees: int
+) -> DataFrame:
+    weight, start = (1 / trees, 0) if model.kind == "forest" else (1, model.intercept)
+    contributions = tree_contributions(rows.sparkSession, nodes, weight)(Inputs(rows).dense)
+    base_value = F.lit(float(start + weight * expected_sum(nodes)))
+    return rows.withColumns({"contributions": contributions, "base_value": base_value})
+
+
+def _node_table(trees: Sequence[Node]) -> np.ndarray:
+    nodes = []
+
+    def add(node: Node, share: float) -> int:
+        place = len(nodes)
+        nodes.append(None)
+        if isinstance(node, Split):
+            branches = add(node.left, node.left_share), add(node.right, node.right_share)
+            nodes[place] = (node.input_no, *branches, node.threshold, share, 0)
+        else:
+            nodes[place] = (-1, -1, -1, 0, share, node)
+        return place
 
-        trees = (grow(nodes[no, 0], weight) for no, weight in enumerate(self.model.treeWeights))
-        return TreeEnsemble(self.kind, self.intercept, tuple(trees))
+    for tree in trees:
+        add(tree, 1)
+    return np.array(nodes, NODE)
 
 
 def _check_size(nodes: int) -> None:
@@ -173,10 +223,3 @@ def _reached_leaf(node: Node) -> str:
         return sql_text.number(node)
     test = f"_input_{node.input_no} <= {sql_text.number(node.threshold)}"
     return f"IF({test}, {_reached_leaf(node.left)}, {_reached_leaf(node.right)})"
-
-
-def _expected_value(node: Node) -> float:
-    if not isinstance(node, Split):
-        return node
-    left, right = _expected_value(node.left), _expected_value(node.right)
-    return node.left_share * left + node.right_share * right

@@ -172,6 +172,35 @@ def test_shapley_values_of_a_deep_tree_with_repeated_inputs_and_of_a_single_leaf
         assert row["base_value"] + sum(row["contributions"]) == pytest.approx(log_odds)
 
 
+def random_leaves(chance, tree_no: int, path: list, names: list[str]) -> list[Row]:
+    """A bushy tree whose splits may repeat or contradict each other."""
+    if len(path) == 6 or chance.random() < 0.2:
+        return [Row(tree_no=tree_no, leaf_value=chance.normal(), path=path)]
+    name, threshold, share = str(chance.choice(names)), chance.integers(-2, 3) / 2, chance.random()
+    leaves = []
+    for is_left, part in ((True, share), (False, 1 - share)):
+        step = Row(input_name=name, threshold=threshold, is_left=is_left, share=part)
+        leaves += random_leaves(chance, tree_no, [*path, step], names)
+    return leaves
+
+
+def test_shapley_values_of_bushy_trees_over_several_blocks_of_rows(spark):
+    chance, names = np.random.default_rng(3), ["a", "b", "c", "d"]
+    leaves = [leaf for no in range(8) for leaf in random_leaves(chance, no, [], names)]
+    cases = chance.integers(-3, 4, (6, 4)) / 2
+    rows = examples(spark, np.tile(cases, (500, 1)), [0] * 3000).coalesce(1)
+    model = TreeEnsemble.from_leaves("boosted", 0.0, leaves, names)
+    found = np.stack(as_pandas(model.explain(rows), "customer_id").contributions)
+    expected = [list(shapley_by_enumeration(leaves, dict(zip(names, x))).values()) for x in cases]
+    np.testing.assert_allclose(found, np.tile(expected, (500, 1)), atol=1e-12)
+
+
+def test_trees_without_a_split_credit_nothing(spark):
+    model = TreeEnsemble("forest", 0.0, (0.25, 0.75))
+    (row,) = records(model.explain(examples(spark, [[1.0, 2.0]], [0])))
+    assert (row["contributions"], row["base_value"]) == ([0, 0], 0.5)
+
+
 def test_the_saved_forest_is_explained_exactly(spark, awkward_dir):
     found = as_pandas(explanations.explain_forest(spark, awkward_dir), "customer_id", "input_name")
     scorer = Release(spark, awkward_dir).scorer("forest")
