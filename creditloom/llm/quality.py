@@ -2,8 +2,9 @@
 
 One classifier reads a text's content and another the page's metadata (see ``quality_views``). In
 each round both score all unlabelled documents, and each is then refitted with the other's confident
-verdicts as further labels (Blum and Mitchell, 1998). A quarter of the true labels is held out to
-calibrate the two views and to weigh them against each other.
+verdicts as further labels (Blum and Mitchell, 1998). A quarter of the true labels is held out of
+the weights' fit, to calibrate the two views and to weigh them against each other. Their terms still
+count, as rare insults need every label, but no text is judged by its own part in those counts.
 
 Term counts cover the whole corpus. Only the few dozen weights of each view are fitted on a bounded
 sample. A family of copies teaches once, so that no text can dominate by being repeated.
@@ -38,7 +39,7 @@ _SCORES = "struct<content: double, page: double, score: double>"
 _HELD_OUT_ONE_IN = 4
 _PENALTY = 1.0
 
-# Gives each view's labels for some examples: 0, 1, or -1 for none.
+# Gives some examples' labels for each view and for the term counts: 0, 1, or -1 for none.
 _Lessons = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
 
 
@@ -133,7 +134,7 @@ def _lessons(
     truth = examples["label"].fill_null(-1).to_numpy()
     known = np.where(examples["held_out"].to_numpy(zero_copy_only=False), -1, truth)
     if model is None:
-        return {"content": known, "page": known}
+        return {"content": known, "page": known, "terms": truth}
     scores = model.scores(*(examples[name] for name in ("terms", "style", "layout", "tags")))
 
     def verdict(view: str) -> np.ndarray:
@@ -142,7 +143,11 @@ def _lessons(
 
     content, page = verdict("content"), verdict("page")
     is_open = (truth < 0) & ((content == page) | (content < 0) | (page < 0))
-    return {"content": np.where(is_open, page, known), "page": np.where(is_open, content, known)}
+    return {
+        "content": np.where(is_open, page, known),
+        "page": np.where(is_open, content, known),
+        "terms": np.where(is_open, page, truth),
+    }
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +200,7 @@ def _count_terms(examples: DataFrame, lessons: _Lessons) -> np.ndarray:
         counts = np.zeros(2 * columns, np.int64)
         for part in _portions(batches):
             terms, owner = unpacked_terms(part["terms"])
-            first_cells = lessons(part)["content"] * columns
+            first_cells = lessons(part)["terms"] * columns
             cells = np.append(first_cells[owner] + terms, first_cells + columns - 1)
             np.add.at(counts, cells[cells >= 0], 1)
         cells = np.flatnonzero(counts).astype(np.int32)
@@ -216,8 +221,8 @@ def _fit_views(
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _portions(batches):
-            taught = [pa.array(lesson, pa.int32()) for lesson in lessons(part).values()]
-            content = content_features(lexicon.value, part["terms"], part["style"], taught[0])
+            *taught, counted = [pa.array(lesson, pa.int32()) for lesson in lessons(part).values()]
+            content = content_features(lexicon.value, part["terms"], part["style"], counted)
             columns = [*part.select(kept).columns, *taught, matrix_rows(content.astype(np.float32))]
             yield pa.record_batch(columns, [*kept, "content_label", "page_label", "content"])
 
