@@ -203,9 +203,11 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and where those were.
 
-    A passage pasted into a line may share its first and last clause with the text around it, so
-    30 repeated words in whole clauses are enough to remove one of about 50 or more.
+    Later copies of whole lines and paragraphs go whatever their length. A passage pasted into a
+    line may share its first and last clause with the text around it, so 30 repeated words in whole
+    clauses are enough to remove one of about 50 or more.
     """
     docs = load(spark, data_dir, "documents").select(ID, TEXT)
     words = F.aggregate("removed.words", F.lit(0).cast("long"), lambda total, more: total + more)
-    return remove_repeats(docs, "clause", min_words=30).withColumn("n_removed_words", words)
+    shortened = remove_repeats(docs, "clause", min_words=30, whole_lines=True)
+    return shortened.withColumn("n_removed_words", words)

@@ -23,7 +23,11 @@ UNITS = {
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 1,
+    rank: Column | None = None,
+    whole_lines: bool = False,
 ) -> DataFrame:
     """``docs`` with repeats cut from their texts, and the ``removed`` spans of the original text.
 
@@ -33,8 +37,12 @@ def remove_repeats(
     the lowest offset; nulls come last. Neighbouring repeats form one span, which is removed if it
     has ``min_words``. Above 1, that spares short phrases that merely happen to recur.
 
+    With ``whole_lines``, a line or paragraph that equals an earlier line or paragraph is removed
+    too, however short it is. These have digests of their own, so a new line that is only made of
+    known phrases is no such copy, while a paragraph that is wrapped differently is one.
+
     A span has a ``start``, an ``end``, its number of ``words``, and in ``kept_in`` the id of the
-    document that keeps its longest unit.
+    document with the earliest occurrence of its longest unit. Spans neither overlap nor touch.
 
     Every row comes back once, if need be with an empty text. Null and blank texts stay as they
     are, texts of any length are read whole, and an empty table gives an empty table. Rows equal in
@@ -42,33 +50,46 @@ def remove_repeats(
     """
     if unit not in UNITS:
         raise ValueError(f"Expected a unit among {', '.join(UNITS)}")
-    units = stored(_units(docs, UNITS[unit], F.lit(0) if rank is None else rank), "units")
-    spans = _joined_up(_repeats(units)).where(F.col("words") >= min_words)
+    rank = F.lit(0) if rank is None else rank
+    units = _cut(docs, unit, rank, whole=False)
+    if whole_lines:
+        # A paragraph of one line is already among the lines.
+        has_more_lines = F.col("unit").rlike(r"\n[^\S\n]*+\S")
+        paragraphs = _cut(docs, "paragraph", rank, whole=True).where(has_more_lines)
+        units = units.union(_cut(docs, "line", rank, whole=True)).union(paragraphs)
+    spans = _joined_up(_removable(_repeats(stored(_digests(units), "units")), min_words))
     name = spare_name(docs, "repeats")
     shortened = replace_spans(F.col(TEXT), F.col(name), lambda _: F.lit(""))
     marked = with_spans(docs, name, spans)
     return marked.withColumns({TEXT: shortened, "removed": F.col(name)}).drop(name)
 
 
-def _units(docs: DataFrame, pattern: str, rank: Column) -> DataFrame:
-    """The place, number of words, and 96-bit digest (``digest``, ``check``) of every unit."""
+def _cut(docs: DataFrame, kind: str, rank: Column, whole: bool) -> DataFrame:
+    """Every ``unit`` of a kind and its ``end``. One marked ``whole`` needs no number of words."""
 
     def located(units: Column) -> Column:
         ends = running(F.transform(units, lambda unit: F.length(unit)))
         return F.zip_with(units, ends, lambda unit, end: F.struct(unit, end))
 
-    cut = F.inline(let(F.regexp_extract_all(TEXT, F.lit(pattern), 0), located)).alias("unit", "end")
-    units = docs.select(row_key().alias("row"), rank.alias("rank"), TEXT).select("row", "rank", cut)
+    found = F.regexp_extract_all(TEXT, F.lit(UNITS[kind]), 0)
+    cut = F.inline(let(found, located)).alias("unit", "end")
+    keyed = docs.select(row_key().alias("row"), rank.alias("rank"), TEXT)
+    return keyed.select("row", "rank", F.lit(whole).alias("whole"), cut)
+
+
+def _digests(units: DataFrame) -> DataFrame:
+    """The place, number of words, and 96-bit digest (``digest``, ``check``) of every unit."""
     normal = F.trim(F.regexp_replace(F.lower("unit"), r"\s{2,}+|[\t-\r]", " "))
     units = units.where(F.col("unit").rlike(r"\S")).withColumn("normal", normal)
     spaces = F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" ")))
     return units.select(
         "row",
         "rank",
+        "whole",
         (F.col("end") - F.length("unit")).alias("start"),
         "end",
         (spaces + 1).alias("words"),
-        F.xxhash64("normal").alias("digest"),
+        F.xxhash64("normal", "whole").alias("digest"),
         F.hash("normal").alias("check"),
     )
 
@@ -91,18 +112,31 @@ def _repeats(units: DataFrame) -> DataFrame:
     first = F.col("first")
     is_later = (F.col("row") != first["row"]) | (F.col("start") != first["start"])
     kept_in = first["row"][ID].alias("kept_in")
-    return joined.where(is_later).select("row", "start", "end", "words", kept_in)
+    return joined.where(is_later).select("row", "whole", "start", "end", "words", kept_in)
 
 
-def _joined_up(repeats: DataFrame) -> DataFrame:
-    """One span for each run of repeats that follow each other in a text."""
+def _removable(repeats: DataFrame, min_words: int) -> DataFrame:
+    """The ``whole`` repeats, and the others where a run of them has ``min_words``."""
     # Within a run, the text so far that is not a repeat stays the same length.
-    in_text = Window.partitionBy("row").orderBy("start")
+    in_text = Window.partitionBy("row", "whole").orderBy("start")
     run = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_text)
-    runs = repeats.repartition("row").distinct().withColumn("run", run).groupBy("row", "run")
-    return runs.agg(
+    runs = repeats.repartition("row").distinct().withColumn("run", run)
+    is_long = F.sum("words").over(Window.partitionBy("row", "whole", "run")) >= min_words
+    return runs.withColumn("goes", F.col("whole") | is_long).where("goes").drop("run", "goes")
+
+
+def _joined_up(repeats: DataFrame) -> DataFrame:
+    """One span for each run of repeats that follow or contain each other in a text."""
+    # Units of two kinds overlap only if one contains the other, and the outer one comes first.
+    in_text = Window.partitionBy("row").orderBy("start", F.desc("end"), "whole")
+    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.count_if(F.col("start") > F.col("reach")).over(in_text)
+    runs = repeats.withColumn("reach", F.coalesce(reach, F.lit(0))).withColumn("run", run)
+    precedence = F.struct(~F.col("whole"), "words", -F.col("start"))
+    spans = runs.groupBy("row", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum("words").alias("words"),
-        F.max_by("kept_in", F.struct("words", -F.col("start"))).alias("kept_in"),
-    ).drop("run")
+        F.sum(F.when(F.col("end") > F.col("reach"), F.col("words"))).alias("words"),
+        F.max_by("kept_in", precedence).alias("kept_in"),
+    )
+    return spans.drop("run")

@@ -34,6 +34,23 @@ def brute_force(texts: dict[int, str], unit: str, min_words: int) -> dict[int, t
     return result
 
 
+def with_whole_lines(texts: dict[int, str], passages: dict[int, tuple]) -> dict[int, tuple]:
+    earliest, result = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        gone = {at for run in passages[doc_id][1] for at in range(*run)}
+        for unit in ("line", "paragraph"):
+            ends = (end.end() for end in re.finditer(UNIT_ENDS[unit], text))
+            cuts = sorted({0, len(text), *ends})
+            for start, end in zip(cuts, cuts[1:]):
+                normal = tuple(text[start:end].lower().split())
+                if normal and earliest.setdefault(normal, (doc_id, start)) != (doc_id, start):
+                    gone.update(range(start, end))
+        edges = sorted(gone ^ {at + 1 for at in gone})
+        rest = "".join(char for at, char in enumerate(text) if at not in gone)
+        result[doc_id] = rest, list(zip(edges[::2], edges[1::2]))
+    return result
+
+
 def outcome(frame) -> dict[int, tuple]:
     return {row.doc_id: (row.text, [span[:2] for span in row.removed]) for row in frame.collect()}
 
@@ -57,6 +74,30 @@ def test_a_passage_inside_a_line_goes_and_the_best_ranked_copy_stays(spark):
     assert found[0].removed == [(18, 18 + len(passage), 55, 2)]
 
 
+def test_whole_lines_equal_brute_force_and_count_each_word_once(spark, many_partitions):
+    draw = random.Random(3)
+    fragments = ["a", "A", "é", "😀", " ", "\t", ", ", ". ", "\n", "\r\n", "\n\n"]
+    texts = {no: "".join(draw.choices(fragments, k=draw.randint(0, 40))) for no in range(600)}
+    docs = documents(spark, list(texts.values()))
+    found = remove_repeats(docs.union(docs), "clause", 5, whole_lines=True)
+    assert outcome(found) == with_whole_lines(texts, brute_force(texts, "clause", 5))
+    for row in found.collect():
+        lost = len(texts[row.doc_id].split()) - len(row.text.split())
+        assert sum(span.words for span in row.removed) == lost
+
+
+def test_the_report_keeps_a_short_footer_once_and_spares_short_phrases(spark, tmp_path):
+    footer = "All rights reserved, see the terms."
+    bodies = [f"{prose(no, 12)}\n\n" for no in range(40)]
+    spared = [f"All rights reserved, {prose(50, 5)}", "see the terms.", prose(51, 40), "", None]
+    texts = [body + footer for body in bodies] + [footer.replace(" ", "\n", 1), *spared]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = passages_removed(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], *bodies[1:], "", *spared]
+    assert [row.n_removed_words for row in found] == [0] + [6] * 40 + [0] * 5
+    assert {span.kept_in for row in found for span in row.removed} == {0}
+
+
 def test_odd_rows(spark):
     long = "".join(f"😀 {no}\nsame\n" for no in range(30_000))
     short = "😀 0\nsame\n" + "".join(f"😀 {no}\n" for no in range(1, 30_000))
@@ -71,5 +112,6 @@ def test_odd_rows(spark):
 
 
 def test_the_report_on_the_sample(spark, small_dir):
-    expected = brute_force(sample_texts(small_dir), "clause", 30)
+    texts = sample_texts(small_dir)
+    expected = with_whole_lines(texts, brute_force(texts, "clause", 30))
     assert outcome(passages_removed(spark, small_dir)) == expected
