@@ -6,8 +6,10 @@ verdicts as further labels (Blum and Mitchell, 1998). A quarter of the true labe
 the weights' fit, to calibrate the two views and to weigh them against each other. Their terms still
 count, as rare insults need every label, but no text is judged by its own part in those counts.
 
-Term counts cover the whole corpus. Only the few dozen weights of each view are fitted on a bounded
-sample. A family of copies teaches once, so that no text can dominate by being repeated.
+Term counts cover every document that has a label or a confident verdict. A term counts once per
+family of copies and label, whichever members have it, so that no text can dominate by being
+repeated. Only the few dozen weights of each view are fitted on a bounded sample, which has at most
+one document per family and label.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -34,6 +36,7 @@ from creditloom.llm.quality_views import (
     probability,
     unpacked_terms,
 )
+from creditloom.operators.bloom import may_match
 
 _SCORES = "struct<content: double, page: double, score: double>"
 _HELD_OUT_ONE_IN = 4
@@ -90,10 +93,13 @@ def fit_quality_model(
     an empty table, there is nothing to learn and no model.
     """
     examples = stored(_examples(docs, labels, settings), "quality-examples")
-    counts = dict(examples.groupBy("label").count().collect())
+    candidates = stored(_representatives(examples), "quality-representatives")
+    counts = dict(candidates.groupBy("label").count().collect())
     if not (counts.get(0) and counts.get(1)):
         return None
-    sample = stored(_sample(examples, counts, settings.max_fit_rows), "quality-sample")
+    drawn = stored(_sample(candidates, counts, settings.max_fit_rows).select("row"), "quality-draw")
+    sample = examples.where(may_match(drawn, "row")).join(drawn, "row").dropDuplicates(["row"])
+    sample, examples = stored(sample, "quality-sample"), _by_family(examples)
     model = None
     for _ in range(settings.rounds + 1):
         lessons = partial(_lessons, model, settings.min_confidence)
@@ -161,23 +167,36 @@ def _tags(metadata: Sequence[str]) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
-    """One described document per family and label; an unlabelled one only if none is labelled."""
+    """Every document that has words, described, and with its label if it has one."""
     description = sliced_udf(describe, DESCRIPTION)(TEXT).alias("description")
     described = docs.select(
         row_key().alias("row"), _tags(settings.metadata).alias("tags"), description
     ).select("row", "tags", "description.*")
-    described = stored(described.where(F.length("terms") > 0), "quality-descriptions")
+    described = described.where(F.length("terms") > 0).withColumn(ID, F.col("row")[ID])
     verdicts = labels.groupBy(ID).agg(F.min(F.col("is_good").cast("int")).alias("label"))
-    labelled = described.select("row", f"row.{ID}", "family").join(verdicts, ID, "left")
+    examples = described.join(verdicts, ID, "left").drop(ID)
+    return examples.withColumn("held_out", F.pmod("family", _HELD_OUT_ONE_IN) == 0)
+
+
+def _by_family(examples: DataFrame) -> DataFrame:
+    """``examples`` with each family's number of ``members``, and those next to each other."""
+    sizes = examples.groupBy("family").agg(F.count("*").alias("members"))
+    sizes = stored(sizes.where(F.col("members") > 1), "quality-families")
+    has_kin = may_match(sizes.select("family"), "family")
+    # A merge join sorts by family, and Spark can still split a very large one between tasks.
+    kin = stored(examples.where(has_kin).join(sizes.hint("merge"), "family", "left"), "quality-kin")
+    return examples.where(~has_kin).unionByName(kin, allowMissingColumns=True).fillna(1, "members")
+
+
+def _representatives(examples: DataFrame) -> DataFrame:
+    """One ``row`` per family and ``label``; an unlabelled one only if none is labelled."""
 
     def first_with(label: int | None) -> Column:
         return F.min(F.when(F.col("label").eqNullSafe(label), F.struct("row", "label")))
 
     known = F.array_compact(F.array(first_with(0), first_with(1)))
     chosen = F.when(F.size(known) > 0, known).otherwise(F.array(first_with(None)))
-    teachers = labelled.groupBy("family").agg(chosen.alias("chosen")).select(F.inline("chosen"))
-    examples = described.join(teachers, "row").dropDuplicates(["row"])
-    return examples.withColumn("held_out", F.pmod("family", _HELD_OUT_ONE_IN) == 0)
+    return examples.groupBy("family").agg(chosen.alias("chosen")).select(F.inline("chosen"))
 
 
 def _sample(examples: DataFrame, counts: dict[int | None, int], max_rows: int) -> DataFrame:
@@ -193,8 +212,12 @@ def _sample(examples: DataFrame, counts: dict[int | None, int], max_rows: int) -
 
 
 def _count_terms(examples: DataFrame, lessons: _Lessons) -> np.ndarray:
-    """The lexicon of ``content_features``. Its size is fixed, whatever that of the corpus."""
-    columns = (1 << TERM_BITS) + 1
+    """The lexicon of ``content_features``. Its size is fixed, whatever that of the corpus.
+
+    Each distinct family, label and term counts once. A family that lies within one portion is
+    counted there; only the terms of the others are shuffled to be made distinct.
+    """
+    columns, names = (1 << TERM_BITS) + 1, ["family", "cell", "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * columns, np.int64)
@@ -202,11 +225,21 @@ def _count_terms(examples: DataFrame, lessons: _Lessons) -> np.ndarray:
             terms, owner = unpacked_terms(part["terms"])
             first_cells = lessons(part)["terms"] * columns
             cells = np.append(first_cells[owner] + terms, first_cells + columns - 1)
-            np.add.at(counts, cells[cells >= 0], 1)
+            families, first, family, present = np.unique(
+                part["family"], return_index=True, return_inverse=True, return_counts=True
+            )
+            keys = np.sort((np.append(family[owner], family) * len(counts) + cells)[cells >= 0])
+            family, cells = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(counts))
+            is_split = (present < part["members"].to_numpy()[first])[family]
+            np.add.at(counts, cells[~is_split], 1)
+            family, cells = families[family[is_split]], cells[is_split].astype(np.int32)
+            yield pa.record_batch([family, cells, np.ones(len(cells), np.int64)], names)
         cells = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
+        yield pa.record_batch([pa.nulls(len(cells), pa.int64()), cells, counts[cells]], names)
 
-    cells = examples.mapInArrow(count, "cell int, count bigint").groupBy("cell")
+    found = examples.mapInArrow(count, "family bigint, cell int, count bigint")
+    once_per_family = F.when(F.col("family").isNull(), F.sum("count")).otherwise(1)
+    cells = found.groupBy("family", "cell").agg(once_per_family.alias("count")).groupBy("cell")
     totals = cells.agg(F.sum("count").cast("float").alias("count")).toArrow()
     lexicon = np.zeros(2 * columns, np.float32)
     lexicon[totals["cell"].to_numpy()] = totals["count"].to_numpy()

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.frames import small_table
 from creditloom.llm.quality import CoTraining, fit_quality_model, keep_good, with_quality
-from creditloom.llm.quality_views import Logistic, probability
+from creditloom.llm.quality_views import Logistic, describe, probability, unpacked_terms
 from creditloom.llm.queries import document_quality, training_verdicts
 from creditloom.sources.tables import load
 from tests.llm.support import DOCUMENTS, documents, prose, rows_of, with_clashing_columns, words
@@ -50,6 +51,39 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
     assert auc_on_new_words(1) > 0.99
 
 
+def one_family(seed: int, template_words: int, count: int) -> list[str]:
+    """Texts of one family that share a template and have one word of their own each."""
+    template = prose(seed, template_words)
+    texts = [f"{template} own{seed}x{no}" for no in range(2 * count)]
+    family, *families = describe(pa.array([template, *texts])).field("family").to_pylist()
+    return [text for text, found in zip(texts, families) if found == family][:count]
+
+
+def terms_of(texts: list[str]) -> np.ndarray:
+    return np.unique(unpacked_terms(describe(pa.array(texts)).field("terms"))[0])
+
+
+def test_the_terms_of_all_members_count_once_per_family_and_label(spark, many_partitions):
+    small, large = one_family(1, 200, 6), one_family(2, 2000, 150)
+    groups = [(small[:3], 1), (small[3:] * 2, 0), (large, 1), ([prose(2, 20)], 1)]
+    texts, truth = zip(*((text, bool(label)) for group, label in groups for text in group))
+    labels = small_table(spark, enumerate(truth), LABELS)
+    lexicon = fit_quality_model(documents(spark, texts), labels, CoTraining(rounds=0)).lexicon.value
+    expected = np.zeros_like(lexicon)
+    for group, label in groups:
+        expected[label, [*terms_of(group), -1]] += 1
+    assert np.array_equal(lexicon, expected)
+
+
+def test_unlabelled_members_of_a_family_teach_their_own_terms(spark):
+    kin = one_family(1, 200, 5)
+    texts = [prose(no, 200 if no < 200 else 10) for no in range(100, 300)] + kin
+    labels = small_table(spark, [(no, not 100 <= no < 200) for no in range(201)], LABELS)
+    model = fit_quality_model(documents(spark, texts), labels, CoTraining(metadata=(), rounds=1))
+    assert model.lexicon.value[1, terms_of(kin)].min() == 1
+    assert model.lexicon.value[:, -1].tolist() == [100, 101]
+
+
 def test_calibration_corrects_an_overconfident_model():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(20_000, 1))
