@@ -6,6 +6,12 @@ seeds. Every token that could be an identifier is an *instance*, and the words a
 other instances then become known, and in the next round lend their weight to further patterns.
 So "call me at +1 202 555 0100" leads to "call me at 555-0199", which no format would accept.
 
+An instance is a token of ASCII letters, digits and ``_@%`` that has a digit or an @; its parts may
+be joined by ``-./+``, and groups of digits by a space or brackets. One that holds a format teaches
+whatever its length, and so does a given seed of any shape. A new one can be discovered if it has an
+@ inside a word, or ``Bootstrap.min_digits`` digits, or letters, digits and signs in the same places
+as a given seed. Names and other plain words are found only if they are given.
+
 Only built-in functions are used, and the graph of patterns and instances stays in tables.
 """
 
@@ -15,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import stored
-from creditloom.llm.corpus import TEXT, row_key, spare_name, whole_text, with_spans
-from creditloom.llm.spans import checked_spans, let, matches, replace_spans
+from creditloom.llm.corpus import ID, TEXT, row_key, spare_name, whole_text, with_spans
+from creditloom.llm.spans import checked_spans, excerpts, let, matches, replace_spans
+from creditloom.operators.bloom import may_match
 
 
 def _digits(value: Column) -> Column:
@@ -63,7 +70,9 @@ _INSTANCE = (
     r"[\w@%]++(?:(?:[-./+]|(?<=[0-9])\)? ?\(?(?=[0-9]))[\w@%]++)*+"
 )
 _MAY_IDENTIFY = "[0-9@]"
-_MIN_DIGITS = 5
+_ANY_FORMAT = "|".join(pattern for pattern, _ in FORMATS.values())
+_IN_WORD = r"[\p{L}\p{N}]"
+_WORD_OR_SIGN = rf"{_IN_WORD}++|\S"
 _CONTEXT_CHARS = 48
 
 
@@ -76,12 +85,16 @@ class Bootstrap:
     ``min_support`` known instances. An instance takes the kind and confidence of its best trusted
     pattern, unless under ``min_trusted_share`` of its patterns are trusted: that stops a common
     number from being masked everywhere because it once stood where a phone number could.
+
+    Unknown tokens with under ``min_digits`` digits are taken for years, counts and the like, unless
+    they have an @ or the shape of a given seed. At 1, every token with a digit can be discovered.
     """
 
     rounds: int = 3
     min_confidence: float = 0.7
     min_support: int = 5
     min_trusted_share: float = 0.1
+    min_digits: int = 5
 
 
 def format_spans(text: Column) -> Column:
@@ -96,7 +109,8 @@ def find_pii(
     """Add ``format_spans`` and ``context_spans``, both lists of ``start``, ``end`` and ``kind``.
 
     The second holds every mention of an identifier that was learnt from its contexts or given in
-    ``seeds``, a table of known identifiers (``value``, ``kind``) that may bring new kinds.
+    ``seeds``, a table of known identifiers (``value``, ``kind``) that may bring new kinds. A seed
+    of any length and shape is found wherever it is written exactly so, except inside a longer word.
 
     Every row comes back once, also if it is repeated or has no id, and repeats add no evidence.
     A null or empty text has no spans, and a text of any length is searched whole. Between equally
@@ -140,12 +154,63 @@ def redact_pii(
 def _with_context_spans(
     docs: DataFrame, name: str, seeds: DataFrame | None, settings: Bootstrap
 ) -> DataFrame:
-    mentions = stored(_mentions(docs), "pii-mentions")
+    mentions = stored(_mentions(_instances(docs, seeds, settings.min_digits)), "pii-mentions")
+    if seeds is not None:
+        further = _seed_places(docs, seeds).join(mentions, ["row", "start", "end"], "anti")
+        mentions = mentions.unionByName(stored(_mentions(further), "pii-seed-mentions"))
     found = mentions.join(_learn_identifiers(mentions, seeds, settings), "value")
     return with_spans(docs, name, found.select("row", "start", "end", "kind"))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _format_of(value: Column) -> Column:
+    """The kind of the longest of the formats that ``value`` holds, if any."""
+    by_length = F.transform(
+        format_spans(value),
+        lambda span: F.struct(span["end"] - span["start"], span["kind"].alias("kind")),
+    )
+    return F.when(value.rlike(_ANY_FORMAT), F.array_max(by_length)["kind"])
+
+
+def _instances(docs: DataFrame, seeds: DataFrame | None, min_digits: int) -> DataFrame:
+    """The ``matches`` of the tokens that hold a format or can be discovered."""
+    value = F.col("value")
+    tokens = (
+        docs.where(F.col(TEXT).rlike(_MAY_IDENTIFY))
+        .select(row_key().alias("row"), TEXT)
+        .select("row", F.inline(matches(F.col(TEXT), _INSTANCE)))
+    )
+    is_long = F.length(_digits(value)) >= min_digits
+    qualifies = value.rlike(r"\w@\w") | is_long | _format_of(value).isNotNull()
+    if seeds is None:
+        return tokens.where(qualifies)
+    shape = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]", "a"), "[0-9]", "0")
+    shapes = seeds.dropna(subset="kind").select(shape.alias("shape"), F.lit(True).alias("seeded"))
+    marked = tokens.withColumn("shape", shape).join(shapes.distinct(), "shape", "left")
+    return marked.where(F.col("seeded") | qualifies).drop("shape", "seeded")
+
+
+def _seed_places(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``excerpts`` that equal a seed, looked for wherever its first word or sign stands."""
+    value, start, end = F.col("value"), F.col("start"), F.col("end")
+    seeds = seeds.dropna(subset="kind").select(value.cast("string"))
+    heads = seeds.select(
+        F.regexp_extract(value, _WORD_OR_SIGN, 0).alias("value"),
+        (F.regexp_instr(value, F.lit(_WORD_OR_SIGN)) - 1).alias("offset"),
+        F.length(value).alias("length"),
+    )
+    heads = stored(heads.dropna().distinct(), "pii-seed-heads")
+    texts = docs.select(ID, TEXT, row_key().alias("row"))
+    words = texts.select("row", F.inline(matches(F.col(TEXT), _WORD_OR_SIGN)))
+    likely = words.where(may_match(heads.select("value"), "value")).join(heads, "value")
+    likely = likely.withColumn("start", start - F.col("offset")).where(start >= 0)
+    places = likely.select("row", "start", (start + F.col("length")).alias("end"))
+    cut = F.inline(excerpts(F.col(TEXT), F.col("places"), _CONTEXT_CHARS))
+    found = with_spans(texts, "places", places).select("row", cut)
+    goes_on = value.rlike(rf"{_IN_WORD}\z") & F.col("after").rlike(f"^{_IN_WORD}")
+    return found.where((F.length(value) == end - start) & ~goes_on).join(seeds, "value", "semi")
+
+
+def _mentions(instances: DataFrame) -> DataFrame:
     """Every instance's place, its patterns, and its kind if it holds one of the formats."""
     value = F.col("value")
     form = F.when(value.contains("@"), "<address>").when(value.rlike("[A-Za-z]"), "<code>")
@@ -165,31 +230,21 @@ def _mentions(docs: DataFrame) -> DataFrame:
         phrase(word(before, -2), word(before, -1), form),
         phrase(word(before, -1), form, word(after, 1)),
     )
-    by_length = F.transform(
-        format_spans(value),
-        lambda span: F.struct(span["end"] - span["start"], span["kind"].alias("kind")),
-    )
-    return (
-        docs.where(F.col(TEXT).rlike(_MAY_IDENTIFY))
-        .select(row_key().alias("row"), TEXT)
-        .select("row", F.inline(matches(F.col(TEXT), _INSTANCE)))
-        .where(value.rlike(r"\w@\w") | (F.length(_digits(value)) >= _MIN_DIGITS))
-        .withColumns({"patterns": patterns, "format": F.array_max(by_length)["kind"]})
-        .drop("before", "after")
-    )
+    columns = {"patterns": patterns, "format": _format_of(value)}
+    return instances.withColumns(columns).drop("before", "after")
 
 
 def _learn_identifiers(
     mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
 ) -> DataFrame:
-    """The ``value`` and ``kind`` of the identifiers that have none of the formats."""
+    """The ``value`` and ``kind`` of the identifiers that are given or have none of the formats."""
     pairs = mentions.select("value", F.explode(F.array_compact("patterns")).alias("pattern"))
     edges = stored(pairs.distinct(), "pii-graph")
     certain = mentions.selectExpr("value", "format AS kind", "true AS formatted")
     if seeds is not None:
         certain = certain.union(seeds.select("value", "kind", F.lit(False)))
     certain = certain.dropna().groupBy("value")
-    certain = certain.agg(F.max("kind").alias("kind"), F.max("formatted").alias("formatted"))
+    certain = certain.agg(F.max("kind").alias("kind"), F.min("formatted").alias("formatted"))
     certain = stored(certain.withColumn("confidence", F.lit(1.0)), "pii-seeds")
     open_edges = edges.join(certain, "value", "anti")
 

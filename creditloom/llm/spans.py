@@ -80,22 +80,40 @@ def pages(text: Column, chars: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chars}}}+"), 0)
 
 
+def _between(paged: Column, start: Column, end: Column) -> Column:
+    # Finding a code point means counting from a string's start, so only a few pages are joined.
+    first, last = (F.floor(at / _PAGE_CHARS).cast("int") for at in (start, end))
+    joined = F.array_join(F.slice(paged, first + 1, last - first + 1), "")
+    return F.substring(joined, start % _PAGE_CHARS + 1, end - start)
+
+
+def excerpts(text: Column, spans: Column, chars: int) -> Column:
+    """``spans`` in the form of ``matches``, with up to ``chars`` code points before and after."""
+
+    def describe(paged: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        return F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            _between(paged, start, end).alias("value"),
+            _between(paged, F.greatest(start - chars, F.lit(0)), start).alias("before"),
+            _between(paged, end, end + chars).alias("after"),
+        )
+
+    paged = F.when(F.size(spans) > 0, pages(text, _PAGE_CHARS))
+    return let(paged, lambda bound: F.transform(spans, lambda span: describe(bound, span)))
+
+
 def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column]) -> Column:
     """``text`` with ``filler(span)`` in place of each of ``spans``, which are sorted by start.
 
     Spans that overlap are replaced as one, by the filler of the first.
     """
 
-    def between(paged: Column, start: Column, end: Column) -> Column:
-        # Finding a code point means counting from a string's start, so only a few pages are joined.
-        first, last = (F.floor(at / _PAGE_CHARS).cast("int") for at in (start, end))
-        joined = F.array_join(F.slice(paged, first + 1, last - first + 1), "")
-        return F.substring(joined, start % _PAGE_CHARS + 1, end - start)
-
     def rebuild(found: Column, paged: Column, reach: Column) -> Column:
         def up_to_end_of(span: Column, no: Column) -> Column:
             done = F.coalesce(F.get(reach, no - 1), F.lit(0))
-            piece = F.concat(between(paged, done, span["start"]), filler(span))
+            piece = F.concat(_between(paged, done, span["start"]), filler(span))
             return F.when(span["start"] >= done, piece)
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)

@@ -69,6 +69,31 @@ def test_seeds_bring_a_kind_but_mixed_contexts_copies_and_common_numbers_teach_n
     assert learnt(spark, texts, seeds=table) == {*seeds, ("E-77777", "staff")}
 
 
+def test_format_matches_with_few_digits_teach_their_contexts(spark):
+    texts = [f"resolver {no}.{no}.{no}.{no}" for no in range(1, 10)]
+    texts += ["resolver 10-20-30-40", "resolver 53"]
+    assert learnt(spark, texts) == {("10-20-30-40", "ip")}
+    any_length = Bootstrap(rounds=1, min_digits=1)
+    assert learnt(spark, texts, settings=any_length) == {("10-20-30-40", "ip"), ("53", "ip")}
+
+
+def test_seeds_of_any_shape_are_found_and_lead_to_others_of_their_shape(spark):
+    seeds = [(f"E-12{no}", "staff") for no in range(9)]
+    seeds += [("Zoé Roe", "name"), ("Zoé", "name"), ("#7", "desk"), ("gw-1.2.3.4", "server")]
+    changes = [(f"badge E-12{no}", "badge [STAFF]") for no in range(9)] + [
+        ("badge F-456 of 1999", "badge [STAFF] of 1999"),
+        ("part G-789, E-1234, #77 and Zoéa", "part G-789, E-1234, #77 and Zoéa"),
+        ("saw E-123 2 times", "saw [STAFF] 2 times"),
+        ("😀" * 1020 + " Zoé Roe at #7, Zoé", "😀" * 1020 + " [NAME] at [DESK], [NAME]"),
+        ("gw-1.2.3.4", "[SERVER]"),
+        (None, None),
+    ]
+    before, after = zip(*changes)
+    table = small_table(spark, [*seeds, ("", "name")], "value string, kind string")
+    found = redact_pii(documents(spark, before), table).sort("doc_id").collect()
+    assert tuple(row.text for row in found) == after
+
+
 def test_redaction_handles_odd_rows_and_keeps_all_columns(spark, many_partitions):
     changes = [
         (None, None),
