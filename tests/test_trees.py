@@ -1,6 +1,8 @@
 """Tree models: what they learn, that they reload unchanged, and their Shapley values."""
 
+import gc
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from creditloom.frames import concurrently, small_table
-from creditloom.models import classifiers
+from creditloom.models import classifiers, shapley
 from creditloom.models.classifiers import Boosted, Forest
 from creditloom.models.release import Release
 from creditloom.models.trees import FittedEnsemble, TreeEnsemble
@@ -195,6 +197,22 @@ def test_shapley_values_of_bushy_trees_over_several_blocks_of_rows(spark):
     np.testing.assert_allclose(found, np.tile(expected, (500, 1)), atol=1e-12)
 
 
+def test_explaining_frees_each_block_without_the_garbage_collector():
+    leaves = [(-1, -1, -1, 0, 0.5, value) for value in (1, 2, 3)]
+    nodes = np.array([(0, 1, 4, 0, 1, 0), (1, 2, 3, 0, 0.5, 0), *leaves], shapley.NODE)
+    trees, rows = shapley.pack(nodes) * 5, np.random.default_rng(0).normal(size=(50_000, 2))
+    shapley.shapley_values(rows[:1], trees)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        shapley.shapley_values(rows, trees)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert kept < rows.nbytes / 4 and peak < 4 * rows.nbytes
+
+
 def test_trees_without_a_split_credit_nothing(spark):
     model = TreeEnsemble("forest", 0.0, (0.25, 0.75))
     (row,) = records(model.explain(examples(spark, [[1.0, 2.0]], [0])))
