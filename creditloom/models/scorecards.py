@@ -15,6 +15,7 @@ from creditloom.frames import small_table
 from creditloom.functions.policy import risk_direction
 from creditloom.models.base import predict_all
 from creditloom.models.newton import Regression, solver_for
+from creditloom.models.stepwise import ForwardSearch
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.splits import checked_shape, stratified_split
 from creditloom.schema import CUSTOMER, LABEL, SEED
@@ -47,8 +48,8 @@ class Comparison(NamedTuple):
 def select_by_bic(examples: DataFrame, names: Sequence[str]) -> list[SelectionStep]:
     """Add variables one by one while that lowers the Bayesian information criterion.
 
-    Step 0 is the intercept alone. Each later step fits every unused variable to convergence,
-    all in the same passes and starting from the model so far.
+    Step 0 is the intercept alone. Each later step tries every unused variable, starting from the
+    model so far, and fits to convergence all that it cannot prove worse than the best.
     """
     rows = examples.count()
     if not rows:
@@ -57,9 +58,9 @@ def select_by_bic(examples: DataFrame, names: Sequence[str]) -> list[SelectionSt
     with solver_for(examples, rows) as solver:
         (best,) = solver.solve([Regression(())])
         steps = [SelectionStep(0, None, 2 * best.loss, 2 * best.loss + cost)]
-        while unused := [no for no in range(len(names)) if no not in best.regression.columns]:
-            chosen, start = best.regression.columns, (*best.coefficients, 0.0)
-            fits = solver.solve([Regression((*chosen, no), start=start) for no in unused])
+        search = ForwardSearch(solver, len(names))
+        while len(best.regression.columns) < len(names):
+            fits = search.contenders(best, BIC_TIE)
             lowest = min(fit.loss for fit in fits)
             tied = (fit for fit in fits if 2 * (fit.loss - lowest) <= BIC_TIE)
             best = min(tied, key=lambda fit: names[fit.regression.columns[-1]])

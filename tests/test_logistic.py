@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from creditloom.frames import small_table
@@ -145,6 +146,27 @@ def test_selection_matches_fitting_every_candidate_alone(spark, small_dir, score
     assert [(step["variable_name"], step["bic"]) for step in steps] == expected
 
 
+def test_selection_is_exact_without_fitting_hopeless_variables(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    x = np.c_[chance.normal(size=(4000, 20)), chance.standard_t(3, size=(4000, 4))]
+    x[:, 19] = x[:, 0] + chance.normal(size=4000) / 20
+    weights = np.r_[-1, 0.5, 0.4, -0.35, 0.3, -0.25, 0.2, np.zeros(17), 0.15]
+    y = chance.random(4000) < logistic_probability(weights, x)
+    names, advance, fitted = [f"x{no:02d}" for no in range(24)], newton.Fit.advance, set()
+
+    def counted(fit, sums):
+        if math.isfinite(fit.loss):
+            fitted.add(fit.regression.columns)
+        advance(fit, sums)
+
+    monkeypatch.setattr(newton.Fit, "advance", counted)
+    steps = scorecards.select_by_bic(examples(spark, x, y), names)
+    plain = plain_selection(pd.DataFrame(x, columns=names), y)
+    expected = [(name, pytest.approx(bic, abs=1e-6)) for name, bic in plain]
+    assert [(step.variable_name, step.bic) for step in steps] == expected
+    assert len(fitted) < sum(24 - step.step_no for step in steps) / 2
+
+
 def test_selection_with_repeated_constant_and_separating_variables(spark):
     x, y = planted()
     repeated = examples(spark, np.c_[x[:, 0], np.zeros(len(y)), x[:, 0]], y)
