@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import sparse_inputs
 from creditloom.models import classifiers
-from creditloom.models.classifiers import Forest
+from creditloom.models.classifiers import Boosted, Forest
+from creditloom.models.registry import Registry, best_model, judge_release, load_scorer
 from creditloom.models.stored_forest import StoredForest
+from creditloom.operators.preprocessing import Preprocessor
+from creditloom.plans.train import fit_release
 from tests.support import as_pandas, pairwise_auc
 from tests.test_trees import examples
 
@@ -72,3 +75,19 @@ def test_row_order_and_the_form_of_the_inputs_do_not_matter(spark, grown_in_task
 def test_inputs_that_are_all_zero_give_the_share_of_defaulters(spark, grown_in_tasks):
     table = examples(spark, np.zeros((400, 2)), np.arange(400) % 4 == 0)
     np.testing.assert_allclose(risks(Forest(trees=3).fit(table), table), 0.25, atol=0.05)
+
+
+def test_a_promoted_large_forest_scores_as_it_was_judged(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(classifiers, "RandomForestClassifier")
+    x = np.random.default_rng(0).normal(size=(3000, 2))
+    y = x[:, 0] * x[:, 1] > 0.2
+    features = examples(spark, x, y).selectExpr("*", "inputs[0] a", "inputs[1] b").drop("inputs")
+    preprocessor = Preprocessor.fit(features, ["a", "b"], [])
+    inputs, registry = preprocessor.transform(features), Registry(spark, str(tmp_path))
+    rivals = {"stump": Boosted(trees=1, max_depth=1), "forest": Forest()}
+    release = fit_release(inputs, preprocessor, rivals, registry.releases)
+    results = judge_release(release, inputs)
+    (winner,) = registry.record(release, results, best_model(results)).where("is_best").collect()
+    served = as_pandas(load_scorer(spark, str(tmp_path)).score(features), "customer_id")
+    assert winner.model_name == "forest" and winner.roc_auc > 0.99
+    assert pairwise_auc(y, served.risk_probability) == pytest.approx(winner.roc_auc, abs=1e-12)
