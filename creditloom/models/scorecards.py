@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.frames import small_table
 from creditloom.functions.policy import risk_direction
 from creditloom.models.base import predict_all
-from creditloom.models.newton import Regression, solver_for
+from creditloom.models.newton import Regression, Solver, solver_for
 from creditloom.models.stepwise import ForwardSearch
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.splits import checked_shape, stratified_split
@@ -54,21 +54,25 @@ def select_by_bic(examples: DataFrame, names: Sequence[str]) -> list[SelectionSt
     rows = examples.count()
     if not rows:
         raise ValueError("Selecting variables needs customers with a known outcome")
-    cost = math.log(rows)
     with solver_for(examples, rows) as solver:
-        (best,) = solver.solve([Regression(())])
-        steps = [SelectionStep(0, None, 2 * best.loss, 2 * best.loss + cost)]
-        search = ForwardSearch(solver, len(names))
-        while len(best.regression.columns) < len(names):
-            fits = search.contenders(best, BIC_TIE)
-            lowest = min(fit.loss for fit in fits)
-            tied = (fit for fit in fits if 2 * (fit.loss - lowest) <= BIC_TIE)
-            best = min(tied, key=lambda fit: names[fit.regression.columns[-1]])
-            bic = 2 * best.loss + len(best.coefficients) * cost
-            if bic >= steps[-1].bic:
-                break
-            added = names[best.regression.columns[-1]]
-            steps.append(SelectionStep(len(steps), added, 2 * best.loss, bic))
+        return _selection_steps(solver, rows, names)
+
+
+def _selection_steps(solver: Solver, rows: int, names: Sequence[str]) -> list[SelectionStep]:
+    cost = math.log(rows)
+    (best,) = solver.solve([Regression(())])
+    steps = [SelectionStep(0, None, 2 * best.loss, 2 * best.loss + cost)]
+    search = ForwardSearch(solver, len(names))
+    while len(best.regression.columns) < len(names):
+        fits = search.contenders(best, BIC_TIE)
+        lowest = min(fit.loss for fit in fits)
+        tied = (fit for fit in fits if 2 * (fit.loss - lowest) <= BIC_TIE)
+        best = min(tied, key=lambda fit: names[fit.regression.columns[-1]])
+        bic = 2 * best.loss + len(best.coefficients) * cost
+        if bic >= steps[-1].bic:
+            break
+        added = names[best.regression.columns[-1]]
+        steps.append(SelectionStep(len(steps), added, 2 * best.loss, bic))
     return steps
 
 
@@ -96,11 +100,10 @@ def compare_scorecards(
     split = stratified_split(examples, seed=seed)
     training = split.where("NOT is_test")
     rows = checked_shape(training).rows
-    selected = [step.variable_name for step in select_by_bic(training, names)[1:]]
-    variables = {"a": list(baseline), "b": list(names), "c": selected}
-
-    columns = [tuple(map(names.index, chosen)) for chosen in variables.values()]
     with solver_for(training, rows) as solver:
+        selected = [step.variable_name for step in _selection_steps(solver, rows, names)[1:]]
+        variables = {"a": list(baseline), "b": list(names), "c": selected}
+        columns = [tuple(map(names.index, chosen)) for chosen in variables.values()]
         fits = solver.solve([Regression(chosen, penalty=1.0) for chosen in columns])
     models = {name: fit.model(len(names)) for name, fit in zip(variables, fits)}
     predictions = predict_all(models, split.where("is_test"), CUSTOMER, LABEL)

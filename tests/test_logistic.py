@@ -200,3 +200,13 @@ def test_a_scorecard_without_any_useful_variable_is_the_intercept_alone(spark):
     comparison = scorecards.compare_scorecards(examples(spark, x[:, 2:], y), ["noise"], ["noise"])
     selected = records(comparison.report, "model_name")[-1]
     assert (selected["variables"], selected["roc_auc"]) == ("", 0.5)
+
+
+def test_selection_and_the_three_scorecards_share_one_cached_table(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(
+        scorecards, "solver_for", lambda *args: tables.append(args) or newton.solver_for(*args)
+    )
+    comparison = scorecards.compare_scorecards(examples(spark, *planted()), ["a", "b", "c"], ["a"])
+    assert records(comparison.report, "model_name")[-1]["variables"] == "a,b"
+    assert len(tables) == 1
