@@ -1,5 +1,7 @@
 """Forests that are grown with one task per tree. All customers here are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,33 @@ def test_it_learns_like_mllib_reloads_unchanged_and_explains_itself(spark, tmp_p
     assert after.base_value.iloc[0] == pytest.approx(y[:1500].mean(), abs=0.01)
 
 
+def reached_leaf(nodes: np.ndarray, row: np.ndarray) -> float:
+    node = nodes[0]
+    while node["left"] >= 0:
+        node = nodes[node["left" if row[node["input_no"]] <= node["threshold"] else "right"]]
+    return node["value"]
+
+
+def test_scoring_fetches_the_trees_packed_and_at_once(spark, grown_in_tasks):
+    chance, context = np.random.default_rng(0), spark.sparkContext
+    x = chance.normal(size=(10_000, 4))
+    forest = Forest(trees=40).fit(examples(spark, x, chance.random(10_000) < 0.5))
+    trees, rows = list(forest.node_tables()), examples(spark, x[:20], [0] * 20)
+    expected = [sum(reached_leaf(nodes, row) for nodes in trees) / 40 for row in x[:20]]
+    np.testing.assert_array_equal(risks(forest, rows), expected)
+
+    context.setLocalProperty("spark.jobGroup.id", "fetching trees")
+    tracemalloc.start()
+    try:
+        StoredForest(forest.trees).predict(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert peak < 6 * sum(map(len, trees))
+    assert len(context.statusTracker().getJobIdsForGroup("fetching trees")) <= 1
+
+
 def test_a_stump_splits_where_the_impurity_falls_most(spark, grown_in_tasks):
     x = np.tile(np.arange(-4.0, 4.0), 100)
     table = examples(spark, x[:, None], (x > -1) & (x != 2))

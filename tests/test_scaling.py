@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import joins
 from creditloom.operators.feed import Upsert
 from creditloom.operators.joins import Lookup
 from creditloom.operators.splits import stratified_split
@@ -70,6 +71,19 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, either_join
     assert joined.where("is_known").count() == (20_000 if hot else 10_000)
 
 
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(10_000, True), (100_000, False)])
+def test_short_keys_are_broadcast_only_if_their_hash_table_fits(
+    spark, plan_of, monkeypatch, keys, is_broadcast
+):
+    """100,000 such keys are 1 MB of text, but about 10 MB as a hash table."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 8 * 1024 * 1024)
+    key = F.format_string("t%09d", "id").alias("key")
+    lookup = Lookup(spark.range(keys).select(key), "key")
+    found = lookup.matching(spark.range(keys - 2, keys + 1000).select(key))
+    assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
+    assert sorted(row.key for row in found.collect()) == [f"t{keys - 2:09d}", f"t{keys - 1:09d}"]
+
+
 def work_of(spark, job: Callable[[], object]) -> list[tuple[str, int]]:
     """Every scan and shuffle that ``job`` ran, described, with the number of its rows."""
     store = spark._jsparkSession.sharedState().statusStore()
