@@ -21,6 +21,10 @@ UNITS = {
     "clause": r"(?s)(?=.)\s*+(?:[^\n.!?,;:]++|[.!?,;:](?=\S))*+[.!?,;:]?\s*+",
 }
 
+# What is found only in the last part of a line, and of a paragraph.
+_LINE_END = r"\S[^\S\n]*+\n"
+_PARAGRAPH_END = _LINE_END + r"[^\S\n]*+\n"
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -51,12 +55,7 @@ def remove_repeats(
     if unit not in UNITS:
         raise ValueError(f"Expected a unit among {', '.join(UNITS)}")
     rank = F.lit(0) if rank is None else rank
-    units = _cut(docs, unit, rank, whole=False)
-    if whole_lines:
-        # A paragraph of one line is already among the lines.
-        has_more_lines = F.col("unit").rlike(r"\n[^\S\n]*+\S")
-        paragraphs = _cut(docs, "paragraph", rank, whole=True).where(has_more_lines)
-        units = units.union(_cut(docs, "line", rank, whole=True)).union(paragraphs)
+    units = _cut(docs, unit, rank, whole_lines)
     spans = _joined_up(_removable(_repeats(stored(_digests(units), "units")), min_words))
     name = spare_name(docs, "repeats")
     shortened = replace_spans(F.col(TEXT), F.col(name), lambda _: F.lit(""))
@@ -64,29 +63,78 @@ def remove_repeats(
     return marked.withColumns({TEXT: shortened, "removed": F.col(name)}).drop(name)
 
 
-def _cut(docs: DataFrame, kind: str, rank: Column, whole: bool) -> DataFrame:
-    """Every ``unit`` of a kind and its ``end``. One marked ``whole`` needs no number of words."""
+def _cut(docs: DataFrame, kind: str, rank: Column, whole_lines: bool) -> DataFrame:
+    """The place and ``normal`` text of every unit. One marked ``whole`` needs no number of words.
+
+    Lines and paragraphs are put together from their parts, so a text is normalised only once.
+    """
+
+    def with_paragraphs(lines: Column) -> Column:
+        # A paragraph of one line is already among the lines.
+        return F.concat(lines, _merged(lines, _PARAGRAPH_END, min_parts=2))
+
+    def wholes(parts: Column) -> Column:
+        return let(_merged(parts, _LINE_END), with_paragraphs)
+
+    def with_wholes(units: Column) -> Column:
+        return F.concat(units, let(_units("line") if kind == "paragraph" else units, wholes))
+
+    units = let(_units(kind), with_wholes) if whole_lines else _units(kind)
+    keyed = docs.select(row_key().alias("row"), rank.alias("rank"), TEXT)
+    return keyed.where(F.col(TEXT).rlike(r"\S")).select("row", "rank", F.inline(units))
+
+
+def _units(kind: str) -> Column:
+    """The units of one kind in a text that is not blank."""
+
+    def describe(unit: Column, end: Column) -> Column:
+        return F.struct(
+            F.lit(False).alias("whole"),
+            (end - F.length(unit)).alias("start"),
+            end.alias("end"),
+            F.trim(F.regexp_replace(F.lower(unit), r"\s{2,}+|[\t-\r]", " ")).alias("normal"),
+            unit.alias("last_part"),
+        )
 
     def located(units: Column) -> Column:
         ends = running(F.transform(units, lambda unit: F.length(unit)))
-        return F.zip_with(units, ends, lambda unit, end: F.struct(unit, end))
+        return F.zip_with(units, ends, describe)
 
-    found = F.regexp_extract_all(TEXT, F.lit(UNITS[kind]), 0)
-    cut = F.inline(let(found, located)).alias("unit", "end")
-    keyed = docs.select(row_key().alias("row"), rank.alias("rank"), TEXT)
-    return keyed.select("row", "rank", F.lit(whole).alias("whole"), cut)
+    return let(F.regexp_extract_all(TEXT, F.lit(UNITS[kind]), 0), located)
+
+
+def _merged(parts: Column, ending: str, min_parts: int = 1) -> Column:
+    """Whole units of ``min_parts`` or more of ``parts``, each up to one that has the ``ending``."""
+
+    def is_cut(no: Column) -> Column:
+        before = F.get(parts, no - 1)["last_part"]
+        return (no == 0) | (no == F.size(parts)) | (before.contains("\n") & before.rlike(ending))
+
+    def between(first: Column, stop: Column) -> Column:
+        normals = F.transform(F.sequence(first, stop - 1), lambda no: parts[no]["normal"])
+        unit = F.struct(
+            F.lit(True).alias("whole"),
+            parts[first]["start"].alias("start"),
+            parts[stop - 1]["end"].alias("end"),
+            F.array_join(normals, " ").alias("normal"),
+            parts[stop - 1]["last_part"].alias("last_part"),
+        )
+        return F.when(stop - first >= min_parts, unit)
+
+    def units(cuts: Column) -> Column:
+        return F.array_compact(F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(parts)), is_cut), units)
 
 
 def _digests(units: DataFrame) -> DataFrame:
     """The place, number of words, and 96-bit digest (``digest``, ``check``) of every unit."""
-    normal = F.trim(F.regexp_replace(F.lower("unit"), r"\s{2,}+|[\t-\r]", " "))
-    units = units.where(F.col("unit").rlike(r"\S")).withColumn("normal", normal)
     spaces = F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" ")))
     return units.select(
         "row",
         "rank",
         "whole",
-        (F.col("end") - F.length("unit")).alias("start"),
+        "start",
         "end",
         (spaces + 1).alias("words"),
         F.xxhash64("normal", "whole").alias("digest"),

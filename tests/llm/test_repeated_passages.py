@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.queries import passages_removed
 from creditloom.llm.repeated_passages import remove_repeats
 from tests.llm.support import documents, prose, rows_of, sample_texts, with_clashing_columns
+from tests.test_scaling import scans_of, work_of
 
 UNIT_ENDS = {
     "paragraph": r"\S\s*\n\s*\n\s*",
@@ -111,6 +112,35 @@ def test_odd_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("unit", ["paragraph", "line", "sentence"])
+def test_whole_lines_are_the_same_whichever_parts_they_are_made_of(spark, unit):
+    draw = random.Random(5)
+    fragments = ["a", "İ", "aΣ", "aς", " ", "\t", "\f", ".", ". ", "\n", "\r\n", "\n \n"]
+    texts = {no: "".join(draw.choices(fragments, k=draw.randint(0, 20))) for no in range(600)}
+    found = remove_repeats(documents(spark, list(texts.values())), unit, 4, whole_lines=True)
+    assert outcome(found) == with_whole_lines(texts, brute_force(texts, unit, 4))
+
+
+def test_odd_rows_with_whole_lines(spark):
+    long = "".join(f"{no}, 😀\nsame\n\n" for no in range(30_000))
+    short = "0, 😀\nsame\n\n" + "".join(f"{no}, 😀\n" for no in range(1, 30_000))
+    changes = [(0, None, None), (1, "", ""), (2, " \n", " \n"), (3, " \n", " \n"), (6, long, short)]
+    changes += [(4, "\n\na, b\nc\n\nd", "\n\na, b\nc\n\nd"), (None, "A, b c", "")]
+    changes += [(5, "a, e\nd", "a, e\n")] * 3 + [(5, "c\nf", "f"), (None, "g", "g")]
+    ids, before, after = zip(*changes)
+    docs = with_clashing_columns(documents(spark, before, ids), "whole", "normal", "text_hash")
+    found = remove_repeats(docs, "clause", 3, whole_lines=True)
+    assert rows_of(found.select("doc_id", "text")) == Counter(zip(ids, after))
+    assert remove_repeats(documents(spark, []), whole_lines=True).count() == 0
+
+
+def test_one_scan_finds_the_clauses_lines_and_paragraphs(spark, tmp_path):
+    documents(spark, [f"{prose(no, 3)}, b\nc\n\nd" for no in range(7)]).write.save(f"{tmp_path}/d")
+    docs = spark.read.parquet(f"{tmp_path}/d")
+    work = work_of(spark, lambda: remove_repeats(docs, "clause", whole_lines=True))
+    assert scans_of(work, 7) == 1
+
+
 def test_the_report_on_the_sample(spark, small_dir):
     texts = sample_texts(small_dir)
     expected = with_whole_lines(texts, brute_force(texts, "clause", 30))
