point_in_time_features: total payments per request, not per hour

Symptom: The query shuffled 229 MB for 65 MB of input.
Evidence: Every customer's payments were totalled per hour, which hardly reduces them. 939,267 payments became 2,008,775 timeline rows, and the four shuffles of those totals moved 167 MB.
Fix: Total an ordinary customer's payments per request and leave out those after the last one. Only dominant customers, found by a bounded frequent-items pass, are still split by hour. No table is broadcast for this.
Effect: at 1 GB of input CPU 594 -> 535 s, shuffle 2.38 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.81 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 254 MB; at 6 GB of input CPU 2377 -> 1500 s, shuffle 14.33 -> 4.96 GB, spill 0.60 -> 0.02 GB, read 4.11 -> 4.82 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 628 -> 502 s, shuffle 2.05 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 254 MB.

@@ -1,12 +1,12 @@
 """Customer features as they were at given moments, so that no later payment leaks into a model.
 
 Joining each moment to all earlier payments would be quadratic for a busy customer. Instead, each
-payment is counted once, at the first *step* after it: the customer's next moment, or else the end
-of its hour. Hours are independent, so a dominant customer's payments are spread over all tasks.
-Only the steps' totals, at most one per hour and one per moment, are then run through in order.
+payment is counted once, at the first *step* after it, and only the steps' totals are run through in
+order. A customer's steps are their moments. For a dominant customer the end of every hour is a step
+too. That makes the hours independent, so their payments are spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.frames import stored
@@ -15,6 +15,7 @@ from creditloom.functions.times import MICROS_PER_HOUR, elapsed_days, hour_start
 from creditloom.operators.bloom import may_match
 from creditloom.operators.features import FEATURE_SOURCES, customer_rows, observations
 from creditloom.operators.habits import rare_measures
+from creditloom.operators.joins import HOT_SHARE
 from creditloom.schema import CUSTOMER, FEATURES, HABITS, MISSING, TIME
 
 _SO_FAR = f"OVER (PARTITION BY {CUSTOMER} ORDER BY step)"
@@ -39,6 +40,12 @@ _MEASURES = {
 # The columns with a deviation among the features, and the measures that count their values.
 _SPREADS = {"amount": "amounts", "utc_hour": "payments"}
 
+# The step of a payment that no moment follows.
+_NEVER = 2**63 - 1
+
+# Spark does not look for frequent items with a smaller share of the rows.
+_LEAST_SHARE = 1e-4
+
 
 def features_at(transactions: DataFrame, moments: DataFrame, time: str) -> DataFrame:
     """Each row of ``moments`` with its customer's features from the payments before its ``time``.
@@ -82,12 +89,23 @@ def _with_steps(transactions: DataFrame, asked: DataFrame) -> DataFrame:
     payments = payments.where(F.col(TIME).isNotNull() & may_match(asked.select(CUSTOMER), CUSTOMER))
     marks = asked.select(CUSTOMER, "step", F.timestamp_micros("step").alias(TIME))
     both = payments.unionByName(marks, allowMissingColumns=True)
-    hour = F.unix_micros(hour_start(F.col(TIME)))
+    hour_end = F.unix_micros(hour_start(F.col(TIME))) + MICROS_PER_HOUR
+    end = F.when(_is_dominant(payments), hour_end).when(F.col(TIME).isNotNull(), _NEVER)
     # Going back in time, a payment precedes a moment at the same instant and so does not see it.
-    backwards = Window.partitionBy(CUSTOMER, hour).orderBy(F.desc(TIME), F.asc_nulls_first("step"))
-    next_step = F.coalesce(F.min("step").over(backwards), hour + MICROS_PER_HOUR)
-    stepped = both.withColumn("next_step", next_step).where(F.col("step").isNull())
-    return stepped.select(*FEATURE_SOURCES, F.col("next_step").alias("step"))
+    backwards = Window.partitionBy(CUSTOMER, end).orderBy(F.desc(TIME), F.asc_nulls_first("step"))
+    stepped = both.withColumn("next_step", F.coalesce(F.min("step").over(backwards), end))
+    counted = stepped.where(F.col("step").isNull() & ~F.col("next_step").eqNullSafe(_NEVER))
+    return counted.select(*FEATURE_SOURCES, F.col("next_step").alias("step"))
+
+
+def _is_dominant(payments: DataFrame) -> Column:
+    """True for a customer who is a hot key of ``payments`` or has more than a task's share of them.
+
+    It also holds for some others, which does no harm. They are 10,000 in all at the most.
+    """
+    tasks = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(min(HOT_SHARE, 1 / tasks), _LEAST_SHARE)
+    return F.col(CUSTOMER).isin(payments.freqItems([CUSTOMER], share).first()[0])
 
 
 def _numeric_steps(payments: DataFrame) -> DataFrame:

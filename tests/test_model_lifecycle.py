@@ -6,10 +6,12 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.frames import small_table
 from creditloom.models.classifiers import Boosted
 from creditloom.models.registry import Registry, load_scorer
+from creditloom.operators import point_in_time
 from creditloom.operators.point_in_time import features_at
 from creditloom.plans.backtest import backtest
 from creditloom.plans.explain import train_and_explain
@@ -20,6 +22,7 @@ from creditloom.sources.tables import read_published, table_location
 from tests.support import (
     QUICK,
     as_pandas,
+    assert_same_rows,
     logistic_probability,
     pairwise_auc,
     payment,
@@ -43,7 +46,17 @@ def plain_features(history: pd.DataFrame, customer: str, moment) -> list:
     return [None if pd.isna(value) else value for value in values]
 
 
-def test_features_at_a_moment_see_exactly_the_earlier_payments(spark, many_partitions):
+def take_as_dominant(monkeypatch, customers: list[str]) -> None:
+    is_dominant = F.col("customer_id").isin(customers)
+    monkeypatch.setattr(point_in_time, "_is_dominant", lambda _: is_dominant)
+
+
+@pytest.mark.parametrize("dominant", [None, ["ann"]], ids=["as measured", "one"])
+def test_features_at_a_moment_see_exactly_the_earlier_payments(
+    spark, many_partitions, monkeypatch, dominant
+):
+    if dominant:
+        take_as_dominant(monkeypatch, dominant)
     draw = random.Random(0)
     minutes = [0, 1, 30, 59, 60, 61, 600, 1440, 50_000, 600_000]
     times = [utc("2024-12-31T23:00") + timedelta(minutes=count) for count in minutes]
@@ -67,6 +80,26 @@ def test_features_at_a_moment_see_exactly_the_earlier_payments(spark, many_parti
         assert [row[name] for name in FEATURES] == pytest.approx(expected, abs=1e-7)
 
 
+def test_odd_moments_are_answered_alike_with_and_without_hourly_steps(spark, monkeypatch):
+    names, days = ["ann", "", None], ["2025-01-01", "2025-01-03", "2025-01-05", None]
+    history = payments(spark, [payment(name, day) for name in names for day in days] * 2)
+    times = [utc("2025-01-03"), utc("2025-01-04"), utc("2025-01-04"), None]
+    asked = [(name, time) for name in [*names, "nobody"] for time in times]
+    moments = small_table(spark, asked, "customer_id string, at timestamp")
+    take_as_dominant(monkeypatch, ["ann", "", "nobody"])
+    hourly = features_at(history, moments, "at").toArrow()
+    take_as_dominant(monkeypatch, [])
+    assert_same_rows(features_at(history, moments, "at").toArrow(), hourly)
+    assert hourly.num_rows == len(asked)
+
+
+def test_features_without_payments_or_without_moments(spark):
+    moments = small_table(spark, [("ann", utc("2025-02-01"))], "customer_id string, at timestamp")
+    (row,) = records(features_at(payments(spark, []), moments, "at"))
+    assert (row["frequency"], row["recency"], row["channel_id_mode"]) == (0, None, "missing")
+    assert features_at(payments(spark, [payment()]), moments.limit(0), "at").count() == 0
+
+
 def test_a_backtest_fits_on_the_earlier_applicants_alone(spark, small_dir, tmp_path):
     tables = ("payments", "api_requests", "default_labels")
     inputs = (table_location(small_dir, name) for name in tables)

@@ -7,7 +7,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import joins
+from creditloom.frames import materialise
+from creditloom.operators import joins, point_in_time
 from creditloom.operators.feed import Upsert
 from creditloom.operators.joins import Lookup
 from creditloom.operators.splits import stratified_split
@@ -139,3 +140,30 @@ def test_requests_are_shuffled_once_for_all_outputs(spark, tiny_dir, tmp_path):
     inputs = table_location(tiny_dir, "api_requests"), tiny_dir, str(tmp_path), "boosted"
     work = work_of(spark, lambda: score.score_requests(spark, *inputs))
     assert sum("Exchange" in step for step, _ in work) == 1
+
+
+def hourly_payments(spark, count: int, customer: str):
+    """A history with a payment in each of the first ``count`` hours, and a moment after them."""
+    history = spark.range(count, numPartitions=4).selectExpr(
+        f"string({customer}) AS customer_id",
+        "timestamp_seconds(id * 3600) AS transaction_start_time",
+        *("1D AS amount", "1D AS value", "'loan' AS product_category", "'app' AS channel_id"),
+    )
+    at = F.timestamp_seconds(F.lit(count * 3600)).alias("at")
+    return history, materialise(history.select("customer_id", at).distinct())
+
+
+def test_features_at_past_moments_shuffle_the_payments_about_once(spark):
+    history, moments = hourly_payments(spark, 100_000, "id % 20020")
+    work = work_of(spark, lambda: point_in_time.features_at(history, moments, "at").toArrow())
+    by_customer = re.compile("Exchange.*customer_id")
+    largest, *others = sorted((n for step, n in work if by_customer.match(step)), reverse=True)
+    assert largest == 100_000 + 20_020 and sum(others) < 12 * 20_020
+
+
+def test_the_payments_of_a_dominant_customer_find_their_steps_in_all_tasks(spark, many_partitions):
+    history, moments = hourly_payments(spark, 20_000, "IF(id % 2 = 0, -1, id)")
+    asked = moments.select("customer_id", F.unix_micros("at").alias("step"))
+    per_task = point_in_time._with_steps(history, asked).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 5_000
