@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from creditloom.frames import materialise, small_table, stacked
 from creditloom.functions.numbers import known, or_zero
 from creditloom.operators.quantiles import approximate_quantiles, exact_quantiles
+from creditloom.operators.totals import Measured, totals_of
 
 # The fences lie this many interquartile ranges outside the box. A value on a fence is no
 # outlier, even if rounding puts it a hair beyond.
@@ -226,22 +227,32 @@ def outliers(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn("side", side).where(F.col("side").isNotNull())
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_measures(columns: Sequence[str]) -> list[Column]:
+    """The aggregates behind ``correlation_matrix``."""
+    sums = {"pairs": F.regr_count, "sxx": F.regr_sxx, "syy": F.regr_syy, "sxy": F.regr_sxy}
+    # Both orders of a pair have the same aggregates, which makes the matrix symmetric.
+    return [
+        measure(*map(known, sorted(pair))).alias(f"{name}_{no}")
+        for no, pair in enumerate(product(columns, repeat=2))
+        for name, measure in sums.items()
+    ]
+
+
+def correlation_matrix(frame: DataFrame | Measured, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, over the rows that have both.
 
     It is null where a column is constant; Spark's ``corr`` raises an error there.
     """
 
-    def cell(name_a: str, name_b: str) -> dict[str, Column]:
-        # Both orders of a pair share their aggregates, which also makes the matrix symmetric.
-        a, b = map(known, sorted([name_a, name_b]))
-        spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-        ratio = F.lit(1.0) if name_a == name_b else F.try_divide(F.regr_sxy(a, b), spread)
+    def cell(no: int, name_a: str, name_b: str) -> dict[str, Column]:
+        spread = F.sqrt(f"sxx_{no}") * F.sqrt(f"syy_{no}")
+        ratio = F.lit(1.0) if name_a == name_b else F.try_divide(f"sxy_{no}", spread)
         return {
             "column_a": F.lit(name_a),
             "column_b": F.lit(name_b),
-            "pair_count": F.regr_count(a, b),
+            "pair_count": F.col(f"pairs_{no}"),
             "correlation": F.when(spread > 0, F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0))),
         }
 
-    return frame.agg(stacked(cell(a, b) for a, b in product(columns, repeat=2)))
+    cells = (cell(no, *pair) for no, pair in enumerate(product(columns, repeat=2)))
+    return totals_of(frame, correlation_measures(columns)).select(stacked(cells))

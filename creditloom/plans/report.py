@@ -5,15 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.frames import materialise, stored, together
+from creditloom.frames import materialise, together
 from creditloom.operators.distributions import (
     Tally,
     box_stats,
     correlation_matrix,
+    correlation_measures,
     density,
     histogram,
 )
-from creditloom.operators.profiling import column_overview, per_table, volume_report
+from creditloom.operators.profiling import (
+    column_overview,
+    overview_measures,
+    per_table,
+    volume_report,
+)
+from creditloom.operators.totals import Measured
+from creditloom.schema import HABITS, TIME
 from creditloom.sources.locations import current
 from creditloom.sources.tables import (
     CSV_FORMATS,
@@ -23,6 +31,11 @@ from creditloom.sources.tables import (
     read_transactions,
 )
 
+_CORRELATED = ("amount", "value")
+
+# The columns by which the report groups the history.
+_GROUPED = (*HABITS, "fraud_result", TIME, "amount")
+
 
 def write_report(
     spark: SparkSession,
@@ -35,16 +48,20 @@ def write_report(
     """Publish the data report, and return its transaction counts.
 
     The report has the tables ``volumes``, ``columns``, ``amount_histogram``, ``amount_density``,
-    ``amount_box`` and ``correlations``. Unless ``exact``, the density is approximate. The history
-    is scanned four times, and only once in all its columns; CSV files are parsed once.
+    ``amount_box`` and ``correlations``. Unless ``exact``, the density is approximate.
+
+    A Parquet history is scanned four times, and only once in all its columns. CSV files are parsed
+    once. That pass also measures gaps and correlations, and stores five columns for two more scans.
     """
     tables = {
         "payments": read_transactions(spark, transactions, file_format),
         "new_payments": read_feed(spark, feed, file_format),
     }
-    if file_format in CSV_FORMATS:
-        tables = {name: stored(table, name) for name, table in tables.items()}
     history = tables["payments"]
+    if file_format in CSV_FORMATS:
+        measures = overview_measures(history) + correlation_measures(_CORRELATED)
+        tables["payments"] = Measured(history, measures, kept=_GROUPED)
+        history = tables["payments"].rows
 
     def counts() -> dict[str, DataFrame]:
         columns = materialise(per_table(column_overview, tables))
@@ -56,7 +73,7 @@ def write_report(
             "amount_histogram": histogram(tally, "amount"),
             "amount_density": density(tally, "amount", exact=exact),
             "amount_box": box_stats(tally, "amount"),
-            "correlations": correlation_matrix(history, ["amount", "value"]),
+            "correlations": correlation_matrix(tables["payments"], _CORRELATED),
         }
 
     counted, measured = together(spark, counts, amounts)

@@ -14,7 +14,7 @@ from creditloom.operators.joins import Lookup
 from creditloom.operators.splits import stratified_split
 from creditloom.plans import refresh, report, score
 from creditloom.queries import features, ingestion, scoring
-from creditloom.sources.tables import load, table_location
+from creditloom.sources.tables import load, table_location, write_csv
 from tests.support import deliveries, delivery, payment, payments
 
 
@@ -97,7 +97,8 @@ def work_of(spark, job: Callable[[], object]) -> list[tuple[str, int]]:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         return store.executionsList().last().executionId()
 
-    wanted = {"Scan parquet": "number of output rows", "Exchange": "shuffle records written"}
+    wanted = dict.fromkeys(["Scan parquet", "Scan csv"], "number of output rows")
+    wanted["Exchange"] = "shuffle records written"
     before, steps = last_execution(), {}
     job()
     for execution in range(before + 1, last_execution()):
@@ -136,6 +137,15 @@ def test_the_report_scans_the_history_four_times(spark, tiny_dir, tmp_path):
     assert scans_of(work, load(spark, tiny_dir, "payments").count()) == 4
 
 
+def test_a_csv_report_reads_the_history_thrice_and_the_feed_once(spark, tiny_dir, tmp_path):
+    tables = {str(tmp_path / t): load(spark, tiny_dir, t) for t in ("payments", "new_payments")}
+    for folder, table in tables.items():
+        write_csv(table, folder)
+    job = partial(report.write_report, spark, *tables, str(tmp_path / "out"), file_format="csv")
+    work = work_of(spark, job)
+    assert [scans_of(work, table.count()) for table in tables.values()] == [3, 1]
+
+
 def test_requests_are_shuffled_once_for_all_outputs(spark, tiny_dir, tmp_path):
     inputs = table_location(tiny_dir, "api_requests"), tiny_dir, str(tmp_path), "boosted"
     work = work_of(spark, lambda: score.score_requests(spark, *inputs))
